@@ -5,6 +5,7 @@ from rollbook.plans.sql import (
     DEFAULT_REQUEST,
     DIRECTORY,
     ENROLMENTS,
+    EVERY_TERM,
     LATEST_CHANGES,
     LOGGED_DIRECTORIES,
     NOW,
@@ -25,12 +26,8 @@ FROM printed"""
 
 DIRECTORY_REQUEST_BATCH = f"WITH {LOGGED_DIRECTORIES} SELECT request_id, {RELEASED} FROM printed"
 
-_EVERY_TERM = f"""
-SELECT terms_id AS request_id, terms_id AS term, NULL::VARCHAR AS nc_term, {NOW} AS as_of
-FROM terms"""
-
 DIRECTORY_TERM_BACKFILL = f"""
-WITH {directory_of(_EVERY_TERM)}
+WITH {directory_of(EVERY_TERM)}
 SELECT request_id AS term, person_id, {RELEASED} FROM printed"""
 
 _MERGED_PERSON = f"""{LATEST_CHANGES},

@@ -43,7 +43,9 @@ def labels(spark: SparkSession, name: str, values: Iterable[str]) -> DataFrame:
     return spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(values))).alias(name))
 
 
-def subtotals(rows: DataFrame, grains: Mapping[str, Sequence[str]], **counts: Column) -> DataFrame:
+def subtotals(
+    rows: DataFrame, grains: Mapping[str, Sequence[str]], /, **counts: Column
+) -> DataFrame:
     """Count at several named grains in one pass; columns that a grain sums over are null.
 
     Unlike a plain cube, a grain without columns gives its row of zeros even for no input.

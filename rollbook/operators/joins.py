@@ -17,6 +17,11 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """No key of a side that could be broadcast whole can overload a task."""
+    return None if is_small(rows) else find_hot_keys(rows, keys)
+
+
 def _salt(many: DataFrame, few: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
     """Add `_salt`: the hot rows of `many` get one salt each, those of `few` get every salt.
 
@@ -37,7 +42,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     """
     if is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    is_hot = find_hot_keys(rows, keys)
+    is_hot = _hot_keys(rows, keys)
     if is_hot is None:
         return rows.join(table, list(keys), how)
     rows, table = _salt(rows, table, is_hot)
@@ -49,11 +54,11 @@ def attach_all(owners: DataFrame, details: DataFrame, keys: Sequence[str]) -> Da
 
     Adaptive execution cannot split the right side of a left join, so its hot keys are salted.
     """
-    is_hot = None if is_small(details) else find_hot_keys(details.dropna(subset=keys), keys)
+    details = details.dropna(subset=keys)
+    is_hot = _hot_keys(details, keys)
     if is_hot is None:
         return owners.join(details, list(keys), "left")
-    details = details.dropna(subset=keys).withColumn("_matched", F.lit(True))
-    details, owners = _salt(details, owners, is_hot)
+    details, owners = _salt(details.withColumn("_matched", F.lit(True)), owners, is_hot)
     joined = owners.join(details, [*keys, "_salt"], "left")
     # A hot key is known to have details, so a salt that met none is not a missing match.
     return joined.where(F.col("_matched") | ~is_hot).drop("_salt", "_matched")
@@ -64,7 +69,7 @@ def thin_copies(rows: DataFrame) -> DataFrame:
 
     For an input whose repeats do not affect the result, this is much cheaper than `distinct`.
     """
-    is_hot = None if is_small(rows) else find_hot_keys(rows, rows.columns)
+    is_hot = _hot_keys(rows, rows.columns)
     if is_hot is None:
         return rows
     return rows.where(~is_hot).unionByName(rows.where(is_hot).distinct())

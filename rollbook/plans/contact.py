@@ -34,14 +34,14 @@ def with_address(records: Records, persons: DataFrame) -> DataFrame:
     address id, so that a conflict in the source shows in the result.
     """
     keys = ["person_id", "preferred_address"]
-    addresses = (
-        with_country_name(records, records["person_addresses_view"])
-        .withColumnsRenamed({"id": "person_id", "address_id": "preferred_address"})
-        .withColumn("country", F.col("country_name"))
-        .select(*keys, *ADDRESS_COLUMNS)
-    )
+    addresses = records["person_addresses_view"].toDF(*keys, *ADDRESS_COLUMNS)
     printed = {name: or_blank(name) for name in ADDRESS_COLUMNS}
-    return attach_all(persons, addresses, keys).withColumns(printed).drop("preferred_address")
+    return (
+        with_country_name(records, attach_all(persons, addresses, keys))
+        .withColumns(printed | {"country": or_blank("country_name")})
+        .select(*persons.columns, *ADDRESS_COLUMNS)
+        .drop("preferred_address")
+    )
 
 
 def printable_phones(records: Records) -> DataFrame:

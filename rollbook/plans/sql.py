@@ -147,6 +147,10 @@ printed AS (
 
 
 DEFAULT_REQUEST = one_request("W22/23", "N22/23")
+EVERY_TERM = f"""
+SELECT terms_id AS request_id, terms_id AS term, NULL::VARCHAR AS nc_term, {NOW} AS as_of
+FROM terms"""
+
 DIRECTORY = directory_of(DEFAULT_REQUEST)
 LOGGED_DIRECTORIES = directory_of("FROM directory_requests")
 

@@ -81,5 +81,6 @@ SELECT request_id,
     count(person_id) AS row_count, count(DISTINCT person_id) AS people,
     count(*) FILTER (phone <> '') AS with_phone,
     count(*) FILTER (program_code <> '') AS with_program
-FROM directory_requests r LEFT JOIN terms ON terms_id = term LEFT JOIN printed USING (request_id)
+FROM (SELECT DISTINCT * FROM directory_requests) r
+LEFT JOIN terms ON terms_id = term LEFT JOIN printed USING (request_id)
 GROUP BY request_id, outcome"""

@@ -1,12 +1,17 @@
 """Helpers for building small tables and comparing results."""
 
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -76,3 +81,51 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     found, wanted = bag(result), bag(relation.fetchall())
     extra, missing = list(found - wanted), list(wanted - found)
     assert not extra and not missing, f"extra: {extra[:3]}, missing: {missing[:3]}"
+
+
+def components(edges: Iterable[tuple], nodes: Iterable = ()) -> dict:
+    """Each node's connected component as a set, by merging sets one edge at a time."""
+    group = {node: {node} for node in nodes}
+    for a, b in edges:
+        smaller, larger = sorted((group.setdefault(a, {a}), group.setdefault(b, {b})), key=len)
+        if smaller is not larger:
+            larger |= smaller
+            group.update(dict.fromkeys(smaller, larger))
+    return group
+
+
+def edit_distance(a: str, b: str) -> int:
+    costs = list(range(len(b) + 1))
+    for i, left in enumerate(a, start=1):
+        above, costs = costs, [i]
+        for j, right in enumerate(b, start=1):
+            costs.append(min(above[j] + 1, costs[-1] + 1, above[j - 1] + (left != right)))
+    return costs[-1]
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The text of `explain("formatted")`."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+@contextmanager
+def stopping_at(owner, method: str, call: int, *, after: bool = False) -> Iterator[None]:
+    """Expect the block to be cut short just before, or just after, the given call of a method."""
+    original, calls = getattr(owner, method), count(1)
+
+    def interrupted(*args, **kwargs):
+        if next(calls) != call:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise RuntimeError("stopped by the test")
+
+    with patch.object(owner, method, interrupted), pytest.raises(Exception, match="by the test"):
+        yield
+
+
+def files_under(folder: Path) -> set[Path]:
+    """The data files and notes below a folder. Spark never gives two files the same name."""
+    return {path for path in Path(folder).rglob("[!.]*") if path.is_file()}
