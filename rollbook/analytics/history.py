@@ -81,12 +81,12 @@ def daily_term_headcount(spark: SparkSession, source: Source) -> DataFrame:
 def status_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """Count how enrolments move from one status to the next, and how long each move takes."""
     statuses = open_records(spark, source)["stc_statuses"]
-    lists = Sequences(statuses, [ENROLMENT_ID], ["pos"], position_block(F.col("pos")))
+    lists = Sequences.of(statuses, [ENROLMENT_ID], ["pos"], position_block(F.col("pos")))
     entry = F.struct("stc_status", "stc_status_date")
+    neighbours = lists.distinct().with_previous("newer", entry).rows
     days = days_between(F.col("stc_status_date"), F.col("newer.stc_status_date"))
     return (
-        lists.with_previous(statuses.distinct(), "newer", entry)
-        .select(
+        neighbours.select(
             ENROLMENT_ID,
             F.col("stc_status").alias("from_status"),
             F.col("newer.stc_status").alias("to_status"),

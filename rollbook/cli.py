@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +57,7 @@ def _keywords(job: Job, options: dict) -> dict:
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         if isinstance(parameter.default, Request):
             prefix = name.removesuffix("request")
-            keywords[name] = Request(*(options[prefix + key] for key in ("term", "nc_term", "as_of")))
+            keywords[name] = Request(*(options[prefix + part.name] for part in fields(Request)))
         elif isinstance(parameter.default, Intake):
             keywords[name] = Intake(poll_interval=options["poll_interval"])
         elif name in options:

@@ -29,9 +29,9 @@ def phone_priority(
     return F.coalesce(*listed, F.lit(len(ranked) + 1 if unlisted_last else 0))
 
 
-def phone_digits() -> Column:
+def phone_digits(number: str = "personal_phone_number") -> Column:
     """The digits of a phone number, without punctuation or remarks."""
-    return F.regexp_replace("personal_phone_number", "[^0-9]+", "")
+    return F.regexp_replace(number, "[^0-9]+", "")
 
 
 def is_dialable(digits: Column) -> Column:

@@ -2,11 +2,12 @@
 
 from rollbook.identity.contacts import shared_contact_groups
 from rollbook.identity.duplicates import duplicate_person_clusters, duplicate_person_pairs
-from rollbook.identity.merges import merged_id_resolution
+from rollbook.identity.merges import merged_id_resolution, rekeyed_enrolments
 
 __all__ = [
     "duplicate_person_clusters",
     "duplicate_person_pairs",
     "merged_id_resolution",
+    "rekeyed_enrolments",
     "shared_contact_groups",
 ]

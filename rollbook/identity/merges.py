@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.graph import follow_pointers
+from rollbook.operators.joins import lookup
 from rollbook.plans.changes import CHANGE_ORDER, latest_changes
 from rollbook.sources.records import Records, Source, open_records
 
@@ -23,3 +24,21 @@ def merged_id_resolution(spark: SparkSession, source: Source) -> DataFrame:
         F.col("hops").cast("int").alias("hops"),
         F.col("target").isNull().alias("cyclic"),
     )
+
+
+def rekeyed_enrolments(spark: SparkSession, source: Source) -> DataFrame:
+    """Move each enrolment of a merged person to the surviving id, noting the id it had before.
+
+    Enrolments of ids in a circle of merges stay as they are. The result can stand in for
+    `student_acad_cred` through `Records.replacing`.
+    """
+    records = open_records(spark, source)
+    rows = records["student_acad_cred"]
+    survivors = merged_id_resolution(spark, records).withColumnRenamed("person_id", "stc_person_id")
+    merged_from = F.when(F.col("surviving_id").isNotNull(), F.col("stc_person_id"))
+    person = F.coalesce("surviving_id", "stc_person_id")
+    return (
+        lookup(rows, survivors, ["stc_person_id"], "left")
+        .withColumns({"stc_person_id": person, "merged_from": merged_from})
+        .select(*rows.columns, "merged_from")
+    )

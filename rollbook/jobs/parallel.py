@@ -7,7 +7,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def for_each_table(spark: SparkSession, tables: Collection[str], job: Callable[[str], None]) -> None:
+def for_each_table(
+    spark: SparkSession, tables: Collection[str], job: Callable[[str], None]
+) -> None:
     """Run `job` for all tables at once, so that small tables do not leave the cluster idle."""
     with ThreadPoolExecutor(len(tables)) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(job), table) for table in tables]

@@ -57,7 +57,8 @@ def deleted_person_purge(
     gone = publish_once(spark, folder, "purged_ids.parquet", lambda: deleted_people(records))
 
     def purge(table: str) -> None:
-        publish_once(spark, folder, f"{table}.parquet", lambda: without_people(records, table, gone))
+        name = f"{table}.parquet"
+        publish_once(spark, folder, name, lambda: without_people(records, table, gone))
 
     for_each_table(spark, PURGED_TABLES, purge)
 

@@ -8,7 +8,6 @@ from rollbook.plans.sql import (
     EVERY_TERM,
     LATEST_CHANGES,
     LOGGED_DIRECTORIES,
-    NOW,
     OPTED_OUT,
     PHONES,
     PROGRAMS,

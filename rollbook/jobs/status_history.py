@@ -30,8 +30,8 @@ def _heads(new: DataFrame) -> DataFrame:
     """Number each list's new entries: the latest first, ties by position, undated ones last."""
     dated = F.col("stc_status_date")
     order = [dated.isNull(), -since_epoch(dated), "pos"]
-    latest_first = Sequences(new, [ENROLMENT_ID], order, -hour_block(dated))
-    return latest_first.with_row_number(new, "new_pos")
+    latest_first = Sequences.of(new, [ENROLMENT_ID], order, -hour_block(dated))
+    return latest_first.with_row_number("new_pos").rows
 
 
 def _tails(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -60,8 +60,8 @@ class StatusHistory:
         """Store the first lists, without repeats and with gaps closed, unless there are some."""
         if self._table.merges():
             return
-        lists = Sequences(history, [ENROLMENT_ID], ["pos"], position_block(F.col("pos")))
-        numbered = lists.with_row_number(history.distinct(), "new_pos")
+        lists = Sequences.of(history, [ENROLMENT_ID], ["pos"], position_block(F.col("pos")))
+        numbered = lists.distinct().with_row_number("new_pos").rows
         self._store(numbered.withColumn("arrival_pos", F.lit(None).cast(INT)))
 
     def merge(self, arrivals: DataFrame) -> None:

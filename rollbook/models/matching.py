@@ -8,7 +8,6 @@ among true duplicates (Elkan and Noto, 2008).
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import or_false
 from rollbook.identity.contacts import contact_points, links_to_lowest
 from rollbook.identity.duplicates import comparable_people, name_matches
 from rollbook.identity.merges import merge_pointers
@@ -42,7 +41,7 @@ def _lookalikes(persons: DataFrame, contacts: DataFrame) -> DataFrame:
 
 
 def _with_evidence(pairs: DataFrame, persons: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Add both people's traits, and `sharers`: how many have their most exclusive common contact."""
+    """Add both people's traits, and `sharers`: how many have their rarest common contact."""
     sharers = contacts.groupBy("contact").agg(F.count("*").alias("sharers"))
     shared = materialize(lookup(contacts, sharers.where(F.col("sharers") > 1), ["contact"]))
     of_a = shared.select(F.col("id").alias("a"), "contact", "sharers")

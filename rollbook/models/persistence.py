@@ -15,6 +15,7 @@ from rollbook.functions.enrolments import (
 from rollbook.functions.people import age_years
 from rollbook.functions.text import or_false
 from rollbook.models.logistic import fit_probability
+from rollbook.operators.grouping import labels
 from rollbook.operators.joins import keep_matching, lookup
 from rollbook.plans.cohort import ENROLMENT_ID, countable_enrolments, with_active_flag
 from rollbook.plans.people import people
@@ -115,7 +116,14 @@ def return_next_term(
     The model is fitted on earlier years, and sees nothing of the winter but the outcome.
     """
     records = open_records(spark, source)
-    autumns = _term_and_earlier(records, term, policy.AUTUMN)
+    winters = term_calendar(records).where(season("term") == policy.WINTER)
+    # An autumn without a winter after it has no outcome to learn from.
+    followed = winters.select(same_year_term("term", policy.AUTUMN).alias("term"))
+    autumns = keep_matching(
+        _term_and_earlier(records, term, policy.AUTUMN),
+        followed.unionByName(labels(spark, "term", [term])),
+        ["term"],
+    )
     students = materialize(_autumn_students(records, autumns))
     features = {
         "courses": F.log("courses"),

@@ -37,6 +37,7 @@ def _cheapest_places(
     """
     others = [name for name in dimensions if name != dimension]
     people = F.col("people")
+    cost = F.when(people < smallest, 0).otherwise(people)
     cheapest_first = Window.partitionBy("shape").orderBy("cost", dimension)
     return (
         shapes.select("shape", F.inline("shape"))
@@ -44,7 +45,7 @@ def _cheapest_places(
         .join(cells, others)
         .where(F.col("gains") | (people > 1))
         .groupBy("shape", dimension)
-        .agg(F.count("*").alias("fitting"), F.sum(people * (people >= smallest).cast("int")).alias("cost"))
+        .agg(F.count("*").alias("fitting"), F.sum(cost).alias("cost"))
         .where(F.col("fitting") == F.size("shape"))
         .withColumn("place", F.row_number().over(cheapest_first))
         .where(F.col("place") <= 2)

@@ -3,11 +3,13 @@
 Each pass is written to the shared folder, so a lost executor costs one pass at most.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup, union_all
-from rollbook.sources.scratch import materialize
+from rollbook.sources.scratch import materialize, materialized
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -24,40 +26,43 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of it and its neighbours has the lowest hash."""
-    ballots = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab"]
-    return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ballots).alias("ballot"))
-        .groupBy("node")
-        .agg(F.min("ballot")["node"].alias("leader"))
-    )
+    """Step twice from each node to the neighbour with the lowest hash; the lowest node met leads.
+
+    The second step lets all neighbours of a hub agree on one leader at once.
+    """
+
+    def ballot(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), node), F.col(node).alias("node"))
+
+    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour")
+    neighbours = edges.select(both_ways).groupBy("node")
+    lowest = neighbours.agg(F.min(ballot("neighbour"))["node"].alias("first"))
+    with materialized(edges.sparkSession, lowest) as steps:
+        met = lookup(steps, steps.toDF("first", "second"), ["first"])
+        leader = F.least(*map(ballot, met.columns))["node"]
+        return materialize(met.select("node", leader.alias("leader")))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each `node` of the edges (`a`, `b`) a `leader`: one node that stands for its component.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every pass merges each node
-    into a neighbour and so shrinks the graph by a constant factor, whatever its shape. Finished
-    components drop out, and hubs cost no more than other nodes. Nodes with only loops are left
-    out.
+    into one nearby and so shrinks the graph by a constant factor, whatever its shape. Finished
+    components drop out. Nodes with only loops are left out.
     """
     edges = materialize(_simple(edges))
     passes = []
     while not passes or not edges.isEmpty():
-        leaders = materialize(_elect_leaders(edges, seed=len(passes)))
+        leaders = _elect_leaders(edges, seed=len(passes))
         edges = materialize(_simple(_relabel(_relabel(edges, "a", leaders), "b", leaders)))
         passes.append(leaders)
-
-    final = passes.pop()
-    for leaders in reversed(passes):
-        final = materialize(_relabel(leaders, "leader", final))
-    return final
+    return reduce(lambda final, leaders: _relabel(leaders, "leader", final), reversed(passes))
 
 
-def with_component_totals(nodes: DataFrame, edges: DataFrame, **totals) -> DataFrame:
+def with_component_totals(nodes: DataFrame, edges: DataFrame, /, **totals: Column) -> DataFrame:
     """Add aggregates over the whole component to each row of `nodes`, which is keyed by `node`."""
     led = nodes.join(connected_components(edges), "node", "left")
-    led = led.withColumn("leader", F.coalesce("leader", "node"))
+    led = materialize(led.withColumn("leader", F.coalesce("leader", "node")))
     summary = led.groupBy("leader").agg(*[total.alias(name) for name, total in totals.items()])
     return lookup(led, summary, ["leader"]).drop("leader")
 
@@ -69,7 +74,8 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     pass doubles the distance covered. A pass in which no walk ends proves that the remaining
     ones are caught in cycles.
     """
-    walks = materialize(pointers.withColumns({"hops": F.lit(1).cast("long"), "ended": F.lit(False)}))
+    first_hop = {"hops": F.lit(1).cast("long"), "ended": F.lit(False)}
+    walks = materialize(pointers.select("node", "target").withColumns(first_hop))
     ended = []
     while True:
         onward = union_all([walks, *ended]).toDF("target", "next", "next_hops", "next_ended")

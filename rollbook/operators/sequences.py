@@ -1,11 +1,15 @@
 """Window functions over histories in which one owner may hold much of the table."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import or_zero
+from rollbook.operators.joins import thin_copies
 from rollbook.operators.skew import find_hot_keys
 
 
@@ -20,56 +24,73 @@ def hour_block(time: Column) -> Column:
     return F.coalesce(hours, F.lit(-(2**62)))
 
 
+@dataclass(frozen=True)
 class Sequences:
-    """The rows of each key in ascending `order`, which must not tie within a key.
+    """The rows of each key in order, ready for window functions that share one shuffle.
 
     A plain window sorts all rows of a key in one task. Here a hot key is cut into blocks that
     are windowed apart. A second window, over one summary row per block, tells each block what
-    came before it. `block` must be a non-null expression that never falls along `order`.
-
-    Hot keys are looked for once, in `probe`, which should be cheap to scan.
+    came before it.
     """
 
-    def __init__(
-        self, probe: DataFrame, keys: Sequence[str], order: Sequence[Column | str], block: Column
-    ):
-        self._keys = list(keys)
-        self._order = list(order)
-        self._block = block
-        self._is_hot = find_hot_keys(probe, keys)
-        self._over_blocks = Window.partitionBy(*keys).orderBy("_block")
-        split_by = self._keys if self._is_hot is None else [*keys, "_block"]
-        self._over_rows = Window.partitionBy(*split_by).orderBy(*order)
-
-    def with_previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+    blocked: DataFrame
+    keys: Sequence[str]
+    order: Sequence[Column | str]
+    is_hot: Column | None
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], block: Column
+    ) -> Sequences:
+        """`order` ascends and ties only for copies; `block` is never null and never falls."""
+        is_hot = find_hot_keys(rows, keys)
+        block = F.lit(0) if is_hot is None else F.when(is_hot, block).otherwise(0)
+        return cls(rows.withColumn("_block", block), keys, order, is_hot)
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.blocked.drop("_block")
+
+    def where(self, condition: Column) -> Sequences:
+        return replace(self, blocked=self.blocked.where(condition))
+
+    def distinct(self) -> Sequences:
+        """Keep one of each set of copies, which lie side by side in the same block."""
+        rows = self.blocked if self.is_hot is None else thin_copies(self.blocked)
+        is_first = F.row_number().over(self._within_block) == F.rank().over(self._within_block)
+        firsts = rows.withColumn("_first", is_first).where("_first").drop("_first")
+        return replace(self, blocked=firsts)
+
+    def with_previous(self, name: str, value: Column) -> Sequences:
         """Add the previous row's `value`; null in a key's first row. `value` must not be null."""
-        in_block = F.lag(value).over(self._over_rows)
-        if self._is_hot is None:
-            return rows.withColumn(name, in_block)
-        carried = F.lag(F.max_by(value, F.struct(*self._order))).over(self._over_blocks)
-        return self._across_blocks(rows, name, in_block, carried, F.coalesce(name, "_carried"))
+        inside = F.lag(value).over(self._within_block)
+        carried = F.lag(F.max_by(value, F.struct(*self.order))).over(self._over_blocks)
+        return self._with(name, inside, carried, F.coalesce(name, "_carried"))
 
-    def with_running_total(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+    def with_running_total(self, name: str, value: Column) -> Sequences:
         """Add the sum of `value` up to and including each row. `value` must not be null."""
         start = Window.unboundedPreceding
-        in_block = F.sum(value).over(self._over_rows.rowsBetween(start, 0))
-        if self._is_hot is None:
-            return rows.withColumn(name, in_block)
+        inside = F.sum(value).over(self._within_block.rowsBetween(start, 0))
         carried = F.sum(F.sum(value)).over(self._over_blocks.rowsBetween(start, -1))
-        return self._across_blocks(rows, name, in_block, carried, F.col(name) + or_zero("_carried"))
+        return self._with(name, inside, carried, F.col(name) + or_zero("_carried"))
 
-    def with_row_number(self, rows: DataFrame, name: str) -> DataFrame:
+    def with_row_number(self, name: str) -> Sequences:
         """Number each key's rows from 1."""
-        return self.with_running_total(rows, name, F.lit(1))
-
-    def _across_blocks(
-        self, rows: DataFrame, name: str, in_block: Column, carried: Column, combined: Column
-    ) -> DataFrame:
-        block_keys = [*self._keys, "_block"]
-        blocked = rows.withColumn("_block", F.when(self._is_hot, self._block).otherwise(0))
-        carries = blocked.where(self._is_hot).groupBy(*block_keys).agg(carried.alias("_carried"))
-        return (
-            blocked.withColumn(name, in_block)
-            .join(carries, block_keys, "left")
-            .select(*rows.columns, combined.alias(name))
-        )
+        return self.with_running_total(name, F.lit(1))
+
+    @property
+    def _within_block(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys, "_block").orderBy(*self.order)
+
+    @property
+    def _over_blocks(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy("_block")
+
+    def _with(self, name: str, inside: Column, carried: Column, combined: Column) -> Sequences:
+        rows = self.blocked.withColumn(name, inside)
+        if self.is_hot is not None:
+            block = [*self.keys, "_block"]
+            carries = self.blocked.where(self.is_hot).groupBy(*block).agg(carried.alias("_carried"))
+            joined = rows.join(carries, block, "left")
+            rows = joined.select(*self.blocked.columns, combined.alias(name))
+        return replace(self, blocked=rows)

@@ -12,7 +12,7 @@ from rollbook.sources.scratch import materialize
 MAX_EDITS = 2
 
 # Up to this many spellings in a block, comparing them is cheaper than shuffling their signatures.
-DIRECT_BLOCK_SIZE = 64
+DIRECT_BLOCK_SIZE = 256
 
 # From this length on, a spelling has too many deletion variants and is cut into thirds instead.
 LONG_SPELLING = 40
@@ -78,13 +78,13 @@ def close_spellings(
     )
     signed = rivals.select(
         *block, F.explode(F.array_distinct(signatures)).alias("signature"), "text", "node"
-    )
+    ).withColumn("signature", F.xxhash64("signature", *block))
     left = signed.withColumnsRenamed({"text": "text_a", "node": "a"})
     right = signed.withColumnsRenamed({"text": "text_b", "node": "b"})
     edits = F.levenshtein("text_a", "text_b", MAX_EDITS)
     return (
         # Spark's size estimate ignores the explosion, so it must not choose a broadcast.
-        left.join(right.hint("merge"), [*block, "signature"])
+        left.join(right.hint("merge"), ["signature", *block])
         .where((F.col("text_a") < F.col("text_b")) & (edits > 0))
         .select("a", "b", edits.alias("edits"))
         .distinct()

@@ -35,13 +35,13 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         .count()
         .where(F.col("count") >= HOT_KEY_ROWS * PROBE_FRACTION)
         .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
+        .limit(MAX_HOT_KEYS)
+        # As text, times pass through Python without being tied to a zone.
+        .select(*[F.col(key).cast("string") for key in keys])
+        .collect()
     )
-    if not hot:
-        return None
-    fields = [rows.schema[key] for key in keys]
+    types = dict(rows.dtypes)
     values = [
-        F.struct(*[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in fields])
-        for row in hot
+        F.struct(*[F.lit(row[key]).cast(types[key]).alias(key) for key in keys]) for row in hot
     ]
-    return F.struct(*keys).isin(values)
+    return F.struct(*keys).isin(values) if values else None

@@ -49,10 +49,14 @@ def printable_phones(records: Records) -> DataFrame:
     return records["perphone"].where(is_printable_phone()).withColumnRenamed("id", "person_id")
 
 
+def best_phone_rows(records: Records) -> DataFrame:
+    """Each person's printed `perphone` row: the best type, and then the lowest position."""
+    return first_per_group(printable_phones(records), ["person_id"], [phone_priority(), "pos"])
+
+
 def chosen_phones(records: Records) -> DataFrame:
-    """Each person's `phone` and `phone_type`: the best type, and then the lowest position."""
-    best = first_per_group(printable_phones(records), ["person_id"], [phone_priority(), "pos"])
-    return best.select(
+    """The printed `phone` and its `phone_type` for everyone who has one."""
+    return best_phone_rows(records).select(
         "person_id",
         F.col("personal_phone_number").alias("phone"),
         F.col("personal_phone_type").alias("phone_type"),

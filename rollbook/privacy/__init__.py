@@ -7,7 +7,8 @@ from rollbook.privacy.audit import (
     suppression_funnel,
     withheld_log,
 )
-from rollbook.privacy.opt_outs import missed_opt_outs, opt_out_periods
+from rollbook.privacy.leaks import duplicate_opt_out_leaks, shared_contact_leaks
+from rollbook.privacy.opt_outs import missed_opt_outs, opt_out_periods, release_recall
 from rollbook.privacy.screen import approx_suppression_screen
 from rollbook.privacy.statistics import (
     complementary_cell_suppression,
@@ -20,11 +21,14 @@ __all__ = [
     "coming_of_age",
     "complementary_cell_suppression",
     "disclosure_log",
+    "duplicate_opt_out_leaks",
     "missed_opt_outs",
     "opt_out_periods",
     "program_counts_masked",
     "reidentification_risk",
     "release_audit_sample",
+    "release_recall",
+    "shared_contact_leaks",
     "suppression_funnel",
     "withheld_log",
 ]

@@ -7,9 +7,9 @@ from rollbook.functions.people import is_opted_out
 from rollbook.functions.text import or_false
 from rollbook.operators.joins import keep_matching, lookup
 from rollbook.operators.sequences import Sequences, hour_block
-from rollbook.plans.changes import as_first_changes, latest_changes, opts_out
+from rollbook.plans.changes import CHANGE_ORDER, as_first_changes, latest_changes, opts_out
 from rollbook.privacy.audit import disclosures
-from rollbook.sources.records import Source, open_records
+from rollbook.sources.records import Records, Source, open_records
 from rollbook.sources.scratch import materialize
 
 
@@ -17,21 +17,43 @@ def opt_out_periods(spark: SparkSession, source: Source) -> DataFrame:
     """Build the periods in which each person was opted out; an open start or end is null."""
     records = open_records(spark, source)
     changes = records["person_changes"]
-    state = ["id", "changed_at", "change_id", opts_out().alias("opted_out")]
+    state = ["id", *CHANGE_ORDER, opts_out().alias("opted_out")]
     initial = as_first_changes(records["person"].where(is_opted_out())).select(*state)
     states = latest_changes(changes.select(*state), ["id", "changed_at"]).unionByName(initial)
 
     changed_at, opted_out = F.col("changed_at"), F.col("opted_out")
-    timelines = Sequences(changes, ["id"], [changed_at], hour_block(changed_at))
-    compared = timelines.with_previous(states, "before", opted_out)
-    turns = materialize(compared.where(opted_out != or_false(F.col("before"))))
+    turns = (
+        Sequences.of(materialize(states), ["id"], [changed_at], hour_block(changed_at))
+        .with_previous("before", opted_out)
+        .where(opted_out != or_false(F.col("before")))
+        .with_running_total("period_no", opted_out.cast("int"))
+    )
+    period = F.col("id").alias("person_id"), F.col("period_no").cast("int").alias("period_no")
+    return turns.rows.groupBy(*period).agg(
+        F.max(F.when(opted_out, changed_at)).alias("valid_from"),
+        F.max(F.when(~opted_out, changed_at)).alias("valid_to"),
+    )
+
+
+def _disclosures_of(records: Records, changes: DataFrame) -> DataFrame:
+    """The disclosures of the few people in `changes`; nobody else's enrolments are followed up."""
+    ids = changes.select(F.col("id").alias("stc_person_id"))
+    theirs = keep_matching(records["student_acad_cred"], ids, ["stc_person_id"])
+    return disclosures(records.replacing(student_acad_cred=theirs))
+
+
+def release_recall(spark: SparkSession, source: Source) -> DataFrame:
+    """List, per request, the released people whose latest change opts them out.
+
+    These are the people whom each requester should be asked to remove.
+    """
+    records = open_records(spark, source)
+    changes = records["person_changes"].select("id", *CHANGE_ORDER, opts_out().alias("opted_out"))
+    withdrawn = materialize(latest_changes(changes).where("opted_out"))
     return (
-        timelines.with_running_total(turns, "period_no", opted_out.cast("int"))
-        .groupBy(F.col("id").alias("person_id"), F.col("period_no").cast("int").alias("period_no"))
-        .agg(
-            F.max(F.when(opted_out, changed_at)).alias("valid_from"),
-            F.max(F.when(~opted_out, changed_at)).alias("valid_to"),
-        )
+        _disclosures_of(records, withdrawn)
+        .join(withdrawn.withColumnRenamed("id", "person_id"), "person_id")
+        .select("request_id", "requester", "person_id", "change_id", "changed_at")
     )
 
 
@@ -39,8 +61,7 @@ def missed_opt_outs(spark: SparkSession, source: Source) -> DataFrame:
     """Find people whom a request releases from the snapshot although they had since opted out."""
     records = open_records(spark, source)
     changes = records["person_changes"]
-    ever_opted_out = keep_matching(records["person"], changes.where(opts_out()), ["id"])
-    at_risk = disclosures(records.replacing(person=ever_opted_out)).drop("requester")
+    at_risk = _disclosures_of(records, changes.where(opts_out())).drop("requester")
     states = changes.select(
         F.col("id").alias("person_id"),
         "change_id",

@@ -4,6 +4,7 @@ from rollbook.plans.sql import (
     ADULT,
     DIRECTORY,
     DIRECTORY_OPT_OUT,
+    LATEST_CHANGES,
     LOGGED_DIRECTORIES,
     MINOR,
     NOW,
@@ -79,6 +80,29 @@ in_effect AS (
 SELECT request_id, person_id, change_id, changed_at, received_at > as_of AS received_late
 FROM in_effect WHERE op <> 'D' AND {OPTED_OUT}"""
 
+RELEASE_RECALL = f"""
+WITH {LOGGED_DIRECTORIES}, {LATEST_CHANGES}
+SELECT request_id, requester, person_id, change_id, changed_at
+FROM listed JOIN directory_requests USING (request_id) JOIN latest_changes ON id = person_id
+WHERE op <> 'D' AND {OPTED_OUT}"""
+
+SHARED_CONTACT_LEAKS = f"""
+WITH {DIRECTORY},
+protected AS (SELECT id FROM person WHERE {OPTED_OUT}),
+numbers AS (
+    SELECT person_id AS id, regexp_replace(phone, '[^0-9]', '', 'g') AS digits FROM phones
+    WHERE length(digits) >= 7 AND regexp_matches(digits, '[1-9]')
+)
+SELECT person_id, 'address' AS shared, count(DISTINCT theirs.id) AS opted_out_sharers
+FROM listed JOIN person p ON p.id = person_id
+JOIN person_addresses_view own ON own.id = person_id AND own.address_id = preferred_address
+JOIN person_addresses_view theirs ON theirs.address_id = preferred_address
+WHERE theirs.id IN (FROM protected) GROUP BY person_id
+UNION ALL
+SELECT person_id, 'phone', count(DISTINCT id)
+FROM printed JOIN numbers ON digits = regexp_replace(phone, '[^0-9]', '', 'g')
+WHERE id IN (FROM protected) GROUP BY person_id"""
+
 PROGRAM_COUNTS_MASKED = f"""
 WITH {DIRECTORY}
 SELECT program_code,

@@ -39,7 +39,7 @@ def _rewritten(addresses: DataFrame) -> DataFrame:
         "state",
         F.coalesce(valid_zip, "zip").alias("postal_code"),
         F.substring(valid_zip, 1, 5).alias("zip5"),
-        F.when(domestic, policy.DOMESTIC_COUNTRIES[0]).otherwise(F.col("country")).alias("country_code"),
+        F.coalesce(F.when(domestic, policy.DOMESTIC_COUNTRIES[0]), "country").alias("country_code"),
         domestic.alias("domestic"),
     )
 

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Split what skew remains after salting, even at the price of another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterative and streaming jobs run the same stages again and again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

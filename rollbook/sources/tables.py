@@ -53,18 +53,18 @@ class MergeTable:
 
     def merge(self, rows: DataFrame, **progress) -> None:
         """Merge `rows`, already combined among themselves, and record `progress` in one step."""
-        notes = self._versions.notes()
-        segments = notes.get("segments", {})
-        absorbed = self._segments_to_absorb(segments)
         rows = rows.select(*self._schema.names)
-        if absorbed:
-            rows = self._combine(rows.unionByName(self._read_segments(absorbed)))
         with self._versions.next_version() as draft:
+            notes = draft.notes
+            segments = notes.get("segments", {})
+            absorbed = self._segments_to_absorb(segments)
+            if absorbed:
+                rows = self._combine(rows.unionByName(self._read_segments(absorbed)))
             rows.write.parquet(str(draft.path))
             kept = {name: size for name, size in segments.items() if name not in absorbed}
-            draft.notes["segments"] = kept | {draft.notes["version"]: draft.path.size()}
-            draft.notes["merges"] = notes.get("merges", 0) + 1
-            draft.notes["progress"] = notes.get("progress", {}) | progress
+            notes["segments"] = kept | {notes["version"]: draft.path.size()}
+            notes["merges"] = notes.get("merges", 0) + 1
+            notes["progress"] = notes.get("progress", {}) | progress
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The table's rows, or just those whose key occurs in `only`."""
@@ -105,7 +105,7 @@ def write_partitioned(rows: DataFrame, path: str, *columns: str) -> None:
 
 
 class PartitionedTable:
-    """A table whose rows are replaced, and can be read, by the value of one non-null text column."""
+    """A table whose rows are replaced and read by the value of one non-null text column."""
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, column: str):
         self._spark = spark
@@ -119,10 +119,10 @@ class PartitionedTable:
 
     def replace(self, values: Collection[str], rows: DataFrame) -> None:
         """Make `rows` the whole content of these values, and leave all others as they are."""
-        partitions = self.partitions()
         with self._versions.next_version() as draft:
             write_partitioned(rows.select(*self._schema.names), str(draft.path), self._column)
-            draft.notes["partitions"] = partitions | dict.fromkeys(values, draft.notes["version"])
+            replaced = dict.fromkeys(values, draft.notes["version"])
+            draft.notes["partitions"] = draft.notes.get("partitions", {}) | replaced
 
     def read(self) -> DataFrame:
         """All rows. A filter on the column reads only the folders that match."""

@@ -55,12 +55,17 @@ def publishing(spark: SparkSession, root: str, name: str) -> Iterator[Publicatio
         draft.publish_as(SharedPath(spark, root) / name)
 
 
+def _version_name(number: int) -> str:
+    return f"v{number:06d}"
+
+
 class VersionedFolder:
     """A folder of versions `v000001`, `v000002` and so on, the highest of which is current."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._root = SharedPath(spark, root)
+        self._highest_seen = max((int(name[1:]) for name in self.names()), default=0)
 
     def names(self) -> list[str]:
         """The published versions, oldest first."""
@@ -71,8 +76,12 @@ class VersionedFolder:
         return self._root / version
 
     def current(self) -> Publication | None:
-        names = self.names()
-        return Publication.at(self.path(names[-1])) if names else None
+        # Looking ahead spares a long-running stream from listing all versions for every batch.
+        while self.path(_version_name(self._highest_seen + 1)).exists():
+            self._highest_seen += 1
+        if not self._highest_seen:
+            return None
+        return Publication.at(self.path(_version_name(self._highest_seen)))
 
     def notes(self) -> dict:
         """The current version's notes; empty before the first version."""
@@ -81,11 +90,14 @@ class VersionedFolder:
 
     @contextmanager
     def next_version(self) -> Iterator[Publication]:
-        """A draft of the next version, whose name is in its notes under `version`."""
-        names = self.names()
-        name = f"v{int(names[-1][1:]) + 1 if names else 1:06d}"
+        """A draft of the next version, with the current notes and its own name as `version`.
+
+        If another writer publishes that version first, this one fails instead of hiding it.
+        """
+        notes = self.notes()
+        name = _version_name(self._highest_seen + 1)
         with publishing(self._spark, str(self._root), name) as draft:
-            draft.notes["version"] = name
+            draft.notes = notes | {"version": name}
             yield draft
 
 

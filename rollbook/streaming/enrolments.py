@@ -97,7 +97,8 @@ def stream_latest_status(
 
     columns = SCHEMAS["stc_statuses"]
     table = MergeTable(spark, f"{job.folder}/latest_status", columns, [ENROLMENT_ID], latest)
-    job.run(job.read("stc_statuses"), lambda batch, number: merge_once(table, latest(batch), number))
+    statuses = job.read("stc_statuses")
+    job.run(statuses, lambda batch, batch_id: merge_once(table, latest(batch), batch_id))
     return table.read().withColumn("is_active", or_false(is_active_status()))
 
 
@@ -130,12 +131,13 @@ def sessions_of(activity: DataFrame, gap: timedelta) -> DataFrame:
     Spark's session windows would need a watermark, and would hold a busy person in one task.
     """
     time, previous = F.col("time"), F.col("previous")
-    timelines = Sequences(activity, ["person_id"], [time, ENROLMENT_ID], hour_block(time))
-    after_pause = or_false(is_later_by(time, previous, gap)).cast("int")
-    compared = timelines.with_previous(activity, "previous", time)
+    timelines = (
+        Sequences.of(activity, ["person_id"], [time, ENROLMENT_ID], hour_block(time))
+        .with_previous("previous", time)
+        .with_running_total("session_no", or_false(is_later_by(time, previous, gap)).cast("int"))
+    )
     return (
-        timelines.with_running_total(compared, "session_no", after_pause)
-        .groupBy("person_id", "session_no")
+        timelines.rows.groupBy("person_id", "session_no")
         .agg(
             F.min(time).alias("session_start"),
             F.max(time).alias("session_end"),

@@ -66,7 +66,7 @@ def stream_suppression_list(
     if not table.merges():
         table.merge(as_first_changes(job.records["person"]))
     changes = job.read("person_changes").select(*_PRIVACY_STATE.names)
-    job.run(changes, lambda batch, number: merge_once(table, latest_changes(batch), number))
+    job.run(changes, lambda batch, batch_id: merge_once(table, latest_changes(batch), batch_id))
     return read_suppression_list(spark, job.folder, as_of)
 
 
@@ -97,5 +97,5 @@ def stream_change_lag(
         ["week_start"],
         lambda rows: last_per_group(rows, ["week_start"], ["changes"]),
     )
-    job.run_stateful(weeks, lambda batch, number: merge_once(table, batch, number), "update")
+    job.run_stateful(weeks, lambda batch, batch_id: merge_once(table, batch, batch_id), "update")
     return table.read()

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from rollbook import policy
 from rollbook.functions.phones import phone_priority
 from rollbook.functions.text import or_blank
-from rollbook.operators.grouping import first_per_group
 from rollbook.operators.joins import attach_all
 from rollbook.operators.sequences import Sequences, position_block
 from rollbook.plans.contact import (
     ADDRESS_COLUMNS,
+    best_phone_rows,
     printable_phones,
     with_country_name,
     with_phone,
@@ -81,8 +81,8 @@ def phone_ranking(spark: SparkSession, source: Source) -> DataFrame:
     """Rank each person's printable phones, to show why one of them is printed."""
     phones = eligible_phones(spark, source)
     block = phone_priority() * 2**32 + position_block(F.col("pos"))
-    lists = Sequences(phones, ["person_id"], [phone_priority(), "pos"], block)
-    return lists.with_row_number(phones.distinct(), "phone_rank")
+    lists = Sequences.of(phones, ["person_id"], [phone_priority(), "pos"], block)
+    return lists.distinct().with_row_number("phone_rank").rows
 
 
 def first_and_second_phones(spark: SparkSession, source: Source) -> DataFrame:
@@ -100,7 +100,7 @@ def first_and_second_phones(spark: SparkSession, source: Source) -> DataFrame:
 
 def winning_phone_rows(spark: SparkSession, source: Source) -> DataFrame:
     """Show the stored row, with its position, behind each printed number."""
-    return first_per_group(eligible_phones(spark, source), ["person_id"], [phone_priority(), "pos"])
+    return best_phone_rows(open_records(spark, source))
 
 
 def printed_phones(spark: SparkSession, source: Source) -> DataFrame:

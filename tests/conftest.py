@@ -22,7 +22,7 @@ settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "rollbook-tests",
         "local[*]",
@@ -30,6 +30,7 @@ def spark():
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.log.level": "ERROR",
             # A zone with summer time exposes any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
@@ -52,11 +53,16 @@ def awkward(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
+def without_broadcasts(spark):
+    """Leave only code tables to be broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def as_if_large(without_broadcasts, monkeypatch):
     """Make tiny tables take the paths of huge ones: nothing is broadcast, and keys are soon hot."""
     monkeypatch.setattr(skew, "CODE_TABLE_BYTES", 0)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 25)
     monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

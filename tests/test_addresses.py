@@ -20,12 +20,15 @@ CASES = [
     ({"address_line2": "#12"}, {"unit": "# 12", "delivery_note": ""}),
     ({"address_line2": "suite #3"}, {"unit": "STE 3"}),
     ({"address_line2": "Upper floor"}, {"unit": "UPPR"}),
-    ({"address_line2": "side door\r\nupstairs"}, {"unit": "", "delivery_note": "side door upstairs"}),
+    ({"address_line2": "side door\r\nleft"}, {"unit": "", "delivery_note": "side door left"}),
     ({"address_line2": LONG_NOTE}, {"delivery_note": LONG_NOTE.strip()}),
     ({"zip": "012345678"}, {"postal_code": "01234-5678"}),
     ({"country": "usa "}, {"country_code": "US", "country": ""}),
     ({"country": "NA", "state": None, "zip": "q1 2xy"}, {"country": "YÉNU", "deliverable": True}),
-    ({"city": None, "state": ""}, {"city": "TOWN", "state": "QA", "completed": True, "problems": ""}),
+    (
+        {"city": None, "state": ""},
+        {"city": "TOWN", "state": "QA", "completed": True, "problems": ""},
+    ),
     ({"city": None, "zip": "99999"}, {"completed": False, "problems": "no_city"}),
     ({"state": "QB"}, {"problems": "zip_in_other_state", "deliverable": False}),
     ({"address_line1": "Elm St"}, {"problems": "no_house_number"}),

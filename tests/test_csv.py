@@ -40,9 +40,9 @@ def test_the_export_is_ordinary_sorted_csv_and_a_rerun_supersedes_it(spark, samp
             header, *rest = csv.reader(lines)
         assert header == list(LABELS.values())
         records += rest
-    expected = sorted(sql_rows(sample, NUMBERED_DIRECTORY))
+    expected = [row[1:] for row in sorted(sql_rows(sample, NUMBERED_DIRECTORY))]
     assert len(files) > 1
-    assert records == [["" if value is None else str(value) for value in row[1:]] for row in expected]
+    assert records == [["" if value is None else str(value) for value in row] for row in expected]
 
     assert jobs.directory_export_csv(spark, sample, tmp_path, Request("none")).collect() == []
     assert str(VersionedFolder(spark, tmp_path).current().path).endswith("v000002")
@@ -59,8 +59,7 @@ def test_the_directory_from_dumps_sets_damaged_records_aside(spark, awkward, tmp
 
     loaded = f"{tmp_path}/loaded/v000001"
     for table in DIRECTORY_TABLES:
-        columns = ", ".join(records[table].columns)
-        assert bag(sql_rows(awkward, f"SELECT {columns} FROM '{loaded}/{table}.parquet/*.parquet'")) == bag(sql_rows(awkward, f"FROM {table}"))
+        assert bag(Records.from_folder(spark, loaded)[table]) == bag(records[table])
     assert bag(read_dump_quarantine(spark, loaded).drop("record")) == {
         ("bad pos", "perphone"): 1,
         ("wrong number of fields", "perphone"): 2,

@@ -24,6 +24,7 @@ CATALOG = [
     ("OLD", "Alchemy", T("1990-01-01"), T("1997-12-31")),
     ("BLANK", "", T("1990-01-01"), None),
 ]
+COUNTRIES = [("USA", "Home"), ("QA", "Farland")]
 WITHHELD = None
 
 
@@ -75,7 +76,7 @@ CASES = {
     ),
     "any separator": ({"programs": [("-BIO", "1997-09-01", None)]}, {"program_title": "Biology"}),
     "blank title": ({"programs": [("*BLANK", "1997-09-01", None)]}, {"program_code": "BLANK"}),
-    "program no longer offered": ({"programs": [("*OLD", "1998-01-01", None)]}, {"program_code": ""}),
+    "discontinued program": ({"programs": [("*OLD", "1998-01-01", None)]}, {"program_code": ""}),
     "program starting later": ({"programs": [("*ART", "1999-09-01", None)]}, {"program_code": ""}),
     "oldest overlapping program": (
         {"programs": [("*ART", "1998-02-01", None), ("*BIO", "1996-09-01", None)]},
@@ -106,7 +107,7 @@ def college(tmp_path_factory):
         for code, start, end in traits.get("programs", []):
             tables["student_programs"].append((id_ + code,))
             tables["stpr_dates"].append((id_ + code, 1, T(start), end and T(end)))
-    tables.update(terms=TERMS, acad_programs=CATALOG, countries=[("USA", "Home"), ("QA", "Farland")])
+    tables.update(terms=TERMS, acad_programs=CATALOG, countries=COUNTRIES)
     return write_tables(tmp_path_factory.mktemp("college"), **tables)
 
 

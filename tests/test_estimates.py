@@ -72,7 +72,8 @@ def test_full_sketches_stay_small_and_close(spark, awkward, tmp_path):
     counts = {row.period: row.people for row in headcounts_from_sketches(sketches).collect()}
     exact = {"F22/23": 200_000, "W22/23": 100_000, "22/23": 250_000, "": 250_000}
     assert counts == pytest.approx(exact, rel=0.03)
-    assert overlaps_from_sketches(sketches).first()[2:] == pytest.approx((250_000, 50_000), abs=7500)
+    either_and_shared = overlaps_from_sketches(sketches).first()[2:]
+    assert either_and_shared == pytest.approx((250_000, 50_000), abs=7500)
 
 
 def test_registration_leads(spark, college):
@@ -111,12 +112,14 @@ def test_the_screen_misses_nobody_and_holds_no_ids(spark, college, tmp_path):
 def test_false_alarms_of_a_large_filter_are_rare(spark):
     screen = BloomFilter.of(spark.range(50_000), "id")
     tested = screen.test(spark.range(150_000), "id", "found")
-    rates = dict(tested.groupBy(F.col("id") < 50_000).agg(F.avg(F.col("found").cast("int"))).collect())
+    share_found = F.avg(F.col("found").cast("int"))
+    rates = dict(tested.groupBy(F.col("id") < 50_000).agg(share_found).collect())
     assert rates[True] == 1 and rates[False] < 0.006
 
 
 def test_the_audit_sample_has_the_exact_size_in_every_program(spark, college):
-    programs = dict(sql_rows(college, f"WITH {DIRECTORY} SELECT person_id, program_code FROM listed"))
+    listed = f"WITH {DIRECTORY} SELECT person_id, program_code FROM listed"
+    programs = dict(sql_rows(college, listed))
     sizes = Counter(programs.values())
     drawn = privacy.release_audit_sample(spark, college).collect()
     assert len({row.person_id for row in drawn}) == len(drawn)
@@ -125,7 +128,7 @@ def test_the_audit_sample_has_the_exact_size_in_every_program(spark, college):
 
 
 def test_the_sample_depends_on_the_seed_alone(spark, as_if_large):
-    listed = spark.range(4000).select(F.col("id").alias("person_id"), F.lit("A").alias("program_code"))
+    listed = spark.range(4000).select("id", F.lit("A")).toDF("person_id", "program_code")
     drawn = bag(sample_by_program(listed, 20, seed=1))
     assert drawn == bag(sample_by_program(listed.orderBy(F.desc("person_id")), 20, seed=1))
     assert len(drawn & bag(sample_by_program(listed, 20, seed=2))) < 30

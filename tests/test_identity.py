@@ -7,10 +7,10 @@ from itertools import combinations
 
 import pytest
 
-from rollbook import identity
+from rollbook import identity, privacy
 from rollbook.operators.graph import connected_components, follow_pointers
 from rollbook.operators.similarity import close_spellings
-from rollbook.plans.sql import OPTED_OUT
+from rollbook.plans.sql import DIRECTORY, OPTED_OUT
 from tests.support import bag, components, edit_distance, sql_rows
 
 
@@ -62,14 +62,37 @@ def test_duplicate_clusters(spark, college):
     assert bag(identity.duplicate_person_clusters(spark, college)) == bag(expected)
 
 
-def test_merged_ids(spark, college):
+def test_opt_outs_on_a_duplicate_record(spark, awkward):
+    out = opted_out(awkward)
+    clusters = components(pair[:2] for pair in matching_pairs(awkward))
+    expected = [
+        (id_, min(clusters[id_]), len(clusters[id_]))
+        for (id_,) in sql_rows(awkward, f"WITH {DIRECTORY} SELECT person_id FROM listed")
+        if clusters.get(id_, set()) & out
+    ]
+    assert expected and bag(privacy.duplicate_opt_out_leaks(spark, awkward)) == bag(expected)
+
+
+def merge_walks(folder):
     merges = "SELECT id, merged_into FROM person_changes WHERE merged_into IS NOT NULL"
-    pointers = dict(sql_rows(college, f"{merges} ORDER BY changed_at, change_id"))
-    walks = {id_: walk(pointers, id_) for id_ in pointers}
-    expected = [(id_, end, hops, hops is None) for id_, (end, hops) in walks.items()]
+    pointers = dict(sql_rows(folder, f"{merges} ORDER BY changed_at, change_id"))
+    return {id_: walk(pointers, id_) for id_ in pointers}
+
+
+def test_merged_ids(spark, college):
+    expected = [(id_, end, hops, hops is None) for id_, (end, hops) in merge_walks(college).items()]
     assert bag(identity.merged_id_resolution(spark, college)) == bag(expected)
 
 
+def test_rekeyed_enrolments(spark, college):
+    survivors = {id_: end for id_, (end, hops) in merge_walks(college).items() if hops}
+    expected = [
+        (id_, survivors.get(person, person), *rest, person if person in survivors else None)
+        for id_, person, *rest in sql_rows(college, "FROM student_acad_cred")
+    ]
+    assert bag(identity.rekeyed_enrolments(spark, college)) == bag(expected)
+
+
 def test_shared_contact_groups(spark, college):
     known = {id_ for (id_,) in sql_rows(college, "SELECT id FROM person")}
     holders = defaultdict(set)
@@ -91,8 +114,8 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     chance = random.Random(0)
     edges = [(n, n + 1) for n in range(500)] + [(1000, n) for n in range(1001, 1500)]
     edges += [tuple(chance.sample(range(2000, 2600), 2)) for _ in range(300)]
-    found = defaultdict(set)
-    for node, leader in connected_components(spark.createDataFrame(edges, "a int, b int")).collect():
+    graph, found = spark.createDataFrame(edges, "a int, b int"), defaultdict(set)
+    for node, leader in connected_components(graph).collect():
         found[leader].add(node)
     assert all(leader in nodes for leader, nodes in found.items())
     assert set(map(frozenset, found.values())) == set(map(frozenset, components(edges).values()))
@@ -116,7 +139,8 @@ def test_signatures_miss_no_close_spelling_of_any_length(spark):
             text = original
             for _ in range(chance.randrange(3)):
                 at = chance.randrange(len(text) + 1)
-                text = text[:at] + chance.choice(["", "", *letters]) + text[at + chance.randrange(2) :]
+                resume_at = at + chance.randrange(2)
+                text = text[:at] + chance.choice(["", "", *letters]) + text[resume_at:]
             texts.add(text)
     expected = [
         (a, b, edits)

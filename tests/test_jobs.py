@@ -1,5 +1,6 @@
 """The batch jobs can be stopped, resumed and repeated."""
 
+import re
 from collections import defaultdict
 from datetime import datetime
 
@@ -89,7 +90,7 @@ def test_a_late_update_does_not_bring_back_a_deleted_person(spark, tmp_path):
     assert [row.id for row in jobs.person_merge(spark, data).collect()] == ["2"]
 
 
-def test_enrolments_are_loaded_once_and_leave_the_quarantine_when_repaired(spark, awkward, tmp_path):
+def test_enrolments_load_once_and_leave_the_quarantine_when_repaired(spark, awkward, tmp_path):
     records, store = Records.from_folder(spark, awkward), EnrolmentStore(spark, tmp_path)
     raw, first_part = records["student_acad_cred"], F.col("student_acad_cred_id") < "4"
     few_people = records.replacing(person=records["person"].where("id > '0000040'"))
@@ -101,7 +102,7 @@ def test_enrolments_are_loaded_once_and_leave_the_quarantine_when_repaired(spark
 
     for term in ("W22/23", "007", ""):
         assert bag(store.accepted(term)) == bag(store.accepted().where(F.col("stc_term") == term))
-    assert "W22/23" in plan_of(store.accepted("W22/23")).split("PartitionFilters")[1].splitlines()[0]
+    assert re.search("PartitionFilters: .*W22/23", plan_of(store.accepted("W22/23")))
     with pytest.raises(SchemaError, match="stc_term is missing"):
         store.load(records, raw.drop("stc_term"))
 

@@ -69,8 +69,8 @@ def test_the_default_probe_finds_only_the_hot_key(spark):
 
 def test_blocked_sequences_equal_plain_windows(skewed, as_if_large):
     rows, n = skewed.dropna(), F.col("n")
-    sequences = Sequences(rows, ["key"], ["n"], F.floor(n / 100))
-    blocked = sequences.with_running_total(sequences.with_previous(rows, "before", n), "total", n)
+    sequences = Sequences.of(rows.union(rows), ["key"], ["n"], F.floor(n / 100)).distinct()
+    blocked = sequences.with_previous("before", n).with_running_total("total", n).rows
     window = Window.partitionBy("key").orderBy("n")
     assert "_block" in plan_of(blocked)
     assert bag(blocked) == bag(rows.select("*", F.lag(n).over(window), F.sum(n).over(window)))

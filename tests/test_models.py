@@ -35,7 +35,10 @@ def area_under_curve(outcomes, scores):
 
 @pytest.mark.parametrize(
     ("model", "cases", "least_area", "largest_bias"),
-    [(models.drop_risk, DROP_CASES, 0.6, 0.05), (models.return_next_term, RETURN_CASES, 0.57, 0.08)],
+    [
+        (models.drop_risk, DROP_CASES, 0.6, 0.05),
+        (models.return_next_term, RETURN_CASES, 0.57, 0.08),
+    ],
     ids=["drop_risk", "return_next_term"],
 )
 def test_predictions_rank_and_average_well(spark, sample, model, cases, least_area, largest_bias):
@@ -83,8 +86,8 @@ def test_the_forecast_beats_last_winter(spark, sample):
         for (term, code), people in enrolled.items()
         if term == "F22/23" and people
     )
-    errors = [sum(abs(row[name] - row.actual) for row in rows) for name in ("forecast", "last_winter")]
-    assert errors[0] < errors[1]
+    error = sum(abs(row.forecast - row.actual) for row in rows)
+    assert error < sum(abs(row.last_winter - row.actual) for row in rows)
 
 
 def test_the_forecast_applies_earlier_growth_and_ignores_the_actual(spark):

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from rollbook import analytics, plans, privacy, quality
-from tests.support import plan_of
+from rollbook.jobs.snapshot import store_directory_snapshot
+from rollbook.plans.sql import DIRECTORY_EXTRACT
+from tests.support import assert_matches_sql, plan_of
 
 
 @pytest.mark.parametrize(
@@ -41,3 +43,15 @@ def test_phones_are_reduced_before_they_are_shuffled(spark, sample):
 
 def test_nothing_is_broadcast_beyond_the_size_limit(spark, awkward, as_if_large):
     assert "Broadcast" not in plan_of(plans.directory_extract(spark, awkward))
+
+
+def test_a_snapshot_joins_enrolments_and_programs_without_a_shuffle(
+    spark, sample, tmp_path, without_broadcasts
+):
+    spark.sql(f"CREATE DATABASE snapshot LOCATION '{tmp_path}'")
+    records = store_directory_snapshot(spark, sample, "snapshot", buckets=8)
+    shuffle_by_key = r"hashpartitioning\((student_acad_cred_id|student_programs_id)"
+    assert re.search(shuffle_by_key, plan_of(plans.directory_extract(spark, sample)))
+    directory = plans.directory_extract(spark, records)
+    assert not re.search(shuffle_by_key, plan_of(directory))
+    assert_matches_sql(directory, sample, DIRECTORY_EXTRACT)

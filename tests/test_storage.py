@@ -90,13 +90,9 @@ def test_merges_add_up_while_segments_stay_few(spark, totals):
     assert (totals.merges(), totals.progress()) == (merges, {"batch": merges - 1})
 
 
-def test_a_small_merge_does_not_shuffle_a_large_table(spark, totals):
+def test_a_small_merge_does_not_shuffle_a_large_table(spark, totals, without_broadcasts):
     totals.merge(spark.range(20_000).withColumn("total", F.col("id")))
     totals.merge(spark.range(19_999, 20_001).withColumn("total", F.col("id")))
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        rows = totals.read()
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    rows = totals.read()
     assert "BroadcastHashJoin LeftAnti" in plan_of(rows)
     assert bag(rows) == bag((n, n * (2 if n == 19_999 else 1)) for n in range(20_001))
