@@ -5,6 +5,7 @@ change that arrives late or twice therefore never undoes a newer one.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,29 @@ _DIRECTORY_STATE = schema(
 )
 
 
+def person_table(spark: SparkSession, folder: str) -> MergeTable:
+    """The table that `person_merge` keeps: each id's winning change, deletes included."""
+    return MergeTable(spark, folder, _PERSON_STATE, ["id"], latest_changes)
+
+
+def read_people(spark: SparkSession, folder: str) -> DataFrame:
+    """The people in the folder of `person_merge`, with the change that last touched them."""
+    present = person_table(spark, folder).read().where(~is_delete())
+    return present.select("id", *PERSON_ATTRIBUTES, F.col("change_id").alias("last_change_id"))
+
+
+def directory_table(spark: SparkSession, folder: str) -> MergeTable:
+    """The table that `directory_refresh` keeps, with a blank row for each person taken off."""
+    newest = partial(newest_rows, keys=["person_id"], version=[*CHANGE_ORDER, "merge_no"])
+    return MergeTable(spark, f"{folder}/directory", _DIRECTORY_STATE, ["person_id"], newest)
+
+
+def read_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """The listed rows in the folder of `directory_refresh`."""
+    rows = directory_table(spark, folder).read()
+    return rows.where("listed").select("person_id", *RELEASED_COLUMNS)
+
+
 def catch_up(
     table: MergeTable, changes: DataFrame, to_rows: Callable[[DataFrame], DataFrame], batches: int
 ) -> None:
@@ -53,13 +77,12 @@ def person_merge(
     spark: SparkSession, source: Source, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Bring the stored person table up to date with the feed's inserts, updates and deletes."""
-    records = open_records(spark, source)
-    table = MergeTable(spark, output_folder(spark, out_dir), _PERSON_STATE, ["id"], latest_changes)
+    records, folder = open_records(spark, source), output_folder(spark, out_dir)
+    table = person_table(spark, folder)
     if not table.merges():
         table.merge(as_first_changes(records["person"]))
     catch_up(table, records["person_changes"], lambda latest: latest, batches)
-    present = table.read().where(~is_delete())
-    return present.select("id", *PERSON_ATTRIBUTES, F.col("change_id").alias("last_change_id"))
+    return read_people(spark, folder)
 
 
 def _directory_entries(records: Records, members: DataFrame, latest: DataFrame) -> DataFrame:
@@ -98,13 +121,7 @@ def directory_refresh(
         "cohort",
         lambda: with_phone(records, with_program(records, cohort(records, request))),
     )
-    table = MergeTable(
-        spark,
-        f"{folder}/directory",
-        _DIRECTORY_STATE,
-        ["person_id"],
-        lambda rows: newest_rows(rows, ["person_id"], [*CHANGE_ORDER, "merge_no"]),
-    )
+    table = directory_table(spark, folder)
 
     def to_rows(latest: DataFrame) -> DataFrame:
         entries = _directory_entries(records, members, latest)
@@ -113,4 +130,4 @@ def directory_refresh(
     if not table.merges():
         table.merge(to_rows(as_first_changes(records["person"])).where("listed"))
     catch_up(table, records["person_changes"], to_rows, batches)
-    return table.read().where("listed").select("person_id", *RELEASED_COLUMNS)
+    return read_directory(spark, folder)

@@ -54,8 +54,13 @@ class StatusHistory:
         )
 
     def read(self) -> DataFrame:
+        """All entries, with the columns of `stc_statuses`."""
         return self._table.read().select(*_COLUMNS)
 
+    def compact(self) -> None:
+        """Rewrite the lists so that no older version of the folder is needed any more."""
+        self._table.compact()
+
     def create(self, history: DataFrame) -> None:
         """Store the first lists, without repeats and with gaps closed, unless there are some."""
         if self._table.merges():

@@ -8,16 +8,21 @@ among true duplicates (Elkan and Noto, 2008).
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.functions.text import or_false
 from rollbook.identity.contacts import contact_points, links_to_lowest
 from rollbook.identity.duplicates import comparable_people, name_matches
 from rollbook.identity.merges import merge_pointers
 from rollbook.models.logistic import fit_probability
+from rollbook.operators.graph import undirected
 from rollbook.operators.joins import attach_all, lookup, union_all
 from rollbook.sources.records import Records, Source, open_records
 from rollbook.sources.scratch import materialize
 
-# Name distances beyond this say nothing more than "different".
-FAR_APART = 4
+# Name distances from this on say nothing more than "different".
+FAR_APART = 3
+
+# A pattern's own merge rate and the regression count equally once it has this many pairs.
+PRIOR_PAIRS = 10
 
 
 def _candidates(persons: DataFrame, contacts: DataFrame) -> DataFrame:
@@ -26,97 +31,91 @@ def _candidates(persons: DataFrame, contacts: DataFrame) -> DataFrame:
     Either the two share a birthday, address or phone and their names nearly match, or they share
     birthday, first name and a contact, as after a change of surname.
     """
-    reachable = lookup(contacts, persons, ["id"])
+    reachable = materialize(lookup(contacts.drop("sharers"), persons, ["id"]))
     born = persons.dropna(subset=["born"]).withColumn("contact", F.xxhash64("born"))
     members, near = name_matches(reachable.unionByName(born), ["contact"])
     renamed = links_to_lowest(reachable.dropna(subset=["born"]), ["contact", "born", "first"])
-    return union_all([members.toDF("a", "b"), near.drop("edits"), renamed])
+    return undirected(union_all([members.toDF("a", "b"), near.drop("edits"), renamed]))
 
 
-def _lookalikes(persons: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Training examples of mostly different people who share one trait, as namesakes or kin do."""
-    traits = F.array(*[F.xxhash64(*names) for names in (["born"], ["first"], ["first", "last"])])
-    shared = persons.select("id", F.explode(traits).alias("contact")).unionByName(contacts)
-    return links_to_lowest(shared, ["contact"])
+def _shared_contacts(records: Records) -> DataFrame:
+    """Each `id` and `contact` that someone else has too, with its number of `sharers`."""
+    contact = F.xxhash64("contact", "is_phone").alias("contact")
+    contacts = materialize(contact_points(records).select("id", contact).distinct())
+    sharers = contacts.groupBy("contact").agg(F.count("*").alias("sharers"))
+    return materialize(lookup(contacts, sharers.where(F.col("sharers") > 1), ["contact"]))
 
 
-def _with_evidence(pairs: DataFrame, persons: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Add both people's traits, and `sharers`: how many have their rarest common contact."""
-    sharers = contacts.groupBy("contact").agg(F.count("*").alias("sharers"))
-    shared = materialize(lookup(contacts, sharers.where(F.col("sharers") > 1), ["contact"]))
-    of_a = shared.select(F.col("id").alias("a"), "contact", "sharers")
-    of_b = shared.select(F.col("id").alias("b"), "contact")
-    described = materialize(
-        lookup(attach_all(pairs, of_b, ["b"]), of_a, ["a", "contact"], "left")
-        .groupBy(*pairs.columns)
-        .agg(F.min("sharers").alias("sharers"))
-    )
-    for end in "ab":
-        traits = persons.toDF(end, f"born_{end}", f"first_{end}", f"last_{end}")
-        described = lookup(described, traits, [end])
-    return described
+def _with_rarest_common_contact(pairs: DataFrame, contacts: DataFrame) -> DataFrame:
+    of_a = contacts.withColumnRenamed("id", "a")
+    of_b = contacts.select(F.col("id").alias("b"), "contact")
+    common = lookup(attach_all(pairs, of_b, ["b"]), of_a, ["a", "contact"], "left")
+    return common.groupBy("a", "b").agg(F.min("sharers").alias("sharers"))
 
 
-def _comparisons() -> dict[str, Column]:
+def _evidence() -> dict[str, Column]:
     def edits(name: str) -> Column:
         distance = F.levenshtein(f"{name}_a", f"{name}_b", FAR_APART)
         return F.when(distance < 0, FAR_APART).otherwise(distance)
 
+    parts = (F.year, F.month, F.dayofmonth)
     return {
         "first_name_edits": edits("first"),
         "last_name_edits": edits("last"),
-        "same_birthday": F.col("born_a") == F.col("born_b"),
+        "birth_parts_differing": sum((of("born_a") != of("born_b")).cast("int") for of in parts),
         "contact_sharers": F.col("sharers"),
     }
 
 
-def _features() -> dict[str, Column]:
-    sharers = F.col("contact_sharers")
-    return {
-        "first_name_differs": F.col("first_name_edits") > 1,
-        "first_name_unrelated": F.col("first_name_edits") > 2,
-        "last_name_differs": F.col("last_name_edits") > 1,
-        "last_name_unrelated": F.col("last_name_edits") > 2,
-        "same_birthday": F.col("same_birthday"),
-        "other_birthday": ~F.col("same_birthday"),
-        "contact_closeness": 1 / F.ceil(F.log(4.0, sharers)),
-    }
+def _compared_candidates(records: Records) -> DataFrame:
+    """The candidate pairs with their evidence, and whether a clerk has `merged` them."""
+    persons, contacts = comparable_people(records), _shared_contacts(records)
+    candidates = materialize(_candidates(persons, contacts))
+    pairs = materialize(_with_rarest_common_contact(candidates, contacts))
+    traits = persons.join(merge_pointers(records).toDF("id", "into"), "id", "left")
+    for end in "ab":
+        named = traits.toDF(end, *[f"{name}_{end}" for name in traits.columns[1:]])
+        pairs = lookup(pairs, named, [end])
+    merged = F.col("into_a").isin(F.col("b"), F.col("into_b")) | (F.col("into_b") == F.col("a"))
+    evidence = [value.alias(name) for name, value in _evidence().items()]
+    return pairs.select("a", "b", or_false(merged).alias("merged"), *evidence)
 
 
-def _compared_pairs(records: Records) -> DataFrame:
-    """Candidate, lookalike and merged pairs, each once, with their comparisons."""
-    persons = comparable_people(records)
-    contact = F.xxhash64("contact", "is_phone").alias("contact")
-    contacts = materialize(contact_points(records).select("id", contact).distinct())
-    sources = {
-        "candidate": _candidates(persons, contacts),
-        "lookalike": _lookalikes(persons, contacts),
-        "merged": merge_pointers(records).toDF("a", "b"),
+def _features() -> dict[str, Column]:
+    first, last = F.col("first_name_edits"), F.col("last_name_edits")
+    birth = F.col("birth_parts_differing")
+    return {
+        "one_edit": first + last == 1,
+        "two_edits": first + last == 2,
+        "renamed": last == FAR_APART,
+        "birth_unknown": birth.isNull(),
+        "birth_parts_differing": birth,
+        "contact_closeness": 1 / F.ceil(F.log(8.0, "contact_sharers")),
     }
-    pairs = materialize(
-        union_all(links.withColumn("source", F.lit(name)) for name, links in sources.items())
-        .where(F.col("a") != F.col("b"))
-        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .agg(*[F.bool_or(F.col("source") == name).alias(name) for name in ("candidate", "merged")])
-    )
-    comparisons = [value.alias(name) for name, value in _comparisons().items()]
-    return _with_evidence(pairs, persons, contacts).select(*pairs.columns, *comparisons)
 
 
 def duplicate_match_model(spark: SparkSession, source: Source) -> DataFrame:
     """Score the pairs of records that no clerk has merged yet, as a work list for the clerks.
 
-    Each pair comes with the evidence, its `match_probability`, and `is_match` from one half on.
+    A pair is judged by how often pairs with the same pattern of evidence were merged. For rare
+    patterns, a logistic regression over all pairs fills in. Each pair comes with its evidence,
+    its `match_probability`, and `is_match` from one half on.
     """
-    pairs = materialize(_compared_pairs(open_records(spark, source)))
-    merged = F.col("merged")
-    merge_chance = fit_probability(pairs, _features(), merged)
-    found_share = pairs.where(merged).agg(F.avg(merge_chance)).first()[0] or 1.0
-    probability = F.least(merge_chance / found_share, F.lit(1.0))
-    return pairs.where(F.col("candidate") & ~merged).select(
+    features, merged = _features(), F.col("merged")
+    pattern = F.to_json(F.struct(*[value.alias(name) for name, value in features.items()]))
+    pairs = _compared_candidates(open_records(spark, source))
+    pairs = materialize(pairs.withColumn("pattern", pattern))
+
+    prior = F.avg(fit_probability(pairs, features, merged))
+    rate = (F.count_if(merged) + PRIOR_PAIRS * prior) / (F.count("*") + PRIOR_PAIRS)
+    rates = materialize(pairs.groupBy("pattern").agg(rate.alias("merge_rate")))
+    rated = lookup(pairs, rates, ["pattern"])
+    share_found = rated.where(merged).agg(F.avg("merge_rate")).first()[0] or 1.0
+    probability = F.least(F.col("merge_rate") / share_found, F.lit(1.0))
+    return rated.where(~merged).select(
         F.col("a").alias("person_id_a"),
         F.col("b").alias("person_id_b"),
-        *_comparisons(),
+        *_evidence(),
         probability.alias("match_probability"),
         (probability >= 0.5).alias("is_match"),
     )

@@ -19,8 +19,8 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    """Each undirected edge once, without loops."""
+def undirected(edges: DataFrame) -> DataFrame:
+    """Each edge once, with `a` before `b`, and no loops."""
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
@@ -50,11 +50,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     into one nearby and so shrinks the graph by a constant factor, whatever its shape. Finished
     components drop out. Nodes with only loops are left out.
     """
-    edges = materialize(_simple(edges))
+    edges = materialize(undirected(edges))
     passes = []
     while not passes or not edges.isEmpty():
         leaders = _elect_leaders(edges, seed=len(passes))
-        edges = materialize(_simple(_relabel(_relabel(edges, "a", leaders), "b", leaders)))
+        edges = materialize(undirected(_relabel(_relabel(edges, "a", leaders), "b", leaders)))
         passes.append(leaders)
     return reduce(lambda final, leaders: _relabel(leaders, "leader", final), reversed(passes))
 

@@ -42,7 +42,10 @@ class Sequences:
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], block: Column
     ) -> Sequences:
-        """`order` ascends and ties only for copies; `block` is never null and never falls."""
+        """`order` ascends and ties only for copies, and `block` never falls along it.
+
+        Neither the keys nor `block` may be null.
+        """
         is_hot = find_hot_keys(rows, keys)
         block = F.lit(0) if is_hot is None else F.when(is_hot, block).otherwise(0)
         return cls(rows.withColumn("_block", block), keys, order, is_hot)

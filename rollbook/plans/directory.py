@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollbook.plans.cohort import cohort
 from rollbook.plans.contact import ADDRESS_COLUMNS, with_address, with_phone
@@ -47,7 +48,9 @@ def directory_rows(records: Records, members: DataFrame) -> DataFrame:
 
 def in_release_order(rows: DataFrame, *keys: str) -> DataFrame:
     """Sort directory rows within `keys`, and keep only `keys` and the released columns."""
-    return rows.orderBy(*keys, *RELEASE_ORDER).select(*keys, *RELEASED_COLUMNS)
+    # Rows that still tie are identical; the task number lets a mass of them be sorted in parts.
+    ordered = rows.orderBy(*keys, *RELEASE_ORDER, F.spark_partition_id())
+    return ordered.select(*keys, *RELEASED_COLUMNS)
 
 
 def directory_extract(

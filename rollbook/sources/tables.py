@@ -53,18 +53,12 @@ class MergeTable:
 
     def merge(self, rows: DataFrame, **progress) -> None:
         """Merge `rows`, already combined among themselves, and record `progress` in one step."""
-        rows = rows.select(*self._schema.names)
-        with self._versions.next_version() as draft:
-            notes = draft.notes
-            segments = notes.get("segments", {})
-            absorbed = self._segments_to_absorb(segments)
-            if absorbed:
-                rows = self._combine(rows.unionByName(self._read_segments(absorbed)))
-            rows.write.parquet(str(draft.path))
-            kept = {name: size for name, size in segments.items() if name not in absorbed}
-            notes["segments"] = kept | {notes["version"]: draft.path.size()}
-            notes["merges"] = notes.get("merges", 0) + 1
-            notes["progress"] = notes.get("progress", {}) | progress
+        self._publish(rows.select(*self._schema.names), self._segments_to_absorb, progress)
+
+    def compact(self) -> None:
+        """Rewrite the table as one segment, after which no older version is needed any more."""
+        if self.merges():
+            self._publish(no_rows(self._spark, self._schema), list, {})
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The table's rows, or just those whose key occurs in `only`."""
@@ -80,6 +74,21 @@ class MergeTable:
         changed = self._combine(keep_matching(base, recent, self._keys).unionByName(recent))
         return changed.unionByName(drop_matching(base, recent, self._keys))
 
+    def _publish(
+        self, rows: DataFrame, to_absorb: Callable[[dict[str, int]], list[str]], progress: dict
+    ) -> None:
+        with self._versions.next_version() as draft:
+            notes = draft.notes
+            segments = notes.get("segments", {})
+            absorbed = to_absorb(segments)
+            if absorbed:
+                rows = self._combine(rows.unionByName(self._read_segments(absorbed)))
+            rows.write.parquet(str(draft.path))
+            kept = {name: size for name, size in segments.items() if name not in absorbed}
+            notes["segments"] = kept | {notes["version"]: draft.path.size()}
+            notes["merges"] = notes.get("merges", 0) + 1
+            notes["progress"] = notes.get("progress", {}) | progress
+
     def _read_segments(self, segments: Sequence[str]) -> DataFrame:
         if not segments:
             return no_rows(self._spark, self._schema)

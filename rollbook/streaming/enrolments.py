@@ -1,16 +1,13 @@
 """Tables kept current from the streams of enrolments and their statuses."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rollbook.functions.dates import is_later_by
-from rollbook.functions.enrolments import is_active_status, recency
+from rollbook.functions.enrolments import is_active_status
 from rollbook.functions.text import or_false
-from rollbook.operators.grouping import last_per_group, newest_rows
 from rollbook.operators.joins import keep_matching, lookup
 from rollbook.operators.sequences import Sequences, hour_block
 from rollbook.plans.cohort import (
@@ -22,27 +19,11 @@ from rollbook.plans.cohort import (
 )
 from rollbook.plans.requests import DEFAULT_REQUEST, Request, request_times, term_calendar
 from rollbook.sources.records import Records
-from rollbook.sources.schemas import DATE, LONG, SCHEMAS, TEXT, TIME, schema
-from rollbook.sources.tables import MergeTable
+from rollbook.streaming import tables
 from rollbook.streaming.intake import Intake, StreamJob, merge_once
 
 SESSION_GAP = timedelta(minutes=30)
 
-_COHORT = schema(person_id=TEXT, enrolments=LONG)
-_DAILY_COUNTS = schema(term=TEXT, day=DATE, active_entries=LONG, other_entries=LONG)
-_ACTIVITY = schema(person_id=TEXT, student_acad_cred_id=TEXT, time=TIME, entries=LONG)
-_SESSIONS = schema(
-    person_id=TEXT, session_start=TIME, session_end=TIME, entries=LONG, enrolments=LONG, batch=LONG
-)
-
-
-def _totals_table(
-    spark: SparkSession, folder: str, columns: StructType, keys: Sequence[str]
-) -> MergeTable:
-    """A table in which each merge adds to the counts of its keys."""
-    sums = [F.sum(name).alias(name) for name in columns.names if name not in keys]
-    return MergeTable(spark, folder, columns, keys, lambda rows: rows.groupBy(*keys).agg(*sums))
-
 
 def _new_dated_entries(job: StreamJob) -> DataFrame:
     """The stream of dated status entries, each once however late its repeats come."""
@@ -69,14 +50,15 @@ def stream_active_cohort(
     """Keep a term's cohort current while enrolments and statuses arrive in either order."""
     job = StreamJob(spark, data_dir, out_dir, intake)
     arriving = enrolments(job.records.replacing(student_acad_cred=job.read("student_acad_cred")))
+    two_terms = term_calendar(job.records).where(F.col("term").isin(request.term, request.nc_term))
     requested = (
         arriving.where(is_countable() & is_requested(request, request_times(job.records, request)))
-        .join(term_calendar(job.records), "term", "left_semi")
+        .join(F.broadcast(two_terms), "term", "left_semi")
         .select(ENROLMENT_ID, "person_id")
         .dropDuplicates([ENROLMENT_ID])
     )
     active = active_enrolment_ids(job.read("stc_statuses")).dropDuplicates()
-    table = _totals_table(spark, f"{job.folder}/cohort", _COHORT, ["person_id"])
+    table = tables.cohort_table(spark, job.folder)
 
     def land(qualified: DataFrame, batch_id: int) -> None:
         added = qualified.groupBy("person_id").agg(F.count("*").alias("enrolments"))
@@ -91,14 +73,12 @@ def stream_latest_status(
 ) -> DataFrame:
     """Keep each enrolment's most recently dated status; a late, older entry never replaces it."""
     job = StreamJob(spark, data_dir, out_dir, intake)
+    table = tables.latest_status_table(spark, job.folder)
 
-    def latest(entries: DataFrame) -> DataFrame:
-        return last_per_group(entries, [ENROLMENT_ID], [recency()])
+    def land(entries: DataFrame, batch_id: int) -> None:
+        merge_once(table, tables.latest_entries(entries), batch_id)
 
-    columns = SCHEMAS["stc_statuses"]
-    table = MergeTable(spark, f"{job.folder}/latest_status", columns, [ENROLMENT_ID], latest)
-    statuses = job.read("stc_statuses")
-    job.run(statuses, lambda batch, batch_id: merge_once(table, latest(batch), batch_id))
+    job.run(job.read("stc_statuses"), land)
     return table.read().withColumn("is_active", or_false(is_active_status()))
 
 
@@ -107,13 +87,13 @@ def stream_status_counts(
 ) -> DataFrame:
     """Count registrations and other status changes per term and day as they stream in."""
     job = StreamJob(spark, data_dir, out_dir, intake)
-    table = _totals_table(spark, f"{job.folder}/daily_counts", _DAILY_COUNTS, ["term", "day"])
+    table = tables.daily_counts_table(spark, job.folder)
     active = or_false(is_active_status())
 
     def land(entries: DataFrame, batch_id: int) -> None:
         counts = (
             lookup(entries, _owners(job.records, entries, "term"), [ENROLMENT_ID])
-            .groupBy("term", F.col("stc_status_date").cast(DATE).alias("day"))
+            .groupBy("term", F.col("stc_status_date").cast("date").alias("day"))
             .agg(
                 F.count_if(active).alias("active_entries"),
                 F.count_if(~active).alias("other_entries"),
@@ -160,15 +140,8 @@ def stream_registration_sessions(
     A late entry can join two sessions, so a batch rebuilds the sessions of the people in it.
     """
     job = StreamJob(spark, data_dir, out_dir, intake)
-    person = ["person_id"]
-    activity = MergeTable(spark, f"{job.folder}/activity", _ACTIVITY, person, lambda rows: rows)
-    sessions = MergeTable(
-        spark,
-        f"{job.folder}/sessions",
-        _SESSIONS,
-        person,
-        lambda rows: newest_rows(rows, person, ["batch"]),
-    )
+    activity = tables.activity_table(spark, job.folder)
+    sessions = tables.sessions_table(spark, job.folder)
 
     def land(entries: DataFrame, batch_id: int) -> None:
         owners = _owners(job.records, entries, "person_id")
@@ -179,7 +152,7 @@ def stream_registration_sessions(
         )
         merge_once(activity, moments, batch_id)
         rebuilt = sessions_of(activity.read(only=owners if batch_id else None), gap)
-        merge_once(sessions, rebuilt.withColumn("batch", F.lit(batch_id).cast(LONG)), batch_id)
+        merge_once(sessions, rebuilt.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
 
     job.run_stateful(_new_dated_entries(job), land)
     return sessions.read().drop("batch")

@@ -62,13 +62,17 @@ class StreamJob:
     """The inputs of one streaming job, and the folder with its checkpoint and tables."""
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None, intake: Intake):
-        self.records = Records.from_folder(spark, str(data_dir))
         self.folder = output_folder(spark, out_dir)
         self._spark = spark
         self._data_dir = str(data_dir)
         self._intake = intake
         self._backlog_bytes = 0
 
+    @property
+    def records(self) -> Records:
+        """The static tables, opened anew so that a long-running job sees their latest files."""
+        return Records.from_folder(self._spark, self._data_dir)
+
     def read(self, table: str) -> DataFrame:
         """A source table as a stream with its declared schema."""
         path = table_path(self._data_dir, table)

@@ -7,30 +7,13 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.dates import is_later_by, moment
 from rollbook.functions.people import has_directory_opt_out, has_privacy_hold, is_minor
-from rollbook.operators.grouping import last_per_group
 from rollbook.plans.changes import as_first_changes, is_delete, latest_changes, opts_out
 from rollbook.plans.requests import DEFAULT_AS_OF
-from rollbook.sources.schemas import DATE, LONG, TEXT, TIME, schema
-from rollbook.sources.tables import MergeTable
+from rollbook.streaming import tables
 from rollbook.streaming.intake import Intake, StreamJob, merge_once
 
 LATE_AFTER = timedelta(hours=24)
 
-_PRIVACY_STATE = schema(
-    id=TEXT,
-    op=TEXT,
-    directory_flag=TEXT,
-    privacy_flag=TEXT,
-    birth_date=TIME,
-    changed_at=TIME,
-    change_id=LONG,
-)
-_WEEKLY_LAG = schema(week_start=DATE, changes=LONG, late_changes=LONG, late_opt_outs=LONG)
-
-
-def _privacy_states(spark: SparkSession, folder: str) -> MergeTable:
-    return MergeTable(spark, f"{folder}/suppression_list", _PRIVACY_STATE, ["id"], latest_changes)
-
 
 def read_suppression_list(spark: SparkSession, folder: str, as_of: datetime) -> DataFrame:
     """The ids that must not be released, from the folder of `stream_suppression_list`.
@@ -46,7 +29,7 @@ def read_suppression_list(spark: SparkSession, folder: str, as_of: datetime) ->
         .when(is_minor(moment(as_of)), "minor")
     )
     return (
-        _privacy_states(spark, folder)
+        tables.privacy_state_table(spark, folder)
         .read()
         .select(F.col("id").alias("person_id"), reason.alias("reason"), "change_id")
         .where(F.col("reason").isNotNull())
@@ -62,10 +45,10 @@ def stream_suppression_list(
 ) -> DataFrame:
     """Keep a live do-not-release list, starting from `person` and following its changes."""
     job = StreamJob(spark, data_dir, out_dir, intake)
-    table = _privacy_states(spark, job.folder)
+    table = tables.privacy_state_table(spark, job.folder)
     if not table.merges():
         table.merge(as_first_changes(job.records["person"]))
-    changes = job.read("person_changes").select(*_PRIVACY_STATE.names)
+    changes = job.read("person_changes").select(*tables.PRIVACY_STATE.names)
     job.run(changes, lambda batch, batch_id: merge_once(table, latest_changes(batch), batch_id))
     return read_suppression_list(spark, job.folder, as_of)
 
@@ -86,16 +69,9 @@ def stream_change_lag(
             F.count_if("late").alias("late_changes"),
             F.count_if(F.col("late") & F.col("opts_out")).alias("late_opt_outs"),
         )
-        .withColumn("week_start", F.col("window.start").cast(DATE))
+        .withColumn("week_start", F.col("window.start").cast("date"))
         .drop("window")
     )
-    # A week is only sent again when it has gained changes, so its largest count is its newest.
-    table = MergeTable(
-        spark,
-        f"{job.folder}/weekly_lag",
-        _WEEKLY_LAG,
-        ["week_start"],
-        lambda rows: last_per_group(rows, ["week_start"], ["changes"]),
-    )
+    table = tables.weekly_lag_table(spark, job.folder)
     job.run_stateful(weeks, lambda batch, batch_id: merge_once(table, batch, batch_id), "update")
     return table.read()

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.jobs.answers import AnswerFolder
-from rollbook.sources.records import Records
 from rollbook.streaming.intake import Intake, StreamJob
 
 
@@ -13,10 +12,5 @@ def stream_request_answers(
     """Deliver each arriving request's answer exactly once, and return the register."""
     job = StreamJob(spark, data_dir, out_dir, intake)
     folder = AnswerFolder(spark, job.folder)
-
-    def land(requests: DataFrame, _batch_id: int) -> None:
-        # The tables are opened anew, so that a long-running job honours the latest opt-outs.
-        folder.answer(Records.from_folder(spark, str(data_dir)), requests)
-
-    job.run(job.read("directory_requests"), land)
+    job.run(job.read("directory_requests"), lambda batch, _: folder.answer(job.records, batch))
     return folder.register().drop("reason")

@@ -19,6 +19,7 @@ from rollbook.sources.versions import VersionedFolder
 from tests.support import assert_matches_sql, bag, sql_rows
 
 TRICKY = [None, "", " ", '"', '""', '"a"', "\\", '\\"', "\\N", "NULL", "#x", "a\r\nb", "\r", "\n"]
+TRICKY += ['\0"', "\0"]
 texts = st.sampled_from(TRICKY) | st.text(' ,"\\\r\n\t#é𠀙a0', max_size=8)
 
 

@@ -89,6 +89,11 @@ def test_merges_add_up_while_segments_stay_few(spark, totals):
     assert len(totals.read().inputFiles()) <= MAX_SEGMENTS
     assert (totals.merges(), totals.progress()) == (merges, {"batch": merges - 1})
 
+    before = bag(totals.read())
+    totals.compact()
+    assert len({Path(file).parent for file in totals.read().inputFiles()}) == 1
+    assert (bag(totals.read()), totals.progress()) == (before, {"batch": merges - 1})
+
 
 def test_a_small_merge_does_not_shuffle_a_large_table(spark, totals, without_broadcasts):
     totals.merge(spark.range(20_000).withColumn("total", F.col("id")))
