@@ -5,9 +5,8 @@ import pytest
 from hypothesis import HealthCheck, Phase, settings
 
 from rollbook import build_session
-from rollbook.operators import skew
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import broadcasts_off, paths_of_large_tables, write_tables
 
 # Every example is a Spark job, so there are few of them and failures are not shrunk.
 settings.register_profile(
@@ -28,6 +27,9 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            # On tiny tables, code that is compiled quickly beats code that is compiled well.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -54,15 +56,11 @@ def awkward(tmp_path_factory):
 
 @pytest.fixture
 def without_broadcasts(spark):
-    """Leave only code tables to be broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with broadcasts_off(spark):
+        yield
 
 
 @pytest.fixture
-def as_if_large(without_broadcasts, monkeypatch):
-    """Make tiny tables take the paths of huge ones: nothing is broadcast, and keys are soon hot."""
-    monkeypatch.setattr(skew, "CODE_TABLE_BYTES", 0)
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 25)
-    monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
+def as_if_large(spark):
+    with paths_of_large_tables(spark):
+        yield

@@ -12,9 +12,10 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from rollbook.operators import skew
 from rollbook.sources.schemas import SCHEMAS
 
 _SPARK_TYPES = {
@@ -110,6 +111,24 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def broadcasts_off(spark: SparkSession) -> Iterator[None]:
+    """Leave only code tables to be broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        yield
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@contextmanager
+def paths_of_large_tables(spark: SparkSession) -> Iterator[None]:
+    """Treat tiny tables like huge ones: nothing is broadcast, and keys are soon hot."""
+    limits = {"CODE_TABLE_BYTES": 0, "HOT_KEY_ROWS": 25, "PROBE_FRACTION": 1.0}
+    with broadcasts_off(spark), patch.multiple(skew, **limits):
+        yield
+
+
 @contextmanager
 def stopping_at(owner, method: str, call: int, *, after: bool = False) -> Iterator[None]:
     """Expect the block to be cut short just before, or just after, the given call of a method."""

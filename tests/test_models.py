@@ -12,7 +12,7 @@ from rollbook.models.forecast import forecast_winter, year_before
 from rollbook.models.logistic import fit_probability
 from rollbook.plans.sql import ENROLMENTS
 from tests.awkward import T
-from tests.support import bag, components, sql_rows
+from tests.support import bag, components, sql_rows, write_tables
 
 DROP_CASES = f"""
 WITH {ENROLMENTS}
@@ -141,3 +141,22 @@ def test_the_match_model_finds_merges_that_were_hidden_from_it(spark, sample):
     assert found >= 0.7 * len(held_out) > 10
     # Clerks have not found every duplicate, so not all of the other matches are wrong.
     assert found >= 0.25 * len(matches)
+
+
+def test_the_match_model_tells_misspelt_records_from_twins(spark, tmp_path):
+    # Made-up households of two: either one person entered twice, or twins with similar names.
+    person, addresses, merges, duplicates = [("odd", None, None)], [("odd", "0")], [], set()
+    for number in range(80):
+        a, b, twins = f"{number:03d}a", f"{number:03d}b", number % 2
+        shared = {"last_name": f"Family {number}", "birth_date": T(f"{1920 + number}-02-03")}
+        person.append({"id": a, "first_name": "Marian", **shared})
+        person.append({"id": b, "first_name": "Dorian" if twins else "Mariann ", **shared})
+        addresses += [(a, str(number)), (b, str(number))]
+        if number % 4 == 0:
+            merges.append((number, b, "D", T("2023-03-01"), T("2023-03-01"), a))
+        elif not twins:
+            duplicates.add((a, b))
+    write_tables(tmp_path, person=person, person_addresses_view=addresses, person_changes=merges)
+    scored = models.duplicate_match_model(spark, tmp_path).collect()
+    assert len(scored) == 60
+    assert {row[:2] for row in scored if row.is_match} == duplicates

@@ -1,5 +1,7 @@
 """Every query that SQL can state returns the columns, types and rows of its statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rollbook import analytics, jobs, plans, privacy, quality, streaming, trace
@@ -10,7 +12,7 @@ from rollbook.privacy import sql as privacy_sql
 from rollbook.quality import sql as quality_sql
 from rollbook.streaming import sql as streaming_sql
 from rollbook.trace import sql as trace_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, paths_of_large_tables
 
 STATEMENTS = {
     plans.directory_extract: plans_sql.DIRECTORY_EXTRACT,
@@ -75,20 +77,42 @@ STATEMENTS = {
     jobs.directory_export_parquet: plans_sql.DIRECTORY_EXTRACT,
 }
 
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+TRACE_STATEMENTS = {
+    getattr(trace, view): getattr(trace_sql, view.upper()) for view in trace.__all__
+}
+
+
+def compare_side_by_side(request, spark, folder) -> dict:
+    """Run the comparisons of all selected tests that use the calling fixture, several at a time."""
+    selected = [
+        test.callspec.params["query"]
+        for test in request.session.items
+        if request.fixturename in test.fixturenames
+    ]
+
+    def compare(query):
+        assert_matches_sql(query(spark, folder), folder, (STATEMENTS | TRACE_STATEMENTS)[query])
+
+    with ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(compare, query) for query in selected}
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample):
+    return compare_side_by_side(request, spark, sample)
 
 
-@each_query
-def test_on_the_sample_college(spark, sample, query):
-    assert_matches_sql(query(spark, sample), sample, STATEMENTS[query])
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward):
+    with paths_of_large_tables(spark):
+        return compare_side_by_side(request, spark, awkward)
 
 
-@each_query
-def test_on_awkward_records_with_hot_keys(spark, awkward, as_if_large, query):
-    assert_matches_sql(query(spark, awkward), awkward, STATEMENTS[query])
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_on_the_sample_college(on_sample, query):
+    on_sample[query].result()
 
 
-@pytest.mark.parametrize("view", trace.__all__)
-def test_trace_view(spark, awkward, view):
-    statement = getattr(trace_sql, view.upper())
-    assert_matches_sql(getattr(trace, view)(spark, awkward), awkward, statement)
+@pytest.mark.parametrize("query", STATEMENTS | TRACE_STATEMENTS)
+def test_on_awkward_records_with_hot_keys(on_awkward, query):
+    on_awkward[query].result()
