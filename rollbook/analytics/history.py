@@ -9,7 +9,7 @@ from rollbook.functions.dates import days_between
 from rollbook.functions.enrolments import ends_active, is_active_status, is_current
 from rollbook.functions.text import or_false
 from rollbook.operators.joins import lookup
-from rollbook.operators.sequences import Sequences, position_block
+from rollbook.operators.sequences import Sequences
 from rollbook.plans.cohort import ENROLMENT_ID, countable_enrolments
 from rollbook.plans.requests import term_calendar
 from rollbook.sources.records import Source, open_records
@@ -81,9 +81,9 @@ def daily_term_headcount(spark: SparkSession, source: Source) -> DataFrame:
 def status_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """Count how enrolments move from one status to the next, and how long each move takes."""
     statuses = open_records(spark, source)["stc_statuses"]
-    lists = Sequences.of(statuses, [ENROLMENT_ID], ["pos"], position_block(F.col("pos")))
+    lists = Sequences.of(statuses, [ENROLMENT_ID], ["pos"], distinct=True)
     entry = F.struct("stc_status", "stc_status_date")
-    neighbours = lists.distinct().with_previous("newer", entry).rows
+    neighbours = lists.with_previous("newer", entry).rows
     days = days_between(F.col("stc_status_date"), F.col("newer.stc_status_date"))
     return (
         neighbours.select(

@@ -2,14 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import days_between, moment
 from rollbook.functions.programs import held_until
 from rollbook.operators.joins import overlap_join
 from rollbook.plans.cohort import attendance
-from rollbook.plans.programs import PROGRAM_KEY, programs_valid_at
+from rollbook.plans.programs import PROGRAM_KEY, by_person, programs_valid_at
 from rollbook.plans.requests import DEFAULT_AS_OF, term_calendar
 from rollbook.sources.records import Records, Source, open_records
 
@@ -45,16 +45,13 @@ def program_switches(
     spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Count the moves from one program to the next, with the median days between their starts."""
-    in_order = Window.partitionBy("person_id").orderBy("start_date", "program_code")
-    start, earlier_start = F.col("start_date"), F.col("earlier_start")
+    records = open_records(spark, source)
+    in_order = by_person(records, programs_valid_at(records, as_of), "start_date", "program_code")
+    neighbours = in_order.with_previous("earlier", F.struct("program_code", "start_date")).rows
+    start, earlier_start = F.col("start_date"), F.col("earlier.start_date")
     return (
-        programs_valid_at(open_records(spark, source), as_of)
-        .select(
-            F.lag("program_code").over(in_order).alias("from_program"),
-            F.col("program_code").alias("to_program"),
-            F.lag(start).over(in_order).alias("earlier_start"),
-            start,
-        )
+        neighbours.withColumn("from_program", F.col("earlier.program_code"))
+        .withColumnRenamed("program_code", "to_program")
         .where((F.col("from_program") != F.col("to_program")) & (start > earlier_start))
         # Counting by days first leaves the median only the distinct values to hold.
         .groupBy("from_program", "to_program", days_between(earlier_start, start).alias("days"))
@@ -76,14 +73,13 @@ def concurrent_programs(
     many have started. A program overlaps exactly those numbered in between, so no other pair is
     ever formed.
     """
-    periods = program_periods(open_records(spark, source), as_of)
-    columns = ["person_id", PROGRAM_KEY, "start_date", "end_date"]
-    sweep = Window.partitionBy("person_id").orderBy("time", "is_end", PROGRAM_KEY)
+    records = open_records(spark, source)
+    periods = program_periods(records, as_of).where(F.col("start_date") <= F.col("end_date"))
+    start_and_end = F.posexplode(F.array("start_date", "end_date")).alias("is_end", "time")
+    sweep = by_person(records, periods.select("*", start_and_end), "time", "is_end")
     numbered = (
-        periods.where(F.col("start_date") <= F.col("end_date"))
-        .select(*columns, F.posexplode(F.array("start_date", "end_date")).alias("is_end", "time"))
-        .withColumn("started", F.sum(1 - F.col("is_end")).over(sweep))
-        .groupBy(*columns)
+        sweep.with_running_total("started", 1 - F.col("is_end"))
+        .rows.groupBy(*periods.columns)
         .agg(F.min("started").alias("place"), F.max("started").alias("reach"))
     )
     earlier = numbered.where(F.col("reach") > F.col("place")).select(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.dates import since_epoch
 from rollbook.operators.grouping import last_per_group
 from rollbook.operators.joins import lookup, thin_copies
-from rollbook.operators.sequences import Sequences, hour_block, position_block
+from rollbook.operators.sequences import Sequences
 from rollbook.plans.cohort import ENROLMENT_ID
 from rollbook.sources.schemas import INT, SCHEMAS, TEXT, TIME, schema
 from rollbook.sources.scratch import materialized
@@ -30,7 +30,7 @@ def _heads(new: DataFrame) -> DataFrame:
     """Number each list's new entries: the latest first, ties by position, undated ones last."""
     dated = F.col("stc_status_date")
     order = [dated.isNull(), -since_epoch(dated), "pos"]
-    latest_first = Sequences.of(new, [ENROLMENT_ID], order, -hour_block(dated))
+    latest_first = Sequences.of(new, [ENROLMENT_ID], order)
     return latest_first.with_row_number("new_pos").rows
 
 
@@ -65,8 +65,8 @@ class StatusHistory:
         """Store the first lists, without repeats and with gaps closed, unless there are some."""
         if self._table.merges():
             return
-        lists = Sequences.of(history, [ENROLMENT_ID], ["pos"], position_block(F.col("pos")))
-        numbered = lists.distinct().with_row_number("new_pos").rows
+        lists = Sequences.of(history, [ENROLMENT_ID], ["pos"], distinct=True)
+        numbered = lists.with_row_number("new_pos").rows
         self._store(numbered.withColumn("arrival_pos", F.lit(None).cast(INT)))
 
     def merge(self, arrivals: DataFrame) -> None:

@@ -10,18 +10,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.text import or_zero
 from rollbook.operators.joins import thin_copies
-from rollbook.operators.skew import find_hot_keys
-
-
-def position_block(position: Column) -> Column:
-    """Blocks of 4,096 list positions, so a list has about a million blocks at most."""
-    return F.shiftright(position, 12)
-
-
-def hour_block(time: Column) -> Column:
-    """Blocks of one hour; null times form a block before all others."""
-    hours = F.unix_date(time.cast("date")).cast("long") * 24 + F.hour(time)
-    return F.coalesce(hours, F.lit(-(2**62)))
+from rollbook.operators.skew import find_hot_keys, with_blocks
 
 
 @dataclass(frozen=True)
@@ -40,15 +29,25 @@ class Sequences:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], block: Column
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[Column | str],
+        *,
+        distinct: bool = False,
+        probe: DataFrame | None = None,
     ) -> Sequences:
-        """`order` ascends and ties only for copies, and `block` never falls along it.
+        """The keys must not be null, and `order` ascends without ties.
 
-        Neither the keys nor `block` may be null.
+        With `distinct`, rows that tie are taken to be copies and only one of them is kept. Hot
+        keys are looked for in `probe`, if the rows themselves are costly to compute.
         """
-        is_hot = find_hot_keys(rows, keys)
-        block = F.lit(0) if is_hot is None else F.when(is_hot, block).otherwise(0)
-        return cls(rows.withColumn("_block", block), keys, order, is_hot)
+        is_hot = find_hot_keys(rows if probe is None else probe, keys)
+        if is_hot is not None:
+            rows = thin_copies(rows) if distinct else rows
+            rows = with_blocks(rows, "_block", is_hot, F.struct(*keys, *order))
+        sequences = cls(rows, keys, order, is_hot)
+        return sequences._without_copies() if distinct else sequences
 
     @property
     def rows(self) -> DataFrame:
@@ -57,13 +56,6 @@ class Sequences:
     def where(self, condition: Column) -> Sequences:
         return replace(self, blocked=self.blocked.where(condition))
 
-    def distinct(self) -> Sequences:
-        """Keep one of each set of copies, which lie side by side in the same block."""
-        rows = self.blocked if self.is_hot is None else thin_copies(self.blocked)
-        is_first = F.row_number().over(self._within_block) == F.rank().over(self._within_block)
-        firsts = rows.withColumn("_first", is_first).where("_first").drop("_first")
-        return replace(self, blocked=firsts)
-
     def with_previous(self, name: str, value: Column) -> Sequences:
         """Add the previous row's `value`; null in a key's first row. `value` must not be null."""
         inside = F.lag(value).over(self._within_block)
@@ -81,19 +73,29 @@ class Sequences:
         """Number each key's rows from 1."""
         return self.with_running_total(name, F.lit(1))
 
+    @property
+    def _block_keys(self) -> list[str]:
+        return list(self.keys) if self.is_hot is None else [*self.keys, "_block"]
+
     @property
     def _within_block(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, "_block").orderBy(*self.order)
+        return Window.partitionBy(*self._block_keys).orderBy(*self.order)
 
     @property
     def _over_blocks(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy("_block")
 
+    def _without_copies(self) -> Sequences:
+        is_first = F.row_number().over(self._within_block) == F.rank().over(self._within_block)
+        firsts = self.blocked.withColumn("_first", is_first).where("_first").drop("_first")
+        return replace(self, blocked=firsts)
+
     def _with(self, name: str, inside: Column, carried: Column, combined: Column) -> Sequences:
         rows = self.blocked.withColumn(name, inside)
         if self.is_hot is not None:
-            block = [*self.keys, "_block"]
-            carries = self.blocked.where(self.is_hot).groupBy(*block).agg(carried.alias("_carried"))
-            joined = rows.join(carries, block, "left")
+            hot_blocks = self.blocked.where(self.is_hot).groupBy(*self._block_keys)
+            # There are at most MAX_BLOCKS + MAX_HOT_KEYS summaries.
+            carries = F.broadcast(hot_blocks.agg(carried.alias("_carried")))
+            joined = rows.join(carries, self._block_keys, "left")
             rows = joined.select(*self.blocked.columns, combined.alias(name))
         return replace(self, blocked=rows)

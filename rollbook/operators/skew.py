@@ -2,8 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+from rollbook.functions.text import or_false
 
 # Code tables up to this size are broadcast even where the session has turned broadcasts off.
 CODE_TABLE_BYTES = 32 * 1024
@@ -14,6 +17,9 @@ HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 256
 PROBE_FRACTION = 0.005
 
+# The ordered rows of the hot keys are cut into this many blocks at most.
+MAX_BLOCKS = 8192
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for `rows` is within the session's broadcast limit."""
@@ -40,8 +46,41 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         .select(*[F.col(key).cast("string") for key in keys])
         .collect()
     )
-    types = dict(rows.dtypes)
-    values = [
-        F.struct(*[F.lit(row[key]).cast(types[key]).alias(key) for key in keys]) for row in hot
-    ]
-    return F.struct(*keys).isin(values) if values else None
+    return _is_one_of(hot, rows.select(*keys).schema) if hot else None
+
+
+def _is_one_of(values: Sequence[Row], keys: StructType) -> Column:
+    """A test that is never null, and in which a null key is a value like any other."""
+
+    def typed(row: Row) -> list[Column]:
+        return [F.lit(row[key.name]).cast(key.dataType).alias(key.name) for key in keys]
+
+    if len(keys) > 1:
+        return F.struct(*keys.names).isin([F.struct(*typed(row)) for row in values])
+    # A test on a plain column is faster, and Parquet can skip row groups by it.
+    key = F.col(keys.names[0])
+    listed = key.isNotNull() & key.isin([typed(row)[0] for row in values if row[0] is not None])
+    return listed | key.isNull() if (None,) in values else listed
+
+
+def with_blocks(rows: DataFrame, name: str, is_hot: Column, place: Column) -> DataFrame:
+    """Add a block number that splits the hot rows about evenly and never falls as `place` rises.
+
+    This runs one Spark job, which draws the cuts at random from the hot rows. They therefore
+    follow any distribution, also one where most rows tie in the leading fields of `place`. All
+    other rows are in block 0.
+    """
+    places = rows.where(is_hot).select(place.alias("place"))
+    drawn = places.sample(fraction=1 / HOT_KEY_ROWS, seed=0)
+    kept = drawn.orderBy(F.xxhash64("place")).limit(MAX_BLOCKS - 1)
+    cuts = [cut for (cut,) in kept.orderBy("place").select(F.to_json("place")).collect()]
+
+    # A binary search with one projection per level, which unlike a lambda stays in generated code.
+    block = F.col(name)
+    blocked = rows.withColumns({"_place": F.when(is_hot, place), name: F.lit(0)})
+    for height in reversed(range(len(cuts).bit_length())):
+        level = ",".join(cuts[2**height - 1 :: 2 ** (height + 1)])
+        pivots = F.from_json(F.lit(f"[{level}]"), ArrayType(places.schema["place"].dataType))
+        goes_right = or_false(F.get(pivots, block) <= F.col("_place"))
+        blocked = blocked.withColumn(name, 2 * block + goes_right.cast("int"))
+    return blocked.drop("_place")

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import moment
@@ -10,12 +10,14 @@ from rollbook.functions.enrolments import is_current
 from rollbook.functions.programs import (
     held_until,
     interval_distance,
+    key_person,
     split_program_key,
     started_while_offered,
 )
 from rollbook.functions.text import or_blank
 from rollbook.operators.grouping import first_per_group
 from rollbook.operators.joins import lookup
+from rollbook.operators.sequences import Sequences
 from rollbook.plans.requests import DEFAULT_AS_OF, DEFAULT_REQUEST, Request, request_times
 from rollbook.sources.records import Records, Source, open_records
 
@@ -51,8 +53,7 @@ def dated_programs(records: Records) -> DataFrame:
 def catalogued_programs(records: Records) -> DataFrame:
     """The dated student programs with their catalog entries.
 
-    Keys are unique, so the size of the catalog bounds how many of these one person can have.
-    That is what makes joins and windows by person safe on them.
+    Keys are unique, so one person has at most one per catalog entry and separator.
     """
     return lookup(dated_programs(records), catalog(records), ["program_code"])
 
@@ -66,6 +67,12 @@ def programs_valid_at(records: Records, as_of: datetime) -> DataFrame:
     )
 
 
+def by_person(records: Records, programs: DataFrame, *order: Column | str) -> Sequences:
+    """Rows about student programs as one sequence per person, in `order` and then by key."""
+    holders = records["student_programs"].select(key_person().alias("person_id"))
+    return Sequences.of(programs, ["person_id"], [*order, PROGRAM_KEY], probe=holders)
+
+
 def term_distance() -> Column:
     """A program's distance from the term, in rows that have both and `as_of`."""
     held = F.col("start_date"), held_until(F.col("as_of"))
@@ -115,13 +122,14 @@ def program_ranking(
     spark: SparkSession, source: Source, request: Request = DEFAULT_REQUEST
 ) -> DataFrame:
     """Rank each person's valid programs for a term, to show why one of them is printed."""
-    by_relevance = Window.partitionBy("person_id").orderBy(*_relevance(), PROGRAM_KEY)
-    return programs_for(open_records(spark, source), request).select(
+    records = open_records(spark, source)
+    by_relevance = by_person(records, programs_for(records, request), *_relevance())
+    return by_relevance.with_row_number("program_rank").rows.select(
         PROGRAM_KEY,
         "person_id",
         "program_code",
         term_distance().alias("distance_days"),
-        F.row_number().over(by_relevance).alias("program_rank"),
+        F.col("program_rank").cast("int"),
     )
 
 

@@ -132,8 +132,7 @@ def sample_by_program(listed: DataFrame, one_in: int, seed: int) -> DataFrame:
     The people with the lowest seeded hash are drawn, so row order and partitioning don't matter.
     """
     listed = materialize(listed.withColumn("draw", F.xxhash64(F.lit(seed), "person_id")))
-    top_bits = F.shiftright("draw", 52)
-    queues = Sequences.of(listed, ["program_code"], ["draw", "person_id"], top_bits)
+    queues = Sequences.of(listed, ["program_code"], ["draw", "person_id"])
     sizes = listed.groupBy("program_code").agg(F.count("*").alias("population"))
     quota = whole_quotient(F.col("population") + one_in - 1, one_in)
     queued = lookup(queues.with_row_number("place").rows, materialize(sizes), ["program_code"])

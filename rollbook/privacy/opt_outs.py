@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.people import is_opted_out
 from rollbook.functions.text import or_false
 from rollbook.operators.joins import keep_matching, lookup
-from rollbook.operators.sequences import Sequences, hour_block
+from rollbook.operators.sequences import Sequences
 from rollbook.plans.changes import CHANGE_ORDER, as_first_changes, latest_changes, opts_out
 from rollbook.privacy.audit import disclosures
 from rollbook.sources.records import Records, Source, open_records
@@ -23,7 +23,7 @@ def opt_out_periods(spark: SparkSession, source: Source) -> DataFrame:
 
     changed_at, opted_out = F.col("changed_at"), F.col("opted_out")
     turns = (
-        Sequences.of(materialize(states), ["id"], [changed_at], hour_block(changed_at))
+        Sequences.of(states, ["id"], [changed_at], probe=changes)
         .with_previous("before", opted_out)
         .where(opted_out != or_false(F.col("before")))
         .with_running_total("period_no", opted_out.cast("int"))

@@ -9,7 +9,7 @@ from rollbook.functions.dates import is_later_by
 from rollbook.functions.enrolments import is_active_status
 from rollbook.functions.text import or_false
 from rollbook.operators.joins import keep_matching, lookup
-from rollbook.operators.sequences import Sequences, hour_block
+from rollbook.operators.sequences import Sequences
 from rollbook.plans.cohort import (
     ENROLMENT_ID,
     active_enrolment_ids,
@@ -20,17 +20,11 @@ from rollbook.plans.cohort import (
 from rollbook.plans.requests import DEFAULT_REQUEST, Request, request_times, term_calendar
 from rollbook.sources.records import Records
 from rollbook.streaming import tables
-from rollbook.streaming.intake import Intake, StreamJob, merge_once
+from rollbook.streaming.intake import Intake, StreamJob, batch_time, first_arrivals, merge_once
 
 SESSION_GAP = timedelta(minutes=30)
 
 
-def _new_dated_entries(job: StreamJob) -> DataFrame:
-    """The stream of dated status entries, each once however late its repeats come."""
-    dated = job.read("stc_statuses").where(F.col("stc_status_date").isNotNull())
-    return dated.dropDuplicates([ENROLMENT_ID, "pos"])
-
-
 def _owners(records: Records, entries: DataFrame, column: str) -> DataFrame:
     """The non-null `column` of the enrolments in a batch, once each.
 
@@ -40,6 +34,24 @@ def _owners(records: Records, entries: DataFrame, column: str) -> DataFrame:
     return keep_matching(known, entries, [ENROLMENT_ID]).distinct()
 
 
+def _newly_qualified(requested: DataFrame, active: DataFrame) -> DataFrame:
+    """Each enrolment once, in the batch by which both it and its active status have arrived.
+
+    One aggregation over both streams does this with one state row per enrolment. A stream-stream
+    join of de-duplicated inputs would keep six state stores.
+    """
+    seen, is_enrolment = F.col("seen"), F.col("person_id").isNotNull()
+    enrolled, activated = (F.min(F.when(side, seen)) for side in (is_enrolment, ~is_enrolment))
+    complete_since = F.when(enrolled >= activated, enrolled).when(enrolled < activated, activated)
+    return (
+        requested.unionByName(active, allowMissingColumns=True)
+        .withColumn("seen", batch_time())
+        .groupBy(ENROLMENT_ID)
+        .agg(F.max("person_id").alias("person_id"), (complete_since == F.max(seen)).alias("new"))
+        .where("new")
+    )
+
+
 def stream_active_cohort(
     spark: SparkSession,
     data_dir: str,
@@ -55,16 +67,15 @@ def stream_active_cohort(
         arriving.where(is_countable() & is_requested(request, request_times(job.records, request)))
         .join(F.broadcast(two_terms), "term", "left_semi")
         .select(ENROLMENT_ID, "person_id")
-        .dropDuplicates([ENROLMENT_ID])
     )
-    active = active_enrolment_ids(job.read("stc_statuses")).dropDuplicates()
+    active = active_enrolment_ids(job.read("stc_statuses"))
     table = tables.cohort_table(spark, job.folder)
 
     def land(qualified: DataFrame, batch_id: int) -> None:
         added = qualified.groupBy("person_id").agg(F.count("*").alias("enrolments"))
         merge_once(table, added, batch_id)
 
-    job.run_stateful(requested.join(active, ENROLMENT_ID), land)
+    job.run_on_copies(_newly_qualified(requested, active), land)
     return table.read()
 
 
@@ -88,20 +99,29 @@ def stream_status_counts(
     """Count registrations and other status changes per term and day as they stream in."""
     job = StreamJob(spark, data_dir, out_dir, intake)
     table = tables.daily_counts_table(spark, job.folder)
-    active = or_false(is_active_status())
+    dated_entries = (
+        job.read("stc_statuses")
+        .select(
+            ENROLMENT_ID,
+            "pos",
+            F.col("stc_status_date").cast("date").alias("day"),
+            or_false(is_active_status()).alias("active"),
+        )
+        .dropna(subset=["day"])
+    )
 
     def land(entries: DataFrame, batch_id: int) -> None:
         counts = (
             lookup(entries, _owners(job.records, entries, "term"), [ENROLMENT_ID])
-            .groupBy("term", F.col("stc_status_date").cast("date").alias("day"))
+            .groupBy("term", "day")
             .agg(
-                F.count_if(active).alias("active_entries"),
-                F.count_if(~active).alias("other_entries"),
+                F.count_if("active").alias("active_entries"),
+                F.count_if(~F.col("active")).alias("other_entries"),
             )
         )
         merge_once(table, counts, batch_id)
 
-    job.run_stateful(_new_dated_entries(job), land)
+    job.run_on_copies(first_arrivals(dated_entries), land)
     return table.read()
 
 
@@ -112,7 +132,7 @@ def sessions_of(activity: DataFrame, gap: timedelta) -> DataFrame:
     """
     time, previous = F.col("time"), F.col("previous")
     timelines = (
-        Sequences.of(activity, ["person_id"], [time, ENROLMENT_ID], hour_block(time))
+        Sequences.of(activity, ["person_id"], [time, ENROLMENT_ID, "pos"])
         .with_previous("previous", time)
         .with_running_total("session_no", or_false(is_later_by(time, previous, gap)).cast("int"))
     )
@@ -121,7 +141,7 @@ def sessions_of(activity: DataFrame, gap: timedelta) -> DataFrame:
         .agg(
             F.min(time).alias("session_start"),
             F.max(time).alias("session_end"),
-            F.sum("entries").alias("entries"),
+            F.count("*").alias("entries"),
             F.count_distinct(ENROLMENT_ID).alias("enrolments"),
         )
         .drop("session_no")
@@ -145,14 +165,10 @@ def stream_registration_sessions(
 
     def land(entries: DataFrame, batch_id: int) -> None:
         owners = _owners(job.records, entries, "person_id")
-        moments = (
-            lookup(entries, owners, [ENROLMENT_ID])
-            .groupBy("person_id", ENROLMENT_ID, F.col("stc_status_date").alias("time"))
-            .agg(F.count("*").alias("entries"))
-        )
-        merge_once(activity, moments, batch_id)
+        merge_once(activity, lookup(entries, owners, [ENROLMENT_ID]).distinct(), batch_id)
         rebuilt = sessions_of(activity.read(only=owners if batch_id else None), gap)
         merge_once(sessions, rebuilt.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
 
-    job.run_stateful(_new_dated_entries(job), land)
+    entries = job.read("stc_statuses").withColumnRenamed("stc_status_date", "time")
+    job.run_on_copies(entries.dropna(subset=["time"]).drop("stc_status"), land)
     return sessions.read().drop("batch")

@@ -9,7 +9,8 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollbook.sources.paths import SharedPath
 from rollbook.sources.records import Records, table_path
@@ -88,9 +89,7 @@ class StreamJob:
             .parquet(table_path(self._data_dir, f"{{{table}}}"))
         )
 
-    def run(
-        self, stream: DataFrame, land: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> None:
+    def run(self, stream: DataFrame, land: Callable[[DataFrame, int], None]) -> None:
         """Call `land` with each micro-batch and its number; after a stop, the last may recur."""
         interval = self._intake.poll_interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -99,7 +98,7 @@ class StreamJob:
             self._backlog_bytes // BACKLOG_BYTES_PER_PARTITION,
         )
         writer = (
-            stream.writeStream.outputMode(mode)
+            stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(land)
@@ -113,19 +112,32 @@ class StreamJob:
         finally:
             query.stop()
 
-    def run_stateful(
-        self, stream: DataFrame, land: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> None:
-        """Like `run`, for a stream with state, whose batches must be computed exactly once.
+    def run_on_copies(self, stream: DataFrame, land: Callable[[DataFrame, int], None]) -> None:
+        """Like `run`, but `land` gets a stored copy that it may read many times or not at all.
 
-        `land` gets a stored copy, which it may read any number of times or not at all.
+        A stream with state needs this, since each of its batches must be computed exactly once.
         """
 
         def land_copy(batch: DataFrame, batch_id: int) -> None:
             with materialized(self._spark, batch) as rows:
                 land(rows, batch_id)
 
-        self.run(stream, land_copy, mode)
+        self.run(stream, land_copy)
+
+
+def batch_time() -> Column:
+    """When the micro-batch began. Spark logs it, so a replayed batch has the same time again."""
+    return F.current_timestamp()
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch in which it first arrives.
+
+    Unlike `dropDuplicates` on a stream, this combines copies before they are shuffled.
+    """
+    is_new = F.min("seen") == F.max("seen")
+    by_row = stream.withColumn("seen", batch_time()).groupBy(*stream.columns)
+    return by_row.agg(is_new.alias("new")).where("new").drop("new")
 
 
 def merge_once(table: MergeTable, rows: DataFrame, batch_id: int) -> None:

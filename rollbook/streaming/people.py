@@ -73,5 +73,5 @@ def stream_change_lag(
         .drop("window")
     )
     table = tables.weekly_lag_table(spark, job.folder)
-    job.run_stateful(weeks, lambda batch, batch_id: merge_once(table, batch, batch_id), "update")
+    job.run_on_copies(weeks, lambda batch, batch_id: merge_once(table, batch, batch_id))
     return table.read()

@@ -14,7 +14,7 @@ from rollbook.functions.enrolments import recency
 from rollbook.operators.grouping import last_per_group, newest_rows
 from rollbook.plans.changes import latest_changes
 from rollbook.plans.cohort import ENROLMENT_ID
-from rollbook.sources.schemas import DATE, LONG, SCHEMAS, TEXT, TIME, schema
+from rollbook.sources.schemas import DATE, INT, LONG, SCHEMAS, TEXT, TIME, schema
 from rollbook.sources.tables import MergeTable
 
 PRIVACY_STATE = schema(
@@ -58,9 +58,9 @@ def latest_status_table(spark: SparkSession, folder: str) -> MergeTable:
 
 
 def activity_table(spark: SparkSession, folder: str) -> MergeTable:
-    """When each person's enrolments had status entries. Merges only append."""
-    columns = schema(person_id=TEXT, student_acad_cred_id=TEXT, time=TIME, entries=LONG)
-    return MergeTable(spark, f"{folder}/activity", columns, ["person_id"], lambda rows: rows)
+    """When each person's enrolments had status entries."""
+    columns = schema(person_id=TEXT, student_acad_cred_id=TEXT, pos=INT, time=TIME)
+    return MergeTable(spark, f"{folder}/activity", columns, ["person_id"], DataFrame.distinct)
 
 
 def sessions_table(spark: SparkSession, folder: str) -> MergeTable:

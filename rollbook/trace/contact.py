@@ -7,7 +7,7 @@ from rollbook import policy
 from rollbook.functions.phones import phone_priority
 from rollbook.functions.text import or_blank
 from rollbook.operators.joins import attach_all
-from rollbook.operators.sequences import Sequences, position_block
+from rollbook.operators.sequences import Sequences
 from rollbook.plans.contact import (
     ADDRESS_COLUMNS,
     best_phone_rows,
@@ -80,9 +80,8 @@ def phone_type_priorities(spark: SparkSession, source: Source) -> DataFrame:
 def phone_ranking(spark: SparkSession, source: Source) -> DataFrame:
     """Rank each person's printable phones, to show why one of them is printed."""
     phones = eligible_phones(spark, source)
-    block = phone_priority() * 2**32 + position_block(F.col("pos"))
-    lists = Sequences.of(phones, ["person_id"], [phone_priority(), "pos"], block)
-    return lists.distinct().with_row_number("phone_rank").rows
+    lists = Sequences.of(phones, ["person_id"], [phone_priority(), "pos"], distinct=True)
+    return lists.with_row_number("phone_rank").rows
 
 
 def first_and_second_phones(spark: SparkSession, source: Source) -> DataFrame:

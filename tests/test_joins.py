@@ -1,6 +1,7 @@
 """The skew-aware joins and windows give what Spark's plain ones give, in smaller pieces."""
 
 from datetime import datetime
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import Window
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from rollbook.operators.grouping import first_per_group, last_per_group, newest_rows, subtotals
 from rollbook.operators.joins import attach_all, lookup, overlap_join, thin_copies
 from rollbook.operators.sequences import Sequences
-from rollbook.operators.skew import find_hot_keys
+from rollbook.operators.skew import find_hot_keys, with_blocks
 from tests.support import bag, plan_of
 
 
@@ -69,13 +70,21 @@ def test_the_default_probe_finds_only_the_hot_key(spark):
 
 def test_blocked_sequences_equal_plain_windows(skewed, as_if_large):
     rows, n = skewed.dropna(), F.col("n")
-    sequences = Sequences.of(rows.union(rows), ["key"], ["n"], F.floor(n / 100)).distinct()
+    sequences = Sequences.of(rows.union(rows), ["key"], ["n"], distinct=True)
     blocked = sequences.with_previous("before", n).with_running_total("total", n).rows
     window = Window.partitionBy("key").orderBy("n")
     assert "_block" in plan_of(blocked)
     assert bag(blocked) == bag(rows.select("*", F.lag(n).over(window), F.sum(n).over(window)))
 
 
+def test_blocks_are_even_although_the_leading_field_ties(spark):
+    rows = spark.range(400_000).withColumn("day", F.lit("same"))
+    blocks = with_blocks(rows, "block", F.lit(True), F.struct("day", "id")).groupBy("block")
+    spans = sorted(blocks.agg(F.min("id"), F.max("id")).collect())
+    assert all(earlier[2] < later[1] for earlier, later in pairwise(spans))
+    assert max(last - first for _, first, last in spans) < 80_000
+
+
 def test_overlap_join_equals_the_nested_loop(spark):
     times = [None, *(datetime(year, 6, 1) for year in (1900, 2019, 2020, 2021, 2023, 9999))]
     rows = spark.createDataFrame(
