@@ -4,7 +4,7 @@ Both tables remember which change each person's rows came from, also for people
 change that arrives late or twice therefore never undoes a newer one.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.dates import moment
 from rollbook.functions.people import birthdate_and_age, display_name, is_releasable
 from rollbook.operators.grouping import newest_rows
+from rollbook.operators.joins import narrow_to
 from rollbook.plans.changes import CHANGE_ORDER, as_first_changes, is_delete, latest_changes
 from rollbook.plans.cohort import cohort
 from rollbook.plans.contact import with_address, with_phone
@@ -21,7 +22,7 @@ from rollbook.plans.programs import with_program
 from rollbook.plans.requests import DEFAULT_REQUEST, Request
 from rollbook.sources.records import Records, Source, open_records
 from rollbook.sources.schemas import FLAG, INT, LONG, PERSON_ATTRIBUTES, TEXT, TIME, schema
-from rollbook.sources.scratch import output_folder
+from rollbook.sources.scratch import materialized, output_folder
 from rollbook.sources.tables import MergeTable
 from rollbook.sources.versions import publish_once
 
@@ -45,7 +46,7 @@ def read_people(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def directory_table(spark: SparkSession, folder: str) -> MergeTable:
-    """The table that `directory_refresh` keeps, with a blank row for each person taken off."""
+    """The table that `directory_refresh` keeps, with a blank row for each withheld member."""
     newest = partial(newest_rows, keys=["person_id"], version=[*CHANGE_ORDER, "merge_no"])
     return MergeTable(spark, f"{folder}/directory", _DIRECTORY_STATE, ["person_id"], newest)
 
@@ -56,10 +57,13 @@ def read_directory(spark: SparkSession, folder: str) -> DataFrame:
     return rows.where("listed").select("person_id", *RELEASED_COLUMNS)
 
 
-def catch_up(
-    table: MergeTable, changes: DataFrame, to_rows: Callable[[DataFrame], DataFrame], batches: int
-) -> None:
-    """Merge the changes received since the table's last merge, in spans of equal length."""
+def pending_batches(
+    table: MergeTable, changes: DataFrame, batches: int
+) -> Iterator[tuple[DataFrame, dict]]:
+    """Split the changes received since the table's last merge into spans of equal length.
+
+    Yields each span's winning changes, and the progress to record when they are merged.
+    """
     received = F.col("received_at")
     if reached := table.progress().get("received_through"):
         # More changes may have come in within that same instant, and replaying is harmless.
@@ -69,7 +73,7 @@ def catch_up(
         return
     for end in sorted({first + (last - first) * (n + 1) / batches for n in range(batches)}):
         batch = changes.where(received <= moment(end))
-        table.merge(to_rows(latest_changes(batch)), received_through=end.isoformat())
+        yield latest_changes(batch), {"received_through": end.isoformat()}
         changes = changes.where(received > moment(end))
 
 
@@ -81,7 +85,8 @@ def person_merge(
     table = person_table(spark, folder)
     if not table.merges():
         table.merge(as_first_changes(records["person"]))
-    catch_up(table, records["person_changes"], lambda latest: latest, batches)
+    for latest, progress in pending_batches(table, records["person_changes"], batches):
+        table.merge(latest, **progress)
     return read_people(spark, folder)
 
 
@@ -115,19 +120,23 @@ def directory_refresh(
     changes cannot affect. A batch then only looks up the people who changed.
     """
     records, folder = open_records(spark, source), output_folder(spark, out_dir)
+    table = directory_table(spark, folder)
+    table.pin(term=request.term, nc_term=request.nc_term)
     members = publish_once(
         spark,
         folder,
         "cohort",
         lambda: with_phone(records, with_program(records, cohort(records, request))),
     )
-    table = directory_table(spark, folder)
 
-    def to_rows(latest: DataFrame) -> DataFrame:
-        entries = _directory_entries(records, members, latest)
-        return entries.withColumn("merge_no", F.lit(table.merges()))
+    def merge(tables: Records, latest: DataFrame, **progress) -> None:
+        entries = _directory_entries(tables, members, latest)
+        table.merge(entries.withColumn("merge_no", F.lit(table.merges())), **progress)
 
     if not table.merges():
-        table.merge(to_rows(as_first_changes(records["person"])).where("listed"))
-    catch_up(table, records["person_changes"], to_rows, batches)
+        merge(records, as_first_changes(records["person"]))
+    for batch, progress in pending_batches(table, records["person_changes"], batches):
+        with materialized(spark, batch) as latest:
+            addresses = narrow_to(records["person_addresses_view"], latest, ["id"])
+            merge(records.replacing(person_addresses_view=addresses), latest, **progress)
     return read_directory(spark, folder)

@@ -85,6 +85,15 @@ def drop_matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Dat
     return lookup(rows, thin_copies(other.select(*keys)), keys, "left_anti")
 
 
+def narrow_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Before a join, cut a large table to the keys of a small batch so that it is not shuffled.
+
+    A large batch leaves the table as it is.
+    """
+    wanted = batch.select(*keys)
+    return table.join(F.broadcast(wanted), list(keys), "left_semi") if is_small(wanted) else table
+
+
 def overlap_join(
     rows: DataFrame, bounds: tuple[str, str], periods: DataFrame, period_bounds: tuple[str, str]
 ) -> DataFrame:

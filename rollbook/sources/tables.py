@@ -42,6 +42,14 @@ class MergeTable:
         self._schema = schema
         self._keys = list(keys)
         self._combine = lambda rows: combine(rows).select(*schema.names)
+        self._pinned: dict = {}
+
+    def pin(self, **parameters) -> None:
+        """Refuse to go on with a table that was begun with other values of these parameters."""
+        begun_with = self._versions.notes().get("parameters", parameters)
+        if begun_with != parameters:
+            raise ValueError(f"this table was begun with {begun_with}; use a new folder")
+        self._pinned = {"parameters": parameters}
 
     def merges(self) -> int:
         """How many merges the table has had."""
@@ -88,6 +96,7 @@ class MergeTable:
             notes["segments"] = kept | {notes["version"]: draft.path.size()}
             notes["merges"] = notes.get("merges", 0) + 1
             notes["progress"] = notes.get("progress", {}) | progress
+            notes.update(self._pinned)
 
     def _read_segments(self, segments: Sequence[str]) -> DataFrame:
         if not segments:

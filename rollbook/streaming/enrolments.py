@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.dates import is_later_by
 from rollbook.functions.enrolments import is_active_status
 from rollbook.functions.text import or_false
-from rollbook.operators.joins import keep_matching, lookup
+from rollbook.operators.joins import lookup, narrow_to
 from rollbook.operators.sequences import Sequences
 from rollbook.plans.cohort import (
     ENROLMENT_ID,
@@ -20,35 +20,28 @@ from rollbook.plans.cohort import (
 from rollbook.plans.requests import DEFAULT_REQUEST, Request, request_times, term_calendar
 from rollbook.sources.records import Records
 from rollbook.streaming import tables
-from rollbook.streaming.intake import Intake, StreamJob, batch_time, first_arrivals, merge_once
+from rollbook.streaming.intake import Intake, StreamJob, first_arrivals, merge_once
 
 SESSION_GAP = timedelta(minutes=30)
 
 
 def _owners(records: Records, entries: DataFrame, column: str) -> DataFrame:
-    """The non-null `column` of the enrolments in a batch, once each.
-
-    Cutting to the batch first means that a small batch does not shuffle all enrolments.
-    """
+    """The non-null `column` of the enrolments that a batch may refer to, once each."""
     known = enrolments(records).select(ENROLMENT_ID, column).dropna()
-    return keep_matching(known, entries, [ENROLMENT_ID]).distinct()
+    return narrow_to(known, entries, [ENROLMENT_ID]).distinct()
 
 
-def _newly_qualified(requested: DataFrame, active: DataFrame) -> DataFrame:
-    """Each enrolment once, in the batch by which both it and its active status have arrived.
+def _qualified(requested: DataFrame, active: DataFrame) -> DataFrame:
+    """The enrolments of which both the row and an active status have arrived; repeats recur.
 
-    One aggregation over both streams does this with one state row per enrolment. A stream-stream
-    join of de-duplicated inputs would keep six state stores.
+    One aggregation over both streams needs one state row per enrolment, and combines copies
+    before the shuffle. A stream-stream join would keep and multiply every copy.
     """
-    seen, is_enrolment = F.col("seen"), F.col("person_id").isNotNull()
-    enrolled, activated = (F.min(F.when(side, seen)) for side in (is_enrolment, ~is_enrolment))
-    complete_since = F.when(enrolled >= activated, enrolled).when(enrolled < activated, activated)
     return (
-        requested.unionByName(active, allowMissingColumns=True)
-        .withColumn("seen", batch_time())
+        requested.unionByName(active.withColumn("active", F.lit(True)), allowMissingColumns=True)
         .groupBy(ENROLMENT_ID)
-        .agg(F.max("person_id").alias("person_id"), (complete_since == F.max(seen)).alias("new"))
-        .where("new")
+        .agg(F.max("person_id").alias("person_id"), F.bool_or("active").alias("active"))
+        .where(F.col("person_id").isNotNull() & F.col("active"))
     )
 
 
@@ -69,14 +62,17 @@ def stream_active_cohort(
         .select(ENROLMENT_ID, "person_id")
     )
     active = active_enrolment_ids(job.read("stc_statuses"))
-    table = tables.cohort_table(spark, job.folder)
+    so_far = tables.cohort_enrolments_table(spark, job.folder)
+    so_far.pin(term=request.term, nc_term=request.nc_term)
+    members = tables.cohort_table(spark, job.folder)
 
     def land(qualified: DataFrame, batch_id: int) -> None:
-        added = qualified.groupBy("person_id").agg(F.count("*").alias("enrolments"))
-        merge_once(table, added, batch_id)
+        merge_once(so_far, qualified, batch_id)
+        affected = so_far.read(only=qualified).groupBy("person_id")
+        merge_once(members, affected.agg(F.count("*").alias("enrolments")), batch_id)
 
-    job.run_on_copies(_newly_qualified(requested, active), land)
-    return table.read()
+    job.run_on_copies(_qualified(requested, active), land)
+    return members.read()
 
 
 def stream_latest_status(
@@ -162,6 +158,7 @@ def stream_registration_sessions(
     job = StreamJob(spark, data_dir, out_dir, intake)
     activity = tables.activity_table(spark, job.folder)
     sessions = tables.sessions_table(spark, job.folder)
+    sessions.pin(gap_seconds=gap.total_seconds())
 
     def land(entries: DataFrame, batch_id: int) -> None:
         owners = _owners(job.records, entries, "person_id")

@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.sources.paths import SharedPath
@@ -18,7 +18,9 @@ from rollbook.sources.schemas import SCHEMAS, check_schema
 from rollbook.sources.scratch import materialized, output_folder
 from rollbook.sources.tables import MergeTable
 
+# State gets one partition per core, and more for a large backlog.
 BACKLOG_BYTES_PER_PARTITION = 64 * 1024**2
+MAX_PARTITIONS_PER_CORE = 8
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_SETTINGS = {
@@ -93,10 +95,9 @@ class StreamJob:
         """Call `land` with each micro-batch and its number; after a stop, the last may recur."""
         interval = self._intake.poll_interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        partitions = self._intake.state_partitions or max(
-            self._spark.sparkContext.defaultParallelism,
-            self._backlog_bytes // BACKLOG_BYTES_PER_PARTITION,
-        )
+        cores = self._spark.sparkContext.defaultParallelism
+        needed = max(self._backlog_bytes // BACKLOG_BYTES_PER_PARTITION, cores)
+        partitions = self._intake.state_partitions or min(needed, MAX_PARTITIONS_PER_CORE * cores)
         writer = (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
@@ -125,18 +126,14 @@ class StreamJob:
         self.run(stream, land_copy)
 
 
-def batch_time() -> Column:
-    """When the micro-batch began. Spark logs it, so a replayed batch has the same time again."""
-    return F.current_timestamp()
-
-
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch in which it first arrives.
 
-    Unlike `dropDuplicates` on a stream, this combines copies before they are shuffled.
+    Unlike `dropDuplicates` on a stream, this combines copies before they are shuffled. A row is
+    new while all its copies bear one batch's time, which Spark logs and reuses in a replay.
     """
-    is_new = F.min("seen") == F.max("seen")
-    by_row = stream.withColumn("seen", batch_time()).groupBy(*stream.columns)
+    by_row = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    is_new = F.min("batch_time") == F.max("batch_time")
     return by_row.agg(is_new.alias("new")).where("new").drop("new")
 
 

@@ -3,7 +3,6 @@
 `folder` is always the job's `out_dir`.
 """
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,22 +27,33 @@ PRIVACY_STATE = schema(
 )
 
 
-def _totals(spark: SparkSession, path: str, columns: StructType, keys: Sequence[str]) -> MergeTable:
-    """A table in which each merge adds to the counts of its keys."""
-    sums = [F.sum(name).alias(name) for name in columns.names if name not in keys]
-    return MergeTable(spark, path, columns, keys, lambda rows: rows.groupBy(*keys).agg(*sums))
+def _growing_counts(spark: SparkSession, path: str, columns: StructType) -> MergeTable:
+    """A table keyed by its first column. The second only grows, so a key's largest row wins."""
+    key, count = columns.names[:2]
+    largest = partial(last_per_group, keys=[key], order=[count])
+    return MergeTable(spark, path, columns, [key], largest)
+
+
+def cohort_enrolments_table(spark: SparkSession, folder: str) -> MergeTable:
+    """The enrolments that qualify someone for the cohort."""
+    columns = schema(person_id=TEXT, student_acad_cred_id=TEXT)
+    return MergeTable(spark, f"{folder}/enrolments", columns, ["person_id"], DataFrame.distinct)
 
 
 def cohort_table(spark: SparkSession, folder: str) -> MergeTable:
     """The members of the cohort, with their numbers of qualifying enrolments."""
-    columns = schema(person_id=TEXT, enrolments=LONG)
-    return _totals(spark, f"{folder}/cohort", columns, ["person_id"])
+    return _growing_counts(spark, f"{folder}/cohort", schema(person_id=TEXT, enrolments=LONG))
 
 
 def daily_counts_table(spark: SparkSession, folder: str) -> MergeTable:
-    """The status entries of each term and day."""
-    columns = schema(term=TEXT, day=DATE, active_entries=LONG, other_entries=LONG)
-    return _totals(spark, f"{folder}/daily_counts", columns, ["term", "day"])
+    """The status entries of each term and day. Each merge adds to the counts."""
+    keys, counts = ["term", "day"], ["active_entries", "other_entries"]
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in counts])
+
+    columns = schema(term=TEXT, day=DATE, **dict.fromkeys(counts, LONG))
+    return MergeTable(spark, f"{folder}/daily_counts", columns, keys, add_up)
 
 
 def latest_entries(statuses: DataFrame) -> DataFrame:
@@ -77,7 +87,6 @@ def privacy_state_table(spark: SparkSession, folder: str) -> MergeTable:
 
 
 def weekly_lag_table(spark: SparkSession, folder: str) -> MergeTable:
-    """The changes of each week. A week is only updated when it grows, so its largest row wins."""
+    """The changes of each week, and how many of them came late."""
     columns = schema(week_start=DATE, changes=LONG, late_changes=LONG, late_opt_outs=LONG)
-    largest = partial(last_per_group, keys=["week_start"], order=["changes"])
-    return MergeTable(spark, f"{folder}/weekly_lag", columns, ["week_start"], largest)
+    return _growing_counts(spark, f"{folder}/weekly_lag", columns)

@@ -95,6 +95,14 @@ def test_merges_add_up_while_segments_stay_few(spark, totals):
     assert (bag(totals.read()), totals.progress()) == (before, {"batch": merges - 1})
 
 
+def test_a_table_keeps_the_parameters_it_was_begun_with(spark, totals):
+    totals.pin(term="F22/23")
+    totals.merge(spark.range(1).withColumn("total", F.col("id")))
+    totals.pin(term="F22/23")
+    with pytest.raises(ValueError, match="F22/23"):
+        totals.pin(term="W22/23")
+
+
 def test_a_small_merge_does_not_shuffle_a_large_table(spark, totals, without_broadcasts):
     totals.merge(spark.range(20_000).withColumn("total", F.col("id")))
     totals.merge(spark.range(19_999, 20_001).withColumn("total", F.col("id")))
