@@ -15,7 +15,11 @@ from rollbook.sources.records import Records, Source, open_records
 
 
 def term_headcount(spark: SparkSession, source: Source) -> DataFrame:
-    """Count active enrolments and unduplicated people by term and level, with all subtotals."""
+    """Count active enrolments and unduplicated people by term and level, with all subtotals.
+
+    `grain` is term_level, term, level or total, and a column that is summed over is ''. Enrolments
+    add up across rows; people do not, as each counts once per row.
+    """
     per_person = (
         active_enrolments(open_records(spark, source))
         .groupBy("term", "level", "person_id")
@@ -29,7 +33,11 @@ def term_headcount(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def noncredit_term_attribution(spark: SparkSession, source: Source) -> DataFrame:
-    """For every main term, show how many people that year's non-credit term adds to its cohort."""
+    """For every main term, show how many people that year's non-credit term adds to its cohort.
+
+    One row per term that is not itself a non-credit year. Its `cohort` is split into those
+    enrolled in the main term only, in non-credit courses only, and in both.
+    """
     records = open_records(spark, source)
     main_terms = term_calendar(records).where(season("term") != policy.NONCREDIT_YEAR)
     requests = main_terms.select(
@@ -54,7 +62,11 @@ def noncredit_term_attribution(spark: SparkSession, source: Source) -> DataFrame
 
 
 def term_age_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """Describe how old each term's students were when it began, and how many were minors."""
+    """Describe how old each term's students were when it began, and how many were minors.
+
+    One row per term that has a start and students, withheld ones included. Mean and median are
+    exact, over all known ages, however implausible.
+    """
     records = open_records(spark, source)
     started = term_calendar(records).where(F.col("term_start").isNotNull())
     age, count = F.col("age"), F.col("count")
@@ -86,7 +98,11 @@ def _regular_attendance(records: Records) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
-    """Follow each entering class through the later autumn and winter terms."""
+    """Follow each entering class through the later autumn and winter terms.
+
+    A class is everyone whose first active autumn or winter term is `entry_term`. One row per class
+    and term in which any of them is active; a pause in between does not matter.
+    """
     entry_term = F.first("term").over(Window.partitionBy("person_id").orderBy("term_no"))
     entrants = F.max("retained").over(Window.partitionBy("entry_term"))
     return (
@@ -100,7 +116,11 @@ def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def enrolment_spells(spark: SparkSession, source: Source) -> DataFrame:
-    """Split each person's attendance into unbroken runs of terms, and measure the breaks."""
+    """Split each person's attendance into unbroken runs of terms, and measure the breaks.
+
+    Only autumn and winter terms count. One row per person and run; `terms_missed` is the number of
+    terms since their previous run, and null for the first.
+    """
     in_order = Window.partitionBy("person_id").orderBy("term_no")
     term_no = F.col("term_no")
     return (

@@ -66,7 +66,11 @@ def overlaps_from_sketches(sketches: DataFrame) -> DataFrame:
 
 
 def approx_headcount(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
-    """Store a small summary per term, and estimate term, year and all-time headcounts from them."""
+    """Store a small summary per term, and estimate term, year and all-time headcounts from them.
+
+    `grain` is term, year or all, and `period` a term code, an academic year or ''. Someone in
+    several terms counts once. `headcounts_from_sketches` answers again without the records.
+    """
     records, folder = open_records(spark, source), output_folder(spark, out_dir)
     return headcounts_from_sketches(store_term_sketches(records, folder))
 
@@ -74,13 +78,20 @@ def approx_headcount(spark: SparkSession, source: Source, out_dir: str | None =
 def approx_term_overlap(
     spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
-    """Estimate how many people every two terms share, to judge what a second request would add."""
+    """Estimate how many people every two terms share, to judge what a second request would add.
+
+    One row per pair of terms that both have students, with the people in either and in both.
+    """
     records, folder = open_records(spark, source), output_folder(spark, out_dir)
     return overlaps_from_sketches(store_term_sketches(records, folder))
 
 
 def approx_registration_lead(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate how many days ahead students register, to judge how complete an early extract is."""
+    """Estimate how many days ahead students register, to judge how complete an early extract is.
+
+    An active enrolment's lead runs from its earliest status to the start of its course. One row
+    per term and percentile in `LEAD_PERCENTILES`; `enrolments` is exact.
+    """
     records = open_records(spark, source)
     histories = (
         records["stc_statuses"]
@@ -112,6 +123,8 @@ def approx_frequent_phones(
 ) -> DataFrame:
     """Spot filler and switchboard numbers: those on at least `share` of all phone rows.
 
+    One row per such number, reduced to its `digits`, with its number of rows.
+
     A first pass keeps a fixed number of counters and cannot miss such a number. A second pass
     counts just those candidates, so the long tail of ordinary numbers is never shuffled.
     """

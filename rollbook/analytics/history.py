@@ -20,7 +20,11 @@ CENSUS_DELAY = timedelta(days=14)
 def census_cohort(
     spark: SparkSession, source: Source, census_delay: timedelta = CENSUS_DELAY
 ) -> DataFrame:
-    """Rebuild who was enrolled on each term's census day, beside who is enrolled in it now."""
+    """Rebuild who was enrolled on each term's census day, beside who is enrolled in it now.
+
+    The census status is the latest dated entry up to `census_delay` after the term's start. One
+    row per term and person who was active then, is active now, or both.
+    """
     records = open_records(spark, source)
     owners = countable_enrolments(records).select(ENROLMENT_ID, "term", "person_id").distinct()
     censuses = (
@@ -45,6 +49,9 @@ def census_cohort(
 def daily_term_headcount(spark: SparkSession, source: Source) -> DataFrame:
     """Trace each term's unduplicated headcount day by day through registrations and drops.
 
+    One row per term and day on which someone starts or stops counting, judged by each enrolment's
+    latest dated status at the end of the day.
+
     Rows are reduced to one per day before each window, so the calendar limits a window's size,
     however busy one enrolment or person is.
     """
@@ -79,7 +86,11 @@ def daily_term_headcount(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def status_transitions(spark: SparkSession, source: Source) -> DataFrame:
-    """Count how enrolments move from one status to the next, and how long each move takes."""
+    """Count how enrolments move from one status to the next, and how long each move takes.
+
+    A move is two neighbours in a history list, from the older to the newer position; moves from or
+    to a null status are left out. `mean_days` covers the moves with both dates.
+    """
     statuses = open_records(spark, source)["stc_statuses"]
     lists = Sequences.of(statuses, [ENROLMENT_ID], ["pos"], distinct=True)
     entry = F.struct("stc_status", "stc_status_date")

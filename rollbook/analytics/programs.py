@@ -23,7 +23,11 @@ def program_periods(records: Records, as_of: datetime) -> DataFrame:
 def program_term_population(
     spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Per term and program, count the people who held the program and those also enrolled."""
+    """Per term and program, count the people who held the program and those also enrolled.
+
+    `declared` counts the people with a valid program that overlaps the term, and `enrolled` those
+    of them with an active enrolment in it. A term without both dates has no rows.
+    """
     records = open_records(spark, source)
     held = overlap_join(
         program_periods(records, as_of),
@@ -44,7 +48,11 @@ def program_term_population(
 def program_switches(
     spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Count the moves from one program to the next, with the median days between their starts."""
+    """Count the moves from one program to the next, with the median days between their starts.
+
+    A move is two of a person's valid programs that follow each other by start, have different
+    codes and do not start together. One row per pair of codes.
+    """
     records = open_records(spark, source)
     in_order = by_person(records, programs_valid_at(records, as_of), "start_date", "program_code")
     neighbours = in_order.with_previous("earlier", F.struct("program_code", "start_date")).rows
@@ -69,6 +77,8 @@ def concurrent_programs(
 ) -> DataFrame:
     """Find the pairs of programs that one person holds at once; the directory prints only one.
 
+    One row per pair of valid programs that overlap or touch, with the period that they share.
+
     A sweep over each person's starts and ends numbers the programs, and notes at each end how
     many have started. A program overlaps exactly those numbered in between, so no other pair is
     ever formed.

@@ -28,7 +28,11 @@ def release_diff(
     request: Request = DEFAULT_REQUEST,
     earlier_request: Request = DEFAULT_EARLIER_REQUEST,
 ) -> DataFrame:
-    """Tell a repeat requester who was added, removed or moved to another program."""
+    """Tell a repeat requester who was added, removed or moved to another program.
+
+    One row per person listed in either release. `change_kind` is added, removed, program_changed
+    or kept, and a program is null where that release does not list the person.
+    """
     records = open_records(spark, source)
     members = request_cohorts(records, {0: earlier_request, 1: request})
     old, new = (F.max(F.when(F.col("request_id") == n, F.col("program_code"))) for n in (0, 1))
@@ -48,7 +52,11 @@ def release_diff(
 def household_mailing_list(
     spark: SparkSession, source: Source, request: Request = DEFAULT_REQUEST
 ) -> DataFrame:
-    """Reduce a release to one mailing label per address, ignoring case and white space."""
+    """Reduce a release to one mailing label per address, ignoring case and white space.
+
+    One row per address with a first line, in upper case. `people` counts the listed people there,
+    and `addressee_id` is the lowest of their ids.
+    """
     label = [F.upper(single_spaced(name)).alias(name) for name in ADDRESS_COLUMNS]
     return (
         _listed_addresses(open_records(spark, source), request)
@@ -63,7 +71,11 @@ def household_mailing_list(
 def directory_geography(
     spark: SparkSession, source: Source, request: Request = DEFAULT_REQUEST
 ) -> DataFrame:
-    """Count the listed people by country, state and city, with subtotals."""
+    """Count the listed people by country, state and city, with subtotals.
+
+    `grain` is city, state, country or total, and columns below it are null. Places are taken as
+    they are printed, so '' is the home country.
+    """
     grains = {
         "city": ["country", "state", "city"],
         "state": ["country", "state"],

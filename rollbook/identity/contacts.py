@@ -42,7 +42,11 @@ def links_to_lowest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def shared_contact_groups(spark: SparkSession, source: Source) -> DataFrame:
-    """Group people linked by addresses or phones, where listing one may expose another."""
+    """Group people linked by addresses or phones, where listing one may expose another.
+
+    One row per person. A group is everyone connected by chains of shared address ids or personal
+    numbers, however widely shared, and is named by its lowest id.
+    """
     records = open_records(spark, source)
     groups = with_component_totals(
         records["person"].select(F.col("id").alias("node"), is_opted_out().alias("out")),

@@ -60,6 +60,8 @@ def _matches(records: Records) -> tuple[DataFrame, DataFrame]:
 def duplicate_person_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """Find every pair of records that probably describe one human, who could be listed twice.
 
+    One row per pair, the lower id first, with the `edits` between their names.
+
     n identical records make n(n-1)/2 pairs. Where that is too many, use the clusters.
     """
     members, near = _matches(open_records(spark, source))
@@ -81,7 +83,11 @@ def duplicate_links(records: Records) -> DataFrame:
 
 
 def duplicate_person_clusters(spark: SparkSession, source: Source) -> DataFrame:
-    """Join probable duplicates into identities, so that an opt-out on one record can cover all."""
+    """Join probable duplicates into identities, so that an opt-out on one record can cover all.
+
+    One row per record with a match. A cluster is all records connected by chains of matches, and
+    is named by its lowest id.
+    """
     records = open_records(spark, source)
     links = materialize(duplicate_links(records))
     everyone = records["person"].select(F.col("id").alias("node"), is_opted_out().alias("out"))

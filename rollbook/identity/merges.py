@@ -17,7 +17,11 @@ def merge_pointers(records: Records) -> DataFrame:
 
 
 def merged_id_resolution(spark: SparkSession, source: Source) -> DataFrame:
-    """Follow chains of merges to the surviving id, and flag the chains that run in a circle."""
+    """Follow chains of merges to the surviving id, and flag the chains that run in a circle.
+
+    One row per merged id; its latest merge counts. `hops` is the number of merges followed. Both
+    it and `surviving_id` are null if the chain is `cyclic`.
+    """
     return follow_pointers(merge_pointers(open_records(spark, source))).select(
         F.col("node").alias("person_id"),
         F.col("target").alias("surviving_id"),

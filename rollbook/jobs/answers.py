@@ -122,7 +122,11 @@ def _count_by_request(rows: DataFrame) -> dict[int, dict[str, int]]:
 def directory_request_batch(
     spark: SparkSession, source: Source, out_dir: str | None = None, wave_size: int = WAVE_SIZE
 ) -> DataFrame:
-    """Answer every open logged request into its own folder, and return all delivered records."""
+    """Answer every open logged request into its own folder, and return all delivered records.
+
+    Each request is answered with its own terms and time. One without a known term or a time is
+    rejected, and the register says why.
+    """
     records = open_records(spark, source)
     folder = AnswerFolder(spark, output_folder(spark, out_dir))
     folder.answer(records, records["directory_requests"], wave_size)

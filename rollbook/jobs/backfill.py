@@ -32,7 +32,11 @@ def directory_term_backfill(
     redo: Sequence[str] = (),
     wave_size: int = WAVE_SIZE,
 ) -> DataFrame:
-    """Store the directory of every term that is not stored yet, and of the terms in `redo`."""
+    """Store the directory of every term that is not stored yet, and of the terms in `redo`.
+
+    Each term stands alone, without a non-credit term, and programs are chosen anew for it. Returns
+    the whole stored table, with `term` and `person_id`.
+    """
     records = open_records(spark, source)
     table = term_directories(spark, output_folder(spark, out_dir))
     term = F.col("term")

@@ -65,6 +65,10 @@ def directory_extract_from_dumps(
     out_dir: str | None = None,
     request: Request = DEFAULT_REQUEST,
 ) -> DataFrame:
-    """Answer a request from CSV dumps of the tables, setting unreadable records aside."""
+    """Answer a request from CSV dumps of the tables, setting unreadable records aside.
+
+    `dump_dir` has one folder of CSV files per table. The converted tables and the quarantine are
+    kept as a new version of `out_dir`.
+    """
     loaded_dir = load_dumps(spark, dump_dir, output_folder(spark, out_dir))
     return directory_extract(spark, loaded_dir, request)

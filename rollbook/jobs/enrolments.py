@@ -82,7 +82,11 @@ class EnrolmentStore:
 
 
 def enrolment_load(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
-    """Validate and load the raw enrolments; return the accepted and the quarantined together."""
+    """Validate and load the raw enrolments; return the accepted and the quarantined together.
+
+    One row per enrolment. `verdict` is loaded, or why it is held back: no_person, no_term,
+    unknown_term or unknown_person. Loading the same input again changes nothing.
+    """
     records = open_records(spark, source, check_all=True)
     store = EnrolmentStore(spark, output_folder(spark, out_dir))
     store.load(records, records["student_acad_cred"])

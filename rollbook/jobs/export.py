@@ -93,7 +93,11 @@ def nested_records(records: Records, as_of: datetime) -> DataFrame:
 def student_record_nested(
     spark: SparkSession, source: Source, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Write each releasable person's phones, programs and active terms as one line of JSON."""
+    """Write each releasable person's phones, programs and active terms as one line of JSON.
+
+    The lists are complete, in order of preference or time, and empty rather than null. Returns the
+    records as read back.
+    """
     nested = nested_records(open_records(spark, source), as_of)
     with VersionedFolder(spark, output_folder(spark, out_dir)).next_version() as export:
         nested.write.json(str(export.path), ignoreNullFields=False)

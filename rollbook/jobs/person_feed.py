@@ -80,7 +80,11 @@ def pending_batches(
 def person_merge(
     spark: SparkSession, source: Source, out_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Bring the stored person table up to date with the feed's inserts, updates and deletes."""
+    """Bring the stored person table up to date with the feed's inserts, updates and deletes.
+
+    The first run stores `person`. Per id, the change that took effect last wins and replaces all
+    attributes. Returns the remaining people; `last_change_id` is null for untouched ones.
+    """
     records, folder = open_records(spark, source), output_folder(spark, out_dir)
     table = person_table(spark, folder)
     if not table.merges():

@@ -50,6 +50,8 @@ def deleted_person_purge(
 ) -> DataFrame:
     """Write copies of the seven tables about people without the deleted ones, and count what went.
 
+    Returns one row per table, with its rows before, removed and after.
+
     An output folder holds one purge. Its ids are fixed first, and every copy is made from the
     untouched inputs, so a resumed run removes the same people from the tables still missing.
     """

@@ -73,7 +73,11 @@ def program_headcount_forecast(
     term: str = DEFAULT_REQUEST.term,
     as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Forecast each program's enrolled headcount for a winter term from the terms before it."""
+    """Forecast each program's enrolled headcount for a winter term from the terms before it.
+
+    One row per program with students that autumn. `last_winter` and `actual` stand beside the
+    `forecast` for comparison, and `actual` takes no part in it.
+    """
     records = open_records(spark, source)
     populations = program_term_population(spark, records, as_of)
     headcounts = lookup(populations, term_calendar(records), ["term"])

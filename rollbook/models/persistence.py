@@ -61,6 +61,8 @@ def _enrolments_at_opening(records: Records, terms: DataFrame) -> DataFrame:
 def drop_risk(spark: SparkSession, source: Source, term: str = DEFAULT_AUTUMN_TERM) -> DataFrame:
     """Predict which enrolments active when `term` opens get dropped, which dates an early release.
 
+    One row per such enrolment: whether it is `dropped` by now, and its `drop_probability`.
+
     The model is fitted on earlier terms, from what was known when each of them opened.
     """
     records = open_records(spark, source)
@@ -113,6 +115,8 @@ def return_next_term(
 ) -> DataFrame:
     """Predict which students of the autumn `term` are enrolled again in winter.
 
+    One row per student: whether they have `returned`, and their `return_probability`.
+
     The model is fitted on earlier years, and sees nothing of the winter but the outcome.
     """
     records = open_records(spark, source)

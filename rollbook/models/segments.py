@@ -45,6 +45,8 @@ def _fit_centres(rows: DataFrame, point: Sequence[Column], segments: int) -> lis
 def attendance_segments(spark: SparkSession, source: Source, segments: int = 5) -> DataFrame:
     """Cluster students by how much, how long and at what level they attend.
 
+    One row per person with an active enrolment, with the three traits and a `segment`.
+
     Segments are numbered from those with the fewest enrolments to those with the most.
     """
     students = materialize(

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -15,7 +16,10 @@ CODE_TABLE_BYTES = 32 * 1024
 # at most 1/256 of the rows and is left to adaptive execution.
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 256
+
+# The search for hot keys counts this share of the rows, in about this many files of a huge table.
 PROBE_FRACTION = 0.005
+PROBE_FILES = 500
 
 # The ordered rows of the hot keys are cut into this many blocks at most.
 MAX_BLOCKS = 8192
@@ -28,6 +32,17 @@ def is_small(rows: DataFrame) -> bool:
     return int(size) <= max(limit, CODE_TABLE_BYTES)
 
 
+def _in_some_files(rows: DataFrame) -> DataFrame:
+    """The rows of a random selection of input files, where rows can be traced to their file."""
+    one_in = len(rows._jdf.inputFiles()) // PROBE_FILES
+    if one_in < 2:
+        return rows
+    try:
+        return rows.where(F.pmod(F.xxhash64("_metadata.file_path"), F.lit(one_in)) == 0)
+    except AnalysisException:
+        return rows
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A test for the values of `keys` that hold very many rows, or None if there are none.
 
@@ -35,7 +50,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     how work is spread over tasks; no result depends on it.
     """
     hot = (
-        rows.select(*keys)
+        _in_some_files(rows)
+        .select(*keys)
         .sample(fraction=PROBE_FRACTION, seed=0)
         .groupBy(*keys)
         .count()

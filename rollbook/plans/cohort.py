@@ -143,12 +143,19 @@ def term_cohorts(records: Records, as_of: datetime, where: Column | None = None)
 def active_cohort(
     spark: SparkSession, source: Source, request: Request = DEFAULT_REQUEST
 ) -> DataFrame:
-    """Find the people who are actively enrolled in a term, before any are withheld."""
+    """Find the people who are actively enrolled in a term, before any are withheld.
+
+    One row per `person_id`, whether or not it is in the person table. Students of the non-credit
+    term count if their course starts during the main term.
+    """
     return cohort(open_records(spark, source), request).select("person_id")
 
 
 def current_entry(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each enrolment its current status; one without a current entry is left out."""
+    """Give each enrolment its current status; one without a current entry is left out.
+
+    One row per enrolment, with its person, term, level and status as they are stored.
+    """
     records = open_records(spark, source)
     current = records["stc_statuses"].where(is_current())
     statuses = thin_copies(current.select(ENROLMENT_ID, F.col("stc_status").alias("status")))

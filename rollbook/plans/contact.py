@@ -70,11 +70,18 @@ def with_phone(records: Records, persons: DataFrame) -> DataFrame:
 
 
 def preferred_address(spark: SparkSession, source: Source) -> DataFrame:
-    """Give everyone their own preferred address, naming the country only if it is foreign."""
+    """Give everyone their own preferred address, naming the country only if it is foreign.
+
+    One row per matching address row, or one blank row for a person without any.
+    """
     records = open_records(spark, source)
     return with_address(records, people(records).select("person_id", "preferred_address"))
 
 
 def best_phone(spark: SparkSession, source: Source) -> DataFrame:
-    """Choose one phone number per person: an unlisted type, else home, else mobile."""
+    """Choose one phone number per person: an unlisted type, else home, else mobile.
+
+    Fax, business and untyped numbers are never chosen, and the lowest list position settles ties.
+    People without a printable number have no row.
+    """
     return chosen_phones(open_records(spark, source))

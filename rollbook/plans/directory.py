@@ -56,7 +56,12 @@ def in_release_order(rows: DataFrame, *keys: str) -> DataFrame:
 def directory_extract(
     spark: SparkSession, source: Source, request: Request = DEFAULT_REQUEST
 ) -> DataFrame:
-    """Answer a public-records request for directory information, sorted by program and name."""
+    """Answer a public-records request for directory information, sorted by program and name.
+
+    Lists the enrolled adults who have not opted out, in the 14 columns of `LABELS` and without
+    ids. A person has one row per matching address row, or one if there is none. Missing values are
+    blank, except for the two names. An unknown term gives no rows.
+    """
     records = open_records(spark, source)
     return in_release_order(directory_rows(records, cohort(records, request)))
 
@@ -64,5 +69,8 @@ def directory_extract(
 def directory_extract_main_term_only(
     spark: SparkSession, source: Source, request: Request = DEFAULT_REQUEST
 ) -> DataFrame:
-    """Answer a request without its non-credit term."""
+    """Answer a request without its non-credit term.
+
+    Enrolments at the non-credit level still count if they are in the main term.
+    """
     return directory_extract(spark, source, replace(request, nc_term=None))

@@ -30,7 +30,11 @@ def listed_people(records: Records, members: DataFrame) -> DataFrame:
 def display_name_and_age(
     spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Show the name, birth date and age that would be printed for everyone, withheld or not."""
+    """Show the name, birth date and age that would be printed for everyone, withheld or not.
+
+    One row per person. Names are neither trimmed nor recased, and a future birth date gives an age
+    of zero or less.
+    """
     everyone = people(open_records(spark, source))
     return everyone.select("person_id", *display_name(), *birthdate_and_age(moment(as_of)))
 
@@ -41,7 +45,10 @@ def releasable(
     as_of: datetime = DEFAULT_AS_OF,
     adult_age: int = policy.ADULT_AGE,
 ) -> DataFrame:
-    """Keep the people, enrolled or not, who are known adults and have not opted out."""
+    """Keep the people, enrolled or not, who are known adults and have not opted out.
+
+    One row per such person, with their `age`. A missing birth date withholds a person.
+    """
     now = moment(as_of)
     return (
         people(open_records(spark, source))

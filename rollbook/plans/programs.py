@@ -114,14 +114,22 @@ def with_program(records: Records, members: DataFrame) -> DataFrame:
 def valid_programs(
     spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Keep the student programs that started while their catalog entry was in force."""
+    """Keep the student programs that started while their catalog entry was in force.
+
+    One row per program key, with its person, code, title and current dates. An open catalog entry
+    is in force until `as_of`, so a program that starts later is not valid yet.
+    """
     return programs_valid_at(open_records(spark, source), as_of)
 
 
 def program_ranking(
     spark: SparkSession, source: Source, request: Request = DEFAULT_REQUEST
 ) -> DataFrame:
-    """Rank each person's valid programs for a term, to show why one of them is printed."""
+    """Rank each person's valid programs for a term, to show why one of them is printed.
+
+    `distance_days` is 0 for a program that overlaps the term, else the days between their starts.
+    `program_rank` follows distance, then start, code and key.
+    """
     records = open_records(spark, source)
     by_relevance = by_person(records, programs_for(records, request), *_relevance())
     return by_relevance.with_row_number("program_rank").rows.select(
@@ -136,7 +144,10 @@ def program_ranking(
 def best_program(
     spark: SparkSession, source: Source, request: Request = DEFAULT_REQUEST
 ) -> DataFrame:
-    """Choose everyone's most relevant program for a term; an ended or future one can win."""
+    """Choose everyone's most relevant program for a term; an ended or future one can win.
+
+    One row per person with a valid program, enrolled or not: the first of `program_ranking`.
+    """
     programs = programs_for(open_records(spark, source), request).select(
         "person_id", "program_code", "program_title", F.struct(*_relevance()).alias("relevance")
     )

@@ -80,7 +80,11 @@ def judge_requests(records: Records, requests: DataFrame) -> DataFrame:
 
 
 def term_bounds(spark: SparkSession, source: Source) -> DataFrame:
-    """Check each logged request's parameters and look up when its term starts and ends."""
+    """Check each logged request's parameters and look up when its term starts and ends.
+
+    One row per request. `verdict` is ok, no_term, unknown_term or no_as_of; a term without dates
+    is still ok. `nc_term_listed` is null if no non-credit term was asked for.
+    """
     records = open_records(spark, source)
     nc_terms = records["terms"].select(
         F.col("terms_id").alias("nc_term"), F.lit(True).alias("listed")

@@ -35,7 +35,11 @@ from rollbook.sources.versions import publish_table
 def suppression_funnel(
     spark: SparkSession, source: Source, request: Request = DEFAULT_REQUEST
 ) -> DataFrame:
-    """Count the people who remain after each of the directory's tests, in their order."""
+    """Count the people who remain after each of the directory's tests, in their order.
+
+    One row per stage. A single enrolment must pass the first three, and the last stage counts
+    exactly the people who are released.
+    """
     records = open_records(spark, source)
     times = request_times(records, request)
     has_person = F.col("person_id").isNotNull()
@@ -72,7 +76,11 @@ def withheld_log(
     out_dir: str | None = None,
     request: Request = DEFAULT_REQUEST,
 ) -> DataFrame:
-    """Store why each enrolled person was left out of a release, without names or contact data."""
+    """Store why each enrolled person was left out of a release, without names or contact data.
+
+    One row per withheld member of the cohort, with a flag for each reason; several may hold. Keep
+    `out_dir` apart from the release itself.
+    """
     records = open_records(spark, source)
     as_of, known = F.col("as_of"), F.col("known").isNotNull()
     log = (
@@ -94,7 +102,10 @@ def withheld_log(
 def coming_of_age(
     spark: SparkSession, source: Source, request: Request = DEFAULT_REQUEST
 ) -> DataFrame:
-    """List enrolled people withheld only for their age, with the day they may be released."""
+    """List enrolled people withheld only for their age, with the day they may be released.
+
+    `release_date` is the 18th birthday, and `within_term` whether that is by the term's last day.
+    """
     records = open_records(spark, source)
     release_date = day_of_reaching_age(F.col("birth_date"))
     within_term = or_false(release_date <= F.col("term_end").cast("date"))
@@ -113,7 +124,11 @@ def disclosures(records: Records) -> DataFrame:
 
 
 def disclosure_log(spark: SparkSession, source: Source) -> DataFrame:
-    """Tell each person how often, when and to how many requesters they have been released."""
+    """Tell each person how often, when and to how many requesters they have been released.
+
+    One row per person whom any answerable logged request releases, each request with its own terms
+    and time. Requesters are told apart by their exact text.
+    """
     return (
         disclosures(open_records(spark, source))
         .groupBy("person_id")
@@ -146,7 +161,11 @@ def release_audit_sample(
     one_in: int = 20,
     seed: int = 0,
 ) -> DataFrame:
-    """Draw a repeatable sample of listed people from every program, to be checked by hand."""
+    """Draw a repeatable sample of listed people from every program, to be checked by hand.
+
+    One in `one_in` of each program is drawn, rounded up, so no program is missed. `population` is
+    the program's number of listed people.
+    """
     records = open_records(spark, source)
     listed = listed_people(records, with_program(records, cohort(records, request)))
     return sample_by_program(listed.select("person_id", "program_code"), one_in, seed)

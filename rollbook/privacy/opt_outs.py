@@ -14,7 +14,12 @@ from rollbook.sources.scratch import materialize
 
 
 def opt_out_periods(spark: SparkSession, source: Source) -> DataFrame:
-    """Build the periods in which each person was opted out; an open start or end is null."""
+    """Build the periods in which each person was opted out; an open start or end is null.
+
+    One row per unbroken period, numbered in time order. `valid_from` is null if the person table
+    already shows the opt-out, and `valid_to` is exclusive. A delete ends a period, and of changes
+    at the same instant the highest `change_id` counts.
+    """
     records = open_records(spark, source)
     changes = records["person_changes"]
     state = ["id", *CHANGE_ORDER, opts_out().alias("opted_out")]
@@ -58,7 +63,11 @@ def release_recall(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def missed_opt_outs(spark: SparkSession, source: Source) -> DataFrame:
-    """Find people whom a request releases from the snapshot although they had since opted out."""
+    """Find people whom a request releases from the snapshot although they had since opted out.
+
+    One row per logged request and such person, with the change that was in effect at the request's
+    time. `received_late` tells whether that change had not arrived by then.
+    """
     records = open_records(spark, source)
     changes = records["person_changes"]
     at_risk = _disclosures_of(records, changes.where(opts_out())).drop("requester")

@@ -40,7 +40,11 @@ def program_counts_masked(
     request: Request = DEFAULT_REQUEST,
     smallest: int = policy.SMALLEST_PUBLISHED_COUNT,
 ) -> DataFrame:
-    """Publish a term's headcount by program and age band, hiding small cells; no totals."""
+    """Publish a term's headcount by program and age band, hiding small cells; no totals.
+
+    The whole cohort counts, withheld people too. A cell below `smallest` is `masked` and has no
+    count. For a table with totals, use `complementary_cell_suppression`.
+    """
     records = open_records(spark, source)
     masked = F.col("people") < smallest
     counts = _headcounts(records, cohort(records, request), F.col("as_of"))
@@ -67,7 +71,11 @@ def complementary_cell_suppression(
 def reidentification_risk(
     spark: SparkSession, source: Source, request: Request = DEFAULT_REQUEST
 ) -> DataFrame:
-    """Measure how many listed people could be singled out by age, ZIP code and program alone."""
+    """Measure how many listed people could be singled out by age, ZIP code and program alone.
+
+    People who agree in the `attributes` form a group. One row per set of attributes and group
+    size; `cumulative_share` is the share of people in groups of that size or less.
+    """
     records = open_records(spark, source)
     listed = listed_people(records, with_program(records, cohort(records, request)))
     rows = with_address(records, listed).withColumn("zip5", F.substring("zip", 1, 5))

@@ -21,7 +21,10 @@ from rollbook.sources.records import Source, open_records
 def rejected_programs(
     spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """List the student programs that the directory ignores, with the first reason that applies."""
+    """List the student programs that the directory ignores, with the first reason that applies.
+
+    One row per such key, so that records staff can repair it.
+    """
     records = open_records(spark, source)
     keys = records["student_programs"].select(PROGRAM_KEY, *split_program_key())
     entries = catalog(records).withColumn("catalogued", F.lit(True))
@@ -45,7 +48,10 @@ def rejected_programs(
 
 
 def phone_priority_impact(spark: SparkSession, source: Source) -> DataFrame:
-    """Show whose printed number would change if unlisted phone types came last, not first."""
+    """Show whose printed number would change if unlisted phone types came last, not first.
+
+    One row per person for whom the two orders choose different numbers, with both choices.
+    """
 
     def choice(priority: Column) -> Column:
         return F.min(F.struct(priority, "pos", "personal_phone_type", "personal_phone_number"))
@@ -71,7 +77,11 @@ def phone_priority_impact(spark: SparkSession, source: Source) -> DataFrame:
 def contact_gaps(
     spark: SparkSession, source: Source, request: Request = DEFAULT_REQUEST
 ) -> DataFrame:
-    """Per program, count the listed people without a usable address or phone, or printed twice."""
+    """Per program, count the listed people without a usable address or phone, or printed twice.
+
+    A usable address has a first line and a city, and `unreachable` people have neither an address
+    nor a phone. People without a program are counted under the code ''.
+    """
     records = open_records(spark, source)
     no_address, no_phone = F.col("no_address"), F.col("no_phone")
     return (

@@ -41,7 +41,11 @@ def _rows_per_key(records: Records, table: str) -> DataFrame:
 
 
 def source_key_check(spark: SparkSession, source: Source) -> DataFrame:
-    """Count each table's repeated rows and conflicting keys, which can multiply released rows."""
+    """Count each table's repeated rows and conflicting keys, which can multiply released rows.
+
+    One row per table. `repeated_rows` counts the extra copies of whole rows, and
+    `conflicting_keys` the keys that have different rows. Null counts as a value.
+    """
     records = open_records(spark, source)
     keys = union_all(_rows_per_key(records, table) for table in DIRECTORY_TABLES)
     return (
@@ -88,6 +92,9 @@ def _links(records: Records) -> dict[str, tuple[DataFrame, DataFrame]]:
 def source_reference_check(spark: SparkSession, source: Source) -> DataFrame:
     """Count the references between tables that lead nowhere and are silently dropped or blanked.
 
+    One row per link, with the referring rows, those with a null reference, and the rows and
+    distinct values that find no target.
+
     References and targets meet in one aggregation instead of nine joins, so neither a frequent
     value nor a repeated target costs extra.
     """
@@ -115,7 +122,11 @@ def source_reference_check(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def code_value_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """List the values of the tested code columns, and flag those off only in case or padding."""
+    """List the values of the tested code columns, and flag those off only in case or padding.
+
+    One row per column and stored value, null included, with its number of rows. `match_kind` is
+    exact for a code that the directory names, near for a misspelling of one, or other.
+    """
     records = open_records(spark, source)
     value = F.col("value")
     return union_all(
@@ -154,7 +165,11 @@ def _list_flaws(records: Records, table: str) -> DataFrame:
 
 
 def history_list_check(spark: SparkSession, source: Source) -> DataFrame:
-    """Find history lists whose current entry is missing or not the latest, or that have gaps."""
+    """Find history lists whose current entry is missing or not the latest, or that have gaps.
+
+    One row per flawed list of statuses or program dates, with its number of `entries` and the
+    flags `no_current`, `has_gap` and `stale_current`.
+    """
     records = open_records(spark, source)
     lists = union_all(_list_flaws(records, table) for table in HISTORY_TABLES)
     return lists.where(F.col("no_current") | F.col("has_gap") | F.col("stale_current"))

@@ -52,7 +52,10 @@ def stream_active_cohort(
     request: Request = DEFAULT_REQUEST,
     intake: Intake = Intake(),
 ) -> DataFrame:
-    """Keep a term's cohort current while enrolments and statuses arrive in either order."""
+    """Keep a term's cohort current while enrolments and statuses arrive in either order.
+
+    Returns one row per member, with their number of qualifying `enrolments`.
+    """
     job = StreamJob(spark, data_dir, out_dir, intake)
     arriving = enrolments(job.records.replacing(student_acad_cred=job.read("student_acad_cred")))
     two_terms = term_calendar(job.records).where(F.col("term").isin(request.term, request.nc_term))
@@ -78,7 +81,11 @@ def stream_active_cohort(
 def stream_latest_status(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = Intake()
 ) -> DataFrame:
-    """Keep each enrolment's most recently dated status; a late, older entry never replaces it."""
+    """Keep each enrolment's most recently dated status; a late, older entry never replaces it.
+
+    Returns one row per enrolment seen. Undated entries lose to dated ones, and ties go to the
+    lowest position.
+    """
     job = StreamJob(spark, data_dir, out_dir, intake)
     table = tables.latest_status_table(spark, job.folder)
 
@@ -92,7 +99,11 @@ def stream_latest_status(
 def stream_status_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = Intake()
 ) -> DataFrame:
-    """Count registrations and other status changes per term and day as they stream in."""
+    """Count registrations and other status changes per term and day as they stream in.
+
+    Each dated entry counts once, on its own day and under its enrolment's term, however late or
+    often it arrives. Returns the counts of active and of other statuses.
+    """
     job = StreamJob(spark, data_dir, out_dir, intake)
     table = tables.daily_counts_table(spark, job.folder)
     dated_entries = (
@@ -153,6 +164,9 @@ def stream_registration_sessions(
 ) -> DataFrame:
     """Group each person's streamed status changes into registration sessions.
 
+    Returns one row per session, with its first and last time and its numbers of entries and
+    enrolments. A pause longer than `gap` ends a session.
+
     A late entry can join two sessions, so a batch rebuilds the sessions of the people in it.
     """
     job = StreamJob(spark, data_dir, out_dir, intake)

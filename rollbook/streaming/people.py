@@ -43,7 +43,11 @@ def stream_suppression_list(
     as_of: datetime = DEFAULT_AS_OF,
     intake: Intake = Intake(),
 ) -> DataFrame:
-    """Keep a live do-not-release list, starting from `person` and following its changes."""
+    """Keep a live do-not-release list, starting from `person` and following its changes.
+
+    Returns one row per id that must not be released, with the first `reason` that applies and the
+    change behind it. People who opt in again leave the list.
+    """
     job = StreamJob(spark, data_dir, out_dir, intake)
     table = tables.privacy_state_table(spark, job.folder)
     if not table.merges():
@@ -56,7 +60,11 @@ def stream_suppression_list(
 def stream_change_lag(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = Intake()
 ) -> DataFrame:
-    """Monitor over a sliding week how many person changes, and opt-outs, arrive over a day late."""
+    """Monitor over a sliding week how many person changes, and opt-outs, arrive over a day late.
+
+    Returns one row per span of seven days in which a change took effect, named by its first day.
+    Each change counts once in each of its seven weeks.
+    """
     job = StreamJob(spark, data_dir, out_dir, intake)
     is_late = is_later_by(F.col("received_at"), F.col("changed_at"), LATE_AFTER)
     weeks = (

@@ -9,7 +9,11 @@ from rollbook.streaming.intake import Intake, StreamJob
 def stream_request_answers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, intake: Intake = Intake()
 ) -> DataFrame:
-    """Deliver each arriving request's answer exactly once, and return the register."""
+    """Deliver each arriving request's answer exactly once, and return the register.
+
+    The register has one row per request: its `outcome`, and how many records and people were
+    delivered. The folder is laid out as for `directory_request_batch`.
+    """
     job = StreamJob(spark, data_dir, out_dir, intake)
     folder = AnswerFolder(spark, job.folder)
     job.run(job.read("directory_requests"), lambda batch, _: folder.answer(job.records, batch))

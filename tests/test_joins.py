@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rollbook import Records
+from rollbook.operators import skew
 from rollbook.operators.grouping import first_per_group, last_per_group, newest_rows, subtotals
 from rollbook.operators.joins import attach_all, lookup, overlap_join, thin_copies
 from rollbook.operators.sequences import Sequences
 from rollbook.operators.skew import find_hot_keys, with_blocks
-from tests.support import bag, plan_of
+from tests.support import add_file, bag, plan_of
 
 
 @pytest.fixture
@@ -68,6 +70,30 @@ def test_the_default_probe_finds_only_the_hot_key(spark):
     assert find_hot_keys(spark.range(300_000), ["id"]) is None
 
 
+def test_the_probe_of_a_table_with_many_files_leaves_most_unopened(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "PROBE_FILES", 15)
+    for _ in range(60):
+        add_file(tmp_path, "student_programs", [("hot",)] * 10_000)
+    files = Records.from_folder(spark, str(tmp_path))["student_programs"]
+    every_file, probed = (
+        {row[0] for row in rows.select("_metadata.file_name").distinct().collect()}
+        for rows in (files, skew._in_some_files(files))
+    )
+    assert len(probed) < 35
+    for name in every_file - probed:
+        # Deliberately corrupted for the test: opening this file would fail the probe.
+        (tmp_path / "student_programs.parquet" / name).write_text("not Parquet")
+    keys = files.select(F.upper("student_programs_id").alias("key"))
+    assert find_hot_keys(keys, ["key"]) is not None
+
+
+def test_the_probe_of_aggregated_rows_reads_them_all(spark, awkward, as_if_large, monkeypatch):
+    monkeypatch.setattr(skew, "PROBE_FILES", 1)
+    records = Records.from_folder(spark, awkward)
+    joined = records["perphone"].join(records["person"], "id").distinct()
+    assert find_hot_keys(joined, ["id"]) is not None
+
+
 def test_blocked_sequences_equal_plain_windows(skewed, as_if_large):
     rows, n = skewed.dropna(), F.col("n")
     sequences = Sequences.of(rows.union(rows), ["key"], ["n"], distinct=True)
