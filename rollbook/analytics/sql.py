@@ -186,6 +186,17 @@ SELECT CASE grouping(country, state, city)
     country, state, city, count(DISTINCT person_id) AS people
 FROM printed GROUP BY ROLLUP (country, state, city)"""
 
+# The exact values that `approx_registration_lead` summarises.
+REGISTRATION_LEADS = f"""
+WITH {ENROLMENTS},
+leads AS (
+    SELECT term, max(course_start::DATE - stc_status_date::DATE) AS days
+    FROM active JOIN stc_statuses USING (student_acad_cred_id)
+    GROUP BY student_acad_cred_id, term
+)
+SELECT term, list(days ORDER BY days) AS lead_days
+FROM leads WHERE days IS NOT NULL GROUP BY term"""
+
 FREQUENT_PHONES = """
 SELECT regexp_replace(personal_phone_number, '[^0-9]', '', 'g') AS digits, count(*) AS row_estimate
 FROM perphone WHERE digits <> '' GROUP BY digits

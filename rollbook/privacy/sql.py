@@ -4,6 +4,7 @@ from rollbook.plans.sql import (
     ADULT,
     DIRECTORY,
     DIRECTORY_OPT_OUT,
+    EVERY_TERM,
     LATEST_CHANGES,
     LOGGED_DIRECTORIES,
     MINOR,
@@ -11,6 +12,7 @@ from rollbook.plans.sql import (
     OPTED_OUT,
     PRIVACY_HOLD,
     age_on,
+    directory_of,
 )
 
 SUPPRESSION_FUNNEL = f"""
@@ -111,6 +113,19 @@ SELECT program_code,
     CASE WHEN count(*) >= 5 THEN count(*) END AS people, count(*) < 5 AS masked
 FROM placed LEFT JOIN person ON id = person_id GROUP BY program_code, age_band"""
 
+# The cells of `complementary_cell_suppression`, before totals are added and anything is hidden.
+HEADCOUNT_CELLS = f"""
+WITH {directory_of(EVERY_TERM)},
+aged AS (
+    SELECT request_id AS term, program_code, {age_on("coalesce(term_start_date, as_of)")} AS age
+    FROM placed LEFT JOIN person ON id = person_id
+)
+SELECT term, program_code,
+    CASE WHEN age >= 25 THEN '25_and_over' WHEN age >= 18 THEN '18_to_24'
+        WHEN age < 18 THEN 'under_18' ELSE 'unknown' END AS age_band,
+    count(*) AS people
+FROM aged GROUP BY ALL"""
+
 REIDENTIFICATION_RISK = f"""
 WITH {DIRECTORY},
 sized AS (

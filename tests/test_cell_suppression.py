@@ -8,7 +8,7 @@ import pytest
 
 from rollbook import privacy
 from rollbook.operators.cell_suppression import suppress_cells
-from rollbook.plans.sql import EVERY_TERM, age_on, directory_of
+from rollbook.privacy.sql import HEADCOUNT_CELLS
 from tests.support import sql_rows
 
 SMALLEST = 5
@@ -81,15 +81,6 @@ def test_one_small_cell_costs_seven_more_and_no_total(spark):
 
 
 def test_the_published_headcounts(spark, awkward):
-    counted = sql_rows(
-        awkward,
-        f"""WITH {directory_of(EVERY_TERM)}
-        SELECT request_id, program_code,
-            CASE WHEN age >= 25 THEN '25_and_over' WHEN age >= 18 THEN '18_to_24'
-                WHEN age < 18 THEN 'under_18' ELSE 'unknown' END, count(*)
-        FROM (SELECT *, {age_on("coalesce(term_start_date, as_of)")} AS age
-            FROM placed LEFT JOIN person ON id = person_id)
-        GROUP BY ALL""",
-    )
+    counted = sql_rows(awkward, HEADCOUNT_CELLS)
     published = privacy.complementary_cell_suppression(spark, awkward).collect()
     assert_safe(published, {row[:3]: row[3] for row in counted})

@@ -14,6 +14,7 @@ from rollbook.analytics.estimates import (
     overlaps_from_sketches,
     store_term_sketches,
 )
+from rollbook.analytics.sql import REGISTRATION_LEADS
 from rollbook.operators.bloom import BloomFilter
 from rollbook.plans.sql import ADULT, DIRECTORY, ENROLMENTS, OPTED_OUT
 from rollbook.privacy.audit import sample_by_program
@@ -77,17 +78,7 @@ def test_full_sketches_stay_small_and_close(spark, awkward, tmp_path):
 
 
 def test_registration_leads(spark, college):
-    leads = dict(
-        sql_rows(
-            college,
-            f"""WITH {ENROLMENTS}
-            SELECT term, list(days ORDER BY days) FROM (
-                SELECT term, max(course_start::DATE - stc_status_date::DATE) AS days
-                FROM active JOIN stc_statuses USING (student_acad_cred_id)
-                GROUP BY student_acad_cred_id, term)
-            WHERE days IS NOT NULL GROUP BY term""",
-        )
-    )
+    leads = dict(sql_rows(college, REGISTRATION_LEADS))
     rows = analytics.approx_registration_lead(spark, college).collect()
     assert bag(row[:2] for row in rows) == bag((t, p) for t in leads for p in (10, 50, 90, 99))
     for term, percentile, count, days in rows:

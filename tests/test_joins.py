@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollbook import Records
 from rollbook.operators import skew
 from rollbook.operators.grouping import first_per_group, last_per_group, newest_rows, subtotals
-from rollbook.operators.joins import attach_all, lookup, overlap_join, thin_copies
+from rollbook.operators.joins import attach_all, lookup, narrow_to, overlap_join, thin_copies
 from rollbook.operators.sequences import Sequences
 from rollbook.operators.skew import find_hot_keys, with_blocks
 from tests.support import add_file, bag, plan_of
@@ -56,6 +56,13 @@ def test_attaching_skewed_details_equals_the_left_join(skewed, table, as_if_larg
         assert bag(attach_all(owners, details, ["key"])) == bag(owners.join(details, "key", "left"))
 
 
+def test_a_table_is_narrowed_only_to_a_small_batch(spark, table, monkeypatch, without_broadcasts):
+    batch = spark.range(3).toDF("key")
+    assert narrow_to(table, batch, ["key"]).count() == 3
+    monkeypatch.setattr(skew, "CODE_TABLE_BYTES", 0)
+    assert narrow_to(table, batch, ["key"]) is table
+
+
 def test_thinning_keeps_every_distinct_row(skewed, as_if_large):
     keys = skewed.select("key")
     thinned = bag(thin_copies(keys))

@@ -6,27 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook import Records, models
-from rollbook.analytics.sql import PROGRAM_TERM_POPULATION
 from rollbook.functions.dates import moment
 from rollbook.models.forecast import forecast_winter, year_before
 from rollbook.models.logistic import fit_probability
-from rollbook.plans.sql import ENROLMENTS
+from rollbook.models.sql import ATTENDANCE_TRAITS, DROP_OUTCOMES, RETURN_OUTCOMES, WINTER_HEADCOUNTS
 from tests.awkward import T
 from tests.support import bag, components, sql_rows, write_tables
 
-DROP_CASES = f"""
-WITH {ENROLMENTS}
-SELECT student_acad_cred_id, student_acad_cred_id NOT IN (SELECT student_acad_cred_id FROM active)
-FROM countable JOIN terms ON terms_id = term JOIN stc_statuses USING (student_acad_cred_id)
-WHERE term = 'F22/23' AND stc_status_date < term_start_date
-QUALIFY stc_status IN ('N', 'A') AND row_number() OVER (
-    PARTITION BY student_acad_cred_id ORDER BY stc_status_date DESC, pos) = 1"""
-
-RETURN_CASES = f"""
-WITH {ENROLMENTS}
-SELECT person_id, person_id IN (SELECT person_id FROM attendance WHERE term = 'W22/23')
-FROM attendance WHERE term = 'F22/23'"""
-
 
 def area_under_curve(outcomes, scores):
     outcomes, ranks = np.array(outcomes), pd.Series(scores).rank().to_numpy()
@@ -36,8 +22,8 @@ def area_under_curve(outcomes, scores):
 @pytest.mark.parametrize(
     ("model", "cases", "least_area", "largest_bias"),
     [
-        (models.drop_risk, DROP_CASES, 0.6, 0.05),
-        (models.return_next_term, RETURN_CASES, 0.57, 0.08),
+        (models.drop_risk, DROP_OUTCOMES, 0.6, 0.05),
+        (models.return_next_term, RETURN_OUTCOMES, 0.57, 0.08),
     ],
     ids=["drop_risk", "return_next_term"],
 )
@@ -52,8 +38,8 @@ def test_predictions_rank_and_average_well(spark, sample, model, cases, least_ar
 @pytest.mark.parametrize(
     ("model", "cases", "unseen"),
     [
-        (models.drop_risk, DROP_CASES, "stc_term = 'F22/23' AND stc_status_date > '2022-08-29'"),
-        (models.return_next_term, RETURN_CASES, "stc_term = 'W22/23'"),
+        (models.drop_risk, DROP_OUTCOMES, "stc_term = 'F22/23' AND stc_status_date > '2022-08-29'"),
+        (models.return_next_term, RETURN_OUTCOMES, "stc_term = 'W22/23'"),
     ],
     ids=["drop_risk", "return_next_term"],
 )
@@ -79,13 +65,8 @@ def test_examples_with_one_outcome_give_the_smoothed_base_rate(spark):
 
 
 def test_the_forecast_beats_last_winter(spark, sample):
-    enrolled = {row[:2]: row[3] for row in sql_rows(sample, PROGRAM_TERM_POPULATION)}
     rows = models.program_headcount_forecast(spark, sample).collect()
-    assert bag(row[:3] for row in rows) == bag(
-        (code, enrolled.get(("W21/22", code), 0), enrolled.get(("W22/23", code), 0))
-        for (term, code), people in enrolled.items()
-        if term == "F22/23" and people
-    )
+    assert bag(row[:3] for row in rows) == bag(sql_rows(sample, WINTER_HEADCOUNTS))
     error = sum(abs(row.forecast - row.actual) for row in rows)
     assert error < sum(abs(row.last_winter - row.actual) for row in rows)
 
@@ -108,10 +89,7 @@ def test_the_forecast_applies_earlier_growth_and_ignores_the_actual(spark):
 
 def test_segments_are_tight_and_settled(spark, sample):
     rows = models.attendance_segments(spark, sample).collect()
-    traits = f"""WITH {ENROLMENTS}
-        SELECT person_id, count(*), count(DISTINCT term), avg((level = 'N')::INT)
-        FROM active GROUP BY person_id"""
-    assert bag(row[:4] for row in rows) == bag(sql_rows(sample, traits))
+    assert bag(row[:4] for row in rows) == bag(sql_rows(sample, ATTENDANCE_TRAITS))
 
     points = np.array([(np.log(row[1]), np.log(row[2]), row[3]) for row in rows])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -123,6 +101,20 @@ def test_segments_are_tight_and_settled(spark, sample):
     assert ((points - means[segments]) ** 2).sum() <= 0.25 * (points**2).sum()
 
 
+@pytest.mark.parametrize(
+    ("model", "cases"),
+    [
+        (models.program_headcount_forecast, WINTER_HEADCOUNTS),
+        (models.attendance_segments, ATTENDANCE_TRAITS),
+    ],
+    ids=["forecast", "segments"],
+)
+def test_awkward_records_all_get_a_result(spark, awkward, model, cases):
+    rows = model(spark, awkward).collect()
+    assert bag(row[:-1] for row in rows) == bag(sql_rows(awkward, cases))
+    assert all(0 <= row[-1] < np.inf for row in rows)
+
+
 def test_the_match_model_finds_merges_that_were_hidden_from_it(spark, sample):
     records = Records.from_folder(spark, sample)
     shown = records["person_changes"].where(F.col("id") < "05")

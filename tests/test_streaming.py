@@ -1,11 +1,15 @@
 """Streams give the batch answer whatever the order of arrival, the batches and the stops."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rollbook import streaming
 from rollbook.sources.versions import Publication
 from rollbook.streaming import sql
 from rollbook.streaming.intake import Intake
+from rollbook.streaming.people import read_suppression_list
 from tests.awkward import T, awkward_tables
 from tests.support import add_file, assert_matches_sql, stopping_at, write_tables
 
@@ -52,3 +56,30 @@ def test_a_late_entry_joins_two_sessions(spark, tmp_path):
     add_file(data, "stc_statuses", [("2", 1, "N", T("2023-01-09 09:30"))])
     sessions = streaming.stream_registration_sessions(spark, data, tmp_path / "out").collect()
     assert sessions == [("P", T("2023-01-09 09:00"), T("2023-01-09 10:00"), 3, 2)]
+
+
+def test_a_polling_job_updates_the_list_while_it_runs(spark, tmp_path):
+    adult = {"id": "1", "birth_date": T("1990-01-01")}
+    data, out = write_tables(tmp_path / "data", person=[adult]), tmp_path / "out"
+
+    def after_change(change_id, flag, expected):
+        # A file must appear in one step, or the running job may find it half-written.
+        change = {"change_id": change_id, "op": "U", "changed_at": T("2023-03-01")}
+        add_file(tmp_path, "person_changes", [{**adult, **change, "directory_flag": flag}])
+        (file,) = (tmp_path / "person_changes.parquet").iterdir()
+        file.rename(f"{data}/person_changes.parquet/change-{change_id}.parquet")
+        deadline = time.monotonic() + 120
+        while read_suppression_list(spark, out, T("2023-03-01")).collect() != expected:
+            assert time.monotonic() < deadline
+            time.sleep(0.5)
+
+    with ThreadPoolExecutor(1) as pool:
+        polling = Intake(poll_interval="1 second")
+        running = pool.submit(streaming.stream_suppression_list, spark, data, out, intake=polling)
+        try:
+            after_change(1, "N", [("1", "directory_flag", 1)])
+            after_change(2, None, [])
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert running.result().collect() == []
