@@ -6,11 +6,11 @@ change that arrives late or twice therefore never undoes a newer one.
 
 from collections.abc import Iterator
 from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.dates import moment
 from rollbook.functions.people import birthdate_and_age, display_name, is_releasable
 from rollbook.operators.grouping import newest_rows
 from rollbook.operators.joins import narrow_to
@@ -60,21 +60,22 @@ def read_directory(spark: SparkSession, folder: str) -> DataFrame:
 def pending_batches(
     table: MergeTable, changes: DataFrame, batches: int
 ) -> Iterator[tuple[DataFrame, dict]]:
-    """Split the changes received since the table's last merge into spans of equal length.
+    """Split what the table has not seen of the feed into batches, in order of arrival.
 
-    Yields each span's winning changes, and the progress to record when they are merged.
+    Yields each batch's winning changes, and the progress to record when they are merged: how
+    many rows each day of arrival had. A day is read again whenever that number has changed, so
+    a file that lands out of order is not missed, as it would be behind a high-water mark.
     """
-    received = F.col("received_at")
-    if reached := table.progress().get("received_through"):
-        # More changes may have come in within that same instant, and replaying is harmless.
-        changes = changes.where(received >= F.lit(reached).cast(TIME))
-    first, last = changes.agg(F.min(received), F.max(received)).first()
-    if first is None:
-        return
-    for end in sorted({first + (last - first) * (n + 1) / batches for n in range(batches)}):
-        batch = changes.where(received <= moment(end))
-        yield latest_changes(batch), {"received_through": end.isoformat()}
-        changes = changes.where(received > moment(end))
+    day = F.col("received_at").cast("date")
+    counts = dict(changes.groupBy(day.cast("string")).count().collect())
+    merged = table.progress().get("rows_by_day", {})
+    days = sorted(name for name, count in counts.items() if merged.get(name) != count)
+    days_per_batch = max(ceil(len(days) / batches), 1)
+    for start in range(0, len(days), days_per_batch):
+        span = days[start : start + days_per_batch]
+        merged |= {name: counts[name] for name in span}
+        batch = changes.where(day.between(span[0], span[-1]) & day.cast("string").isin(span))
+        yield latest_changes(batch), {"rows_by_day": merged}
 
 
 def person_merge(

@@ -17,7 +17,7 @@ from rollbook.functions.enrolments import (
     is_counted_level,
     is_current,
 )
-from rollbook.operators.joins import keep_matching, lookup, thin_copies
+from rollbook.operators.joins import keep_matching, lookup
 from rollbook.plans.requests import (
     DEFAULT_REQUEST,
     Request,
@@ -68,8 +68,8 @@ def keep_active(records: Records, rows: DataFrame) -> DataFrame:
 
 
 def with_active_flag(records: Records, rows: DataFrame) -> DataFrame:
-    """Add `active` to enrolments. A repeated status row repeats its enrolment."""
-    active = thin_copies(active_enrolment_ids(records["stc_statuses"]))
+    """Add `active` to enrolments: whether their current status is."""
+    active = active_enrolment_ids(records["stc_statuses"]).distinct()
     flagged = lookup(rows, active.withColumn("active", F.lit(True)), [ENROLMENT_ID], "left")
     return flagged.fillna(False, ["active"])
 
@@ -119,8 +119,8 @@ def cohorts(
 ) -> DataFrame:
     """The members table of many requests, given as rows with `term`, `nc_term` and `as_of`.
 
-    `keys` are the columns to keep beside the standard ones; a request's term goes by
-    `main_term`. A request with an unknown term or without `as_of` has no members.
+    `keys` are the columns that tell the requests apart. A request with an unknown term or without
+    `as_of` has no members.
     """
     dated = requests.where(F.col("as_of").isNotNull()).withColumnRenamed("term", "main_term")
     members = requested_enrolments(records, dated, where)
@@ -158,5 +158,5 @@ def current_entry(spark: SparkSession, source: Source) -> DataFrame:
     """
     records = open_records(spark, source)
     current = records["stc_statuses"].where(is_current())
-    statuses = thin_copies(current.select(ENROLMENT_ID, F.col("stc_status").alias("status")))
+    statuses = current.groupBy(ENROLMENT_ID).agg(F.min("stc_status").alias("status"))
     return lookup(enrolments(records).drop("course_start"), statuses, [ENROLMENT_ID]).distinct()

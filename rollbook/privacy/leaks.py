@@ -19,7 +19,10 @@ from rollbook.sources.scratch import materialize
 def duplicate_opt_out_leaks(
     spark: SparkSession, source: Source, request: Request = DEFAULT_REQUEST
 ) -> DataFrame:
-    """Find listed people who have probably opted out, but under another of their records."""
+    """Find listed people who have probably opted out, but under another of their records.
+
+    One row per such person, with their cluster from `duplicate_person_clusters`.
+    """
     records = open_records(spark, source)
     protected = duplicate_person_clusters(spark, records).where("any_opted_out")
     listed = listed_people(records, cohort(records, request))
@@ -29,7 +32,10 @@ def duplicate_opt_out_leaks(
 def shared_contact_leaks(
     spark: SparkSession, source: Source, request: Request = DEFAULT_REQUEST
 ) -> DataFrame:
-    """Find listed people whose printed address or phone is also that of someone who opted out."""
+    """Find listed people whose printed address or phone is also that of someone who opted out.
+
+    One row per person and kind of contact `shared`, with the number of such sharers.
+    """
     records = open_records(spark, source)
     protected = (
         contact_points(records.replacing(person=records["person"].where(is_opted_out())))
@@ -37,14 +43,15 @@ def shared_contact_leaks(
         .agg(F.count_distinct("id").alias("opted_out_sharers"))
     )
     listed = with_phone(records, listed_people(records, cohort(records, request)))
-    address_and_phone = F.stack(
-        F.lit(2), F.col("preferred_address"), F.lit(False), phone_digits("phone"), F.lit(True)
-    )
-    wanted = listed.select("person_id", address_and_phone).toDF("id", "contact", "is_phone")
+    listed = materialize(listed.select("person_id", "preferred_address", "phone"))
     # A preferred address is only printed if the person has a row for it.
-    printed = keep_matching(materialize(wanted), contact_points(records), wanted.columns)
-    return lookup(printed, protected, ["contact", "is_phone"]).select(
-        F.col("id").alias("person_id"),
-        F.when(F.col("is_phone"), "phone").otherwise("address").alias("shared"),
-        "opted_out_sharers",
+    keys = ["person_id", "preferred_address"]
+    on_file = records["person_addresses_view"].select("id", "address_id").toDF(*keys)
+    printed = (
+        keep_matching(listed.select(*keys, F.lit(False)), on_file, keys)
+        .union(listed.select("person_id", phone_digits("phone"), F.lit(True)))
+        .toDF("person_id", "contact", "is_phone")
     )
+    shared = F.when(F.col("is_phone"), "phone").otherwise("address")
+    leaks = lookup(printed, materialize(protected), ["contact", "is_phone"])
+    return leaks.select("person_id", shared.alias("shared"), "opted_out_sharers")

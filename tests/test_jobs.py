@@ -69,13 +69,19 @@ def test_the_backfill_resumes_and_redoes_single_terms(spark, awkward, tmp_path):
 )
 def test_the_feed_survives_a_stop_new_arrivals_and_replays(spark, tmp_path, job, statement):
     tables, out = awkward_tables(seed=1), tmp_path / "out"
-    feed = sorted(tables["person_changes"], key=lambda change: change[4])
+    # The feed is shuffled, so the second file holds changes received before those of the first.
+    feed = tables["person_changes"]
     data = write_tables(tmp_path / "data", **{**tables, "person_changes": feed[:100]})
     with stopping_at(MergeTable, "merge", call=3):
         job(spark, data, out)
     add_file(data, "person_changes", feed[80:])
     assert_matches_sql(job(spark, data, out, batches=2), data, statement)
-    assert_matches_sql(job(spark, data, out), data, statement)
+
+    finished = files_under(out)
+    job(spark, data, out)
+    assert files_under(out) == finished
+    add_file(data, "person_changes", feed)
+    assert_matches_sql(job(spark, data, out, batches=1), data, statement)
 
 
 def test_a_late_update_does_not_bring_back_a_deleted_person(spark, tmp_path):
