@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import or_zero
-from rollbook.operators.joins import lookup
 
 # Together these give about four false alarms in a thousand.
 KEYS_PER_WORD = 4
@@ -47,7 +46,10 @@ class BloomFilter:
         return cls(by_word.agg(F.bit_or(_bits(key)).alias("bits")), word_count)
 
     def test(self, rows: DataFrame, key: str, name: str) -> DataFrame:
-        """Add a flag that is true for every key in the filter, and rarely for another."""
+        """Add a flag that is true for every key in the filter, and rarely for another.
+
+        Distinct keys spread evenly over the words, so test each key once.
+        """
         placed = rows.withColumns({"word": _word(key, self.word_count), "wanted": _bits(key)})
         found = or_zero("bits").bitwiseAND(F.col("wanted")) == F.col("wanted")
-        return lookup(placed, self.words, ["word"], "left").select(*rows.columns, found.alias(name))
+        return placed.join(self.words, "word", "left").select(*rows.columns, found.alias(name))
