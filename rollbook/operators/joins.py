@@ -64,6 +64,21 @@ def attach_all(owners: DataFrame, details: DataFrame, keys: Sequence[str]) -> Da
     return joined.where(F.col("_matched") | ~is_hot).drop("_salt", "_matched")
 
 
+def summarise_details(
+    owners: DataFrame, details: DataFrame, keys: Sequence[str], summary: Column, probe: DataFrame
+) -> DataFrame:
+    """Add an aggregate over its `details`, however skewed, to each of the distinct `owners`.
+
+    `summary` may use the columns of both sides, and must ignore rows whose details are null. Hot
+    keys are looked for in `probe`, a cheaper stand-in for `details`.
+    """
+    columns, is_hot = owners.columns, _hot_keys(probe, keys)
+    if is_hot is not None:
+        details, owners = _salt(details, owners, is_hot)
+        keys = [*keys, "_salt"]
+    return owners.join(details, list(keys), "left").groupBy(*columns).agg(summary)
+
+
 def thin_copies(rows: DataFrame) -> DataFrame:
     """The same distinct rows, with no row repeated often enough to overload a task.
 

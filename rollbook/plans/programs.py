@@ -16,7 +16,7 @@ from rollbook.functions.programs import (
 )
 from rollbook.functions.text import or_blank
 from rollbook.operators.grouping import first_per_group
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, summarise_details
 from rollbook.operators.sequences import Sequences
 from rollbook.plans.requests import DEFAULT_AS_OF, DEFAULT_REQUEST, Request, request_times
 from rollbook.sources.records import Records, Source, open_records
@@ -51,10 +51,7 @@ def dated_programs(records: Records) -> DataFrame:
 
 
 def catalogued_programs(records: Records) -> DataFrame:
-    """The dated student programs with their catalog entries.
-
-    Keys are unique, so one person has at most one per catalog entry and separator.
-    """
+    """The dated student programs with their catalog entries."""
     return lookup(dated_programs(records), catalog(records), ["program_code"])
 
 
@@ -67,10 +64,14 @@ def programs_valid_at(records: Records, as_of: datetime) -> DataFrame:
     )
 
 
+def _holders(records: Records) -> DataFrame:
+    """The person of every program key: a cheap place to look for someone with very many."""
+    return records["student_programs"].select(key_person().alias("person_id"))
+
+
 def by_person(records: Records, programs: DataFrame, *order: Column | str) -> Sequences:
     """Rows about student programs as one sequence per person, in `order` and then by key."""
-    holders = records["student_programs"].select(key_person().alias("person_id"))
-    return Sequences.of(programs, ["person_id"], [*order, PROGRAM_KEY], probe=holders)
+    return Sequences.of(programs, ["person_id"], [*order, PROGRAM_KEY], probe=_holders(records))
 
 
 def term_distance() -> Column:
@@ -98,16 +99,12 @@ def with_program(records: Records, members: DataFrame) -> DataFrame:
     candidate = F.when(
         started_while_offered(F.col("as_of")), F.struct(*_relevance(), "program_title")
     )
-    return (
-        members.join(catalogued_programs(records), "person_id", "left")
-        .groupBy(*members.columns)
-        .agg(F.min(candidate).alias("best"))
-        .select(
-            *members.columns,
-            or_blank("best.program_code").alias("program_code"),
-            or_blank("best.program_title").alias("program_title"),
-            F.col("best.program_title").alias("catalog_title"),
-        )
+    best, programs = F.min(candidate).alias("best"), catalogued_programs(records)
+    return summarise_details(members, programs, ["person_id"], best, _holders(records)).select(
+        *members.columns,
+        or_blank("best.program_code").alias("program_code"),
+        or_blank("best.program_title").alias("program_title"),
+        F.col("best.program_title").alias("catalog_title"),
     )
 
 

@@ -10,7 +10,7 @@ from rollbook.functions.people import has_directory_opt_out, has_privacy_hold, i
 from rollbook.plans.changes import as_first_changes, is_delete, latest_changes, opts_out
 from rollbook.plans.requests import DEFAULT_AS_OF
 from rollbook.streaming import tables
-from rollbook.streaming.intake import Intake, StreamJob, merge_once
+from rollbook.streaming.intake import Intake, StreamJob, first_arrivals, merge_once
 
 LATE_AFTER = timedelta(hours=24)
 
@@ -67,19 +67,19 @@ def stream_change_lag(
     """
     job = StreamJob(spark, data_dir, out_dir, intake)
     is_late = is_later_by(F.col("received_at"), F.col("changed_at"), LATE_AFTER)
-    weeks = (
-        job.read("person_changes")
-        .select("change_id", "changed_at", is_late.alias("late"), opts_out().alias("opts_out"))
-        .dropDuplicates(["change_id"])
-        .groupBy(F.window("changed_at", "7 days", "1 day"))
-        .agg(
+    changes = job.read("person_changes").select(
+        "change_id", "changed_at", is_late.alias("late"), opts_out().alias("opts_out")
+    )
+    table = tables.weekly_lag_table(spark, job.folder)
+
+    def land(new_changes: DataFrame, batch_id: int) -> None:
+        weeks = new_changes.groupBy(F.window("changed_at", "7 days", "1 day")).agg(
             F.count("*").alias("changes"),
             F.count_if("late").alias("late_changes"),
             F.count_if(F.col("late") & F.col("opts_out")).alias("late_opt_outs"),
         )
-        .withColumn("week_start", F.col("window.start").cast("date"))
-        .drop("window")
-    )
-    table = tables.weekly_lag_table(spark, job.folder)
-    job.run_on_copies(weeks, lambda batch, batch_id: merge_once(table, batch, batch_id))
+        first_day = F.col("window.start").cast("date")
+        merge_once(table, weeks.withColumn("week_start", first_day), batch_id)
+
+    job.run_on_copies(first_arrivals(changes), land)
     return table.read()

@@ -27,11 +27,14 @@ PRIVACY_STATE = schema(
 )
 
 
-def _growing_counts(spark: SparkSession, path: str, columns: StructType) -> MergeTable:
-    """A table keyed by its first column. The second only grows, so a key's largest row wins."""
-    key, count = columns.names[:2]
-    largest = partial(last_per_group, keys=[key], order=[count])
-    return MergeTable(spark, path, columns, [key], largest)
+def _totals(spark: SparkSession, path: str, keys: StructType, *counts: str) -> MergeTable:
+    """A table in which each merge adds to the counts of its keys."""
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys.names).agg(*[F.sum(name).alias(name) for name in counts])
+
+    columns = StructType([*keys, *schema(**dict.fromkeys(counts, LONG))])
+    return MergeTable(spark, path, columns, keys.names, add_up)
 
 
 def cohort_enrolments_table(spark: SparkSession, folder: str) -> MergeTable:
@@ -41,19 +44,16 @@ def cohort_enrolments_table(spark: SparkSession, folder: str) -> MergeTable:
 
 
 def cohort_table(spark: SparkSession, folder: str) -> MergeTable:
-    """The members of the cohort, with their numbers of qualifying enrolments."""
-    return _growing_counts(spark, f"{folder}/cohort", schema(person_id=TEXT, enrolments=LONG))
+    """The members with their numbers of enrolments. These only grow, so the largest is current."""
+    columns = schema(person_id=TEXT, enrolments=LONG)
+    largest = partial(last_per_group, keys=["person_id"], order=["enrolments"])
+    return MergeTable(spark, f"{folder}/cohort", columns, ["person_id"], largest)
 
 
 def daily_counts_table(spark: SparkSession, folder: str) -> MergeTable:
-    """The status entries of each term and day. Each merge adds to the counts."""
-    keys, counts = ["term", "day"], ["active_entries", "other_entries"]
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in counts])
-
-    columns = schema(term=TEXT, day=DATE, **dict.fromkeys(counts, LONG))
-    return MergeTable(spark, f"{folder}/daily_counts", columns, keys, add_up)
+    """The status entries of each term and day."""
+    keys = schema(term=TEXT, day=DATE)
+    return _totals(spark, f"{folder}/daily_counts", keys, "active_entries", "other_entries")
 
 
 def latest_entries(statuses: DataFrame) -> DataFrame:
@@ -88,5 +88,5 @@ def privacy_state_table(spark: SparkSession, folder: str) -> MergeTable:
 
 def weekly_lag_table(spark: SparkSession, folder: str) -> MergeTable:
     """The changes of each week, and how many of them came late."""
-    columns = schema(week_start=DATE, changes=LONG, late_changes=LONG, late_opt_outs=LONG)
-    return _growing_counts(spark, f"{folder}/weekly_lag", columns)
+    keys = schema(week_start=DATE)
+    return _totals(spark, f"{folder}/weekly_lag", keys, "changes", "late_changes", "late_opt_outs")

@@ -123,7 +123,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         (str(n), pos, pick(statuses), pick(TIMES)) for n in range(720) for pos in positions()
     ]
     codes = [program[0] for program in CATALOG] + ["art"]
-    keys = sorted({pick(anyone) + pick("***-_") + pick(codes) for _ in range(300)} | {"*", "00001"})
+    keys = {pick(anyone) + pick("***-_") + pick(codes) for _ in range(300)} | {"*", "00001"}
+    keys = sorted(keys | {BUSY_PERSON + mark + code for mark in "*-_+/: " for code in codes})
     dates = [
         (key, pos, pick(TIMES), pick([*TIMES, None, None, None, T("9999-12-31")]))
         for key in [*keys, "0000001*GONE"]

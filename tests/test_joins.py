@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from rollbook import Records
 from rollbook.operators import skew
 from rollbook.operators.grouping import first_per_group, last_per_group, newest_rows, subtotals
-from rollbook.operators.joins import attach_all, lookup, narrow_to, overlap_join, thin_copies
+from rollbook.operators.joins import (
+    attach_all,
+    lookup,
+    narrow_to,
+    overlap_join,
+    summarise_details,
+    thin_copies,
+)
 from rollbook.operators.sequences import Sequences
 from rollbook.operators.skew import find_hot_keys, with_blocks
 from tests.support import add_file, bag, plan_of
@@ -56,6 +63,14 @@ def test_attaching_skewed_details_equals_the_left_join(skewed, table, as_if_larg
         assert bag(attach_all(owners, details, ["key"])) == bag(owners.join(details, "key", "left"))
 
 
+def test_summaries_of_skewed_details_equal_the_grouped_left_join(skewed, table, as_if_large):
+    total = F.sum(F.col("n") * F.col("value"))
+    # In the second case the probe reports a hot key that has no details at all.
+    for details in (skewed, skewed.where("key <> 7")):
+        expected = table.join(details, "key", "left").groupBy(*table.columns).agg(total)
+        assert bag(summarise_details(table, details, ["key"], total, skewed)) == bag(expected)
+
+
 def test_a_table_is_narrowed_only_to_a_small_batch(spark, table, monkeypatch, without_broadcasts):
     batch = spark.range(3).toDF("key")
     assert narrow_to(table, batch, ["key"]).count() == 3
