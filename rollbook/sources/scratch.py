@@ -5,8 +5,8 @@ it plans the next join.
 """
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,3 +60,13 @@ def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         yield _write_and_read(spark, rows, str(folder))
     finally:
         folder.remove()
+
+
+Keep = Callable[[DataFrame], DataFrame]
+
+
+@contextmanager
+def workspace() -> Iterator[Keep]:
+    """A function like `materialize` whose tables are all removed when the `with` block ends."""
+    with ExitStack() as tables:
+        yield lambda rows: tables.enter_context(materialized(rows.sparkSession, rows))
