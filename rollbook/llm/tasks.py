@@ -50,7 +50,8 @@ def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.LargeStringArray]:
     """Bounded runs of whole texts, with null read as the empty text."""
     for run in bounded_runs(pc.binary_length(texts).fill_null(0).to_numpy(), max_bytes):
-        yield texts[run].cast(pa.large_string()).fill_null("")
+        # The copy starts at byte 0 of its buffer, which Arrow's `ascii_lower` relies on.
+        yield pa.concat_arrays([texts[run]]).cast(pa.large_string()).fill_null("")
 
 
 def map_texts(
