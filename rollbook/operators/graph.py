@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup, union_all
-from rollbook.sources.scratch import materialize, materialized
+from rollbook.sources.scratch import materialize, materialized, succession
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -50,12 +50,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     into one nearby and so shrinks the graph by a constant factor, whatever its shape. Finished
     components drop out. Nodes with only loops are left out.
     """
-    edges = materialize(undirected(edges))
-    passes = []
-    while not passes or not edges.isEmpty():
-        leaders = _elect_leaders(edges, seed=len(passes))
-        edges = materialize(undirected(_relabel(_relabel(edges, "a", leaders), "b", leaders)))
-        passes.append(leaders)
+    with succession() as advance:
+        edges, passes = advance(undirected(edges)), []
+        while not passes or not edges.isEmpty():
+            leaders = _elect_leaders(edges, seed=len(passes))
+            edges = advance(undirected(_relabel(_relabel(edges, "a", leaders), "b", leaders)))
+            passes.append(leaders)
     return reduce(lambda final, leaders: _relabel(leaders, "leader", final), reversed(passes))
 
 

@@ -70,3 +70,15 @@ def workspace() -> Iterator[Keep]:
     """A function like `materialize` whose tables are all removed when the `with` block ends."""
     with ExitStack() as tables:
         yield lambda rows: tables.enter_context(materialized(rows.sparkSession, rows))
+
+
+@contextmanager
+def succession() -> Iterator[Keep]:
+    """Like `workspace`, for the passes of a loop: each table is removed once the next is written."""
+    with ExitStack() as latest:
+
+        def advance(rows: DataFrame) -> DataFrame:
+            with latest.pop_all():
+                return latest.enter_context(materialized(rows.sparkSession, rows))
+
+        yield advance
