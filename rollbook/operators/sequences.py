@@ -42,7 +42,7 @@ class Sequences:
         With `distinct`, rows that tie are taken to be copies and only one of them is kept. Hot
         keys are looked for in `probe`, if the rows themselves are costly to compute.
         """
-        is_hot = find_hot_keys(rows if probe is None else probe, keys)
+        is_hot = find_hot_keys(rows if probe is None else probe, keys, miss_none=True)
         if is_hot is not None:
             rows = thin_copies(rows) if distinct else rows
             rows = with_blocks(rows, "_block", is_hot, F.struct(*keys, *order))
@@ -94,8 +94,8 @@ class Sequences:
         rows = self.blocked.withColumn(name, inside)
         if self.is_hot is not None:
             hot_blocks = self.blocked.where(self.is_hot).groupBy(*self._block_keys)
-            # There are at most MAX_BLOCKS + MAX_HOT_KEYS summaries.
-            carries = F.broadcast(hot_blocks.agg(carried.alias("_carried")))
+            # Only one key per block goes on from the block before, so MAX_BLOCKS rows are left.
+            carries = F.broadcast(hot_blocks.agg(carried.alias("_carried")).dropna())
             joined = rows.join(carries, self._block_keys, "left")
             rows = joined.select(*self.blocked.columns, combined.alias(name))
         return replace(self, blocked=rows)

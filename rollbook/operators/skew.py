@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -12,14 +11,13 @@ from rollbook.functions.text import or_false
 # Code tables up to this size are broadcast even where the session has turned broadcasts off.
 CODE_TABLE_BYTES = 32 * 1024
 
-# A key is hot from about this many rows. Only the largest keys are singled out; any other holds
-# at most 1/256 of the rows and is left to adaptive execution.
+# A key is hot from about this many rows. A join salts the largest keys; any other holds at most
+# 1/256 of the rows, and adaptive execution splits it. A window then cuts all keys into blocks.
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 256
 
-# The search for hot keys counts this share of the rows, in about this many files of a huge table.
+# The search for hot keys counts this share of the rows.
 PROBE_FRACTION = 0.005
-PROBE_FILES = 500
 
 # The ordered rows of the hot keys are cut into this many blocks at most.
 MAX_BLOCKS = 8192
@@ -32,26 +30,15 @@ def is_small(rows: DataFrame) -> bool:
     return int(size) <= max(limit, CODE_TABLE_BYTES)
 
 
-def _in_some_files(rows: DataFrame) -> DataFrame:
-    """The rows of a random selection of input files, where rows can be traced to their file."""
-    one_in = len(rows._jdf.inputFiles()) // PROBE_FILES
-    if one_in < 2:
-        return rows
-    try:
-        return rows.where(F.pmod(F.xxhash64("_metadata.file_path"), F.lit(one_in)) == 0)
-    except AnalysisException:
-        return rows
-
-
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], *, miss_none: bool = False) -> Column | None:
     """A test for the values of `keys` that hold very many rows, or None if there are none.
 
-    This runs one Spark job, which counts a sample of the key columns. The answer only steers
-    how work is spread over tasks; no result depends on it.
+    This runs one Spark job, which counts a sample of the key columns of all files. The answer only
+    steers how work is spread over tasks; no result depends on it. If there are too many hot keys
+    to list, the test is true for the largest ones or, with `miss_none`, for every row.
     """
     hot = (
-        _in_some_files(rows)
-        .select(*keys)
+        rows.select(*keys)
         .sample(fraction=PROBE_FRACTION, seed=0)
         .groupBy(*keys)
         .count()
@@ -62,6 +49,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         .select(*[F.col(key).cast("string") for key in keys])
         .collect()
     )
+    if miss_none and len(hot) == MAX_HOT_KEYS:
+        return F.lit(True)
     return _is_one_of(hot, rows.select(*keys).schema) if hot else None
 
 

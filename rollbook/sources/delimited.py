@@ -52,7 +52,7 @@ def with_record_number(rows: DataFrame, name: str) -> DataFrame:
     # One row per file, so no larger than the file listing that Spark already holds in memory.
     files = placed.groupBy("_file").agg(earlier.alias("_earlier"))
     in_file = F.row_number().over(Window.partitionBy("_file").orderBy("_place"))
-    return placed.join(F.broadcast(files), "_file").select(
+    return placed.join(files, "_file").select(
         (F.col("_earlier") + in_file).alias(name), *rows.columns
     )
 

@@ -92,28 +92,25 @@ def test_the_default_probe_finds_only_the_hot_key(spark):
     assert find_hot_keys(spark.range(300_000), ["id"]) is None
 
 
-def test_the_probe_of_a_table_with_many_files_leaves_most_unopened(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(skew, "PROBE_FILES", 15)
-    for _ in range(60):
-        add_file(tmp_path, "student_programs", [("hot",)] * 10_000)
-    files = Records.from_folder(spark, str(tmp_path))["student_programs"]
-    every_file, probed = (
-        {row[0] for row in rows.select("_metadata.file_name").distinct().collect()}
-        for rows in (files, skew._in_some_files(files))
-    )
-    assert len(probed) < 35
-    for name in every_file - probed:
-        # Deliberately corrupted for the test: opening this file would fail the probe.
-        (tmp_path / "student_programs.parquet" / name).write_text("not Parquet")
-    keys = files.select(F.upper("student_programs_id").alias("key"))
-    assert find_hot_keys(keys, ["key"]) is not None
-
-
-def test_the_probe_of_aggregated_rows_reads_them_all(spark, awkward, as_if_large, monkeypatch):
-    monkeypatch.setattr(skew, "PROBE_FILES", 1)
-    records = Records.from_folder(spark, awkward)
-    joined = records["perphone"].join(records["person"], "id").distinct()
-    assert find_hot_keys(joined, ["id"]) is not None
+def test_a_hot_key_in_one_of_many_files_is_found(spark, tmp_path):
+    for number in range(1000):
+        keys = [(f"hot {number}",)] * 50_000 if number % 125 == 0 else [(str(number),)]
+        add_file(tmp_path, "student_programs", keys)
+    rows = Records.from_folder(spark, str(tmp_path))["student_programs"]
+    planted = spark.createDataFrame([(f"hot {n}",) for n in range(0, 1000, 125)], rows.schema)
+    assert planted.where(find_hot_keys(rows, rows.columns)).count() == 8
+
+
+def test_a_window_splits_every_hot_key_even_if_there_are_too_many_to_list(
+    skewed, as_if_large, monkeypatch
+):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
+    rows, n = skewed.dropna(), F.col("n")
+    sequences = Sequences.of(rows, ["key"], ["n"])
+    assert sequences.blocked.groupBy("key", "_block").count().agg(F.max("count")).first()[0] < 250
+    blocked = sequences.with_previous("before", n).with_running_total("total", n).rows
+    window = Window.partitionBy("key").orderBy("n")
+    assert bag(blocked) == bag(rows.select("*", F.lag(n).over(window), F.sum(n).over(window)))
 
 
 def test_blocked_sequences_equal_plain_windows(skewed, as_if_large):
