@@ -52,6 +52,19 @@ def name_matches(rows: DataFrame, shared: Sequence[str]) -> tuple[DataFrame, Dat
     return members, close_spellings(named, ["common", "side", *shared])
 
 
+def record_pairs(members: DataFrame, near: DataFrame) -> DataFrame:
+    """Spell out `name_matches` as pairs of records (`a`, `b`, `edits`), the lower id first."""
+    members = materialize(members.distinct())
+    alike = members.where(F.col("id") == F.col("node")).select("node", "node", F.lit(0))
+    pairs = near.unionByName(alike.toDF("a", "b", "edits"))
+    for end in "ab":
+        pairs = attach_all(pairs, members.toDF(end, "member"), [end])
+        pairs = pairs.withColumn(end, F.coalesce("member", end)).drop("member")
+    return pairs.where((F.col("edits") > 0) | (F.col("a") < F.col("b"))).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "edits"
+    )
+
+
 def _matches(records: Records) -> tuple[DataFrame, DataFrame]:
     complete = F.col("born").isNotNull() & (F.col("first") != "") & (F.col("last") != "")
     return name_matches(comparable_people(records).where(complete), ["born"])
@@ -64,16 +77,8 @@ def duplicate_person_pairs(spark: SparkSession, source: Source) -> DataFrame:
 
     n identical records make n(n-1)/2 pairs. Where that is too many, use the clusters.
     """
-    members, near = _matches(open_records(spark, source))
-    members = materialize(members)
-    alike = members.where(F.col("id") == F.col("node")).select("node", "node", F.lit(0))
-    pairs = near.unionByName(alike.toDF("a", "b", "edits"))
-    for end in "ab":
-        pairs = attach_all(pairs, members.toDF(end, "member"), [end])
-        pairs = pairs.withColumn(end, F.coalesce("member", end)).drop("member")
-    return pairs.where((F.col("edits") > 0) | (F.col("a") < F.col("b"))).select(
-        F.least("a", "b").alias("person_id_a"), F.greatest("a", "b").alias("person_id_b"), "edits"
-    )
+    pairs = record_pairs(*_matches(open_records(spark, source)))
+    return pairs.toDF("person_id_a", "person_id_b", "edits")
 
 
 def duplicate_links(records: Records) -> DataFrame:

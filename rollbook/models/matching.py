@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import or_false
-from rollbook.identity.contacts import contact_points, links_to_lowest
-from rollbook.identity.duplicates import comparable_people, name_matches
+from rollbook.identity.contacts import contact_points
+from rollbook.identity.duplicates import comparable_people, name_matches, record_pairs
 from rollbook.identity.merges import merge_pointers
 from rollbook.models.logistic import fit_probability
-from rollbook.operators.graph import undirected
-from rollbook.operators.joins import attach_all, lookup, union_all
+from rollbook.operators.graph import connected_components, undirected
+from rollbook.operators.joins import attach_all, lookup
 from rollbook.sources.records import Records, Source, open_records
 from rollbook.sources.scratch import materialize
 
@@ -26,16 +26,17 @@ PRIOR_PAIRS = 10
 
 
 def _candidates(persons: DataFrame, contacts: DataFrame) -> DataFrame:
-    """The pairs worth scoring. Records that a rule cannot tell apart link to their lowest id.
+    """Every pair of records that is worth scoring.
 
     Either the two share a birthday, address or phone and their names nearly match, or they share
     birthday, first name and a contact, as after a change of surname.
     """
     reachable = materialize(lookup(contacts.drop("sharers"), persons, ["id"]))
     born = persons.dropna(subset=["born"]).withColumn("contact", F.xxhash64("born"))
-    members, near = name_matches(reachable.unionByName(born), ["contact"])
-    renamed = links_to_lowest(reachable.dropna(subset=["born"]), ["contact", "born", "first"])
-    return undirected(union_all([members.toDF("a", "b"), near.drop("edits"), renamed]))
+    namesakes = record_pairs(*name_matches(reachable.unionByName(born), ["contact"]))
+    keys = ["contact", "born", "first"]
+    one, other = (reachable.select(*keys, F.col("id").alias(end)) for end in "ab")
+    return undirected(namesakes.drop("edits").union(lookup(one, other, keys).select("a", "b")))
 
 
 def _shared_contacts(records: Records) -> DataFrame:
@@ -55,8 +56,7 @@ def _with_rarest_common_contact(pairs: DataFrame, contacts: DataFrame) -> DataFr
 
 def _evidence() -> dict[str, Column]:
     def edits(name: str) -> Column:
-        distance = F.levenshtein(f"{name}_a", f"{name}_b", FAR_APART)
-        return F.when(distance < 0, FAR_APART).otherwise(distance)
+        return F.levenshtein(f"{name}_a", f"{name}_b")
 
     parts = (F.year, F.month, F.dayofmonth)
     return {
@@ -68,15 +68,18 @@ def _evidence() -> dict[str, Column]:
 
 
 def _compared_candidates(records: Records) -> DataFrame:
-    """The candidate pairs with their evidence, and whether a clerk has `merged` them."""
+    """The candidate pairs with their evidence, and whether any chain has `merged` them."""
     persons, contacts = comparable_people(records), _shared_contacts(records)
     candidates = materialize(_candidates(persons, contacts))
     pairs = materialize(_with_rarest_common_contact(candidates, contacts))
-    traits = persons.join(merge_pointers(records).toDF("id", "into"), "id", "left")
+    # Records with one surviving id are connected by merges, and so are those of a circle.
+    identities = connected_components(merge_pointers(records).toDF("a", "b"))
+    identities = materialize(identities.select(F.col("node").alias("id"), "leader"))
+    traits = persons.join(identities, "id", "left")
     for end in "ab":
         named = traits.toDF(end, *[f"{name}_{end}" for name in traits.columns[1:]])
         pairs = lookup(pairs, named, [end])
-    merged = F.col("into_a").isin(F.col("b"), F.col("into_b")) | (F.col("into_b") == F.col("a"))
+    merged = F.col("leader_a") == F.col("leader_b")
     evidence = [value.alias(name) for name, value in _evidence().items()]
     return pairs.select("a", "b", or_false(merged).alias("merged"), *evidence)
 
@@ -87,7 +90,7 @@ def _features() -> dict[str, Column]:
     return {
         "one_edit": first + last == 1,
         "two_edits": first + last == 2,
-        "renamed": last == FAR_APART,
+        "renamed": last >= FAR_APART,
         "birth_unknown": birth.isNull(),
         "birth_parts_differing": birth,
         "contact_closeness": 1 / F.ceil(F.log(8.0, "contact_sharers")),
@@ -95,7 +98,7 @@ def _features() -> dict[str, Column]:
 
 
 def duplicate_match_model(spark: SparkSession, source: Source) -> DataFrame:
-    """Score the pairs of records that no clerk has merged yet, as a work list for the clerks.
+    """Score the pairs of records that no merges connect yet, as a work list for the clerks.
 
     A pair is judged by how often pairs with the same pattern of evidence were merged. For rare
     patterns, a logistic regression over all pairs fills in. Each pair comes with its evidence,

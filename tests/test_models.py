@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook import Records, models
+from rollbook import Records, identity, models
 from rollbook.functions.dates import moment
 from rollbook.models.forecast import forecast_winter, year_before
 from rollbook.models.logistic import fit_probability
@@ -128,11 +128,35 @@ def test_the_match_model_finds_merges_that_were_hidden_from_it(spark, sample):
     scored = models.duplicate_match_model(spark, records.replacing(person_changes=shown)).collect()
     assert all(0 <= row.match_probability <= 1 for row in scored)
     matches = {row[:2] for row in scored if row.is_match}
-    linked = components(matches)
-    found = sum(b in linked.get(a, ()) for a, b in held_out)
+    known = components(shown.select("id", "merged_into").dropna().collect())
+    held_out = [(a, b) for a, b in held_out if b not in known.get(a, ())]
+    found = len(matches.intersection(held_out))
     assert found >= 0.7 * len(held_out) > 10
     # Clerks have not found every duplicate, so not all of the other matches are wrong.
-    assert found >= 0.25 * len(matches)
+    merged = components(records["person_changes"].select("id", "merged_into").dropna().collect())
+    assert sum(b in merged.get(a, ()) for a, b in matches) >= 0.25 * len(matches)
+
+
+def test_every_unmerged_duplicate_pair_is_scored_and_no_merged_one(spark, sample):
+    survivors = identity.merged_id_resolution(spark, sample).select("person_id", "surviving_id")
+    survivor = dict(survivors.fillna("in a circle").collect())
+    pairs = {row[:2] for row in identity.duplicate_person_pairs(spark, sample).collect()}
+    scored = {row[:2] for row in models.duplicate_match_model(spark, sample).collect()}
+    assert {(a, b) for a, b in pairs if survivor.get(a, a) != survivor.get(b, b)} <= scored
+    assert not [(a, b) for a, b in scored if survivor.get(a, a) == survivor.get(b, b) != "in a circle"]
+
+
+def test_all_records_of_a_group_are_paired_and_edits_are_not_clipped(spark, tmp_path):
+    # Made-up records of one person. A chain of merges joins a, b and c; f has a new surname.
+    shared = {"first_name": "Kim", "birth_date": T("1980-02-03")}
+    person = [{"id": i, "last_name": "Oakwood" if i == "f" else "Lee", **shared} for i in "abcdef"]
+    chain = enumerate([("c", "x"), ("x", "b"), ("b", "a")])
+    merges = [(n, gone, "D", T("2023-03-01"), T("2023-03-01"), into) for n, (gone, into) in chain]
+    homes = [("e", "1"), ("f", "1")]
+    write_tables(tmp_path, person=person, person_addresses_view=homes, person_changes=merges)
+    scored = models.duplicate_match_model(spark, tmp_path).collect()
+    expected = dict.fromkeys(["ad", "ae", "bd", "be", "cd", "ce", "de"], 0) | {"ef": 7}
+    assert {row[0] + row[1]: row.last_name_edits for row in scored} == expected
 
 
 def test_the_match_model_tells_misspelt_records_from_twins(spark, tmp_path):
