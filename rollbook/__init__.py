@@ -2,7 +2,8 @@
 
 from rollbook.plans.directory import directory_extract
 from rollbook.plans.requests import Request
+from rollbook.policy import Policy
 from rollbook.session import build_session
 from rollbook.sources.records import Records
 
-__all__ = ["Records", "Request", "build_session", "directory_extract"]
+__all__ = ["Policy", "Records", "Request", "build_session", "directory_extract"]

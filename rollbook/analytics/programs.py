@@ -5,12 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook import clock
 from rollbook.functions.dates import days_between, moment
 from rollbook.functions.programs import held_until
 from rollbook.operators.joins import overlap_join
 from rollbook.plans.cohort import attendance
 from rollbook.plans.programs import PROGRAM_KEY, by_person, programs_valid_at
-from rollbook.plans.requests import DEFAULT_AS_OF, term_calendar
+from rollbook.plans.requests import term_calendar
 from rollbook.sources.records import Records, Source, open_records
 
 
@@ -21,13 +22,14 @@ def program_periods(records: Records, as_of: datetime) -> DataFrame:
 
 
 def program_term_population(
-    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, as_of: datetime | None = None
 ) -> DataFrame:
     """Per term and program, count the people who held the program and those also enrolled.
 
     `declared` counts the people with a valid program that overlaps the term, and `enrolled` those
     of them with an active enrolment in it. A term without both dates has no rows.
     """
+    as_of = as_of or clock.now()
     records = open_records(spark, source)
     held = overlap_join(
         program_periods(records, as_of),
@@ -46,13 +48,14 @@ def program_term_population(
 
 
 def program_switches(
-    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, as_of: datetime | None = None
 ) -> DataFrame:
     """Count the moves from one program to the next, with the median days between their starts.
 
     A move is two of a person's valid programs that follow each other by start, have different
     codes and do not start together. One row per pair of codes.
     """
+    as_of = as_of or clock.now()
     records = open_records(spark, source)
     in_order = by_person(records, programs_valid_at(records, as_of), "start_date", "program_code")
     neighbours = in_order.with_previous("earlier", F.struct("program_code", "start_date")).rows
@@ -73,7 +76,7 @@ def program_switches(
 
 
 def concurrent_programs(
-    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, as_of: datetime | None = None
 ) -> DataFrame:
     """Find the pairs of programs that one person holds at once; the directory prints only one.
 
@@ -83,6 +86,7 @@ def concurrent_programs(
     many have started. A program overlaps exactly those numbered in between, so no other pair is
     ever formed.
     """
+    as_of = as_of or clock.now()
     records = open_records(spark, source)
     periods = program_periods(records, as_of).where(F.col("start_date") <= F.col("end_date"))
     start_and_end = F.posexplode(F.array("start_date", "end_date")).alias("is_end", "time")

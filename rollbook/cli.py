@@ -3,13 +3,14 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import asdict, fields
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook import analytics, identity, jobs, models, plans, privacy, quality, streaming, trace
 from rollbook.plans.requests import Request
+from rollbook.policy import Policy
 from rollbook.session import build_session
 from rollbook.sources.records import Records
 from rollbook.sources.versions import publish_table
@@ -22,7 +23,14 @@ Job = Callable[..., DataFrame]
 
 def _add_time_option(parser: argparse.ArgumentParser, flag: str) -> None:
     explanation = "the time for ages and open periods (default: now)"
-    parser.add_argument(flag, type=datetime.fromisoformat, default=datetime.now(), help=explanation)
+    parser.add_argument(flag, type=datetime.fromisoformat, help=explanation)
+
+
+def _add_policy_options(parser: argparse.ArgumentParser, prefix: str, policy: Policy) -> None:
+    for name, value in asdict(policy).items():
+        kind = {"type": int} if isinstance(value, int) else {"nargs": "*", "metavar": "CODE"}
+        flag = prefix + name.replace("_", "-")
+        parser.add_argument(flag, default=value, help="default: %(default)s", **kind)
 
 
 def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
@@ -42,7 +50,9 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
             _add_time_option(parser, f"{prefix}as-of")
         elif isinstance(parameter.default, Intake):
             parser.add_argument("--poll-interval", help="keep running, such as every '1 minute'")
-        elif isinstance(parameter.default, datetime):
+        elif isinstance(parameter.default, Policy):
+            _add_policy_options(parser, flag.removesuffix("policy"), parameter.default)
+        elif name == "as_of":
             _add_time_option(parser, flag)
         elif isinstance(parameter.default, int):
             parser.add_argument(flag, type=int, default=parameter.default)
@@ -55,9 +65,10 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
 def _keywords(job: Job, options: dict) -> dict:
     keywords = {}
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
-        if isinstance(parameter.default, Request):
-            prefix = name.removesuffix("request")
-            keywords[name] = Request(*(options[prefix + part.name] for part in fields(Request)))
+        if isinstance(parameter.default, Request | Policy):
+            kind = type(parameter.default)
+            prefix = name.removesuffix(kind.__name__.lower())
+            keywords[name] = kind(*(options[prefix + part.name] for part in fields(kind)))
         elif isinstance(parameter.default, Intake):
             keywords[name] = Intake(poll_interval=options["poll_interval"])
         elif name in options:

@@ -34,6 +34,16 @@ def age_years(birth_date: Column, as_of: Column) -> Column:
     return whole_quotient(date_key(as_of) - date_key(birth_date), 10000).cast("int")
 
 
+def age_band(age: Column) -> Column:
+    """The band under which an age is published."""
+    return (
+        F.when(age.isNull(), "unknown")
+        .when(age < 18, "under_18")
+        .when(age < 25, "18_to_24")
+        .otherwise("25_and_over")
+    )
+
+
 def birthdate_and_age(as_of: Column) -> list[Column]:
     """The day of birth and the age as they are printed."""
     born = F.col("birth_date")
@@ -81,6 +91,7 @@ def is_minor(as_of: Column, adult_age: int = policy.ADULT_AGE) -> Column:
     return or_false(age_years(F.col("birth_date"), as_of) < adult_age)
 
 
-def is_releasable(as_of: Column, adult_age: int = policy.ADULT_AGE) -> Column:
+def is_releasable(as_of: Column, rules: policy.Policy = policy.STANDARD) -> Column:
     """Whether the person is a known adult who has not opted out. Never null."""
-    return ~is_opted_out() & is_adult(as_of, adult_age)
+    opted_out = has_directory_opt_out(rules.directory_flags) | has_privacy_hold(rules.privacy_flags)
+    return ~opted_out & is_adult(as_of, rules.minimum_age)

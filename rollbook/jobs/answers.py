@@ -7,6 +7,7 @@ resumed, and delivers nothing twice.
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Mapping
 from uuid import uuid4
 
@@ -58,11 +59,16 @@ class AnswerFolder:
         return rows.toDF(*RELEASED_COLUMNS, "request_id").select("request_id", *RELEASED_COLUMNS)
 
     def answer(self, records: Records, requests: DataFrame, wave_size: int = WAVE_SIZE) -> None:
-        """Answer or reject those of `requests` that are not in the register yet."""
+        """Answer or reject those of `requests` that are not in the register yet.
+
+        If they fill a wave, active enrolments, phones and programs are prepared once for all waves.
+        """
         judged = judge_requests(records, requests)
         while True:
             unanswered = judged.join(self.register(), "request_id", "left_anti")
             taken = unanswered.orderBy("request_id").take(wave_size)
+            if len(taken) == wave_size and not records.is_reusing:
+                records = records.reusing({})
             if taken:
                 self._finish(records, {row.request_id: row for row in taken})
             if len(taken) < wave_size:
@@ -93,7 +99,14 @@ class AnswerFolder:
         return {"request_id": request.request_id, **dict.fromkeys(_COUNTS, 0), **outcome}
 
     def _deliver(self, records: Records, requests: Mapping[int, Request]) -> None:
-        directory = directory_rows(records, request_cohorts(records, requests))
+        # Requests with equal parameters are computed once, under the first of their ids.
+        askers = defaultdict(list)
+        for request_id, request in requests.items():
+            askers[request].append(request_id)
+        members = request_cohorts(records, {ids[0]: request for request, ids in askers.items()})
+        sharing = [F.when(F.col("request_id") == ids[0], F.lit(ids)) for ids in askers.values()]
+        request_ids = F.explode(F.coalesce(*sharing).cast("array<long>"))
+        directory = directory_rows(records, members).withColumn("request_id", request_ids)
         with (
             materialized(self._spark, directory) as rows,
             draft_folder(self._spark, str(self._root)) as draft,

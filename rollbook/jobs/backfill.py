@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from rollbook.plans.cohort import term_cohorts
 from rollbook.plans.directory import RELEASED_COLUMNS, directory_rows
-from rollbook.plans.requests import DEFAULT_AS_OF, term_calendar
+from rollbook.plans.requests import term_calendar
 from rollbook.sources.records import Source, open_records
 from rollbook.sources.schemas import TEXT, schema
 from rollbook.sources.scratch import output_folder
 from rollbook.sources.tables import PartitionedTable
+from rollbook.sources.versions import fixed_time
 
 # So many terms share one pass over the tables; a stop loses one such wave of work at most.
 WAVE_SIZE = 32
@@ -28,17 +29,18 @@ def directory_term_backfill(
     spark: SparkSession,
     source: Source,
     out_dir: str | None = None,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     redo: Sequence[str] = (),
     wave_size: int = WAVE_SIZE,
 ) -> DataFrame:
     """Store the directory of every term that is not stored yet, and of the terms in `redo`.
 
     Each term stands alone, without a non-credit term, and programs are chosen anew for it. Returns
-    the whole stored table, with `term` and `person_id`.
+    the whole stored table, with `term` and `person_id`. The first run fixes `as_of`, so that a
+    person has one age in all terms; another value later on is a `ValueError`.
     """
-    records = open_records(spark, source)
-    table = term_directories(spark, output_folder(spark, out_dir))
+    records, folder = open_records(spark, source), output_folder(spark, out_dir)
+    as_of, table = fixed_time(spark, folder, as_of), term_directories(spark, folder)
     term = F.col("term")
     done = [stored for stored in table.partitions() if stored not in redo]
     while waiting := term_calendar(records).where(~term.isin(done)).orderBy(term).take(wave_size):

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from rollbook import clock
 from rollbook.functions.dates import moment
 from rollbook.functions.people import is_releasable
 from rollbook.functions.phones import phone_priority
@@ -15,12 +16,13 @@ from rollbook.plans.contact import printable_phones
 from rollbook.plans.directory import LABELS, RELEASED_COLUMNS, directory_extract
 from rollbook.plans.people import people
 from rollbook.plans.programs import programs_valid_at
-from rollbook.plans.requests import DEFAULT_AS_OF, DEFAULT_REQUEST, Request, term_calendar
+from rollbook.plans.requests import DEFAULT_REQUEST, Request, term_calendar
+from rollbook.policy import STANDARD, Policy
 from rollbook.sources.delimited import RECORDS_PER_FILE, read_csv, with_record_number, write_csv
 from rollbook.sources.records import Records, Source, open_records
 from rollbook.sources.schemas import TEXT, schema
 from rollbook.sources.scratch import output_folder
-from rollbook.sources.versions import VersionedFolder, publish_table
+from rollbook.sources.versions import VersionedFolder, publish_table, replacing
 
 EXPORT_SCHEMA = schema(**{LABELS[name]: kind for name, kind in RELEASED_COLUMNS.items()})
 
@@ -33,7 +35,7 @@ NESTED_SCHEMA = schema(
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of one exported version, with `row_no` counting through its files."""
+    """The records of one export, with `row_no` counting through its files."""
     numbered = with_record_number(read_csv(spark, folder, EXPORT_SCHEMA), "row_no")
     return numbered.toDF("row_no", *RELEASED_COLUMNS)
 
@@ -44,13 +46,15 @@ def directory_export_csv(
     out_dir: str | None = None,
     request: Request = DEFAULT_REQUEST,
     records_per_file: int = RECORDS_PER_FILE,
+    policy: Policy = STANDARD,
 ) -> DataFrame:
     """Write the sorted directory as labelled CSV files, and return what they hold.
 
-    Each run is a complete new version of `out_dir`, which supersedes the one before.
+    The requester gets `out_dir/current`, which each run replaces whole. Earlier exports move to
+    `out_dir/_superseded`, for as long as the owner's retention rules keep them.
     """
-    labelled = directory_extract(spark, source, request).withColumnsRenamed(LABELS)
-    with VersionedFolder(spark, output_folder(spark, out_dir)).next_version() as export:
+    labelled = directory_extract(spark, source, request, policy).withColumnsRenamed(LABELS)
+    with replacing(spark, output_folder(spark, out_dir), "current") as export:
         write_csv(labelled, str(export.path), records_per_file=records_per_file)
     return read_export(spark, str(export.path))
 
@@ -60,9 +64,11 @@ def directory_export_parquet(
     source: Source,
     out_dir: str | None = None,
     request: Request = DEFAULT_REQUEST,
+    policy: Policy = STANDARD,
 ) -> DataFrame:
     """Write the sorted directory as Parquet files, and return what they hold."""
-    return publish_table(directory_extract(spark, source, request), output_folder(spark, out_dir))
+    directory = directory_extract(spark, source, request, policy)
+    return publish_table(directory, output_folder(spark, out_dir))
 
 
 def _lists(rows: DataFrame, name: str, order: list[Column | str], item: Column) -> DataFrame:
@@ -91,13 +97,14 @@ def nested_records(records: Records, as_of: datetime) -> DataFrame:
 
 
 def student_record_nested(
-    spark: SparkSession, source: Source, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, out_dir: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Write each releasable person's phones, programs and active terms as one line of JSON.
 
     The lists are complete, in order of preference or time, and empty rather than null. Returns the
     records as read back.
     """
+    as_of = as_of or clock.now()
     nested = nested_records(open_records(spark, source), as_of)
     with VersionedFolder(spark, output_folder(spark, out_dir)).next_version() as export:
         nested.write.json(str(export.path), ignoreNullFields=False)

@@ -5,7 +5,8 @@ change that arrives late or twice therefore never undoes a newer one.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import replace
+from functools import cache, partial
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +23,9 @@ from rollbook.plans.programs import with_program
 from rollbook.plans.requests import DEFAULT_REQUEST, Request
 from rollbook.sources.records import Records, Source, open_records
 from rollbook.sources.schemas import FLAG, INT, LONG, PERSON_ATTRIBUTES, TEXT, TIME, schema
-from rollbook.sources.scratch import materialized, output_folder
+from rollbook.sources.scratch import output_folder, workspace
 from rollbook.sources.tables import MergeTable
-from rollbook.sources.versions import publish_once
+from rollbook.sources.versions import fixed_parameters, fixed_time, publish_once
 
 BATCHES = 3
 
@@ -92,6 +93,7 @@ def person_merge(
         table.merge(as_first_changes(records["person"]))
     for latest, progress in pending_batches(table, records["person_changes"], batches):
         table.merge(latest, **progress)
+    table.compact_if_worthwhile()
     return read_people(spark, folder)
 
 
@@ -121,27 +123,29 @@ def directory_refresh(
 ) -> DataFrame:
     """Keep a stored directory current, so that new opt-outs disappear and corrections show.
 
-    The first run fixes the request, and stores its cohort with phones and programs, which person
-    changes cannot affect. A batch then only looks up the people who changed.
+    The first run fixes the request and stores its cohort; other terms or another `as_of` later on
+    are a `ValueError`. A batch only looks up the people who changed. When a run ends, no file in
+    use holds any detail of someone who is withheld.
     """
     records, folder = open_records(spark, source), output_folder(spark, out_dir)
+    fixed_parameters(spark, folder, term=request.term, nc_term=request.nc_term)
+    request = replace(request, as_of=fixed_time(spark, folder, request.as_of))
     table = directory_table(spark, folder)
-    table.pin(term=request.term, nc_term=request.nc_term)
-    members = publish_once(
-        spark,
-        folder,
-        "cohort",
-        lambda: with_phone(records, with_program(records, cohort(records, request))),
-    )
+    members = publish_once(spark, folder, "cohort", lambda: cohort(records, request))
 
-    def merge(tables: Records, latest: DataFrame, **progress) -> None:
-        entries = _directory_entries(tables, members, latest)
-        table.merge(entries.withColumn("merge_no", F.lit(table.merges())), **progress)
+    with workspace() as keep:
+        # Phones and programs of withheld members are needed if they opt in, but are never stored.
+        described = cache(lambda: keep(with_phone(records, with_program(records, members))))
 
-    if not table.merges():
-        merge(records, as_first_changes(records["person"]))
-    for batch, progress in pending_batches(table, records["person_changes"], batches):
-        with materialized(spark, batch) as latest:
+        def merge(tables: Records, latest: DataFrame, **progress) -> None:
+            entries = _directory_entries(tables, described(), latest)
+            table.merge(entries.withColumn("merge_no", F.lit(table.merges())), **progress)
+
+        if not table.merges():
+            merge(records, as_first_changes(records["person"]))
+        for batch, progress in pending_batches(table, records["person_changes"], batches):
+            latest = keep(batch)
             addresses = narrow_to(records["person_addresses_view"], latest, ["id"])
             merge(records.replacing(person_addresses_view=addresses), latest, **progress)
+    table.compact()
     return read_directory(spark, folder)

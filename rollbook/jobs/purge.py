@@ -9,6 +9,7 @@ from rollbook.operators.grouping import labels
 from rollbook.operators.joins import drop_matching, keep_matching, union_all
 from rollbook.plans.changes import CHANGE_ORDER, is_delete, latest_changes
 from rollbook.plans.cohort import ENROLMENT_ID, enrolments
+from rollbook.sources.paths import SharedPath
 from rollbook.sources.records import Records, Source, open_records
 from rollbook.sources.scratch import materialize, output_folder
 from rollbook.sources.versions import publish_once
@@ -53,9 +54,13 @@ def deleted_person_purge(
     Returns one row per table, with its rows before, removed and after.
 
     An output folder holds one purge. Its ids are fixed first, and every copy is made from the
-    untouched inputs, so a resumed run removes the same people from the tables still missing.
+    untouched inputs, so a resumed run removes the same people from the tables still missing. A run
+    into a folder whose purge is finished is a `FileExistsError`, as it would miss newer deletes.
     """
     records, folder = open_records(spark, source), output_folder(spark, out_dir)
+    finished = SharedPath(spark, folder) / "_SUCCESS"
+    if finished.exists():
+        raise FileExistsError(f"{folder} holds a finished purge; use a new folder")
     gone = publish_once(spark, folder, "purged_ids.parquet", lambda: deleted_people(records))
 
     def purge(table: str) -> None:
@@ -63,6 +68,7 @@ def deleted_person_purge(
         publish_once(spark, folder, name, lambda: without_people(records, table, gone))
 
     for_each_table(spark, PURGED_TABLES, purge)
+    finished.write_text("")
 
     copies = Records.from_folder(spark, folder)
     rows = union_all(

@@ -5,13 +5,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook import policy
+from rollbook import clock, policy
 from rollbook.analytics.programs import program_term_population
 from rollbook.functions.enrolments import academic_year, season
 from rollbook.functions.text import or_zero
 from rollbook.operators.joins import lookup
 from rollbook.plans.requests import (
-    DEFAULT_AS_OF,
     DEFAULT_REQUEST,
     Request,
     request_times,
@@ -71,13 +70,14 @@ def program_headcount_forecast(
     spark: SparkSession,
     source: Source,
     term: str = DEFAULT_REQUEST.term,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Forecast each program's enrolled headcount for a winter term from the terms before it.
 
     One row per program with students that autumn. `last_winter` and `actual` stand beside the
     `forecast` for comparison, and `actual` takes no part in it.
     """
+    as_of = as_of or clock.now()
     records = open_records(spark, source)
     populations = program_term_population(spark, records, as_of)
     headcounts = lookup(populations, term_calendar(records), ["term"])

@@ -25,7 +25,8 @@ from rollbook.plans.requests import (
     requests_table,
     term_calendar,
 )
-from rollbook.sources.records import Records, Source, open_records
+from rollbook.policy import STANDARD, Policy
+from rollbook.sources.records import Records, Source, open_records, reusable
 
 ENROLMENT_ID = "student_acad_cred_id"
 
@@ -41,9 +42,9 @@ def enrolments(records: Records) -> DataFrame:
     )
 
 
-def is_countable() -> Column:
+def is_countable(policy: Policy = STANDARD) -> Column:
     """Whether an enrolment names a person and is at a level that counts."""
-    return F.col("person_id").isNotNull() & is_counted_level()
+    return F.col("person_id").isNotNull() & is_counted_level(policy.levels)
 
 
 def listed_term_enrolments(records: Records, where: Column) -> DataFrame:
@@ -51,20 +52,24 @@ def listed_term_enrolments(records: Records, where: Column) -> DataFrame:
     return keep_matching(enrolments(records).where(where), term_calendar(records), ["term"])
 
 
-def countable_enrolments(records: Records, where: Column | None = None) -> DataFrame:
+def countable_enrolments(
+    records: Records, where: Column | None = None, policy: Policy = STANDARD
+) -> DataFrame:
     """The countable enrolments of listed terms that pass `where`, whatever their status."""
-    countable = is_countable()
+    countable = is_countable(policy)
     return listed_term_enrolments(records, countable if where is None else countable & where)
 
 
-def active_enrolment_ids(statuses: DataFrame) -> DataFrame:
+def active_enrolment_ids(statuses: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """The ids of the enrolments whose current status is active, possibly repeated."""
-    return statuses.where(is_current() & is_active_status()).select(ENROLMENT_ID)
+    is_active = is_active_status(policy.active_statuses)
+    return statuses.where(is_current() & is_active).select(ENROLMENT_ID)
 
 
-def keep_active(records: Records, rows: DataFrame) -> DataFrame:
+def keep_active(records: Records, rows: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """The enrolments among `rows` whose current status is active."""
-    return keep_matching(rows, active_enrolment_ids(records["stc_statuses"]), [ENROLMENT_ID])
+    active = active_enrolment_ids(records["stc_statuses"], policy)
+    return keep_matching(rows, active, [ENROLMENT_ID])
 
 
 def with_active_flag(records: Records, rows: DataFrame) -> DataFrame:
@@ -74,9 +79,17 @@ def with_active_flag(records: Records, rows: DataFrame) -> DataFrame:
     return flagged.fillna(False, ["active"])
 
 
-def active_enrolments(records: Records, where: Column | None = None) -> DataFrame:
+def active_enrolments(
+    records: Records, where: Column | None = None, policy: Policy = STANDARD
+) -> DataFrame:
     """The countable enrolments that are active now. Repeated rows are still there."""
-    return keep_active(records, countable_enrolments(records, where))
+    return keep_active(records, countable_enrolments(records, where, policy), policy)
+
+
+@reusable("student_acad_cred", "stc_statuses", "terms")
+def _active_by_term(records: Records) -> DataFrame:
+    """All active enrolments, in an order that lets a scan skip the terms nobody asks for."""
+    return active_enrolments(records).sortWithinPartitions("term")
 
 
 def attendance(records: Records, where: Column | None = None) -> DataFrame:
@@ -90,10 +103,10 @@ def is_requested(request: Request, times: dict[str, Column]) -> Column:
     return counts_towards(main_term, nc_term, times["term_start"], times["term_end"])
 
 
-def cohort(records: Records, request: Request) -> DataFrame:
+def cohort(records: Records, request: Request, policy: Policy = STANDARD) -> DataFrame:
     """The members table of one request."""
     times = request_times(records, request)
-    people = active_enrolments(records, is_requested(request, times)).select("person_id")
+    people = active_enrolments(records, is_requested(request, times), policy).select("person_id")
     return people.distinct().withColumns(times)
 
 
@@ -107,8 +120,12 @@ def requested_enrolments(
     """
     terms_asked_for = F.array_distinct(F.array("main_term", "nc_term"))
     by_term = requests.withColumn("term", F.explode(terms_asked_for))
-    wanted = keep_matching(countable_enrolments(records, where), by_term, ["term"])
-    paired = lookup(keep_active(records, wanted), by_term, ["term"])
+    if records.is_reusing:
+        active = _active_by_term(records).where(F.lit(True) if where is None else where)
+    else:
+        wanted = keep_matching(countable_enrolments(records, where), by_term, ["term"])
+        active = keep_active(records, wanted)
+    paired = lookup(active, by_term, ["term"])
     main_terms = term_calendar(records).withColumnRenamed("term", "main_term")
     belongs = counts_towards(*map(F.col, ("main_term", "nc_term", "term_start", "term_end")))
     return lookup(paired, main_terms, ["main_term"]).where(belongs)
@@ -141,14 +158,17 @@ def term_cohorts(records: Records, as_of: datetime, where: Column | None = None)
 
 
 def active_cohort(
-    spark: SparkSession, source: Source, request: Request = DEFAULT_REQUEST
+    spark: SparkSession,
+    source: Source,
+    request: Request = DEFAULT_REQUEST,
+    policy: Policy = STANDARD,
 ) -> DataFrame:
     """Find the people who are actively enrolled in a term, before any are withheld.
 
     One row per `person_id`, whether or not it is in the person table. Students of the non-credit
     term count if their course starts during the main term.
     """
-    return cohort(open_records(spark, source), request).select("person_id")
+    return cohort(open_records(spark, source), request, policy).select("person_id")
 
 
 def current_entry(spark: SparkSession, source: Source) -> DataFrame:

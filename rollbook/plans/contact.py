@@ -1,33 +1,29 @@
 """The address and the phone number that the directory prints for a person."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook import policy
 from rollbook.functions.phones import is_printable_phone, phone_priority
 from rollbook.functions.text import or_blank
 from rollbook.operators.grouping import first_per_group
 from rollbook.operators.joins import attach_all, lookup
 from rollbook.plans.people import people
-from rollbook.sources.records import Records, Source, open_records
+from rollbook.policy import STANDARD, Policy
+from rollbook.sources.records import Records, Source, open_records, reusable
 
 ADDRESS_COLUMNS = ["address_line1", "address_line2", "city", "state", "zip", "country"]
 
 
-def with_country_name(
-    records: Records, rows: DataFrame, domestic: Sequence[str] = policy.DOMESTIC_COUNTRIES
-) -> DataFrame:
+def with_country_name(records: Records, rows: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """Add `country_name` for the code in `country`; null for a domestic or unknown code."""
-    foreign = records["countries"].where(~F.col("countries_id").isin(*domestic))
+    foreign = records["countries"].where(~F.col("countries_id").isin(*policy.domestic_countries))
     names = foreign.select(
         F.col("countries_id").alias("country"), F.col("ctry_desc").alias("country_name")
     )
     return lookup(rows, names, ["country"], "left")
 
 
-def with_address(records: Records, persons: DataFrame) -> DataFrame:
+def with_address(records: Records, persons: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """Swap `preferred_address` for the six printed address columns, blank where there is none.
 
     The address view has no key. A person gets one row for each of their own rows with that
@@ -37,51 +33,54 @@ def with_address(records: Records, persons: DataFrame) -> DataFrame:
     addresses = records["person_addresses_view"].toDF(*keys, *ADDRESS_COLUMNS)
     printed = {name: or_blank(name) for name in ADDRESS_COLUMNS}
     return (
-        with_country_name(records, attach_all(persons, addresses, keys))
+        with_country_name(records, attach_all(persons, addresses, keys), policy)
         .withColumns(printed | {"country": or_blank("country_name")})
         .select(*persons.columns, *ADDRESS_COLUMNS)
         .drop("preferred_address")
     )
 
 
-def printable_phones(records: Records) -> DataFrame:
+def printable_phones(records: Records, policy: Policy = STANDARD) -> DataFrame:
     """The `perphone` rows that may be printed, keyed by `person_id`."""
-    return records["perphone"].where(is_printable_phone()).withColumnRenamed("id", "person_id")
+    printable = is_printable_phone(policy.excluded_phone_types)
+    return records["perphone"].where(printable).withColumnRenamed("id", "person_id")
 
 
-def best_phone_rows(records: Records) -> DataFrame:
+def best_phone_rows(records: Records, policy: Policy = STANDARD) -> DataFrame:
     """Each person's printed `perphone` row: the best type, and then the lowest position."""
-    return first_per_group(printable_phones(records), ["person_id"], [phone_priority(), "pos"])
+    order = [phone_priority(policy.ranked_phone_types), "pos"]
+    return first_per_group(printable_phones(records, policy), ["person_id"], order)
 
 
-def chosen_phones(records: Records) -> DataFrame:
+@reusable("perphone")
+def chosen_phones(records: Records, policy: Policy = STANDARD) -> DataFrame:
     """The printed `phone` and its `phone_type` for everyone who has one."""
-    return best_phone_rows(records).select(
+    return best_phone_rows(records, policy).select(
         "person_id",
         F.col("personal_phone_number").alias("phone"),
         F.col("personal_phone_type").alias("phone_type"),
     )
 
 
-def with_phone(records: Records, persons: DataFrame) -> DataFrame:
+def with_phone(records: Records, persons: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """Add the printed `phone`, blank where there is none."""
-    phones = chosen_phones(records).select("person_id", "phone")
+    phones = chosen_phones(records, policy).select("person_id", "phone")
     return persons.join(phones, "person_id", "left").withColumn("phone", or_blank("phone"))
 
 
-def preferred_address(spark: SparkSession, source: Source) -> DataFrame:
+def preferred_address(spark: SparkSession, source: Source, policy: Policy = STANDARD) -> DataFrame:
     """Give everyone their own preferred address, naming the country only if it is foreign.
 
     One row per matching address row, or one blank row for a person without any.
     """
     records = open_records(spark, source)
-    return with_address(records, people(records).select("person_id", "preferred_address"))
+    return with_address(records, people(records).select("person_id", "preferred_address"), policy)
 
 
-def best_phone(spark: SparkSession, source: Source) -> DataFrame:
+def best_phone(spark: SparkSession, source: Source, policy: Policy = STANDARD) -> DataFrame:
     """Choose one phone number per person: an unlisted type, else home, else mobile.
 
     Fax, business and untyped numbers are never chosen, and the lowest list position settles ties.
     People without a printable number have no row.
     """
-    return chosen_phones(open_records(spark, source))
+    return chosen_phones(open_records(spark, source), policy)

@@ -10,6 +10,7 @@ from rollbook.plans.contact import ADDRESS_COLUMNS, with_address, with_phone
 from rollbook.plans.people import listed_people
 from rollbook.plans.programs import with_program
 from rollbook.plans.requests import DEFAULT_REQUEST, Request
+from rollbook.policy import STANDARD, Policy
 from rollbook.sources.records import Records, Source, open_records
 from rollbook.sources.schemas import DATE, INT, TEXT
 
@@ -36,14 +37,19 @@ RELEASED_COLUMNS = dict.fromkeys(LABELS, TEXT) | {"birthdate": DATE, "age": INT}
 RELEASE_ORDER = ["catalog_title", "last_name", "first_name", "person_id", *ADDRESS_COLUMNS]
 
 
-def directory_rows(records: Records, members: DataFrame) -> DataFrame:
-    """The unsorted directory of a members table, still with person ids and sort columns.
+def printed_rows(records: Records, placed: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+    """The directory rows of members who have been given their program.
 
     Program, person and phone all join on the person id and share one partitioning. The address
     comes last, since it needs another key and is the only step that can multiply rows.
     """
-    listed = listed_people(records, with_program(records, members))
-    return with_address(records, with_phone(records, listed))
+    listed = listed_people(records, placed, policy)
+    return with_address(records, with_phone(records, listed, policy), policy)
+
+
+def directory_rows(records: Records, members: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+    """The unsorted directory of a members table, still with person ids and sort columns."""
+    return printed_rows(records, with_program(records, members), policy)
 
 
 def in_release_order(rows: DataFrame, *keys: str) -> DataFrame:
@@ -54,23 +60,30 @@ def in_release_order(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def directory_extract(
-    spark: SparkSession, source: Source, request: Request = DEFAULT_REQUEST
+    spark: SparkSession,
+    source: Source,
+    request: Request = DEFAULT_REQUEST,
+    policy: Policy = STANDARD,
 ) -> DataFrame:
     """Answer a public-records request for directory information, sorted by program and name.
 
     Lists the enrolled adults who have not opted out, in the 14 columns of `LABELS` and without
     ids. A person has one row per matching address row, or one if there is none. Missing values are
-    blank, except for the two names. An unknown term gives no rows.
+    blank, except for the two names. An unknown term gives no rows. `policy` holds every code list
+    and the minimum age.
     """
     records = open_records(spark, source)
-    return in_release_order(directory_rows(records, cohort(records, request)))
+    return in_release_order(directory_rows(records, cohort(records, request, policy), policy))
 
 
 def directory_extract_main_term_only(
-    spark: SparkSession, source: Source, request: Request = DEFAULT_REQUEST
+    spark: SparkSession,
+    source: Source,
+    request: Request = DEFAULT_REQUEST,
+    policy: Policy = STANDARD,
 ) -> DataFrame:
     """Answer a request without its non-credit term.
 
     Enrolments at the non-credit level still count if they are in the main term.
     """
-    return directory_extract(spark, source, replace(request, nc_term=None))
+    return directory_extract(spark, source, replace(request, nc_term=None), policy)

@@ -5,10 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook import policy
+from rollbook import clock
 from rollbook.functions.dates import moment
 from rollbook.functions.people import age_years, birthdate_and_age, display_name, is_releasable
-from rollbook.plans.requests import DEFAULT_AS_OF
+from rollbook.policy import STANDARD, Policy
 from rollbook.sources.records import Records, Source, open_records
 
 
@@ -17,41 +17,40 @@ def people(records: Records) -> DataFrame:
     return records["person"].withColumnRenamed("id", "person_id")
 
 
-def listed_people(records: Records, members: DataFrame) -> DataFrame:
+def listed_people(records: Records, members: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """The members who may be released, with printed name and age and `preferred_address`."""
     as_of = F.col("as_of")
     return (
         members.join(people(records), "person_id")
-        .where(is_releasable(as_of))
+        .where(is_releasable(as_of, policy))
         .select(*members.columns, *display_name(), *birthdate_and_age(as_of), "preferred_address")
     )
 
 
 def display_name_and_age(
-    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, as_of: datetime | None = None
 ) -> DataFrame:
     """Show the name, birth date and age that would be printed for everyone, withheld or not.
 
     One row per person. Names are neither trimmed nor recased, and a future birth date gives an age
     of zero or less.
     """
+    as_of = as_of or clock.now()
     everyone = people(open_records(spark, source))
     return everyone.select("person_id", *display_name(), *birthdate_and_age(moment(as_of)))
 
 
 def releasable(
-    spark: SparkSession,
-    source: Source,
-    as_of: datetime = DEFAULT_AS_OF,
-    adult_age: int = policy.ADULT_AGE,
+    spark: SparkSession, source: Source, as_of: datetime | None = None, policy: Policy = STANDARD
 ) -> DataFrame:
     """Keep the people, enrolled or not, who are known adults and have not opted out.
 
     One row per such person, with their `age`. A missing birth date withholds a person.
     """
+    as_of = as_of or clock.now()
     now = moment(as_of)
     return (
         people(open_records(spark, source))
-        .where(is_releasable(now, adult_age))
+        .where(is_releasable(now, policy))
         .select("person_id", age_years(F.col("birth_date"), now).alias("age"))
     )

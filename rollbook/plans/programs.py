@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook import clock
 from rollbook.functions.dates import moment
 from rollbook.functions.enrolments import is_current
 from rollbook.functions.programs import (
@@ -18,8 +19,8 @@ from rollbook.functions.text import or_blank
 from rollbook.operators.grouping import first_per_group
 from rollbook.operators.joins import lookup, summarise_details
 from rollbook.operators.sequences import Sequences
-from rollbook.plans.requests import DEFAULT_AS_OF, DEFAULT_REQUEST, Request, request_times
-from rollbook.sources.records import Records, Source, open_records
+from rollbook.plans.requests import DEFAULT_REQUEST, Request, request_times
+from rollbook.sources.records import Records, Source, open_records, reusable
 
 PROGRAM_KEY = "student_programs_id"
 
@@ -50,6 +51,7 @@ def dated_programs(records: Records) -> DataFrame:
     )
 
 
+@reusable("student_programs", "stpr_dates", "acad_programs")
 def catalogued_programs(records: Records) -> DataFrame:
     """The dated student programs with their catalog entries."""
     return lookup(dated_programs(records), catalog(records), ["program_code"])
@@ -87,6 +89,7 @@ def _relevance() -> list[Column]:
 
 def programs_for(records: Records, request: Request) -> DataFrame:
     """The valid programs, each with the request's times."""
+    request = request.timed()
     return programs_valid_at(records, request.as_of).withColumns(request_times(records, request))
 
 
@@ -109,13 +112,14 @@ def with_program(records: Records, members: DataFrame) -> DataFrame:
 
 
 def valid_programs(
-    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, as_of: datetime | None = None
 ) -> DataFrame:
     """Keep the student programs that started while their catalog entry was in force.
 
     One row per program key, with its person, code, title and current dates. An open catalog entry
     is in force until `as_of`, so a program that starts later is not valid yet.
     """
+    as_of = as_of or clock.now()
     return programs_valid_at(open_records(spark, source), as_of)
 
 

@@ -1,12 +1,13 @@
 """Directory requests and the term calendar that they refer to."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook import clock
 from rollbook.functions.dates import moment
 from rollbook.operators.joins import lookup
 from rollbook.sources.records import Records, Source, open_records
@@ -17,18 +18,20 @@ class Request:
     """What a requester asks for.
 
     `nc_term` adds non-credit students whose course starts during `term`. `as_of` is the "now"
-    for ages and open-ended periods; it does not rewind statuses.
+    for ages and open-ended periods, by default the time of the run; it does not rewind statuses.
     """
 
     term: str
     nc_term: str | None = None
-    as_of: datetime = field(default_factory=datetime.now)
+    as_of: datetime | None = None
 
+    def timed(self) -> "Request":
+        """This request with the clock read, so that all its further uses agree on the time."""
+        return replace(self, as_of=self.as_of or clock.now())
 
-# What the jobs answer when they are called without a request: winter 2022/23, at the end of
-# February.
-DEFAULT_REQUEST = Request("W22/23", "N22/23", datetime(2023, 2, 28, 12))
-DEFAULT_AS_OF = DEFAULT_REQUEST.as_of
+
+# What the jobs answer when they are called without a request: winter 2022/23, at the present time.
+DEFAULT_REQUEST = Request("W22/23", "N22/23")
 
 
 def term_calendar(records: Records) -> DataFrame:
@@ -49,7 +52,8 @@ def request_times(records: Records, request: Request) -> dict[str, Column]:
     if len(listed) > 1:
         raise ValueError(f"term {request.term} is listed more than once")
     start, end = (listed[0].term_start, listed[0].term_end) if listed else (None, None)
-    return {"term_start": moment(start), "term_end": moment(end), "as_of": moment(request.as_of)}
+    as_of = request.timed().as_of
+    return {"term_start": moment(start), "term_end": moment(end), "as_of": moment(as_of)}
 
 
 def requests_table(spark: SparkSession, requests: Mapping[int, Request]) -> DataFrame:
@@ -59,7 +63,7 @@ def requests_table(spark: SparkSession, requests: Mapping[int, Request]) -> Data
             F.lit(request_id).cast("long").alias("request_id"),
             F.lit(request.term).cast("string").alias("term"),
             F.lit(request.nc_term).cast("string").alias("nc_term"),
-            moment(request.as_of).alias("as_of"),
+            moment(request.timed().as_of).alias("as_of"),
         )
         for request_id, request in requests.items()
     ]

@@ -1,5 +1,7 @@
 """The codes and limits that decide who is listed and what is printed about them."""
 
+from dataclasses import dataclass
+
 # Academic levels that count as enrolment: credit and non-credit.
 COUNTED_LEVELS = ("C", "N")
 NONCREDIT_LEVEL = "N"
@@ -30,3 +32,20 @@ AUTUMN, WINTER, SUMMER, NONCREDIT_YEAR = "F", "W", "S", "N"
 
 # Published headcounts below this are hidden.
 SMALLEST_PUBLISHED_COUNT = 5
+
+
+@dataclass(frozen=True)
+class Policy:
+    """The code lists and the age limit of one run of the directory."""
+
+    levels: tuple[str, ...] = COUNTED_LEVELS
+    active_statuses: tuple[str, ...] = ACTIVE_STATUSES
+    excluded_phone_types: tuple[str, ...] = EXCLUDED_PHONE_TYPES
+    ranked_phone_types: tuple[str, ...] = RANKED_PHONE_TYPES
+    domestic_countries: tuple[str, ...] = DOMESTIC_COUNTRIES
+    directory_flags: tuple[str, ...] = DIRECTORY_OPT_OUT_FLAGS
+    privacy_flags: tuple[str, ...] = PRIVACY_HOLD_FLAGS
+    minimum_age: int = ADULT_AGE
+
+
+STANDARD = Policy()

@@ -8,11 +8,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook import clock
 from rollbook.functions.dates import moment
 from rollbook.functions.people import is_releasable
 from rollbook.operators.bloom import BloomFilter
 from rollbook.plans.cohort import enrolments
-from rollbook.plans.requests import DEFAULT_AS_OF
 from rollbook.sources.records import Source, open_records
 from rollbook.sources.schemas import LONG, schema
 from rollbook.sources.scratch import output_folder
@@ -35,12 +35,13 @@ def load_screen(spark: SparkSession, folder: str) -> BloomFilter:
 
 
 def approx_suppression_screen(
-    spark: SparkSession, source: Source, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, out_dir: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Store the do-not-release screen and test every enrolled id against it.
 
     It withholds every protected person, and about four in a thousand of the others.
     """
+    as_of = as_of or clock.now()
     records, folder = open_records(spark, source), output_folder(spark, out_dir)
     store_screen(records["person"], folder, as_of)
     enrolled = enrolments(records).select("person_id").dropna().distinct()

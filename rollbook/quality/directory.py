@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook import clock
 from rollbook.functions.dates import moment
 from rollbook.functions.phones import phone_priority
 from rollbook.functions.programs import offered_until, split_program_key
@@ -14,17 +15,18 @@ from rollbook.plans.cohort import cohort
 from rollbook.plans.contact import printable_phones
 from rollbook.plans.directory import directory_rows
 from rollbook.plans.programs import PROGRAM_KEY, catalog, current_dates
-from rollbook.plans.requests import DEFAULT_AS_OF, DEFAULT_REQUEST, Request
+from rollbook.plans.requests import DEFAULT_REQUEST, Request
 from rollbook.sources.records import Source, open_records
 
 
 def rejected_programs(
-    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, as_of: datetime | None = None
 ) -> DataFrame:
     """List the student programs that the directory ignores, with the first reason that applies.
 
     One row per such key, so that records staff can repair it.
     """
+    as_of = as_of or clock.now()
     records = open_records(spark, source)
     keys = records["student_programs"].select(PROGRAM_KEY, *split_program_key())
     entries = catalog(records).withColumn("catalogued", F.lit(True))

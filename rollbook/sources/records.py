@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.sources.schemas import SCHEMAS, check_schema
+from rollbook.sources.scratch import materialize
 
 # Parquet reads an absent column as null. In these tables a null flag means "may be released",
 # so their files are always inspected first.
@@ -26,8 +28,9 @@ def _declared(table: str, rows: DataFrame) -> DataFrame:
 class Records:
     """The source tables by name: `records["person"]`. A table is opened on first use."""
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    def __init__(self, open_table: Callable[[str], DataFrame], shelf: dict | None = None):
         self._open_table = open_table
+        self._shelf = shelf
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
@@ -63,6 +66,41 @@ class Records:
         others = Records.from_frames(**tables)
         return Records(lambda table: others[table] if table in tables else self[table])
 
+    def reusing(self, shelf: dict) -> Records:
+        """These records for a run of many steps, which keeps what it has prepared on `shelf`."""
+        return Records(self.__getitem__, shelf)
+
+    @property
+    def is_reusing(self) -> bool:
+        return self._shelf is not None
+
+    def prepared(self, store: Callable[..., DataFrame], *tables: str, args: tuple = ()) -> DataFrame:
+        """`store(self, *args)`, which is called again only if the files of `tables` have changed."""
+        files = [sorted(self[table].inputFiles()) for table in tables]
+        stored_from, rows = self._shelf.get((store, args), (None, None))
+        if stored_from != files:
+            rows = store(self, *args)
+            self._shelf[store, args] = files, rows
+        return rows
+
+
+def reusable(*tables: str) -> Callable:
+    """Mark a function of the records as one whose result `reusing` records compute only once."""
+
+    def mark(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        def store(records: Records, *args) -> DataFrame:
+            return materialize(build(records, *args))
+
+        @wraps(build)
+        def built_or_reused(records: Records, *args) -> DataFrame:
+            if not records.is_reusing:
+                return build(records, *args)
+            return records.prepared(store, *tables, args=args)
+
+        return built_or_reused
+
+    return mark
+
 
 Source = str | Records
 

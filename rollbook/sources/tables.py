@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +27,8 @@ class MergeTable:
     row or a sum. It must give the same result however the rows are split up and combined again.
     Each merge then only adds a segment, and reading combines the segments. Once there are
     `MAX_SEGMENTS`, a merge also absorbs the newest of them.
+
+    A winning row that fails `is_present` removes its key, and is itself dropped by `compact`.
     """
 
     def __init__(
@@ -36,20 +38,14 @@ class MergeTable:
         schema: StructType,
         keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
+        is_present: Column | None = None,
     ):
         self._spark = spark
         self._versions = VersionedFolder(spark, root)
         self._schema = schema
         self._keys = list(keys)
         self._combine = lambda rows: combine(rows).select(*schema.names)
-        self._pinned: dict = {}
-
-    def pin(self, **parameters) -> None:
-        """Refuse to go on with a table that was begun with other values of these parameters."""
-        begun_with = self._versions.notes().get("parameters", parameters)
-        if begun_with != parameters:
-            raise ValueError(f"this table was begun with {begun_with}; use a new folder")
-        self._pinned = {"parameters": parameters}
+        self._is_present = F.lit(True) if is_present is None else is_present
 
     def merges(self) -> int:
         """How many merges the table has had."""
@@ -61,18 +57,40 @@ class MergeTable:
 
     def merge(self, rows: DataFrame, **progress) -> None:
         """Merge `rows`, already combined among themselves, and record `progress` in one step."""
-        self._publish(rows.select(*self._schema.names), self._segments_to_absorb, progress)
+        rows = rows.select(*self._schema.names)
+        absorbed = self._segments_to_absorb(self._versions.notes().get("segments", {}))
+        if absorbed:
+            rows = self._combine(rows.unionByName(self._read_segments(absorbed)))
+        self._publish(rows, absorbed, progress)
 
     def compact(self) -> None:
         """Rewrite the table as one segment, after which no older version is needed any more."""
-        if self.merges():
-            self._publish(no_rows(self._spark, self._schema), list, {})
-
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or just those whose key occurs in `only`."""
-        segments = list(self._versions.notes().get("segments", {}))
+        if len(self._segments()) > 1:
+            self._publish(self.read(), self._segments(), {})
+
+    def compact_if_worthwhile(self) -> None:
+        """Compact if so many keys have changed that every read would shuffle the whole table."""
+        if not is_small(self._read_segments(self._segments()[1:]).select(*self._keys)):
+            self.compact()
+
+    def read(self, only: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """The table's rows, or just those that pass `where` and agree with a row of `only`.
+
+        `only` has some or all of the key columns. `where` is pushed into the scans, so whenever it
+        holds for a row, it must hold for the later rows of that key too.
+        """
+        segments = self._segments()
+        if only is None and where is None:
+            return self._combined(segments).where(self._is_present)
+        rows = self._read_segments(segments).where(F.lit(True) if where is None else where)
         if only is not None:
-            return self._combine(keep_matching(self._read_segments(segments), only, self._keys))
+            rows = keep_matching(rows, only, [key for key in self._keys if key in only.columns])
+        return (self._combine(rows) if len(segments) > 1 else rows).where(self._is_present)
+
+    def _segments(self) -> list[str]:
+        return list(self._versions.notes().get("segments", {}))
+
+    def _combined(self, segments: Sequence[str]) -> DataFrame:
         base, recent = self._read_segments(segments[:1]), self._read_segments(segments[1:])
         if len(segments) < 2:
             return base
@@ -82,21 +100,15 @@ class MergeTable:
         changed = self._combine(keep_matching(base, recent, self._keys).unionByName(recent))
         return changed.unionByName(drop_matching(base, recent, self._keys))
 
-    def _publish(
-        self, rows: DataFrame, to_absorb: Callable[[dict[str, int]], list[str]], progress: dict
-    ) -> None:
+    def _publish(self, rows: DataFrame, absorbed: Sequence[str], progress: dict) -> None:
         with self._versions.next_version() as draft:
             notes = draft.notes
             segments = notes.get("segments", {})
-            absorbed = to_absorb(segments)
-            if absorbed:
-                rows = self._combine(rows.unionByName(self._read_segments(absorbed)))
             rows.write.parquet(str(draft.path))
             kept = {name: size for name, size in segments.items() if name not in absorbed}
             notes["segments"] = kept | {notes["version"]: draft.path.size()}
             notes["merges"] = notes.get("merges", 0) + 1
             notes["progress"] = notes.get("progress", {}) | progress
-            notes.update(self._pinned)
 
     def _read_segments(self, segments: Sequence[str]) -> DataFrame:
         if not segments:

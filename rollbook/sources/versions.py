@@ -10,10 +10,12 @@ import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook import clock
 from rollbook.sources.paths import OwnFolder, SharedPath
 
 _NOTES = "_notes.json"
@@ -55,6 +57,39 @@ def publishing(spark: SparkSession, root: str, name: str) -> Iterator[Publicatio
         draft.publish_as(SharedPath(spark, root) / name)
 
 
+@contextmanager
+def replacing(spark: SparkSession, root: str, name: str) -> Iterator[Publication]:
+    """Like `publishing`, but an earlier `root/name` first moves aside, into `root/_superseded`."""
+    with publishing(spark, root, name) as draft:
+        yield draft
+        earlier, archive = SharedPath(spark, root) / name, SharedPath(spark, root) / "_superseded"
+        if earlier.exists():
+            earlier.move_to(archive / f"{datetime.now():%Y%m%d-%H%M%S-%f}")
+
+
+def fixed_parameters(spark: SparkSession, root: str, **parameters) -> None:
+    """Record the parameters of a folder's first run, and refuse later runs with other values."""
+    for name, value in parameters.items():
+        if (first := _first_value(spark, root, name, value)) != value:
+            raise ValueError(f"{root} was begun with {name} {first}; use a new folder")
+
+
+def fixed_time(spark: SparkSession, root: str, as_of: datetime | None) -> datetime:
+    """The time of a folder's first run. A later run may leave `as_of` out, but not change it."""
+    if as_of is not None:
+        fixed_parameters(spark, root, as_of=as_of.isoformat())
+    return datetime.fromisoformat(_first_value(spark, root, "as_of", clock.now().isoformat()))
+
+
+def _first_value(spark: SparkSession, root: str, name: str, value):
+    file = SharedPath(spark, root) / f"_parameters/{name}.json"
+    if not file.exists():
+        with draft_folder(spark, root) as draft:
+            (draft / name).write_text(json.dumps(value))
+            (draft / name).move_to(file)
+    return json.loads(file.read_text())
+
+
 def _version_name(number: int) -> str:
     return f"v{number:06d}"
 

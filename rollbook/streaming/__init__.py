@@ -3,11 +3,11 @@
 from rollbook.streaming.enrolments import (
     stream_active_cohort,
     stream_latest_status,
-    stream_registration_sessions,
     stream_status_counts,
 )
 from rollbook.streaming.people import stream_change_lag, stream_suppression_list
 from rollbook.streaming.requests import stream_request_answers
+from rollbook.streaming.sessions import stream_registration_sessions
 
 __all__ = [
     "stream_active_cohort",

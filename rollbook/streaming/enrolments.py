@@ -1,15 +1,10 @@
 """Tables kept current from the streams of enrolments and their statuses."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.dates import is_later_by
 from rollbook.functions.enrolments import is_active_status
 from rollbook.functions.text import or_false
-from rollbook.operators.joins import lookup, narrow_to
-from rollbook.operators.sequences import Sequences
 from rollbook.plans.cohort import (
     ENROLMENT_ID,
     active_enrolment_ids,
@@ -18,30 +13,26 @@ from rollbook.plans.cohort import (
     is_requested,
 )
 from rollbook.plans.requests import DEFAULT_REQUEST, Request, request_times, term_calendar
-from rollbook.sources.records import Records
 from rollbook.streaming import tables
 from rollbook.streaming.intake import Intake, StreamJob, first_arrivals, merge_once
-
-SESSION_GAP = timedelta(minutes=30)
-
-
-def _owners(records: Records, entries: DataFrame, column: str) -> DataFrame:
-    """The non-null `column` of the enrolments that a batch may refer to, once each."""
-    known = enrolments(records).select(ENROLMENT_ID, column).dropna()
-    return narrow_to(known, entries, [ENROLMENT_ID]).distinct()
+from rollbook.streaming.lookups import with_enrolment_column
 
 
-def _qualified(requested: DataFrame, active: DataFrame) -> DataFrame:
-    """The enrolments of which both the row and an active status have arrived; repeats recur.
+def _newly_qualified(requested: DataFrame, active: DataFrame) -> DataFrame:
+    """Each enrolment once, in the batch by which both its row and an active status have arrived.
 
     One aggregation over both streams needs one state row per enrolment, and combines copies
     before the shuffle. A stream-stream join would keep and multiply every copy.
     """
+    both = requested.unionByName(active, allowMissingColumns=True)
+    time, is_status = F.col("batch_time"), F.col("person_id").isNull()
+    row_came, status_came = F.min(F.when(~is_status, time)), F.min(F.when(is_status, time))
+    is_new = status_came.isNotNull() & (F.greatest(row_came, status_came) == F.max(time))
     return (
-        requested.unionByName(active.withColumn("active", F.lit(True)), allowMissingColumns=True)
+        both.withColumn("batch_time", F.current_timestamp())
         .groupBy(ENROLMENT_ID)
-        .agg(F.max("person_id").alias("person_id"), F.bool_or("active").alias("active"))
-        .where(F.col("person_id").isNotNull() & F.col("active"))
+        .agg(F.max("person_id").alias("person_id"), is_new.alias("new"))
+        .where(F.col("person_id").isNotNull() & F.col("new"))
     )
 
 
@@ -57,6 +48,7 @@ def stream_active_cohort(
     Returns one row per member, with their number of qualifying `enrolments`.
     """
     job = StreamJob(spark, data_dir, out_dir, intake)
+    job.fix(term=request.term, nc_term=request.nc_term)
     arriving = enrolments(job.records.replacing(student_acad_cred=job.read("student_acad_cred")))
     two_terms = term_calendar(job.records).where(F.col("term").isin(request.term, request.nc_term))
     requested = (
@@ -65,16 +57,14 @@ def stream_active_cohort(
         .select(ENROLMENT_ID, "person_id")
     )
     active = active_enrolment_ids(job.read("stc_statuses"))
-    so_far = tables.cohort_enrolments_table(spark, job.folder)
-    so_far.pin(term=request.term, nc_term=request.nc_term)
     members = tables.cohort_table(spark, job.folder)
 
     def land(qualified: DataFrame, batch_id: int) -> None:
-        merge_once(so_far, qualified, batch_id)
-        affected = so_far.read(only=qualified).groupBy("person_id")
-        merge_once(members, affected.agg(F.count("*").alias("enrolments")), batch_id)
+        gained = qualified.groupBy("person_id").agg(F.count("*").alias("enrolments"))
+        merge_once(members, gained, batch_id)
 
-    job.run_on_copies(_qualified(requested, active), land)
+    job.run_on_copies(_newly_qualified(requested, active), land)
+    members.compact_if_worthwhile()
     return members.read()
 
 
@@ -93,6 +83,7 @@ def stream_latest_status(
         merge_once(table, tables.latest_entries(entries), batch_id)
 
     job.run(job.read("stc_statuses"), land)
+    table.compact_if_worthwhile()
     return table.read().withColumn("is_active", or_false(is_active_status()))
 
 
@@ -119,7 +110,7 @@ def stream_status_counts(
 
     def land(entries: DataFrame, batch_id: int) -> None:
         counts = (
-            lookup(entries, _owners(job.records, entries, "term"), [ENROLMENT_ID])
+            with_enrolment_column(job.records, entries, "term")
             .groupBy("term", "day")
             .agg(
                 F.count_if("active").alias("active_entries"),
@@ -130,56 +121,3 @@ def stream_status_counts(
 
     job.run_on_copies(first_arrivals(dated_entries), land)
     return table.read()
-
-
-def sessions_of(activity: DataFrame, gap: timedelta) -> DataFrame:
-    """Group each person's activity into sessions that end at a pause longer than `gap`.
-
-    Spark's session windows would need a watermark, and would hold a busy person in one task.
-    """
-    time, previous = F.col("time"), F.col("previous")
-    timelines = (
-        Sequences.of(activity, ["person_id"], [time, ENROLMENT_ID, "pos"])
-        .with_previous("previous", time)
-        .with_running_total("session_no", or_false(is_later_by(time, previous, gap)).cast("int"))
-    )
-    return (
-        timelines.rows.groupBy("person_id", "session_no")
-        .agg(
-            F.min(time).alias("session_start"),
-            F.max(time).alias("session_end"),
-            F.count("*").alias("entries"),
-            F.count_distinct(ENROLMENT_ID).alias("enrolments"),
-        )
-        .drop("session_no")
-    )
-
-
-def stream_registration_sessions(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    gap: timedelta = SESSION_GAP,
-    intake: Intake = Intake(),
-) -> DataFrame:
-    """Group each person's streamed status changes into registration sessions.
-
-    Returns one row per session, with its first and last time and its numbers of entries and
-    enrolments. A pause longer than `gap` ends a session.
-
-    A late entry can join two sessions, so a batch rebuilds the sessions of the people in it.
-    """
-    job = StreamJob(spark, data_dir, out_dir, intake)
-    activity = tables.activity_table(spark, job.folder)
-    sessions = tables.sessions_table(spark, job.folder)
-    sessions.pin(gap_seconds=gap.total_seconds())
-
-    def land(entries: DataFrame, batch_id: int) -> None:
-        owners = _owners(job.records, entries, "person_id")
-        merge_once(activity, lookup(entries, owners, [ENROLMENT_ID]).distinct(), batch_id)
-        rebuilt = sessions_of(activity.read(only=owners if batch_id else None), gap)
-        merge_once(sessions, rebuilt.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
-
-    entries = job.read("stc_statuses").withColumnRenamed("stc_status_date", "time")
-    job.run_on_copies(entries.dropna(subset=["time"]).drop("stc_status"), land)
-    return sessions.read().drop("batch")

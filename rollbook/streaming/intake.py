@@ -17,6 +17,7 @@ from rollbook.sources.records import Records, table_path
 from rollbook.sources.schemas import SCHEMAS, check_schema
 from rollbook.sources.scratch import materialized, output_folder
 from rollbook.sources.tables import MergeTable
+from rollbook.sources.versions import fixed_parameters
 
 # State gets one partition per core, and more for a large backlog.
 BACKLOG_BYTES_PER_PARTITION = 64 * 1024**2
@@ -70,11 +71,19 @@ class StreamJob:
         self._data_dir = str(data_dir)
         self._intake = intake
         self._backlog_bytes = 0
+        self._shelf: dict = {}
+
+    def fix(self, **parameters) -> None:
+        """Refuse to go on with a folder that was begun with other values of these parameters."""
+        fixed_parameters(self._spark, self.folder, **parameters)
 
     @property
     def records(self) -> Records:
-        """The static tables, opened anew so that a long-running job sees their latest files."""
-        return Records.from_folder(self._spark, self._data_dir)
+        """The static tables, opened anew so that a long-running job sees their latest files.
+
+        What a batch prepares from them serves all later batches, until those files change.
+        """
+        return Records.from_folder(self._spark, self._data_dir).reusing(self._shelf)
 
     def read(self, table: str) -> DataFrame:
         """A source table as a stream with its declared schema."""

@@ -5,22 +5,23 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook import clock
 from rollbook.functions.dates import is_later_by, moment
 from rollbook.functions.people import has_directory_opt_out, has_privacy_hold, is_minor
 from rollbook.plans.changes import as_first_changes, is_delete, latest_changes, opts_out
-from rollbook.plans.requests import DEFAULT_AS_OF
 from rollbook.streaming import tables
 from rollbook.streaming.intake import Intake, StreamJob, first_arrivals, merge_once
 
 LATE_AFTER = timedelta(hours=24)
 
 
-def read_suppression_list(spark: SparkSession, folder: str, as_of: datetime) -> DataFrame:
-    """The ids that must not be released, from the folder of `stream_suppression_list`.
+def read_suppression_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The ids that must not be released, from the folder of `stream_suppression_list`."""
+    return tables.suppression_list_table(spark, folder).read().drop("merge_no")
 
-    The stored table also remembers those who may be, so that a late opt-out cannot override a
-    newer opt-in. Ages are taken on reading, so minors leave the list on their birthday.
-    """
+
+def _list_edits(states: DataFrame, listed: DataFrame, as_of: datetime) -> DataFrame:
+    """The rows that bring `listed` in line with `states`. A null reason takes an id off."""
     reason = (
         F.when(is_delete(), "deleted")
         .when(has_directory_opt_out(), "directory_flag")
@@ -28,33 +29,51 @@ def read_suppression_list(spark: SparkSession, folder: str, as_of: datetime) ->
         .when(F.col("birth_date").isNull(), "no_birth_date")
         .when(is_minor(moment(as_of)), "minor")
     )
-    return (
-        tables.privacy_state_table(spark, folder)
-        .read()
-        .select(F.col("id").alias("person_id"), reason.alias("reason"), "change_id")
-        .where(F.col("reason").isNotNull())
-    )
+    entry = F.when(F.col("reason").isNotNull(), F.struct("reason", "change_id"))
+    wanted = states.select(F.col("id").alias("person_id"), reason.alias("reason"), "change_id")
+    compared = wanted.join(listed.select("person_id", entry.alias("stored")), "person_id", "left")
+    return compared.where(~entry.eqNullSafe(F.col("stored")))
 
 
 def stream_suppression_list(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     intake: Intake = Intake(),
 ) -> DataFrame:
     """Keep a live do-not-release list, starting from `person` and following its changes.
 
     Returns one row per id that must not be released, with the first `reason` that applies and the
-    change behind it. People who opt in again leave the list.
+    change behind it. People who opt in again leave the list, and so do minors, with the first run
+    or batch from their birthday on. A second table remembers everyone's winning change, so that a
+    late opt-out cannot override a newer opt-in.
     """
     job = StreamJob(spark, data_dir, out_dir, intake)
-    table = tables.privacy_state_table(spark, job.folder)
-    if not table.merges():
-        table.merge(as_first_changes(job.records["person"]))
-    changes = job.read("person_changes").select(*tables.PRIVACY_STATE.names)
-    job.run(changes, lambda batch, batch_id: merge_once(table, latest_changes(batch), batch_id))
-    return read_suppression_list(spark, job.folder, as_of)
+    states = tables.privacy_state_table(spark, job.folder)
+    listed = tables.suppression_list_table(spark, job.folder)
+
+    def edit_list(time: datetime, changed: DataFrame | None = None) -> None:
+        stored = listed.read(only=None if changed is None else changed.toDF("person_id"))
+        edits = _list_edits(states.read(only=changed), stored, time)
+        listed.merge(edits.withColumn("merge_no", F.lit(listed.merges())), day=str(time.date()))
+
+    def follow_the_calendar() -> datetime:
+        time = as_of or clock.now()
+        if listed.progress().get("day") != str(time.date()):
+            edit_list(time)
+        return time
+
+    def land(changes: DataFrame, batch_id: int) -> None:
+        merge_once(states, latest_changes(changes), batch_id)
+        edit_list(follow_the_calendar(), changes.select("id"))
+
+    if not states.merges():
+        states.merge(as_first_changes(job.records["person"]))
+    follow_the_calendar()
+    job.run_on_copies(job.read("person_changes").select(*tables.PRIVACY_STATE.names), land)
+    listed.compact()
+    return read_suppression_list(spark, job.folder)
 
 
 def stream_change_lag(

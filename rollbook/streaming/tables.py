@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.functions.enrolments import recency
-from rollbook.operators.grouping import last_per_group, newest_rows
+from rollbook.operators.grouping import last_per_group
 from rollbook.plans.changes import latest_changes
 from rollbook.plans.cohort import ENROLMENT_ID
 from rollbook.sources.schemas import DATE, INT, LONG, SCHEMAS, TEXT, TIME, schema
 from rollbook.sources.tables import MergeTable
 
+SESSION_KEY = ["person_id", "session_start"]
+
 PRIVACY_STATE = schema(
     id=TEXT,
     op=TEXT,
@@ -37,17 +39,9 @@ def _totals(spark: SparkSession, path: str, keys: StructType, *counts: str) -> M
     return MergeTable(spark, path, columns, keys.names, add_up)
 
 
-def cohort_enrolments_table(spark: SparkSession, folder: str) -> MergeTable:
-    """The enrolments that qualify someone for the cohort."""
-    columns = schema(person_id=TEXT, student_acad_cred_id=TEXT)
-    return MergeTable(spark, f"{folder}/enrolments", columns, ["person_id"], DataFrame.distinct)
-
-
 def cohort_table(spark: SparkSession, folder: str) -> MergeTable:
-    """The members with their numbers of enrolments. These only grow, so the largest is current."""
-    columns = schema(person_id=TEXT, enrolments=LONG)
-    largest = partial(last_per_group, keys=["person_id"], order=["enrolments"])
-    return MergeTable(spark, f"{folder}/cohort", columns, ["person_id"], largest)
+    """The members with their numbers of qualifying enrolments."""
+    return _totals(spark, f"{folder}/cohort", schema(person_id=TEXT), "enrolments")
 
 
 def daily_counts_table(spark: SparkSession, folder: str) -> MergeTable:
@@ -69,21 +63,28 @@ def latest_status_table(spark: SparkSession, folder: str) -> MergeTable:
 
 def activity_table(spark: SparkSession, folder: str) -> MergeTable:
     """When each person's enrolments had status entries."""
-    columns = schema(person_id=TEXT, student_acad_cred_id=TEXT, pos=INT, time=TIME)
+    columns = schema(person_id=TEXT, student_acad_cred_id=TEXT, pos=INT, time=TIME, day=DATE)
     return MergeTable(spark, f"{folder}/activity", columns, ["person_id"], DataFrame.distinct)
 
 
 def sessions_table(spark: SparkSession, folder: str) -> MergeTable:
-    """Each person's sessions, as the last `batch` with an entry of theirs rebuilt them."""
+    """Each session as the last `batch` that touched it left it. A row without counts removes one."""
     times = {"session_start": TIME, "session_end": TIME}
     columns = schema(person_id=TEXT, **times, entries=LONG, enrolments=LONG, batch=LONG)
-    newest = partial(newest_rows, keys=["person_id"], version=["batch"])
-    return MergeTable(spark, f"{folder}/sessions", columns, ["person_id"], newest)
+    newest, exists = partial(last_per_group, keys=SESSION_KEY, order=["batch"]), F.isnotnull("entries")
+    return MergeTable(spark, f"{folder}/sessions", columns, SESSION_KEY, newest, exists)
 
 
 def privacy_state_table(spark: SparkSession, folder: str) -> MergeTable:
-    """What decides whether each id may be released, as of its winning change."""
-    return MergeTable(spark, f"{folder}/suppression_list", PRIVACY_STATE, ["id"], latest_changes)
+    """The job's own memory of what decides whether each id may be released."""
+    return MergeTable(spark, f"{folder}/privacy_state", PRIVACY_STATE, ["id"], latest_changes)
+
+
+def suppression_list_table(spark: SparkSession, folder: str) -> MergeTable:
+    """The ids that must not be released. A row without a reason takes its id off the list."""
+    columns, keys = schema(person_id=TEXT, reason=TEXT, change_id=LONG, merge_no=INT), ["person_id"]
+    newest, listed = partial(last_per_group, keys=keys, order=["merge_no"]), F.isnotnull("reason")
+    return MergeTable(spark, f"{folder}/suppression_list", columns, keys, newest, listed)
 
 
 def weekly_lag_table(spark: SparkSession, folder: str) -> MergeTable:

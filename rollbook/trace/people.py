@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook import clock
 from rollbook.functions.dates import date_key, moment
 from rollbook.functions.people import (
     age_years,
@@ -18,7 +19,6 @@ from rollbook.functions.people import (
 )
 from rollbook.plans.directory import LABELS
 from rollbook.plans.people import people
-from rollbook.plans.requests import DEFAULT_AS_OF
 from rollbook.sources.records import Source, open_records
 
 # What is entered when a birth date is not known.
@@ -40,9 +40,10 @@ def first_name_sources(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def labelled_people(
-    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, as_of: datetime | None = None
 ) -> DataFrame:
     """Show the personal columns of all releasable people under the labels of a release."""
+    as_of = as_of or clock.now()
     now = moment(as_of)
     released = people(open_records(spark, source)).where(is_releasable(now))
     return released.select(*display_name(), *birthdate_and_age(now)).withColumnsRenamed(LABELS)
@@ -60,31 +61,35 @@ def without_privacy_hold(spark: SparkSession, source: Source) -> DataFrame:
     return passing.select("person_id", "privacy_flag")
 
 
-def known_adults(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def known_adults(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """List the people who pass the age test, with the birth date as it is stored."""
+    as_of = as_of or clock.now()
     adults = people(open_records(spark, source)).where(is_adult(moment(as_of)))
     return adults.select("person_id", "birth_date")
 
 
 def implausible_births(
-    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, as_of: datetime | None = None
 ) -> DataFrame:
     """List filler and future birth dates. A filler passes the age test, even for a minor."""
+    as_of = as_of or clock.now()
     born = F.col("birth_date")
-    implausible = (born <= moment(FILLER_BIRTH_DATE)) | (born > moment(as_of))
+    implausible = (born.cast("date") <= moment(FILLER_BIRTH_DATE)) | (born > moment(as_of))
     return people(open_records(spark, source)).where(implausible).select("person_id", born)
 
 
-def ages(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def ages(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """Show everyone's completed years of age."""
+    as_of = as_of or clock.now()
     age = age_years(F.col("birth_date"), moment(as_of))
     return people(open_records(spark, source)).select("person_id", age.alias("age"))
 
 
 def people_per_age(
-    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, as_of: datetime | None = None
 ) -> DataFrame:
     """Count the people of each age, to see how many are close to the age limit."""
+    as_of = as_of or clock.now()
     return ages(spark, source, as_of).groupBy("age").agg(F.count("*").alias("people"))
 
 
@@ -100,7 +105,8 @@ def birth_date_keys(spark: SparkSession, source: Source) -> DataFrame:
     return people(open_records(spark, source)).select("person_id", birth_key)
 
 
-def age_workings(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def age_workings(spark: SparkSession, source: Source, as_of: datetime | None = None) -> DataFrame:
     """Show the difference of date keys behind each age; 180000 or more is an adult."""
+    as_of = as_of or clock.now()
     difference = date_key(moment(as_of)) - F.col("birth_key")
     return birth_date_keys(spark, source).withColumn("key_difference", difference)

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook import clock
 from rollbook.functions.dates import days_between, moment, overlaps
 from rollbook.functions.programs import (
     held_until,
@@ -25,7 +26,7 @@ from rollbook.plans.programs import (
     term_distance,
     with_program,
 )
-from rollbook.plans.requests import DEFAULT_AS_OF, DEFAULT_REQUEST, Request
+from rollbook.plans.requests import DEFAULT_REQUEST, Request
 from rollbook.sources.records import Source, open_records
 
 
@@ -59,25 +60,28 @@ def current_program_dates(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def closed_program_periods(
-    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, as_of: datetime | None = None
 ) -> DataFrame:
     """Show until when each program counts as held; an open one ends at the time of the run."""
+    as_of = as_of or clock.now()
     until = held_until(moment(as_of)).alias("held_until")
     return current_program_dates(spark, source).select(PROGRAM_KEY, "start_date", until)
 
 
 def program_durations(
-    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, as_of: datetime | None = None
 ) -> DataFrame:
     """Show for how many days each program is held; a negative number needs a look."""
+    as_of = as_of or clock.now()
     days = days_between(F.col("start_date"), F.col("held_until")).alias("days_held")
     return closed_program_periods(spark, source, as_of).select(PROGRAM_KEY, days)
 
 
 def programs_with_catalog_periods(
-    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, as_of: datetime | None = None
 ) -> DataFrame:
     """Show each valid program's start beside the catalog period that it falls in."""
+    as_of = as_of or clock.now()
     programs = catalogued_programs(open_records(spark, source))
     valid = programs.where(started_while_offered(moment(as_of)))
     return valid.select(PROGRAM_KEY, "start_date", "catalog_start", "catalog_end")

@@ -66,7 +66,7 @@ WITHOUT_PRIVACY_HOLD = f"SELECT id AS person_id, privacy_flag FROM person WHERE
 KNOWN_ADULTS = f"SELECT id AS person_id, birth_date FROM person WHERE {ADULT}"
 IMPLAUSIBLE_BIRTHS = f"""
 SELECT id AS person_id, birth_date FROM person
-WHERE birth_date <= TIMESTAMP '1900-01-01' OR birth_date > {NOW}"""
+WHERE birth_date < TIMESTAMP '1900-01-02' OR birth_date > {NOW}"""
 AGES = f"SELECT id AS person_id, {age_on(NOW)} AS age FROM person"
 PEOPLE_PER_AGE = f"SELECT age, count(*) AS people FROM ({AGES}) GROUP BY age"
 PEOPLE_PER_BIRTHDAY = """

@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, Phase, settings
 
-from rollbook import build_session
-from tests.awkward import awkward_tables
+from rollbook import build_session, clock
+from tests.awkward import T, awkward_tables
 from tests.support import broadcasts_off, paths_of_large_tables, write_tables
 
 # Every example is a Spark job, so there are few of them and failures are not shrunk.
@@ -20,6 +20,11 @@ settings.register_profile(
 settings.load_profile("spark")
 
 
+@pytest.fixture(scope="session", autouse=True)
+def time_of_the_samples():
+    clock.fix(T("2023-02-28 12:00"))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -45,6 +50,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample():
     """The folder of a sample college with 4,000 people."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

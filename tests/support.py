@@ -46,6 +46,14 @@ def write_tables(folder: Path, **tables: Iterable[Mapping | Sequence]) -> str:
     return str(folder)
 
 
+def enrolled(*people: str) -> dict[str, list[tuple]]:
+    """The tables that give each of these people one active enrolment in winter 2022/23."""
+    return {
+        "student_acad_cred": [(str(i), person, "W22/23", "C") for i, person in enumerate(people)],
+        "stc_statuses": [(str(i), 1, "N") for i in range(len(people))],
+    }
+
+
 def sql_relation(folder: str, sql: str):
     """A DuckDB query over the tables in `folder`."""
     database = duckdb.connect()

@@ -15,7 +15,6 @@ from rollbook.plans.directory import LABELS
 from rollbook.plans.sql import DIRECTORY_EXTRACT
 from rollbook.sources.delimited import read_csv, read_dump, write_csv
 from rollbook.sources.schemas import DIRECTORY_TABLES, TEXT, TIME, SchemaError, schema
-from rollbook.sources.versions import VersionedFolder
 from tests.support import assert_matches_sql, bag, sql_rows
 
 TRICKY = [None, "", " ", '"', '""', '"a"', "\\", '\\"', "\\N", "NULL", "#x", "a\r\nb", "\r", "\n"]
@@ -31,11 +30,11 @@ def test_every_value_survives_a_round_trip(spark, tmp_path_factory, rows):
     assert bag(read_csv(spark, path, columns)) == bag(rows)
 
 
-def test_the_export_is_ordinary_sorted_csv_and_a_rerun_supersedes_it(spark, sample, tmp_path):
+def test_the_export_is_ordinary_sorted_csv_and_a_rerun_replaces_it(spark, sample, tmp_path):
     exported = jobs.directory_export_csv(spark, sample, tmp_path, records_per_file=100)
     assert_matches_sql(exported, sample, NUMBERED_DIRECTORY)
 
-    files, records = sorted(tmp_path.glob("v000001/*.csv")), []
+    files, records = sorted(tmp_path.glob("current/*.csv")), []
     for file in files:
         with file.open(newline="", encoding="utf-8") as lines:
             header, *rest = csv.reader(lines)
@@ -46,7 +45,8 @@ def test_the_export_is_ordinary_sorted_csv_and_a_rerun_supersedes_it(spark, samp
     assert records == [["" if value is None else str(value) for value in row] for row in expected]
 
     assert jobs.directory_export_csv(spark, sample, tmp_path, Request("none")).collect() == []
-    assert str(VersionedFolder(spark, tmp_path).current().path).endswith("v000002")
+    assert spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=True).count() == 0
+    assert not any(file.exists() for file in files)
 
 
 def test_the_directory_from_dumps_sets_damaged_records_aside(spark, awkward, tmp_path):

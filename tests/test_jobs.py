@@ -3,15 +3,17 @@
 import re
 from collections import defaultdict
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook import Records, jobs
+from rollbook import Records, Request, clock, jobs
 from rollbook.jobs import sql
 from rollbook.jobs.answers import AnswerFolder
 from rollbook.jobs.enrolments import EnrolmentStore
 from rollbook.jobs.status_history import StatusHistory
+from rollbook.sources import records as records_module
 from rollbook.sources.schemas import SCHEMAS, SchemaError
 from rollbook.sources.tables import MergeTable, PartitionedTable
 from rollbook.sources.versions import Publication
@@ -28,6 +30,15 @@ from tests.support import (
     write_tables,
 )
 
+LATER = T("2026-01-01")
+
+
+def test_waves_of_requests_share_what_does_not_depend_on_them(spark, awkward):
+    with patch.object(records_module, "materialize", wraps=records_module.materialize) as stored:
+        rows = jobs.directory_request_batch(spark, awkward, wave_size=3)
+    assert stored.call_count == len(["active enrolments", "phones", "programs"])
+    assert_matches_sql(rows, awkward, sql.DIRECTORY_REQUEST_BATCH)
+
 
 def test_requests_are_delivered_once_despite_a_stop(spark, awkward, tmp_path):
     with stopping_at(Publication, "publish_as", call=3):
@@ -50,7 +61,7 @@ def test_requests_are_delivered_once_despite_a_stop(spark, awkward, tmp_path):
     assert files_under(tmp_path) == finished
 
 
-def test_the_backfill_resumes_and_redoes_single_terms(spark, awkward, tmp_path):
+def test_the_backfill_resumes_and_redoes_single_terms(spark, awkward, tmp_path, monkeypatch):
     with stopping_at(PartitionedTable, "replace", call=2):
         jobs.directory_term_backfill(spark, awkward, tmp_path, wave_size=6)
     stored = jobs.directory_term_backfill(spark, awkward, tmp_path, wave_size=6)
@@ -61,6 +72,30 @@ def test_the_backfill_resumes_and_redoes_single_terms(spark, awkward, tmp_path):
     redone = jobs.directory_term_backfill(spark, nobody, tmp_path, redo=["W22/23"])
     assert bag(redone) == bag(stored.where("term <> 'W22/23'")) != bag(stored)
 
+    monkeypatch.setattr(clock, "_fixed", LATER)
+    redone_later = jobs.directory_term_backfill(spark, awkward, tmp_path, redo=["W22/23"])
+    assert bag(redone_later) == bag(stored)
+    with pytest.raises(ValueError, match="begun with as_of 2023-02-28"):
+        jobs.directory_term_backfill(spark, awkward, tmp_path, as_of=LATER, redo=["W22/23"])
+
+
+def test_a_refreshed_directory_keeps_its_time_and_nothing_of_withheld_people(
+    spark, awkward, tmp_path, monkeypatch
+):
+    directory = jobs.directory_refresh(spark, awkward, tmp_path)
+    in_use = spark.read.parquet(*directory.inputFiles()).select(*directory.columns)
+    assert bag(in_use.dropna("all", subset=directory.columns[1:])) == bag(directory)
+    assert "phone" not in spark.read.parquet(f"{tmp_path}/cohort").columns
+
+    monkeypatch.setattr(clock, "_fixed", LATER)
+    assert bag(jobs.directory_refresh(spark, awkward, tmp_path)) == bag(directory)
+    with pytest.raises(ValueError, match="begun with as_of 2023-02-28"):
+        jobs.directory_refresh(spark, awkward, tmp_path, Request("W22/23", "N22/23", LATER))
+
+
+def test_after_a_large_feed_the_people_are_read_without_a_shuffle(spark, awkward, as_if_large):
+    assert "Exchange" not in plan_of(jobs.person_merge(spark, awkward, batches=1))
+
 
 @pytest.mark.parametrize(
     ("job", "statement"),
@@ -122,6 +157,8 @@ def test_a_resumed_purge_removes_the_people_it_began_with(spark, awkward, tmp_pa
     assert_matches_sql(report, awkward, sql.DELETED_PERSON_PURGE)
     assert all(row.rows_removed for row in report.collect())
     assert files_under(awkward) == inputs
+    with pytest.raises(FileExistsError, match="finished purge"):
+        jobs.deleted_person_purge(spark, records, tmp_path)
 
 
 def test_arriving_statuses_go_to_the_head_of_their_lists_once(spark, tmp_path, as_if_large):

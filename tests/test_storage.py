@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from rollbook import Records, plans
 from rollbook.sources.paths import OwnFolder
 from rollbook.sources.schemas import LONG, SchemaError, schema
-from rollbook.sources.scratch import materialized, shared_folder
+from rollbook.sources.scratch import materialized, shared_folder, succession, workspace
 from rollbook.sources.tables import MAX_SEGMENTS, MergeTable
-from rollbook.sources.versions import VersionedFolder, publish_table
+from rollbook.sources.versions import VersionedFolder, fixed_parameters, publish_table
 from tests.support import bag, plan_of
 
 
@@ -45,6 +45,18 @@ def test_intermediate_tables_live_in_the_shared_folder_and_are_cleared(spark):
     assert not file.exists()
 
 
+def test_a_workspace_keeps_all_its_tables_and_a_succession_only_the_last(spark):
+    def exist(*tables):
+        return [Path(table.inputFiles()[0].removeprefix("file://")).exists() for table in tables]
+
+    for scope, expected in ((workspace, [True, True]), (succession, [False, True])):
+        with scope() as keep:
+            first = keep(spark.range(3))
+            second = keep(first)
+            assert exist(first, second) == expected
+        assert exist(first, second) == [False, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -95,12 +107,11 @@ def test_merges_add_up_while_segments_stay_few(spark, totals):
     assert (bag(totals.read()), totals.progress()) == (before, {"batch": merges - 1})
 
 
-def test_a_table_keeps_the_parameters_it_was_begun_with(spark, totals):
-    totals.pin(term="F22/23")
-    totals.merge(spark.range(1).withColumn("total", F.col("id")))
-    totals.pin(term="F22/23")
+def test_a_folder_keeps_the_parameters_it_was_begun_with(spark, tmp_path):
+    fixed_parameters(spark, tmp_path, term="F22/23", nc_term=None)
+    fixed_parameters(spark, tmp_path, term="F22/23", nc_term=None)
     with pytest.raises(ValueError, match="F22/23"):
-        totals.pin(term="W22/23")
+        fixed_parameters(spark, tmp_path, term="W22/23", nc_term=None)
 
 
 def test_a_small_merge_does_not_shuffle_a_large_table(spark, totals, without_broadcasts):

@@ -1,17 +1,19 @@
 """Streams give the batch answer whatever the order of arrival, the batches and the stops."""
 
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from rollbook import streaming
+from rollbook import Records, streaming
 from rollbook.sources.versions import Publication
 from rollbook.streaming import sql
 from rollbook.streaming.intake import Intake
+from rollbook.streaming.lookups import with_enrolment_column
 from rollbook.streaming.people import read_suppression_list
 from tests.awkward import T, awkward_tables
-from tests.support import add_file, assert_matches_sql, stopping_at, write_tables
+from tests.support import add_file, assert_matches_sql, bag, plan_of, stopping_at, write_tables
 
 FILE_BY_FILE = Intake(files_per_batch=1, state_partitions=2)
 
@@ -46,16 +48,48 @@ def test_shuffled_overlapping_files_and_a_replayed_batch(spark, tmp_path, job):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
-def test_a_late_entry_joins_two_sessions(spark, tmp_path):
-    data = write_tables(
-        tmp_path / "data",
-        student_acad_cred=[("1", "P"), ("2", "P")],
-        stc_statuses=[("1", 1, "N", T("2023-01-09 10:00")), ("1", 2, "N", T("2023-01-09 09:00"))],
-    )
-    assert streaming.stream_registration_sessions(spark, data, tmp_path / "out").count() == 2
-    add_file(data, "stc_statuses", [("2", 1, "N", T("2023-01-09 09:30"))])
-    sessions = streaming.stream_registration_sessions(spark, data, tmp_path / "out").collect()
-    assert sessions == [("P", T("2023-01-09 09:00"), T("2023-01-09 10:00"), 3, 2)]
+def test_a_late_entry_joins_two_sessions_and_rewrites_no_other(spark, tmp_path):
+    others = [("1", 10 + day, "N", T(f"2023-01-{day:02d} 12:00")) for day in range(1, 21)]
+    around_midnight = [("1", 1, "N", T("2023-01-10 00:30")), ("1", 2, "N", T("2023-01-09 23:30"))]
+    data, out = tmp_path / "data", tmp_path / "out"
+    write_tables(data, student_acad_cred=[("1", "P")], stc_statuses=others + around_midnight)
+    assert streaming.stream_registration_sessions(spark, data, out).count() == 22
+
+    add_file(data, "student_acad_cred", [("2", "P")])
+    add_file(data, "stc_statuses", [("2", 1, "N", T("2023-01-10 00:00"))])
+    sessions = streaming.stream_registration_sessions(spark, data, out).collect()
+    assert len(sessions) == 21
+    assert ("P", T("2023-01-09 23:30"), T("2023-01-10 00:30"), 3, 2) in sessions
+    assert spark.read.parquet(f"{out}/sessions/v000002").count() == 2
+
+
+def test_a_batch_reads_only_its_own_range_of_the_enrolments_until_they_change(spark, tmp_path):
+    data, shelf = write_tables(tmp_path, student_acad_cred=[("10001", "P"), ("20001", "Q")]), {}
+
+    def owners(enrolment):
+        entries = spark.createDataFrame([(enrolment,)], "student_acad_cred_id string")
+        records = Records.from_folder(spark, data).reusing(shelf)
+        return with_enrolment_column(records, entries, "person_id")
+
+    first, second = owners("10001"), owners("20001")
+    assert (first.collect(), second.collect()) == ([("10001", "P")], [("20001", "Q")])
+    assert re.search(r"PartitionFilters: .*id_range#\d+ = ", plan_of(first))
+    assert sorted(first.inputFiles()) == sorted(second.inputFiles())
+    add_file(data, "student_acad_cred", [("30001", "R")])
+    assert owners("30001").collect() == [("30001", "R")]
+
+
+def test_the_suppression_list_is_stored_and_a_minor_leaves_it_on_their_birthday(spark, tmp_path):
+    born = {"minor": T("2005-03-01"), "opts in": T("1990-01-01"), "never listed": T("1990-01-01")}
+    person = [{"id": name, "birth_date": day} for name, day in born.items()]
+    changes = [{**person[1], "change_id": 1, "op": "U", "changed_at": T("2023-02-28")}]
+    changes += [(2, "gone", "D", T("2023-02-28"))]
+    person[1]["directory_flag"] = "N"
+    data, out = write_tables(tmp_path / "data", person=person, person_changes=changes), tmp_path / "out"
+    deleted, minor = ("gone", "deleted", 2), ("minor", "minor", None)
+    for day, expected in (("2023-02-28", [deleted, minor]), ("2023-03-01", [deleted])):
+        files = streaming.stream_suppression_list(spark, data, out, T(day)).inputFiles()
+        assert bag(spark.read.parquet(*files).select("person_id", "reason", "change_id")) == bag(expected)
 
 
 def test_a_polling_job_updates_the_list_while_it_runs(spark, tmp_path):
@@ -69,7 +103,7 @@ def test_a_polling_job_updates_the_list_while_it_runs(spark, tmp_path):
         (file,) = (tmp_path / "person_changes.parquet").iterdir()
         file.rename(f"{data}/person_changes.parquet/change-{change_id}.parquet")
         deadline = time.monotonic() + 120
-        while read_suppression_list(spark, out, T("2023-03-01")).collect() != expected:
+        while read_suppression_list(spark, out).collect() != expected:
             assert time.monotonic() < deadline
             time.sleep(0.5)
 
