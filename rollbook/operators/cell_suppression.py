@@ -1,9 +1,12 @@
 """Hiding cells of a table with all totals so that no small count can be worked out.
 
-This is the hypercube method. Each small cell gets one partner value in every dimension, and all
-corners of the box that they span are hidden. One person can then be added and removed at
-alternate corners without changing any published number, so the published numbers cannot fix the
-cell. A dimension's total serves as the partner where no other value can.
+A *move* adds one person to some cells and takes one from others. If every number that a move
+changes is hidden, the published numbers cannot tell the true table from the moved one. Each small
+number therefore picks the cheapest move that changes it, from two kinds:
+
+- boxes, as in the hypercube method: a cell is mirrored along one dimension after another, with
+  gains and losses swapped, so that the totals along that dimension stay as they are;
+- transfers of one person from a cell that need not be in line with it.
 
 Readers are assumed to know that absent cells are empty and that hidden ones are not.
 """
@@ -13,91 +16,124 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.sources.scratch import materialize
+from rollbook.sources.scratch import materialize, workspace
+
+
+def _corner(dimensions: Sequence[str], change: int) -> Column:
+    return F.struct(*dimensions, F.lit(change).alias("change"))
 
 
-def _moved(corners: Column, dimensions: Sequence[str], dimension: str, value: Column) -> Column:
-    """The corners at another value of one dimension, with gains and losses swapped."""
+def _mirrored(dimension: str, value: Column) -> Column:
+    """The `move` at another value of one dimension, with gains and losses swapped."""
     return F.transform(
-        corners,
-        lambda corner: F.struct(
-            *[(value if name == dimension else corner[name]).alias(name) for name in dimensions],
-            (~corner["gains"]).alias("gains"),
-        ),
+        "move", lambda at: at.withField(dimension, value).withField("change", -at["change"])
     )
 
 
-def _cheapest_places(
-    shapes: DataFrame, cells: DataFrame, dimensions: Sequence[str], dimension: str, smallest: int
+def _two_cheapest(rows: DataFrame, key: str, order: list[str], value: Column) -> DataFrame:
+    """Per key, the `choices`: the first two values. A second one serves where the first cannot."""
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    best = rows.withColumn("rank", rank).where(F.col("rank") <= 2).groupBy(key)
+    ranked = F.array_sort(F.collect_list(F.struct("rank", value.alias("value"))))
+    return best.agg(ranked["value"].alias("choices"))
+
+
+def _other_than(own: Column) -> Column:
+    return F.get(F.filter("choices", lambda choice: choice != own), 0)
+
+
+def _larger_boxes(
+    boxes: DataFrame, cells: DataFrame, dimensions: Sequence[str], dimension: str
 ) -> DataFrame:
-    """For each `shape`, the two values of `dimension` at which hiding it costs least.
+    """The boxes that are flat in `dimension`, each mirrored to where that hides least.
 
-    A shape fits where all its cells exist and those that lose a person keep another. Small cells
-    cost nothing, as they are hidden anyway.
+    A mirror image fits where all its cells exist and those that lose a person keep another.
     """
-    others = [name for name in dimensions if name != dimension]
-    people = F.col("people")
-    cost = F.when(people < smallest, 0).otherwise(people)
-    cheapest_first = Window.partitionBy("shape").orderBy("cost", dimension)
-    return (
-        shapes.select("shape", F.inline("shape"))
-        .drop(dimension)
-        .join(cells, others)
-        .where(F.col("gains") | (people > 1))
+    values = F.col("move")[dimension]
+    flat = boxes.where(F.array_min(values) == F.array_max(values))
+    flat = flat.withColumn("shape", _mirrored(dimension, F.lit("")))
+    images = flat.select("shape").distinct().select("shape", F.inline("shape")).drop(dimension)
+    fitting = (
+        images.join(cells, [name for name in dimensions if name != dimension])
+        .where(F.col("people") + F.col("change") > 0)
         .groupBy("shape", dimension)
-        .agg(F.count("*").alias("fitting"), F.sum(cost).alias("cost"))
-        .where(F.col("fitting") == F.size("shape"))
-        .withColumn("place", F.row_number().over(cheapest_first))
-        .where(F.col("place") <= 2)
-        .groupBy("shape")
-        .agg(F.array_sort(F.collect_list(F.struct("place", dimension)))[dimension].alias("places"))
+        .agg(F.count("*").alias("corners"), F.sum("cost").alias("cost"))
+        .where(F.col("corners") == F.size("shape"))
     )
+    partners = _two_cheapest(fitting, "shape", ["cost", dimension], F.col(dimension))
+    paired = flat.join(partners, "shape").withColumn("partner", _other_than(values[0])).dropna()
+    box = F.concat("move", _mirrored(dimension, F.col("partner")))
+    return paired.select(F.array_sort(box).alias("move"))
 
 
-def _extend_boxes(
-    boxes: DataFrame, cells: DataFrame, dimensions: Sequence[str], dimension: str, smallest: int
-) -> DataFrame:
-    """Give each box its partner in one more dimension; null stands for the total."""
-    corners = F.col("corners")
-    shape = F.array_sort(_moved(corners, dimensions, dimension, F.lit("")))
-    # A small total is protected through one of its cells, which must then move the total.
-    shaped = boxes.withColumn("shape", F.when(F.col(dimension).isNotNull(), shape))
-    shapes = shaped.select("shape").distinct()
-    places = _cheapest_places(shapes, cells, dimensions, dimension, smallest)
-    own = F.col("anchor")[dimension]
-    partner = F.get(F.filter("places", lambda value: value != own), 0)
-    mirrored = F.concat(corners, _moved(corners, dimensions, dimension, partner))
+def _transfers(cells: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Per small cell, a person from within its section, and one from the smallest other section.
+
+    A section is a value of the first dimension.
+    """
+    section, donor = dimensions[0], _corner(dimensions, -1)
+    inside = _two_cheapest(cells.where("people > 1"), section, ["people", *dimensions], donor)
+    sections = inside.join(cells.groupBy(section).agg(F.sum("people").alias("size")), section)
+    smallest = sections.orderBy("size", section).limit(2)
+    outside = smallest.agg(F.collect_list(F.col("choices")[0])).scalar()
+    neighbours = F.array_compact(F.array(_other_than(donor)))
     return (
-        shaped.join(places, "shape", "left")
-        .withColumn("corners", F.when(partner.isNull(), corners).otherwise(mirrored))
-        .withColumn(f"{dimension}_sides", F.array(own, partner))
-        .drop("shape", "places")
+        cells.where("small")
+        .join(inside, section, "left")
+        .withColumn("donors", F.concat(neighbours, outside))
+        .withColumn("donor", F.explode("donors"))
+        .select(F.array_sort(F.array(_corner(dimensions, 1), "donor")).alias("move"))
     )
 
 
-def suppress_cells(cells: DataFrame, dimensions: Sequence[str], smallest: int) -> DataFrame:
+def _changed_places(moves: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Each move, by a hash, with every cell and total that it changes."""
+    corners = moves.select(F.sha2(F.to_json("move"), 256).alias("move"), F.inline("move"))
+    for dimension in dimensions:
+        corners = corners.withColumn(dimension, F.explode(F.array(dimension, F.lit(None))))
+    net = corners.groupBy("move", F.struct(*dimensions).alias("place")).sum("change")
+    return net.where(F.col("sum(change)") != 0).select("move", "place")
+
+
+def suppress_cells(
+    cells: DataFrame, dimensions: Sequence[str], smallest: int, heads: DataFrame | None = None
+) -> DataFrame:
     """Add all totals to `cells` and hide what is needed to protect counts below `smallest`.
 
-    `cells` has one row per non-empty combination of two or more text `dimensions`, with
-    `people`. In the result a null dimension is a total, and `people` is null where `masked`. It
-    does not tell the small cells from those hidden for their sake.
+    `cells` has one row per non-empty combination of two or more text `dimensions`, with `people`.
+    Where totals count someone several times, `heads` gives their distinct `people`, and the limit
+    applies to those. In the result a null dimension is a total, and `people` is null where
+    `masked`. It does not tell the small cells from those hidden for their sake.
     """
-    cells = materialize(cells)
-    table = cells.cube(*dimensions).agg(
-        F.sum("people").alias("people"), F.min(F.struct(*dimensions)).alias("anchor")
-    )
-    first_corner = F.col("anchor").withField("gains", F.lit(True))
-    boxes = table.where(F.col("people") < smallest).withColumn("corners", F.array(first_corner))
-    for dimension in reversed(dimensions):
-        boxes = materialize(_extend_boxes(boxes, cells, dimensions, dimension, smallest))
-
-    for dimension in dimensions:
-        boxes = boxes.withColumn(dimension, F.explode(f"{dimension}_sides"))
-    hidden = boxes.select(*dimensions, F.lit(True).alias("masked"))
-    masked = F.count("masked") > 0
-    return (
-        table.drop("anchor")
-        .unionByName(hidden, allowMissingColumns=True)
-        .groupBy(*dimensions)
-        .agg(F.when(~masked, F.sum("people")).alias("people"), masked.alias("masked"))
-    )
+    with workspace() as keep:
+        counts = cells.cube(*dimensions).agg(F.sum("people").alias("people"))
+        if heads is not None:
+            counts = counts.unionByName(heads, allowMissingColumns=True)
+        small = F.min("people") < smallest
+        table = keep(
+            counts.groupBy(*dimensions)
+            .agg(F.max("people").alias("people"), small.alias("small"))
+            .withColumn("cost", F.when(F.col("small"), 0).otherwise(F.col("people")))
+            .withColumn("place", F.struct(*dimensions))
+        )
+        cells = table.dropna(subset=dimensions)
+        boxes = cells.where("small").select(F.array(_corner(dimensions, 1)).alias("move"))
+        # Going round more than once tries several orders, as an early choice can block a later one.
+        for dimension in (dimensions[-1], *dimensions, dimensions[0]):
+            boxes = keep(boxes.union(_larger_boxes(boxes, cells, dimensions, dimension)).distinct())
+        moves = boxes.union(_transfers(cells, dimensions))
+        changed = keep(_changed_places(moves, dimensions))
+
+        # A number that many moves need costs each of them less, so they tend to hide the same ones.
+        shares = table.join(changed.groupBy("place").count(), "place")
+        price = F.sum((F.col("cost") / F.sqrt("count")).cast("decimal(28, 6)"))
+        priced = changed.join(shares, "place").withColumn("price", price.over(Window.partitionBy("move")))
+        cheapest = F.min(F.struct("price", "move"))["move"].alias("move")
+        chosen = priced.where("small").groupBy("place").agg(cheapest)
+        hidden = changed.join(chosen, "move", "left_semi").groupBy("place").count()
+        masked = F.col("count").isNotNull()
+        return materialize(
+            table.join(hidden, "place", "left").select(
+                *dimensions, F.when(~masked, F.col("people")).alias("people"), masked.alias("masked")
+            )
+        )

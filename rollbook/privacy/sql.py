@@ -11,6 +11,7 @@ from rollbook.plans.sql import (
     NOW,
     OPTED_OUT,
     PRIVACY_HOLD,
+    RELEASED,
     age_on,
     directory_of,
 )
@@ -94,11 +95,19 @@ protected AS (SELECT id FROM person WHERE {OPTED_OUT}),
 numbers AS (
     SELECT person_id AS id, regexp_replace(phone, '[^0-9]', '', 'g') AS digits FROM phones
     WHERE length(digits) >= 7 AND regexp_matches(digits, '[1-9]')
+),
+labelled AS (
+    SELECT id, address_id, [
+        upper(trim(regexp_replace(coalesce(part, ''), '[ \t\r\n]+', ' ', 'g'), ' '))
+        FOR part IN [address_line1, address_line2, city, state, zip, ctry_desc]] AS label
+    FROM person_addresses_view
+    LEFT JOIN (FROM countries WHERE countries_id NOT IN ('US', 'USA')) ON countries_id = country
 )
 SELECT person_id, 'address' AS shared, count(DISTINCT theirs.id) AS opted_out_sharers
 FROM listed JOIN person p ON p.id = person_id
-JOIN person_addresses_view own ON own.id = person_id AND own.address_id = preferred_address
-JOIN person_addresses_view theirs ON theirs.address_id = preferred_address
+JOIN labelled own ON own.id = person_id AND own.address_id = preferred_address
+JOIN labelled theirs
+    ON theirs.address_id = own.address_id OR (theirs.label = own.label AND own.label[1] <> '')
 WHERE theirs.id IN (FROM protected) GROUP BY person_id
 UNION ALL
 SELECT person_id, 'phone', count(DISTINCT id)
@@ -113,18 +122,19 @@ SELECT program_code,
     CASE WHEN count(*) >= 5 THEN count(*) END AS people, count(*) < 5 AS masked
 FROM placed LEFT JOIN person ON id = person_id GROUP BY program_code, age_band"""
 
-# The cells of `complementary_cell_suppression`, before totals are added and anything is hidden.
-HEADCOUNT_CELLS = f"""
+# The people behind each cell of `complementary_cell_suppression`.
+HEADCOUNT_MEMBERS = f"""
 WITH {directory_of(EVERY_TERM)},
 aged AS (
-    SELECT request_id AS term, program_code, {age_on("coalesce(term_start_date, as_of)")} AS age
+    SELECT request_id AS term, program_code, person_id,
+        {age_on("coalesce(term_start_date, as_of)")} AS age
     FROM placed LEFT JOIN person ON id = person_id
 )
 SELECT term, program_code,
     CASE WHEN age >= 25 THEN '25_and_over' WHEN age >= 18 THEN '18_to_24'
         WHEN age < 18 THEN 'under_18' ELSE 'unknown' END AS age_band,
-    count(*) AS people
-FROM aged GROUP BY ALL"""
+    person_id
+FROM aged"""
 
 REIDENTIFICATION_RISK = f"""
 WITH {DIRECTORY},
@@ -140,3 +150,55 @@ FROM (
     SELECT attributes, group_size, count(*) AS group_count, group_size * count(*) AS people
     FROM sized GROUP BY attributes, group_size
 )"""
+
+# The directory's statement with each of its code lists, and its age limit, as they are proposed.
+_PROPOSED_DIRECTORY = (
+    DIRECTORY.replace("('C', 'N')", "('C', 'N', 'H')")
+    .replace("('N', 'A')", "('N', 'A', 'P')")
+    .replace("('FAX', 'BUS')", "('FAX', 'BUS', 'PAR')")
+    .replace("['HOME', 'CELL']", "['CELL', 'HOME']")
+    .replace("('US', 'USA')", "('US')")
+    .replace(")) = 'N'", ")) IN ('N', 'U')")
+    .replace("('DU', 'L')", "('DU', 'L', 'X')")
+    .replace(">= 18", ">= 21")
+)
+
+DIRECTORY_POLICY_IMPACT = f"""
+WITH runs AS (
+    (WITH {DIRECTORY} SELECT person_id, {RELEASED}, false AS is_new FROM printed)
+    UNION ALL
+    (WITH {_PROPOSED_DIRECTORY} SELECT person_id, {RELEASED}, true FROM printed)
+),
+lines AS (
+    SELECT person_id, {RELEASED},
+        count(*) FILTER (NOT is_new) AS old_rows, count(*) FILTER (is_new) AS new_rows
+    FROM runs GROUP BY ALL
+)
+SELECT *, CASE WHEN person_id NOT IN (SELECT person_id FROM runs WHERE NOT is_new) THEN 'added'
+    WHEN person_id NOT IN (SELECT person_id FROM runs WHERE is_new) THEN 'removed'
+    ELSE 'changed' END AS change_kind
+FROM lines WHERE old_rows <> new_rows"""
+
+DEIDENTIFIED_RELEASE = f"""
+WITH {DIRECTORY},
+loads AS (
+    SELECT person_id, count(*) AS enrolments FROM active JOIN terms ON terms_id = 'W22/23'
+    WHERE term = 'W22/23'
+        OR (term = 'N22/23' AND course_start BETWEEN term_start_date AND term_end_date)
+    GROUP BY person_id
+),
+traits AS (
+    SELECT person_id, if(age < 25, '18_to_24', '25_and_over') AS age_band, age, program_code,
+        enrolments, min(zip) AS zip
+    FROM printed JOIN loads USING (person_id) GROUP BY ALL
+),
+l1 AS (SELECT *, count(*) OVER (PARTITION BY age, zip[1:5], program_code) >= 5 AS at1 FROM traits),
+l2 AS (SELECT *, count(*) OVER (PARTITION BY age_band, zip[1:3], program_code) >= 5 AS at2
+    FROM l1 WHERE NOT at1),
+l3 AS (SELECT *, count(*) OVER (PARTITION BY age_band, program_code) >= 5 AS at3
+    FROM l2 WHERE NOT at2),
+l4 AS (SELECT *, count(*) OVER (PARTITION BY age_band) >= 5 AS at4 FROM l3 WHERE NOT at3)
+SELECT 1 AS level, age_band, age, zip[1:5] AS zip, program_code, enrolments FROM l1 WHERE at1
+UNION ALL SELECT 2, age_band, NULL, zip[1:3], program_code, enrolments FROM l2 WHERE at2
+UNION ALL SELECT 3, age_band, NULL, NULL, program_code, enrolments FROM l3 WHERE at3
+UNION ALL SELECT 4, age_band, NULL, NULL, NULL, enrolments FROM l4 WHERE at4"""

@@ -5,33 +5,30 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook import policy
-from rollbook.functions.people import age_years
+from rollbook import clock, policy
+from rollbook.functions.people import age_band, age_years
 from rollbook.operators.cell_suppression import suppress_cells
 from rollbook.operators.grouping import subtotals
 from rollbook.plans.cohort import cohort, term_cohorts
 from rollbook.plans.contact import with_address
 from rollbook.plans.people import listed_people, people
 from rollbook.plans.programs import with_program
-from rollbook.plans.requests import DEFAULT_AS_OF, DEFAULT_REQUEST, Request
+from rollbook.plans.requests import DEFAULT_REQUEST, Request
 from rollbook.sources.records import Records, Source, open_records
+from rollbook.sources.scratch import materialized
 
+_BREAKDOWN = ["program_code", "age_band"]
 
-def _headcounts(records: Records, members: DataFrame, age_on: Column, *keys: str) -> DataFrame:
-    """Count all members, withheld or not, by `keys`, program and age band."""
-    age = age_years(F.col("birth_date"), age_on)
-    band = (
-        F.when(age.isNull(), "unknown")
-        .when(age < 18, "under_18")
-        .when(age < 25, "18_to_24")
-        .otherwise("25_and_over")
-    )
-    return (
-        with_program(records, members)
-        .join(people(records), "person_id", "left")
-        .groupBy(*keys, "program_code", band.alias("age_band"))
-        .agg(F.count("*").alias("people"))
-    )
+
+def _classified(records: Records, members: DataFrame, age_on: Column, *keys: str) -> DataFrame:
+    """All members, withheld or not, with their `keys`, program and age band."""
+    band = age_band(age_years(F.col("birth_date"), age_on)).alias("age_band")
+    described = with_program(records, members).join(people(records), "person_id", "left")
+    return described.select("person_id", *keys, "program_code", band)
+
+
+def _headcount() -> Column:
+    return F.count("*").alias("people")
 
 
 def program_counts_masked(
@@ -47,25 +44,31 @@ def program_counts_masked(
     """
     records = open_records(spark, source)
     masked = F.col("people") < smallest
-    counts = _headcounts(records, cohort(records, request), F.col("as_of"))
+    members = _classified(records, cohort(records, request), F.col("as_of"))
+    counts = members.groupBy(*_BREAKDOWN).agg(_headcount())
     return counts.withColumns({"people": F.when(~masked, F.col("people")), "masked": masked})
 
 
 def complementary_cell_suppression(
     spark: SparkSession,
     source: Source,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     smallest: int = policy.SMALLEST_PUBLISHED_COUNT,
 ) -> DataFrame:
     """Publish headcounts by term, program and age band with all totals, safe from subtraction.
 
     A null term, program or band is the total over it; totals over terms count a person once per
-    term. Ages are taken when the term starts, or at `as_of` if it has no start.
+    term. No published number describes fewer than `smallest` different people. Ages are taken when
+    the term starts, or at `as_of` if it has no start.
     """
+    as_of = as_of or clock.now()
     records = open_records(spark, source)
     members = term_cohorts(records, as_of)
-    cells = _headcounts(records, members, F.coalesce("term_start", "as_of"), "term")
-    return suppress_cells(cells, ["term", "program_code", "age_band"], smallest)
+    classified = _classified(records, members, F.coalesce("term_start", "as_of"), "term")
+    with materialized(spark, classified) as rows:
+        cells = rows.groupBy("term", *_BREAKDOWN).agg(_headcount())
+        heads = rows.drop("term").distinct().cube(*_BREAKDOWN).agg(_headcount())
+        return suppress_cells(cells, ["term", *_BREAKDOWN], smallest, heads)
 
 
 def reidentification_risk(

@@ -1,14 +1,14 @@
 """No small count can be worked out from a published table."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import product
 
 import pytest
 
 from rollbook import privacy
 from rollbook.operators.cell_suppression import suppress_cells
-from rollbook.privacy.sql import HEADCOUNT_CELLS
+from rollbook.privacy.sql import HEADCOUNT_MEMBERS
 from tests.support import sql_rows
 
 SMALLEST = 5
@@ -29,22 +29,29 @@ def could_be_different(place, cells, hidden):
         others = {other[axis] for other in hidden} - {cell[axis]}
         return [value for value in others if (*cell[:axis], value, *cell[axis + 1 :]) in hidden]
 
-    beneath = [c for c in cells if all(mine in (None, its) for mine, its in zip(place, c))]
-    for cell in beneath:
+    def boxes(cell):
         for partners in product(*[line(cell, axis) for axis in range(3)]):
-            shift = {
+            yield {
                 corner: (-1) ** sum(a != b for a, b in zip(corner, cell))
                 for corner in product(*zip(cell, partners))
                 if None not in corner
             }
-            if all(corner in cells and cells[corner] + by > 0 for corner, by in shift.items()):
-                changed = {moved for moved, by in with_totals(shift).items() if by}
-                if place in changed and changed <= hidden:
-                    return True
-    return False
+
+    def transfers(cell):
+        return ({cell: 1, donor: -1} for donor in hidden & cells.keys() - {cell})
+
+    def goes_unnoticed(shift):
+        if not all(corner in hidden for corner in shift):
+            return False
+        changed = {moved for moved, by in with_totals(shift).items() if by}
+        fits = any(all(cells[at] + way * by > 0 for at, by in shift.items()) for way in (1, -1))
+        return fits and place in changed and changed <= hidden
+
+    beneath = [c for c in cells if all(mine in (None, its) for mine, its in zip(place, c))]
+    return any(any(map(goes_unnoticed, kind(c))) for kind in (transfers, boxes) for c in beneath)
 
 
-def assert_safe(published, cells):
+def assert_safe(published, cells, also_small=()):
     """Check the published rows against the true cells, and return the hidden places."""
     table = with_totals(cells)
     hidden = {row[:3] for row in published if row.masked}
@@ -53,7 +60,8 @@ def assert_safe(published, cells):
         place: None if place in hidden else people for place, people in table.items()
     }
     for place, people in table.items():
-        assert people >= SMALLEST or could_be_different(place, cells, hidden), place
+        if people < SMALLEST or place in also_small:
+            assert could_be_different(place, cells, hidden), place
     return hidden
 
 
@@ -80,7 +88,23 @@ def test_one_small_cell_costs_seven_more_and_no_total(spark):
     assert len(hidden) == 8 and hidden <= cells.keys()
 
 
-def test_the_published_headcounts(spark, awkward):
-    counted = sql_rows(awkward, HEADCOUNT_CELLS)
-    published = privacy.complementary_cell_suppression(spark, awkward).collect()
-    assert_safe(published, {row[:3]: row[3] for row in counted})
+def hidden_headcounts(spark, folder):
+    """Check the published headcounts of a college, and return the true table and what is hidden."""
+    members = sql_rows(folder, HEADCOUNT_MEMBERS)
+    cells, heads = Counter(row[:3] for row in members), defaultdict(set)
+    for *cell, person in members:
+        for place in with_totals({tuple(cell): 1}):
+            heads[place].add(person)
+    few_heads = {place for place, people in heads.items() if len(people) < SMALLEST}
+    published = privacy.complementary_cell_suppression(spark, folder).collect()
+    return with_totals(cells), assert_safe(published, cells, few_heads)
+
+
+def test_the_headcounts_of_awkward_records(spark, awkward):
+    hidden_headcounts(spark, awkward)
+
+
+def test_the_sample_college_publishes_its_main_totals_and_no_total_of_few_people(spark, sample):
+    table, hidden = hidden_headcounts(spark, sample)
+    main_totals = {at for at, people in table.items() if at[1:] == (None, None) and people >= 100}
+    assert len(main_totals) > 15 and not main_totals & hidden
