@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.people import is_opted_out
 from rollbook.functions.phones import phone_digits
+from rollbook.functions.text import or_blank, single_spaced
 from rollbook.identity.contacts import contact_points
 from rollbook.identity.duplicates import duplicate_person_clusters
-from rollbook.operators.joins import keep_matching, lookup
+from rollbook.operators.joins import keep_matching, lookup, union_all
 from rollbook.plans.cohort import cohort
-from rollbook.plans.contact import with_phone
-from rollbook.plans.people import listed_people
+from rollbook.plans.contact import ADDRESS_COLUMNS, with_country_name, with_phone
+from rollbook.plans.people import listed_people, people
 from rollbook.plans.requests import DEFAULT_REQUEST, Request
-from rollbook.sources.records import Source, open_records
+from rollbook.sources.records import Records, Source, open_records
 from rollbook.sources.scratch import materialize
 
 
@@ -29,29 +30,56 @@ def duplicate_opt_out_leaks(
     return protected.join(listed, "person_id", "left_semi").drop("any_opted_out")
 
 
+def _address_marks(records: Records) -> DataFrame:
+    """Each address row's `marks`: its id and, if it has a first line, its text as on a label."""
+    rows = with_country_name(records, records["person_addresses_view"])
+    printed = [*ADDRESS_COLUMNS[:-1], "country_name"]
+    label = [F.upper(single_spaced(or_blank(name))) for name in printed]
+    # The parts of a label hold no line break, so no label equals an id's mark.
+    marks = F.array(
+        F.concat(F.lit("\n"), "address_id"), F.when(label[0] != "", F.concat_ws("\n", *label))
+    )
+    person = F.col("id").alias("person_id")
+    return rows.select(person, "address_id", F.array_compact(marks).alias("marks"))
+
+
+def _address_leaks(records: Records, listed: DataFrame, opted_out: DataFrame) -> DataFrame:
+    marked, mark = _address_marks(records), F.explode("marks").alias("mark")
+    # A preferred address is only printed if the person has a row for it.
+    preferred = listed.withColumnRenamed("preferred_address", "address_id")
+    printed = keep_matching(marked, preferred, ["person_id", "address_id"]).select("person_id", mark)
+    homes = printed.groupBy("person_id").agg(F.sort_array(F.collect_set("mark")).alias("marks"))
+    homes = materialize(homes)
+    protected = keep_matching(marked, opted_out, ["person_id"]).select("person_id", mark)
+    # Counting per set of marks keeps the residents of a hall from being paired with each other.
+    places = homes.select("marks").distinct().select("marks", mark)
+    sharers = lookup(materialize(protected.distinct()), places, ["mark"]).groupBy("marks")
+    return lookup(homes, sharers.agg(F.count_distinct("person_id").alias("sharers")), ["marks"])
+
+
+def _phone_leaks(records: Records, listed: DataFrame) -> DataFrame:
+    contacts = contact_points(records.replacing(person=records["person"].where(is_opted_out())))
+    numbers = contacts.where("is_phone").groupBy("contact")
+    protected = materialize(numbers.agg(F.count_distinct("id").alias("sharers")))
+    return lookup(listed.withColumn("contact", phone_digits("phone")), protected, ["contact"])
+
+
 def shared_contact_leaks(
     spark: SparkSession, source: Source, request: Request = DEFAULT_REQUEST
 ) -> DataFrame:
     """Find listed people whose printed address or phone is also that of someone who opted out.
 
-    One row per person and kind of contact `shared`, with the number of such sharers.
+    One row per person and kind of contact `shared`, with the number of such sharers. An address is
+    shared if it has the same id, or the same text apart from case and white space.
     """
     records = open_records(spark, source)
-    protected = (
-        contact_points(records.replacing(person=records["person"].where(is_opted_out())))
-        .groupBy("contact", "is_phone")
-        .agg(F.count_distinct("id").alias("opted_out_sharers"))
-    )
     listed = with_phone(records, listed_people(records, cohort(records, request)))
     listed = materialize(listed.select("person_id", "preferred_address", "phone"))
-    # A preferred address is only printed if the person has a row for it.
-    keys = ["person_id", "preferred_address"]
-    on_file = records["person_addresses_view"].select("id", "address_id").toDF(*keys)
-    printed = (
-        keep_matching(listed.select(*keys, F.lit(False)), on_file, keys)
-        .union(listed.select("person_id", phone_digits("phone"), F.lit(True)))
-        .toDF("person_id", "contact", "is_phone")
+    leaks = {
+        "address": _address_leaks(records, listed, people(records).where(is_opted_out())),
+        "phone": _phone_leaks(records, listed),
+    }
+    sharers = F.col("sharers").alias("opted_out_sharers")
+    return union_all(
+        rows.select("person_id", F.lit(kind).alias("shared"), sharers) for kind, rows in leaks.items()
     )
-    shared = F.when(F.col("is_phone"), "phone").otherwise("address")
-    leaks = lookup(printed, materialize(protected), ["contact", "is_phone"])
-    return leaks.select("person_id", shared.alias("shared"), "opted_out_sharers")
