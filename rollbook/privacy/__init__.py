@@ -7,8 +7,10 @@ from rollbook.privacy.audit import (
     suppression_funnel,
     withheld_log,
 )
+from rollbook.privacy.deidentified import deidentified_release
 from rollbook.privacy.leaks import duplicate_opt_out_leaks, shared_contact_leaks
 from rollbook.privacy.opt_outs import missed_opt_outs, opt_out_periods, release_recall
+from rollbook.privacy.policy_impact import directory_policy_impact
 from rollbook.privacy.screen import approx_suppression_screen
 from rollbook.privacy.statistics import (
     complementary_cell_suppression,
@@ -20,6 +22,8 @@ __all__ = [
     "approx_suppression_screen",
     "coming_of_age",
     "complementary_cell_suppression",
+    "deidentified_release",
+    "directory_policy_impact",
     "disclosure_log",
     "duplicate_opt_out_leaks",
     "missed_opt_outs",

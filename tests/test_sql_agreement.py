@@ -57,6 +57,8 @@ STATEMENTS = {
     privacy.missed_opt_outs: privacy_sql.MISSED_OPT_OUTS,
     privacy.reidentification_risk: privacy_sql.REIDENTIFICATION_RISK,
     privacy.program_counts_masked: privacy_sql.PROGRAM_COUNTS_MASKED,
+    privacy.directory_policy_impact: privacy_sql.DIRECTORY_POLICY_IMPACT,
+    privacy.deidentified_release: privacy_sql.DEIDENTIFIED_RELEASE,
     privacy.release_recall: privacy_sql.RELEASE_RECALL,
     privacy.shared_contact_leaks: privacy_sql.SHARED_CONTACT_LEAKS,
     jobs.directory_export_csv: jobs_sql.NUMBERED_DIRECTORY,
