@@ -19,5 +19,5 @@ def word_count(text: Column) -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` computed once. Inside a lambda, Spark would redo it per element."""
+    """`body(value)` with `value` computed once. In a lambda, Spark would redo it per element."""
     return F.transform(F.array(value), body)[0]

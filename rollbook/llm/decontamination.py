@@ -35,11 +35,13 @@ EXCERPT_CHARACTERS = 220
 STRETCH = 1.5
 # The words on either side of a candidate passage that are searched for the rest of the item.
 MARGIN_WORDS = 80
+
+PASSAGES_AT_ONCE = 1024
 SECTIONS_AT_ONCE = 4096
 CANDIDATES_AT_ONCE = 512
 
-LEAK = "item_id long, cosine double, overlap double, answer_found boolean"
-_LEAKS = pa.list_(
+LEAKS = "array<struct<item_id long, cosine double, overlap double, answer_found boolean>>"
+_ARROW_LEAKS = pa.list_(
     pa.struct(
         {"item_id": "int64", "cosine": "float64", "overlap": "float64", "answer_found": "bool"}
     )
@@ -75,8 +77,8 @@ class BenchmarkIndex:
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Batches of (passage, section, cosine) for all pairs that reach `min_cosine`."""
         rows = self.vocabulary.rows(words, passages)
-        for first in range(0, len(rows), latent.PASSAGES_AT_ONCE):
-            block = rows[first : first + latent.PASSAGES_AT_ONCE]
+        for first in range(0, len(rows), PASSAGES_AT_ONCE):
+            block = rows[first : first + PASSAGES_AT_ONCE]
             vectors = latent.unit_rows(latent.embed(block, self.term_vectors))
             for lowest in range(0, len(self.vectors), SECTIONS_AT_ONCE):
                 cosines = vectors @ self.vectors[lowest : lowest + SECTIONS_AT_ONCE].T
@@ -118,13 +120,13 @@ class BenchmarkIndex:
                 [(item, cosine, overlap, answered) for item, (overlap, answered, cosine) in best]
                 for best in (sorted(items.items()) for items in found)
             ],
-            _LEAKS,
+            _ARROW_LEAKS,
         )
 
 
 def _answers(items: pa.Table, words: Words) -> list[bytes]:
     stated = plain_words(items["answer"].combine_chunks().cast(pa.large_string()))
-    pairs = zip(np.split(stated.hashes, stated.bounds[1:-1]), np.split(words.hashes, words.bounds[1:-1]))
+    pairs = zip(stated.per_text(), words.per_text())
     return [(answer if len(answer) else own[-CLOSING_WORDS:]).tobytes() for answer, own in pairs]
 
 
@@ -161,8 +163,9 @@ def index_benchmark(
     drawn = training_excerpts(documents, fit_passages, EXCERPT_CHARACTERS, seed)
     with materialized(documents.sparkSession, drawn) as excerpts:
         weight = min(1.0, max(len(sections.starts), 1) / max(excerpts.count(), 1)) ** 0.5
-        texts = excerpts.withColumn("weight", F.lit(weight)).union(usable.select("text", F.lit(1.0)))
-        values, directions = latent.randomised_svd(texts, vocabulary, SECTION_WORDS, rank, seed=seed)
+        corpus = excerpts.withColumn("weight", F.lit(weight))
+        texts = corpus.union(usable.select("text", F.lit(1.0)))
+        values, directions = latent.randomised_svd(texts, vocabulary, SECTION_WORDS, rank, seed)
     # A direction stronger than one item is shared by many, such as a language, and is scaled down.
     term_vectors = vocabulary.idf[:, None] * directions / np.maximum(values, 1)
     answers = _answers(items, words)
@@ -180,7 +183,7 @@ def index_benchmark(
 def _leaks(documents: DataFrame, index: BenchmarkIndex, limits: Thresholds) -> Column:
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(index)
-    return map_texts(spark, lambda texts: shared.value.leaks(texts, limits), f"array<struct<{LEAK}>>")
+    return map_texts(spark, lambda texts: shared.value.leaks(texts, limits), LEAKS)
 
 
 def with_leaks(

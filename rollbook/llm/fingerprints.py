@@ -71,14 +71,17 @@ def _with_lexicon_terms(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
     return joined.withColumn("terms", F.coalesce("terms", F.array()))
 
 
+def _draw(term: Column, lexicon_number: Column) -> Column:
+    return F.pmod(F.xxhash64(term, lexicon_number), F.lit(_DRAWS))
+
+
 def _fingerprint(terms: Column, text: Column, shares: Sequence[float]) -> Column:
     def digest(subset: Column) -> Column:
         return F.when(F.size(subset) > 0, F.lpad(F.hex(F.xxhash64(subset)), 16, "0")).otherwise("")
 
     def digests(ordered: Column) -> Column:
         def of_lexicon(limit: Column, number: Column) -> Column:
-            draw_below = lambda term: F.pmod(F.xxhash64(term, number), F.lit(_DRAWS)) < limit
-            return let(F.filter(ordered, draw_below), digest)
+            return let(F.filter(ordered, lambda term: _draw(term, number) < limit), digest)
 
         limits = F.lit([round(share * _DRAWS) for share in shares])
         by_lexicon = F.array_join(F.transform(limits, of_lexicon), "-")

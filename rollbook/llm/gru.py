@@ -38,7 +38,10 @@ def random_network(units: int, labels: int, random: np.random.Generator) -> Netw
     inputs[:, UPDATE, PAD] = 100
     spread = units**-0.5
     return Network(
-        inputs, normal(spread, 2, 3, units, units), normal(spread, 2, labels, units), normal(0, labels, 1)
+        inputs,
+        recurrent=normal(spread, 2, 3, units, units),
+        outputs=normal(spread, 2, labels, units),
+        bias=normal(0, labels, 1),
     )
 
 

@@ -67,8 +67,8 @@ def _labelled_excerpts(documents: DataFrame, per_language: int, seed: int) -> pa
     # Thinning before the shuffle leaves each language's window about `per_language` rows.
     drawn = usable.where(lottery_ticket(seed) < shares[F.col("lang")])
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
-    ranked = drawn.select("lang", excerpt(EXCERPT_CHARACTERS).alias("text")).withColumn("rank", rank)
-    excerpts = ranked.where(F.col("rank") <= per_language).toArrow()
+    shortened = drawn.select("lang", excerpt(EXCERPT_CHARACTERS).alias("text"))
+    excerpts = shortened.withColumn("rank", rank).where(F.col("rank") <= per_language).toArrow()
     return excerpts.sort_by([("lang", "ascending"), ("rank", "ascending")])
 
 

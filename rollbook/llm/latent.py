@@ -17,9 +17,8 @@ PASSAGE_WORDS = 32
 # Words are hashed into this many features, which bounds every table here whatever the corpus.
 FEATURES = 2**20
 
-# The fit is spread over this many tasks, which take this many passages at a time.
+# The fit is spread over this many tasks, and carries this many directions more than it keeps.
 FIT_TASKS = 8
-PASSAGES_AT_ONCE = 1024
 OVERSAMPLING = 16
 _TERMS_PER_BLOCK = 512
 
@@ -107,7 +106,9 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(lengths, 1e-20)[:, None]
 
 
-def _gram_product(texts: DataFrame, vocabulary: Vocabulary, width: int, basis: np.ndarray) -> np.ndarray:
+def _gram_product(
+    texts: DataFrame, vocabulary: Vocabulary, width: int, basis: np.ndarray
+) -> np.ndarray:
     """A'A times `basis`, where A has a row of length `weight` for each passage of `texts`."""
     shared = texts.sparkSession.sparkContext.broadcast((vocabulary, basis))
 
@@ -139,7 +140,7 @@ def _gram_product(texts: DataFrame, vocabulary: Vocabulary, width: int, basis: n
 
 
 def randomised_svd(
-    texts: DataFrame, vocabulary: Vocabulary, width: int, rank: int, passes: int = 3, seed: int = 0
+    texts: DataFrame, vocabulary: Vocabulary, width: int, rank: int, seed: int = 0, passes: int = 3
 ) -> tuple[np.ndarray, np.ndarray]:
     """The leading singular values and right vectors (columns) of the TF-IDF passages of `texts`.
 

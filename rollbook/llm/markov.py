@@ -1,4 +1,4 @@
-"""Character Markov models that tell random strings from identifiers, in built-in Spark functions."""
+"""Character Markov models of random strings and of identifiers, in built-in Spark functions."""
 
 import json
 import math

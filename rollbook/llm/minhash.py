@@ -27,8 +27,11 @@ def _lists(arrays: list[np.ndarray], dtype: type) -> pa.ListArray:
 
 @dataclass(frozen=True)
 class MinHasher:
-    """With these bands, two sets of similarity 0.8 fail to share one about once in 20,000 times,
-    and two of 0.85 once in two million."""
+    """How texts become sets, signatures and bands.
+
+    With these bands, two sets of similarity 0.8 fail to share one about once in 20,000 times, and
+    two of 0.85 once in two million. A lower threshold needs more bands or smaller ones.
+    """
 
     shingle_words: int = 5
     bands: int = 25
@@ -65,9 +68,8 @@ class MinHasher:
         return minima >> 32
 
     def sketch(self, texts: pa.Array, with_shingles: bool = False) -> pa.StructArray:
-        """`SKETCH` of each text, whose words are split at ASCII white space with A-Z lower-cased."""
-        words = spaced_words(pc.ascii_lower(texts))
-        sets = [self.shingles(own) for own in np.split(words.hashes, words.bounds[1:-1])]
+        """`SKETCH` of each text, split at ASCII white space and with A-Z lower-cased."""
+        sets = [self.shingles(words) for words in spaced_words(pc.ascii_lower(texts)).per_text()]
         fields = {
             "n_shingles": pa.array([len(shingles) for shingles in sets]),
             "digest": pa.array([xxh3_128_digest(shingles.tobytes()) for shingles in sets]),
@@ -80,7 +82,8 @@ class MinHasher:
     def buckets(self, signature: Column) -> Column:
         """One key per band."""
         firsts = range(1, self.hash_count + 1, self.band_size)
-        return F.array(*[F.xxhash64(F.lit(i), F.slice(signature, i, self.band_size)) for i in firsts])
+        keys = [F.xxhash64(F.lit(i), F.slice(signature, i, self.band_size)) for i in firsts]
+        return F.array(*keys)
 
     def may_reach(self, threshold: float, one: Column, other: Column) -> Column:
         """Whether two signatures agree to within six standard deviations below `threshold`."""

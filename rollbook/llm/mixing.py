@@ -95,11 +95,12 @@ def _ranked_slots(sources: DataFrame, slot_count: int, keep: Keep) -> DataFrame:
     cells = F.explode(F.sequence(_div(low, cell_width), _div(high, cell_width)))
     intervals = sources.where(F.col("blocks") > 0).withColumn("cell", cells)
     filled = slots.join(F.broadcast(intervals), "cell").where(F.col("point").between(low, high))
-    return with_total_before(filled.select("slot", "stream"), "rank", F.lit(1), "stream", ["slot"], keep)
+    owners = filled.select("slot", "stream")
+    return with_total_before(owners, "rank", F.lit(1), "stream", ["slot"], keep)
 
 
 def _ranked_pieces(rows: DataFrame, block_words: int, seed: int, keep: Keep) -> DataFrame:
-    """Cut each source's documents, shuffled anew for each epoch, into blocks with shuffled ranks."""
+    """Cut each source's documents, shuffled anew each epoch, into blocks with shuffled ranks."""
     epochs = F.sequence(F.lit(0), _div(F.col("quota") - 1, F.col("source_size")))
     passes = (
         rows.where((F.col("size") > 0) & (F.col("quota") > 0))

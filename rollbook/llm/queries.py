@@ -151,5 +151,5 @@ def document_shards(spark: SparkSession, folder: str, out_dir: str | None = None
 
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: its group of near duplicates, at a similarity of 0.85 on three-word shingles."""
+    """Per document: its near-duplicate group, at a similarity of 0.85 on three-word shingles."""
     return near_duplicate_groups(read_table(spark, folder), 0.85, MinHasher(shingle_words=3))

@@ -26,6 +26,8 @@ CANDIDATE = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}"
 
 KINDS = (*PATTERNS, RANDOM)
 
+EXCERPT_CHARACTERS = 80
+
 
 def _running_totals(numbers: Column) -> Column:
     """Prefix sums of a non-empty array by doubling, so a text full of matches is not quadratic."""
@@ -52,7 +54,7 @@ def located_matches(text: Column, pattern: str) -> Column:
 
 
 def secret_spans(text: Column, model: RandomnessModel, min_bits: float) -> Column:
-    """All spans (kind, start, end) of a non-null text, by start and then in the order of `KINDS`."""
+    """All spans (kind, start, end) of a non-null text, by start and then as in `KINDS`."""
 
     def counts(kind: str, value: Column) -> Column:
         if kind == "assign":
@@ -65,7 +67,8 @@ def secret_spans(text: Column, model: RandomnessModel, min_bits: float) -> Colum
     def spans_of(kind: str) -> Column:
         def sortable(match: Column) -> Column:
             start = (match["end"] - F.length(match["value"])).alias("start")
-            return F.struct(start, F.lit(KINDS.index(kind)).alias("rank"), match["end"].alias("end"))
+            rank = F.lit(KINDS.index(kind)).alias("rank")
+            return F.struct(start, rank, match["end"].alias("end"))
 
         matches = located_matches(text, PATTERNS.get(kind, CANDIDATE))
         return F.transform(F.filter(matches, lambda match: counts(kind, match["value"])), sortable)
@@ -80,35 +83,39 @@ def secret_spans(text: Column, model: RandomnessModel, min_bits: float) -> Colum
 def with_secrets(documents: DataFrame, model: RandomnessModel, min_bits: float = 8.0) -> DataFrame:
     """Add `secrets`: the spans (kind, start, end) of the whole `text`, in code points from 0.
 
-    The kinds are those of `PATTERNS`, where an assignment's span includes its name and its value has
-    at least 8 characters, and `random` for any other string of 16 or more characters that is at
-    least 2^min_bits times likelier under the random model. Spans of different kinds may overlap;
-    ties in `start` follow `KINDS`. Null and empty texts have none. Every row is scanned on its own,
-    without a shuffle. Other columns pass through, except an earlier `secrets`.
+    The kinds are those of `PATTERNS`, and `random` for any other string of 16 or more characters
+    that is at least 2^min_bits times likelier under the random model. An assignment needs a value
+    of 8 characters, and its span includes the name. Spans of different kinds may overlap; ties in
+    `start` follow `KINDS`. Null and empty texts have none. Every row is scanned on its own, without
+    a shuffle. Other columns pass through, except an earlier `secrets`.
     """
     return documents.withColumn("secrets", secret_spans(text_or_empty(), model, min_bits))
 
 
-def labelled_samples(documents: DataFrame, max_documents: int = 2000, seed: int = 0) -> DataFrame:
-    """Samples (text, is_random) for those who have none, made from at most `max_documents` texts.
-
-    Random strings are digests of an excerpt in the alphabets that keys are written in. Ordinary
-    ones are the words of that excerpt, joined in the styles that identifiers are written in.
-    """
-    digest = F.sha2("text", 384)
+def _random_strings(seed_text: Column) -> list[Column]:
+    """A digest in each of the alphabets that keys are written in."""
+    digest = F.sha2(seed_text, 384)
     base64 = F.base64(F.unhex(digest))
-    letters_and_digits = F.translate(base64, "+/", "")
-    random = [digest, F.upper(digest), base64, F.translate(base64, "+/", "-_")]
-    random += [F.regexp_replace(letters_and_digits, case, "") for case in ("[a-z]", "[A-Z]")]
+    one_case = [F.regexp_replace(base64, dropped, "") for dropped in ("[a-z+/]", "[A-Z+/]")]
+    return [digest, F.upper(digest), base64, F.translate(base64, "+/", "-_"), *one_case]
+
 
-    words = F.array_join(F.regexp_extract_all(F.lower("text"), F.lit(r"(?<= )[a-z]+(?= )"), 0), " ")
-    ordinary = [F.translate(words, " ", separator) for separator in "_-/"]
-    ordinary += [F.translate(F.initcap(words), " ", ""), F.upper(ordinary[0])]
-    number = F.pmod(F.hash("text"), F.lit(2100)).cast("string")
-    numbered = [F.concat_ws(joint, ordinary[3], number, ordinary[0]) for joint in ("", "_", "-", "/")]
+def _identifiers(text: Column) -> list[Column]:
+    """The text's words, joined in each of the styles that identifiers are written in."""
+    words = F.array_join(F.regexp_extract_all(F.lower(text), F.lit("(?<= )[a-z]+(?= )"), 0), " ")
+    snake, kebab, path = (F.translate(words, " ", separator) for separator in "_-/")
+    camel = F.translate(F.initcap(words), " ", "")
+    year_or_less = F.pmod(F.hash(text), F.lit(2100)).cast("string")
+    numbered = [F.concat_ws(joint, camel, year_or_less, snake) for joint in ("", "_", "-", "/")]
+    return [snake, kebab, path, camel, F.upper(snake), *numbered]
 
-    def labelled(texts: list[Column], is_random: bool) -> list[Column]:
-        return [F.struct(text.alias("text"), F.lit(is_random).alias("is_random")) for text in texts]
 
-    samples = F.array(*labelled(random, True), *labelled(ordinary + numbered, False))
-    return training_excerpts(documents, max_documents, 80, seed).select(F.inline(samples))
+def labelled_samples(documents: DataFrame, max_documents: int = 2000, seed: int = 0) -> DataFrame:
+    """Samples (text, is_random) for those who have none, from at most `max_documents` excerpts."""
+    samples = [
+        F.struct(text.alias("text"), F.lit(is_random).alias("is_random"))
+        for is_random, make in ((True, _random_strings), (False, _identifiers))
+        for text in make(F.col("text"))
+    ]
+    excerpts = training_excerpts(documents, max_documents, EXCERPT_CHARACTERS, seed)
+    return excerpts.select(F.inline(F.array(*samples)))

@@ -107,14 +107,15 @@ def with_shards(documents: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame
     global_depth = min(deepest or 0, count.bit_length() + 1)
 
     rows = documents.drop("shard").select(F.struct("*").alias("row"), _address().alias("address"))
-    placed = rows.join(
-        broadcast_if_few(_directory(buckets, global_depth)),
-        (_bucket_at(global_depth) == F.col("entry")) & (_bucket_at(F.col("depth")) == F.col("bucket")),
-    ).withColumn("shard", F.overlay(F.bin("bucket"), F.lit("s"), 1))
+    at_entry = _bucket_at(global_depth) == F.col("entry")
+    in_bucket = _bucket_at(F.col("depth")) == F.col("bucket")
+    placed = rows.join(broadcast_if_few(_directory(buckets, global_depth)), at_entry & in_bucket)
+    placed = placed.withColumn("shard", F.overlay(F.bin("bucket"), F.lit("s"), 1))
     if not any_overflow:
         return placed.select("row.*", "shard")
 
-    repeats = materialize(placed.where(overflows).withColumn("tie", F.monotonically_increasing_id()))
+    tie_break = F.monotonically_increasing_id()
+    repeats = materialize(placed.where(overflows).withColumn("tie", tie_break))
     numbered = with_total_before(repeats, "number", F.lit(1), "bucket", ["tie"], materialize)
     per_shard = F.greatest(F.floor(max_bytes / F.col("largest")), F.lit(1))
     name = F.concat_ws("-", "shard", F.floor(F.col("number") / per_shard)).alias("shard")

@@ -153,8 +153,9 @@ def read_token_records(
         raise FileNotFoundError(f"no token records under {folder}")
     store, id_bytes = version.path.uri(), version.notes["id_bytes"]
     firsts = spark.read.schema(FILES).parquet(f"{store}/files").select("file", "first_token")
-    index = spark.read.schema(INDEX).parquet(f"{store}/index").join(broadcast_if_few(firsts), "file")
-    index = index.withColumn("start", F.col("first_token") + F.col("tokens_before"))
+    index = spark.read.schema(INDEX).parquet(f"{store}/index")
+    start = F.col("first_token") + F.col("tokens_before")
+    index = index.join(broadcast_if_few(firsts), "file").withColumn("start", start)
     order = F.col("start") if shuffle_seed is None else F.xxhash64(F.lit(shuffle_seed), "start")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -125,7 +125,7 @@ class Transducer:
 def compose_maps(following: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The count from each map entry to the end of its text, by a parallel prefix scan.
 
-    Every round composes each map with the next and so doubles the chunks that it covers.
+    Every step composes each map with the next and so doubles the chunks that it covers.
     """
     following, counts = following.copy(), counts.copy()
     while len(unfinished := np.flatnonzero(following >= 0)):

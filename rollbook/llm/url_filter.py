@@ -121,7 +121,7 @@ def _mapped(path: str) -> pa.RecordBatch:
 
 
 def _find(entries: pa.RecordBatch, digests: np.ndarray, keys: pa.Array) -> np.ndarray:
-    """Each key's row among the sorted entries, or -1. Equal digests are told apart by their text."""
+    """Each key's row among the sorted entries, or -1. The text decides among equal digests."""
     stored = entries["digest"].to_numpy()
     rows, found = np.searchsorted(stored, digests), np.full(len(digests), -1)
     asking = np.arange(len(digests))

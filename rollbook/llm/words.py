@@ -22,6 +22,9 @@ class Words(NamedTuple):
     hashes: np.ndarray
     bounds: np.ndarray
 
+    def per_text(self) -> list[np.ndarray]:
+        return np.split(self.hashes, self.bounds[1:-1])
+
 
 def spaced_words(texts: pa.Array) -> Words:
     """The runs between ASCII white space, exactly as they are spelt."""

@@ -79,7 +79,7 @@ def test_a_benchmark_too_large_to_broadcast_is_refused(spark, monkeypatch):
 def test_bit_parallel_lengths_equal_dynamic_programming():
     draw = np.random.default_rng(0)
     for size in (1, 7, 63, 64):
-        section, rows = draw.integers(1, 9, size, np.uint64), draw.integers(1, 9, (20, 90), np.uint64)
+        section, rows = (draw.integers(1, 9, shape, np.uint64) for shape in (size, (20, 90)))
         expected = []
         for row in rows:
             table = np.zeros((len(row) + 1, size + 1), int)
@@ -97,7 +97,8 @@ def test_the_distributed_svd_agrees_with_a_dense_one(spark):
     frequencies, count = latent.passage_frequencies(rows)
     assert (count, frequencies.sum()) == (300, sum(len(set(text.split())) for text in texts))
     vocabulary = latent.Vocabulary.of(np.flatnonzero(frequencies > 5), frequencies, count)
-    words, dense = plain_words(pa.array(texts, pa.large_string())), np.zeros((300, len(vocabulary.idf)))
+    words = plain_words(pa.array(texts, pa.large_string()))
+    dense = np.zeros((300, len(vocabulary.idf)))
     for row, terms in zip(dense, vocabulary.rows(words, latent.cut_passages(words.bounds, 32))):
         row[terms] = vocabulary.idf[terms]
     _, values, directions = np.linalg.svd(latent.unit_rows(dense), full_matrices=False)
@@ -131,4 +132,4 @@ def test_the_sample_corpus(spark, sample, sample_documents):
     texts = {document.doc_id: plain(document.text) for document in sample_documents}
     expected = {doc_id: any(item in text for item in items) for doc_id, text in texts.items()}
     assert any(expected.values())
-    assert dict(benchmark_leaks(spark, sample).select("doc_id", "contaminated").collect()) == expected
+    assert dict(row[:2] for row in benchmark_leaks(spark, sample).collect()) == expected

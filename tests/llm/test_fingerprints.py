@@ -27,7 +27,9 @@ def likenesses(spark, lexicon, pairs):
     return [value for (value,) in rows.select(likeness(F.col("a"), F.col("b"))).collect()]
 
 
-def test_first_digests_are_equal_exactly_if_the_terms_in_the_band_are(spark, sample, sample_documents):
+def test_first_digests_are_equal_exactly_if_the_terms_in_the_band_are(
+    spark, sample, sample_documents
+):
     terms = {d.doc_id: set(re.findall(r"[^\W_]+", d.text.lower())) for d in sample_documents}
     frequency = Counter(term for own in terms.values() for term in own)
     band = {term for term, n in frequency.items() if 1.5 <= math.log(len(terms) / n) <= 6}
@@ -54,7 +56,9 @@ def test_texts_without_lexicon_terms_only_resemble_their_copies(spark, lexicon):
     assert likenesses(spark, lexicon, pairs) == [1, 1, 0, 0, 0]
 
 
-def test_a_joined_lexicon_gives_the_same_on_odd_rows_and_clashing_columns(spark, lexicon, as_if_large):
+def test_a_joined_lexicon_gives_the_same_on_odd_rows_and_clashing_columns(
+    spark, lexicon, as_if_large
+):
     rows = with_clashes(documents(spark, CORPUS + ODD_ROWS), "terms", "fingerprint")
     inline = with_fingerprints(rows, lexicon)
     assert bag(inline.drop("fingerprint")) == bag(rows.drop("fingerprint"))

@@ -9,13 +9,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.llm.markov import ALPHABET, train_randomness_model
-from rollbook.llm.queries import document_secrets
+from rollbook.llm.queries import document_secrets, read_table
 from rollbook.llm.secret_scan import labelled_samples, with_secrets
 from tests.llm.support import ODD_ROWS, assert_runs_in_the_jvm, documents, with_clashes
 from tests.support import bag
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-RULES = [("assign", ASSIGNMENT, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+NAME = "(?ai)(password|passwd|secret|token|api_?key)"
+# Each kind with its pattern, and the group that must have at least so many characters.
+RULES = [
+    ("assign", NAME + """["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    ("access", "AKIA[A-Z0-9]+", 0, 16),
+    ("hex", "[0-9a-f]+", 0, 32),
+]
 
 IDENTIFIERS = """
 AbstractSingletonProxyFactory getElementsByClassName internationalization MAX_RETRY_ATTEMPTS_ALLOWED
@@ -36,7 +41,7 @@ def brute_force(text: str | None) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def model(spark, sample):
-    return train_randomness_model(labelled_samples(spark.read.parquet(f"{sample}/documents.parquet")))
+    return train_randomness_model(labelled_samples(read_table(spark, sample)))
 
 
 def spans(spark, model, texts):
@@ -58,7 +63,8 @@ def test_unseen_random_keys_are_found_and_unseen_identifiers_are_not(spark, mode
     draw = random.Random(0)
     mixed = string.ascii_letters + string.digits
     alphabets = [mixed, mixed + "+/", mixed + "-_", string.ascii_uppercase + string.digits]
-    keys = ["".join(draw.choices(alphabet, k=30)) for alphabet in [*alphabets, "0123456789abcdef"] * 60]
+    alphabets += ["0123456789abcdef"]
+    keys = ["".join(draw.choices(alphabet, k=30)) for alphabet in alphabets * 60]
     found = spans(spark, model, [f"é use {key}." for key in keys])
     assert sum(own == [("random", 6, 36)] for own in found) >= 0.95 * len(keys)
     assert spans(spark, model, IDENTIFIERS) == [[]] * len(IDENTIFIERS)

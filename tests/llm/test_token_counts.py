@@ -44,7 +44,7 @@ def test_ids_by_word_equal_the_library_also_when_words_are_forgotten(library_ids
 
 def test_a_machine_that_never_forgets_its_state_defeats_the_guesses_but_not_the_scan():
     # The state is the sum so far modulo 7, and each carry is counted.
-    machine = Transducer(0, lambda state, symbol: divmod(state + symbol, 7)[::-1], max_transitions=5)
+    machine = Transducer(0, lambda state, digit: divmod(state + digit, 7)[::-1], max_transitions=5)
     symbols = np.random.default_rng(0).integers(5, size=20_000, dtype=np.int32)
     bounds = np.array([0, 1, 129, 5000, 20_000])
     expected = [own.sum() // 7 for own in np.split(symbols, bounds[1:-1])]

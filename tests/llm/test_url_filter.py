@@ -4,7 +4,6 @@ import random
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from rollbook.llm import url_filter
 from rollbook.llm.queries import URL_RULES, page_verdicts
