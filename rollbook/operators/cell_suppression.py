@@ -118,7 +118,7 @@ def suppress_cells(
         )
         cells = table.dropna(subset=dimensions)
         boxes = cells.where("small").select(F.array(_corner(dimensions, 1)).alias("move"))
-        # Going round more than once tries several orders, as an early choice can block a later one.
+        # Repeating dimensions tries several orders, since an early choice can block a later one.
         for dimension in (dimensions[-1], *dimensions, dimensions[0]):
             boxes = keep(boxes.union(_larger_boxes(boxes, cells, dimensions, dimension)).distinct())
         moves = boxes.union(_transfers(cells, dimensions))
@@ -126,14 +126,12 @@ def suppress_cells(
 
         # A number that many moves need costs each of them less, so they tend to hide the same ones.
         shares = table.join(changed.groupBy("place").count(), "place")
-        price = F.sum((F.col("cost") / F.sqrt("count")).cast("decimal(28, 6)"))
-        priced = changed.join(shares, "place").withColumn("price", price.over(Window.partitionBy("move")))
+        share = (F.col("cost") / F.sqrt("count")).cast("decimal(28, 6)")
+        price = F.sum(share).over(Window.partitionBy("move"))
+        priced = changed.join(shares, "place").withColumn("price", price)
         cheapest = F.min(F.struct("price", "move"))["move"].alias("move")
         chosen = priced.where("small").groupBy("place").agg(cheapest)
         hidden = changed.join(chosen, "move", "left_semi").groupBy("place").count()
         masked = F.col("count").isNotNull()
-        return materialize(
-            table.join(hidden, "place", "left").select(
-                *dimensions, F.when(~masked, F.col("people")).alias("people"), masked.alias("masked")
-            )
-        )
+        shown = F.when(~masked, F.col("people")).alias("people"), masked.alias("masked")
+        return materialize(table.join(hidden, "place", "left").select(*dimensions, *shown))

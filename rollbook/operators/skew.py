@@ -30,7 +30,9 @@ def is_small(rows: DataFrame) -> bool:
     return int(size) <= max(limit, CODE_TABLE_BYTES)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], *, miss_none: bool = False) -> Column | None:
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], *, miss_none: bool = False
+) -> Column | None:
     """A test for the values of `keys` that hold very many rows, or None if there are none.
 
     This runs one Spark job, which counts a sample of the key columns of all files. The answer only

@@ -47,9 +47,9 @@ def _address_leaks(records: Records, listed: DataFrame, opted_out: DataFrame) ->
     marked, mark = _address_marks(records), F.explode("marks").alias("mark")
     # A preferred address is only printed if the person has a row for it.
     preferred = listed.withColumnRenamed("preferred_address", "address_id")
-    printed = keep_matching(marked, preferred, ["person_id", "address_id"]).select("person_id", mark)
-    homes = printed.groupBy("person_id").agg(F.sort_array(F.collect_set("mark")).alias("marks"))
-    homes = materialize(homes)
+    printed = keep_matching(marked, preferred, ["person_id", "address_id"])
+    all_marks = F.sort_array(F.collect_set("mark")).alias("marks")
+    homes = materialize(printed.select("person_id", mark).groupBy("person_id").agg(all_marks))
     protected = keep_matching(marked, opted_out, ["person_id"]).select("person_id", mark)
     # Counting per set of marks keeps the residents of a hall from being paired with each other.
     places = homes.select("marks").distinct().select("marks", mark)
@@ -81,5 +81,6 @@ def shared_contact_leaks(
     }
     sharers = F.col("sharers").alias("opted_out_sharers")
     return union_all(
-        rows.select("person_id", F.lit(kind).alias("shared"), sharers) for kind, rows in leaks.items()
+        rows.select("person_id", F.lit(kind).alias("shared"), sharers)
+        for kind, rows in leaks.items()
     )

@@ -46,7 +46,8 @@ def directory_policy_impact(
     )
     placed = materialize(with_program(records, members))
     printed = union_all(
-        printed_rows(records, placed.where(run == name), policy) for name, policy in policies.items()
+        printed_rows(records, placed.where(run == name), policy)
+        for name, policy in policies.items()
     )
     counts = [F.count_if(run == name).alias(f"{name}_rows") for name in policies]
     lines = materialize(printed.groupBy("person_id", *RELEASED_COLUMNS).agg(*counts))

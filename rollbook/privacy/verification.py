@@ -12,6 +12,7 @@ from rollbook.plans.requests import DEFAULT_REQUEST, Request
 from rollbook.sources.records import Records, Source, open_records
 
 _KEYS = ["last", "first", "born"]
+_DISCLOSED = ["program_code", "program_title"]
 
 
 def _comparable(name: str) -> Column:
@@ -27,8 +28,8 @@ def _unambiguous_names(records: Records) -> DataFrame:
     """The names and birthdays that fit exactly one person, listed or not, by any first name."""
     firsts = F.array(*map(_comparable, ("first_name", "nickname", "person_chosen_first_name")))
     named = _keyed(people(records), "person_id", F.explode(F.array_distinct(firsts))).dropna()
-    bearers = named.groupBy(*_KEYS).agg(F.min("person_id").alias("person_id"), F.count("*").alias("n"))
-    return bearers.where(F.col("n") == 1)
+    only_bearer = F.when(F.count("*") == 1, F.min("person_id")).alias("person_id")
+    return named.groupBy(*_KEYS).agg(only_bearer).dropna()
 
 
 def verify_enrolments(
@@ -51,5 +52,5 @@ def verify_enrolments(
     return lookup(asked, confirmed, _KEYS, "left").select(
         "inquiry_id",
         answer.otherwise("incomplete").alias("answer"),
-        *[F.when(is_confirmed, F.col(name)).alias(name) for name in ("program_code", "program_title")],
+        *[F.when(is_confirmed, F.col(name)).alias(name) for name in _DISCLOSED],
     )

@@ -74,8 +74,10 @@ class Records:
     def is_reusing(self) -> bool:
         return self._shelf is not None
 
-    def prepared(self, store: Callable[..., DataFrame], *tables: str, args: tuple = ()) -> DataFrame:
-        """`store(self, *args)`, which is called again only if the files of `tables` have changed."""
+    def prepared(
+        self, store: Callable[..., DataFrame], *tables: str, args: tuple = ()
+    ) -> DataFrame:
+        """`store(self, *args)` from the shelf, unless the files of `tables` have changed since."""
         files = [sorted(self[table].inputFiles()) for table in tables]
         stored_from, rows = self._shelf.get((store, args), (None, None))
         if stored_from != files:

@@ -74,7 +74,7 @@ def workspace() -> Iterator[Keep]:
 
 @contextmanager
 def succession() -> Iterator[Keep]:
-    """Like `workspace`, for the passes of a loop: each table is removed once the next is written."""
+    """Like `workspace`, for the passes of a loop: each table goes once the next is written."""
     with ExitStack() as latest:
 
         def advance(rows: DataFrame) -> DataFrame:

@@ -107,7 +107,8 @@ def stream_registration_sessions(
             # In order of day, the files let a later batch skip the days that it does not touch.
             merge_once(activity, arrived.sortWithinPartitions("day"), batch_id)
             revised = _revisions(arrived, activity, sessions, gap, keep)
-            merge_once(sessions, revised.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
+            stamped = revised.withColumn("batch", F.lit(batch_id).cast("long"))
+            merge_once(sessions, stamped, batch_id)
 
     time = F.col("stc_status_date")
     dated = job.read("stc_statuses").where(time.isNotNull())

@@ -68,10 +68,11 @@ def activity_table(spark: SparkSession, folder: str) -> MergeTable:
 
 
 def sessions_table(spark: SparkSession, folder: str) -> MergeTable:
-    """Each session as the last `batch` that touched it left it. A row without counts removes one."""
+    """Each session as of the last `batch` that touched it. A row without counts removes one."""
     times = {"session_start": TIME, "session_end": TIME}
     columns = schema(person_id=TEXT, **times, entries=LONG, enrolments=LONG, batch=LONG)
-    newest, exists = partial(last_per_group, keys=SESSION_KEY, order=["batch"]), F.isnotnull("entries")
+    newest = partial(last_per_group, keys=SESSION_KEY, order=["batch"])
+    exists = F.isnotnull("entries")
     return MergeTable(spark, f"{folder}/sessions", columns, SESSION_KEY, newest, exists)
 
 

@@ -143,7 +143,7 @@ def test_every_unmerged_duplicate_pair_is_scored_and_no_merged_one(spark, sample
     pairs = {row[:2] for row in identity.duplicate_person_pairs(spark, sample).collect()}
     scored = {row[:2] for row in models.duplicate_match_model(spark, sample).collect()}
     assert {(a, b) for a, b in pairs if survivor.get(a, a) != survivor.get(b, b)} <= scored
-    assert not [(a, b) for a, b in scored if survivor.get(a, a) == survivor.get(b, b) != "in a circle"]
+    assert not any(survivor.get(a, a) == survivor.get(b, b) != "in a circle" for a, b in scored)
 
 
 def test_all_records_of_a_group_are_paired_and_edits_are_not_clipped(spark, tmp_path):

@@ -43,7 +43,8 @@ def test_without_a_time_the_jobs_read_the_clock(spark, college, monkeypatch):
     before = datetime.now()
     assert printed(spark, college) == [ORDINARY, ("Young", "", "")]
     assert plans.releasable(spark, college).count() == 2
-    assert before <= trace.closed_program_periods(spark, college).first().held_until <= datetime.now()
+    open_program = trace.closed_program_periods(spark, college).first()
+    assert before <= open_program.held_until <= datetime.now()
 
 
 EDITS = {

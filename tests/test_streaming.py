@@ -85,11 +85,12 @@ def test_the_suppression_list_is_stored_and_a_minor_leaves_it_on_their_birthday(
     changes = [{**person[1], "change_id": 1, "op": "U", "changed_at": T("2023-02-28")}]
     changes += [(2, "gone", "D", T("2023-02-28"))]
     person[1]["directory_flag"] = "N"
-    data, out = write_tables(tmp_path / "data", person=person, person_changes=changes), tmp_path / "out"
+    data = write_tables(tmp_path / "data", person=person, person_changes=changes)
     deleted, minor = ("gone", "deleted", 2), ("minor", "minor", None)
     for day, expected in (("2023-02-28", [deleted, minor]), ("2023-03-01", [deleted])):
-        files = streaming.stream_suppression_list(spark, data, out, T(day)).inputFiles()
-        assert bag(spark.read.parquet(*files).select("person_id", "reason", "change_id")) == bag(expected)
+        files = streaming.stream_suppression_list(spark, data, tmp_path / "out", T(day)).inputFiles()
+        stored = spark.read.parquet(*files).select("person_id", "reason", "change_id")
+        assert bag(stored) == bag(expected)
 
 
 def test_a_polling_job_updates_the_list_while_it_runs(spark, tmp_path):

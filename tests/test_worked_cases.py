@@ -46,7 +46,7 @@ def held(*periods):
 
 def test_the_census_falls_exactly_fourteen_days_after_the_start(spark, college):
     data = college(
-        student_acad_cred=[(name, name, "W22/23", "C") for name in ("on", "after", "tie", "undated")],
+        student_acad_cred=[(i, i, "W22/23", "C") for i in ("on", "after", "tie", "undated")],
         stc_statuses=[
             ("on", 2, "N", T("2023-01-23")),
             ("on", 1, "D", T("2023-01-23 00:00:01")),
@@ -184,7 +184,7 @@ def test_programs_overlap_if_they_touch_but_never_if_one_ends_before_it_starts(s
 
 def test_minors_come_of_age_on_their_birthday_or_on_the_first_of_march(spark, college):
     born = {"adult": "2005-02-28 23:00", "last day": "2005-04-28 09:00", "leap": "2008-02-29"}
-    data = college(**enrolled(*born), person=[adult(name, birth_date=T(born[name])) for name in born])
+    data = college(**enrolled(*born), person=[adult(i, birth_date=T(born[i])) for i in born])
     assert bag(privacy.coming_of_age(spark, data)) == bag(
         [("last day", date(2023, 4, 28), True), ("leap", date(2026, 3, 1), False)]
     )
@@ -238,8 +238,8 @@ def test_only_one_listed_match_confirms_an_inquiry(spark, college):
             adult("0000005", last_name="Gone", first_name="Cy"),
         ],
     )
-    names = [(" éSA", "JO"), ("Twin", "Al"), ("Shy", "Bo"), ("Gone", "Cy"), ("Esa", "Jo"), ("Ésa", " ")]
-    asked = [(i, *name, T("1990-05-05 17:00")) for i, name in enumerate(names)]
+    names = [(" éSA", "JO"), ("Twin", "Al"), ("Shy", "Bo"), ("Gone", "Cy"), ("Esa", "Jo")]
+    asked = [(i, *name, T("1990-05-05 17:00")) for i, name in enumerate([*names, ("Ésa", " ")])]
     inquiries = spark.createDataFrame(
         [*asked, (6, "Ésa", "Jo", None)],
         "inquiry_id long, last_name string, first_name string, birth_date timestamp_ntz",
