@@ -48,6 +48,15 @@ def common_lengths(masks: np.ndarray) -> np.ndarray:
     return np.bitwise_count(~unmatched).astype(np.int64)
 
 
+def has_run(masks: np.ndarray, length: int) -> np.ndarray:
+    """Per row, whether `length` words in a row are also next to each other in the section."""
+    covered = 1
+    while covered < length:
+        shift = min(covered, length - covered)
+        masks, covered = masks[:, :-shift] & masks[:, shift:] >> shift, covered + shift
+    return masks.any(axis=1)
+
+
 def best_stretches(masks: np.ndarray, widths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per row, the longest common subsequence within any `width` words, and where those start."""
     rows, columns = np.nonzero(masks)

@@ -2,7 +2,8 @@
 
 Every passage of every document is placed in a latent semantic space and compared by cosine with
 the items. A candidate is confirmed if most of the item's words come in their order within a short
-stretch of the document, or if half of them do and the item's answer is there too.
+stretch of the document, if half of them do and the item's answer is there too, or if a long part
+of the item is quoted word for word.
 """
 
 from collections.abc import Iterator
@@ -13,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm import latent
-from rollbook.llm.alignment import SECTION_WORDS, WordPlaces, best_stretches, common_lengths
+from rollbook.llm import alignment, latent
+from rollbook.llm.alignment import SECTION_WORDS, WordPlaces
 from rollbook.llm.frames import training_excerpts
 from rollbook.llm.tasks import map_texts, padded_rows
 from rollbook.llm.words import Words, plain_words
@@ -57,6 +58,8 @@ class Thresholds:
     overlap_with_answer: float = 0.5
     # Whatever the share, this many words must match, or else the whole item.
     words: int = 10
+    # A quotation of this many words is enough by itself.
+    quoted_words: int = 13
 
 
 @dataclass(frozen=True)
@@ -99,15 +102,17 @@ class BenchmarkIndex:
             starts = np.maximum(passages.starts[passage] - MARGIN_WORDS, words.bounds[texts])
             ends = np.minimum(starts + width, words.bounds[texts + 1])
             masks = self.places.look_up(sections, padded_rows(words.hashes, starts, ends, width, 0))
-            hopeful = np.flatnonzero(common_lengths(masks) >= fewest[sections])
+            quoted = alignment.has_run(masks, limits.quoted_words)
+            hopeful = np.flatnonzero(quoted | (alignment.common_lengths(masks) >= fewest[sections]))
             stretches = np.ceil(STRETCH * self.sizes[sections]).astype(np.int64)
-            for i, common, at in zip(hopeful, *best_stretches(masks[hopeful], stretches[hopeful])):
+            best = alignment.best_stretches(masks[hopeful], stretches[hopeful])
+            for i, common, at in zip(hopeful, *best):
                 section, answer, first = sections[i], self.answers[sections[i]], starts[i] + at
                 reach = stretches[i] + latent.PASSAGE_WORDS + len(answer) // words.hashes.itemsize
                 nearby = words.hashes[first : min(first + reach, words.bounds[texts[i] + 1])]
                 answered, overlap = answer in nearby.tobytes(), common / self.sizes[section]
                 needed = limits.overlap_with_answer if answered else limits.overlap
-                if common >= fewest[section] and overlap >= needed:
+                if quoted[i] or (common >= fewest[section] and overlap >= needed):
                     yield texts[i], self.item_ids[section], overlap, answered, float(cosines[i])
 
     def leaks(self, texts: pa.Array, limits: Thresholds) -> pa.Array:

@@ -57,6 +57,13 @@ def test_copies_and_rewordings_are_found_but_the_same_words_in_another_order_are
     assert found_in(spark, index, cases) == list(cases.values())
 
 
+def test_a_long_quotation_from_an_item_is_enough_and_a_short_one_is_not(spark, index):
+    words = ITEMS[4][1].split()
+    quotations = [f"quote {' '.join(words[20:end])} unquote" for end in (40, 32)]
+    long, short = found_in(spark, index, quotations)
+    assert [item for item, overlap, _ in long if overlap < 0.5] == [4] and short == []
+
+
 def test_odd_rows_and_clean_documents_stay_as_they_are(spark, index):
     rows = with_clashes(documents(spark, [*CORPUS, *ODD_ROWS, (None, ITEMS[5][1])]), "leaks")
     assert bag(drop_contaminated(rows, index)) == bag(rows.collect()[:-1])
