@@ -42,6 +42,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     """
     if is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A join in which the rows of a hot key are spread out, and its rows in `table` are copied."""
     is_hot = _hot_keys(rows, keys)
     if is_hot is None:
         return rows.join(table, list(keys), how)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import whole_quotient
-from rollbook.operators.joins import lookup
+from rollbook.operators.joins import lookup, salted_join
 from rollbook.sources.scratch import materialize
 
 MAX_EDITS = 2
@@ -84,7 +84,7 @@ def close_spellings(
     edits = F.levenshtein("text_a", "text_b", MAX_EDITS)
     return (
         # Spark's size estimate ignores the explosion, so it must not choose a broadcast.
-        left.join(right.hint("merge"), ["signature", *block])
+        salted_join(left, right.hint("merge"), ["signature", *block])
         .where((F.col("text_a") < F.col("text_b")) & (edits > 0))
         .select("a", "b", edits.alias("edits"))
         .distinct()
