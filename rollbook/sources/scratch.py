@@ -7,6 +7,7 @@ it plans the next join.
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,13 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rollbook-"))
-    return context.getCheckpointDir()
+    return f"file:{_folder_of_local_sessions().name}"
+
+
+@cache
+def _folder_of_local_sessions() -> tempfile.TemporaryDirectory:
+    """Removed when Python exits."""
+    return tempfile.TemporaryDirectory(prefix="rollbook-", ignore_cleanup_errors=True)
 
 
 def _new_folder(spark: SparkSession) -> OwnFolder:

@@ -88,8 +88,8 @@ def test_the_suppression_list_is_stored_and_a_minor_leaves_it_on_their_birthday(
     data = write_tables(tmp_path / "data", person=person, person_changes=changes)
     deleted, minor = ("gone", "deleted", 2), ("minor", "minor", None)
     for day, expected in (("2023-02-28", [deleted, minor]), ("2023-03-01", [deleted])):
-        files = streaming.stream_suppression_list(spark, data, tmp_path / "out", T(day)).inputFiles()
-        stored = spark.read.parquet(*files).select("person_id", "reason", "change_id")
+        listed = streaming.stream_suppression_list(spark, data, tmp_path / "out", T(day))
+        stored = spark.read.parquet(*listed.inputFiles()).select("person_id", "reason", "change_id")
         assert bag(stored) == bag(expected)
 
 
