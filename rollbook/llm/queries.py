@@ -19,12 +19,15 @@ from rollbook.llm.sharding import write_shards
 from rollbook.llm.token_counts import with_token_counts
 from rollbook.llm.token_records import read_token_records, write_token_records
 from rollbook.llm.url_filter import ALLOW, BLOCK, index_url_rules, with_url_verdicts
+from rollbook.sources.paths import SharedPath
 from rollbook.sources.records import table_path
-from rollbook.sources.scratch import output_folder
+from rollbook.sources.scratch import materialize, output_folder
 
 END_ID = 2
 CONTEXT_TOKENS = 1024
 LANGUAGE_FOLDS = 5
+# Enough text to be worth several cores, but often a single Parquet row group.
+MODEST_FILE_BYTES = range(4 * 2**20, 128 * 2**20)
 
 # The standing URL rules, as host, path and verdict.
 URL_RULES = (
@@ -37,7 +40,13 @@ URL_RULES = (
 
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+    """A table of the folder. Texts in one modest file, which one task would read, are dealt out."""
+    path = table_path(folder, name)
+    rows = spark.read.parquet(path)
+    if "text" in rows.columns and len(rows.inputFiles()) == 1:
+        if SharedPath(spark, path).size() in MODEST_FILE_BYTES:
+            return materialize(rows.repartition(spark.sparkContext.defaultParallelism))
+    return rows
 
 
 def _utf8_size() -> Column:
