@@ -95,6 +95,24 @@ def _changed_places(moves: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     return net.where(F.col("sum(change)") != 0).select("move", "place")
 
 
+def _cheapest_moves(changed: DataFrame, table: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Per small number, the `move` that spares the main totals best and then hides least.
+
+    A number that many moves need costs each of them less, so they tend to hide the same ones.
+    """
+    is_main = F.coalesce(*dimensions[1:]).isNull()
+    main_cost = F.when(is_main, F.col("cost")).otherwise(0)
+    shared_cost = (F.col("cost") / F.sqrt("count")).cast("decimal(28, 6)")
+    prices = [F.sum(cost).over(Window.partitionBy("move")) for cost in (main_cost, shared_cost)]
+    return (
+        changed.join(table.join(changed.groupBy("place").count(), "place"), "place")
+        .withColumn("offer", F.struct(*prices, "move"))
+        .where("small")
+        .groupBy("place")
+        .agg(F.min("offer")["move"].alias("move"))
+    )
+
+
 def suppress_cells(
     cells: DataFrame, dimensions: Sequence[str], smallest: int, heads: DataFrame | None = None
 ) -> DataFrame:
@@ -103,7 +121,8 @@ def suppress_cells(
     `cells` has one row per non-empty combination of two or more text `dimensions`, with `people`.
     Where totals count someone several times, `heads` gives their distinct `people`, and the limit
     applies to those. In the result a null dimension is a total, and `people` is null where
-    `masked`. It does not tell the small cells from those hidden for their sake.
+    `masked`. It does not tell the small cells from those hidden for their sake. The grand total
+    and those per value of the first dimension are hidden only where no other move will do.
     """
     with workspace() as keep:
         counts = cells.cube(*dimensions).agg(F.sum("people").alias("people"))
@@ -123,14 +142,7 @@ def suppress_cells(
             boxes = keep(boxes.union(_larger_boxes(boxes, cells, dimensions, dimension)).distinct())
         moves = boxes.union(_transfers(cells, dimensions))
         changed = keep(_changed_places(moves, dimensions))
-
-        # A number that many moves need costs each of them less, so they tend to hide the same ones.
-        shares = table.join(changed.groupBy("place").count(), "place")
-        share = (F.col("cost") / F.sqrt("count")).cast("decimal(28, 6)")
-        price = F.sum(share).over(Window.partitionBy("move"))
-        priced = changed.join(shares, "place").withColumn("price", price)
-        cheapest = F.min(F.struct("price", "move"))["move"].alias("move")
-        chosen = priced.where("small").groupBy("place").agg(cheapest)
+        chosen = _cheapest_moves(changed, table, dimensions)
         hidden = changed.join(chosen, "move", "left_semi").groupBy("place").count()
         masked = F.col("count").isNotNull()
         shown = F.when(~masked, F.col("people")).alias("people"), masked.alias("masked")
