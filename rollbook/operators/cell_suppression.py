@@ -2,7 +2,7 @@
 
 A *move* adds one person to some cells and takes one from others. If every number that a move
 changes is hidden, the published numbers cannot tell the true table from the moved one. Each small
-number therefore picks the cheapest move that changes it, from two kinds:
+number therefore picks the cheapest move that raises it, from two kinds:
 
 - boxes, as in the hypercube method: a cell is mirrored along one dimension after another, with
   gains and losses swapped, so that the totals along that dimension stay as they are;
@@ -38,10 +38,6 @@ def _two_cheapest(rows: DataFrame, key: str, order: list[str], value: Column) ->
     return best.agg(ranked["value"].alias("choices"))
 
 
-def _other_than(own: Column) -> Column:
-    return F.get(F.filter("choices", lambda choice: choice != own), 0)
-
-
 def _larger_boxes(
     boxes: DataFrame, cells: DataFrame, dimensions: Sequence[str], dimension: str
 ) -> DataFrame:
@@ -61,26 +57,31 @@ def _larger_boxes(
         .where(F.col("corners") == F.size("shape"))
     )
     partners = _two_cheapest(fitting, "shape", ["cost", dimension], F.col(dimension))
-    paired = flat.join(partners, "shape").withColumn("partner", _other_than(values[0])).dropna()
+    partner = F.get(F.array_remove("choices", values[0]), 0)
+    paired = flat.join(partners, "shape").withColumn("partner", partner).dropna()
     box = F.concat("move", _mirrored(dimension, F.col("partner")))
     return paired.select(F.array_sort(box).alias("move"))
 
 
 def _transfers(cells: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """Per small cell, a person from within its section, and one from the smallest other section.
+    """Per small cell, a person from within its section, or from one of the two smallest sections.
 
-    A section is a value of the first dimension.
+    A section is a value of the first dimension. It offers its two cheapest cells for each value of
+    the last one, so that a small total also finds a donor outside itself.
     """
     section, donor = dimensions[0], _corner(dimensions, -1)
-    inside = _two_cheapest(cells.where("people > 1"), section, ["people", *dimensions], donor)
+    able = cells.where("people > 1").withColumn("line", F.struct(section, dimensions[-1]))
+    offers = _two_cheapest(able, "line", ["people", *dimensions], donor)
+    inside = offers.groupBy(F.col("line")[section].alias(section)).agg(
+        F.array_sort(F.flatten(F.collect_list("choices"))).alias("choices")
+    )
     sections = inside.join(cells.groupBy(section).agg(F.sum("people").alias("size")), section)
     smallest = sections.orderBy("size", section).limit(2)
     outside = smallest.agg(F.collect_list(F.col("choices")[0])).scalar()
-    neighbours = F.array_compact(F.array(_other_than(donor)))
     return (
         cells.where("small")
         .join(inside, section, "left")
-        .withColumn("donors", F.concat(neighbours, outside))
+        .withColumn("donors", F.concat(F.coalesce("choices", F.array()), outside))
         .withColumn("donor", F.explode("donors"))
         .select(F.array_sort(F.array(_corner(dimensions, 1), "donor")).alias("move"))
     )
@@ -91,8 +92,8 @@ def _changed_places(moves: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     corners = moves.select(F.sha2(F.to_json("move"), 256).alias("move"), F.inline("move"))
     for dimension in dimensions:
         corners = corners.withColumn(dimension, F.explode(F.array(dimension, F.lit(None))))
-    net = corners.groupBy("move", F.struct(*dimensions).alias("place")).sum("change")
-    return net.where(F.col("sum(change)") != 0).select("move", "place")
+    places = corners.groupBy("move", F.struct(*dimensions).alias("place"))
+    return places.agg(F.sum("change").alias("change")).where(F.col("change") != 0)
 
 
 def _cheapest_moves(changed: DataFrame, table: DataFrame, dimensions: Sequence[str]) -> DataFrame:
@@ -107,7 +108,7 @@ def _cheapest_moves(changed: DataFrame, table: DataFrame, dimensions: Sequence[s
     return (
         changed.join(table.join(changed.groupBy("place").count(), "place"), "place")
         .withColumn("offer", F.struct(*prices, "move"))
-        .where("small")
+        .where(F.col("small") & (F.col("change") > 0))
         .groupBy("place")
         .agg(F.min("offer")["move"].alias("move"))
     )

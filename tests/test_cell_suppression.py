@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from functools import cache
 from itertools import product
 
 import pytest
@@ -14,41 +15,50 @@ from tests.support import sql_rows
 SMALLEST = 5
 
 
+@cache
+def places_of(cell):
+    return frozenset(product(*[(value, None) for value in cell]))
+
+
 def with_totals(cells):
     table = Counter()
     for cell, people in cells.items():
-        for place in product(*[(value, None) for value in cell]):
+        for place in places_of(cell):
             table[place] += people
     return table
 
 
-def could_be_different(place, cells, hidden):
-    """Search for another filling of the non-empty cells that gives the same published numbers."""
-
-    def line(cell, axis):
-        others = {other[axis] for other in hidden} - {cell[axis]}
-        return [value for value in others if (*cell[:axis], value, *cell[axis + 1 :]) in hidden]
+class Attack:
+    """A search for other fillings of the non-empty cells that give the same published numbers."""
 
-    def boxes(cell):
-        for partners in product(*[line(cell, axis) for axis in range(3)]):
-            yield {
-                corner: (-1) ** sum(a != b for a, b in zip(corner, cell))
-                for corner in product(*zip(cell, partners))
-                if None not in corner
-            }
+    def __init__(self, cells, hidden):
+        self.cells, self.hidden = cells, hidden
+        self.lines, self.beneath, self.alike = (defaultdict(list) for _ in range(3))
+        for place, axis in product(hidden, range(3)):
+            self.lines[place[:axis], place[axis + 1 :]].append(place[axis])
+        for cell in hidden & cells.keys():
+            self.alike[places_of(cell) - hidden].append(cell)
+            for place in places_of(cell):
+                self.beneath[place].append(cell)
 
-    def transfers(cell):
-        return ({cell: 1, donor: -1} for donor in hidden & cells.keys() - {cell})
+    def transfers(self, cell):
+        donors = self.alike[places_of(cell) - self.hidden]
+        return ({cell: 1, donor: -1} for donor in donors if donor != cell)
 
-    def goes_unnoticed(shift):
-        if not all(corner in hidden for corner in shift):
-            return False
-        changed = {moved for moved, by in with_totals(shift).items() if by}
-        fits = any(all(cells[at] + way * by > 0 for at, by in shift.items()) for way in (1, -1))
-        return fits and place in changed and changed <= hidden
+    def boxes(self, cell):
+        for partners in product(*[self.lines[cell[:axis], cell[axis + 1 :]] for axis in range(3)]):
+            if self.hidden.issuperset(product(*zip(partners, cell))):
+                corners = (at for at in product(*zip(cell, partners)) if None not in at)
+                yield {at: (-1) ** sum(a != b for a, b in zip(at, cell)) for at in corners}
 
-    beneath = [c for c in cells if all(mine in (None, its) for mine, its in zip(place, c))]
-    return any(any(map(goes_unnoticed, kind(c))) for kind in (transfers, boxes) for c in beneath)
+    def could_be_different(self, place):
+        for kind, cell in product((self.transfers, self.boxes), self.beneath[place]):
+            for shift in kind(cell):
+                if all(self.cells[at] + by > 0 for at, by in shift.items()):
+                    changed = {moved for moved, by in with_totals(shift).items() if by}
+                    if place in changed and changed <= self.hidden:
+                        return True
+        return False
 
 
 def assert_safe(published, cells, also_small=()):
@@ -59,9 +69,10 @@ def assert_safe(published, cells, also_small=()):
     assert {row[:3]: row.people for row in published} == {
         place: None if place in hidden else people for place, people in table.items()
     }
+    attack = Attack(cells, hidden)
     for place, people in table.items():
         if people < SMALLEST or place in also_small:
-            assert could_be_different(place, cells, hidden), place
+            assert attack.could_be_different(place), place
     return hidden
 
 
