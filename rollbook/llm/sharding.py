@@ -126,6 +126,6 @@ def write_shards(documents: DataFrame, out_dir: str, max_bytes: int = SHARD_BYTE
     """Store one Parquet file per shard as the next version under `out_dir`, and read them back."""
     spark, sharded = documents.sparkSession, with_shards(documents, max_bytes)
     with VersionedFolder(spark, out_dir).next_version() as version:
-        sharded.repartition("shard").write.partitionBy("shard").parquet(str(version.path))
+        sharded.repartitionByRange("shard").write.partitionBy("shard").parquet(str(version.path))
         version.notes["max_bytes"] = max_bytes
     return spark.read.schema(sharded.schema).parquet(str(version.path))
