@@ -30,6 +30,11 @@ def is_small(rows: DataFrame) -> bool:
     return int(size) <= max(limit, CODE_TABLE_BYTES)
 
 
+def _portable(key: str, kind: str) -> Column:
+    """As text, times pass through Python without being tied to a zone. Bytes must stay bytes."""
+    return F.col(key) if kind == "binary" else F.col(key).cast("string")
+
+
 def find_hot_keys(
     rows: DataFrame, keys: Sequence[str], *, miss_none: bool = False
 ) -> Column | None:
@@ -39,21 +44,20 @@ def find_hot_keys(
     steers how work is spread over tasks; no result depends on it. If there are too many hot keys
     to list, the test is true for the largest ones or, with `miss_none`, for every row.
     """
+    rows = rows.select(*keys)
     hot = (
-        rows.select(*keys)
-        .sample(fraction=PROBE_FRACTION, seed=0)
+        rows.sample(fraction=PROBE_FRACTION, seed=0)
         .groupBy(*keys)
         .count()
         .where(F.col("count") >= HOT_KEY_ROWS * PROBE_FRACTION)
         .orderBy(F.desc("count"))
         .limit(MAX_HOT_KEYS)
-        # As text, times pass through Python without being tied to a zone.
-        .select(*[F.col(key).cast("string") for key in keys])
+        .select(*[_portable(key, kind) for key, kind in rows.dtypes])
         .collect()
     )
     if miss_none and len(hot) == MAX_HOT_KEYS:
         return F.lit(True)
-    return _is_one_of(hot, rows.select(*keys).schema) if hot else None
+    return _is_one_of(hot, rows.schema) if hot else None
 
 
 def _is_one_of(values: Sequence[Row], keys: StructType) -> Column:

@@ -57,10 +57,9 @@ def enrolled(*people: str) -> dict[str, list[tuple]]:
 def sql_relation(folder: str, sql: str):
     """A DuckDB query over the tables in `folder`."""
     database = duckdb.connect()
-    for table in SCHEMAS:
-        path = Path(folder) / f"{table}.parquet"
+    for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        database.sql(f"CREATE VIEW {table} AS FROM '{files}'")
+        database.sql(f"CREATE VIEW {path.stem} AS FROM '{files}'")
     return database.sql(sql)
 
 

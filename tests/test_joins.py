@@ -92,6 +92,11 @@ def test_the_default_probe_finds_only_the_hot_key(spark):
     assert find_hot_keys(spark.range(300_000), ["id"]) is None
 
 
+def test_a_hot_key_may_be_bytes_that_are_no_text(spark):
+    rows = spark.range(100_000).select(F.unhex(F.lit("ff00fe")).alias("key"))
+    assert rows.where(find_hot_keys(rows, ["key"])).count() == 100_000
+
+
 def test_a_hot_key_in_one_of_many_files_is_found(spark, tmp_path):
     for number in range(1000):
         keys = [(f"hot {number}",)] * 50_000 if number % 125 == 0 else [(str(number),)]
