@@ -2,7 +2,6 @@
 
 import random
 
-import duckdb
 import pytest
 
 from rollbook.llm import url_filter
@@ -10,7 +9,7 @@ from rollbook.llm.queries import URL_RULES, page_verdicts
 from rollbook.llm.sql import PAGE_VERDICTS
 from rollbook.llm.url_filter import index_url_rules, with_url_verdicts
 from tests.llm.support import with_clashes
-from tests.support import bag
+from tests.support import assert_matches_sql, bag
 
 RULES = "host string, path string, verdict string"
 
@@ -79,6 +78,4 @@ def test_odd_rules_and_no_rules(spark):
 
 
 def test_the_sample_pages_match_the_sql(spark, sample):
-    database = duckdb.connect()
-    database.sql(f"CREATE VIEW pages AS FROM '{sample}/pages.parquet'")
-    assert bag(page_verdicts(spark, sample)) == bag(database.sql(PAGE_VERDICTS).fetchall())
+    assert_matches_sql(page_verdicts(spark, sample), sample, PAGE_VERDICTS)
