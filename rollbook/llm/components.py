@@ -4,13 +4,12 @@ An edge points from a `node` to a smaller `parent`. Minima are combined before e
 neighbourhood is ever gathered, so a node may have any number of neighbours.
 """
 
-from contextlib import ExitStack
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.llm.frames import in_few_files
 from rollbook.operators.joins import lookup
-from rollbook.sources.scratch import Keep, materialized
+from rollbook.sources.scratch import Keep, succession
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:
@@ -45,13 +44,9 @@ def star_components(links: DataFrame, keep: Keep) -> DataFrame:
     Every step is written to the shared folder, and removed once the next one is there.
     """
     ends = F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent")
-    with ExitStack() as latest:
-
-        def advance(rows: DataFrame) -> DataFrame:
-            with latest.pop_all():
-                return latest.enter_context(materialized(rows.sparkSession, rows))
-
-        edges = advance(links.where(F.col("a") != F.col("b")).select(*ends).distinct())
+    edges = keep(links.where(F.col("a") != F.col("b")).select(*ends).distinct())
+    with succession() as store:
+        advance = in_few_files(store, edges.count())
         while not _are_stars(edges):
             edges = advance(_small_star(advance(_large_star(edges))))
         return keep(edges.toDF("node", "component"))

@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollbook.operators.joins import lookup
 from rollbook.sources.scratch import Keep
 
 # Tables of a few numbers per row are broadcast up to this many rows, and shuffled beyond.
-BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS = 250_000
+ROWS_PER_FILE = 10_000
 
 
 def broadcast_if_few(numbers: DataFrame) -> DataFrame:
@@ -17,6 +19,27 @@ def broadcast_if_few(numbers: DataFrame) -> DataFrame:
     return F.broadcast(numbers) if numbers.count() <= BROADCAST_ROWS else numbers
 
 
+def attach(rows: DataFrame, numbers: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join skewed `rows` to such a table: by broadcast if it allows that, else with salted keys."""
+    marked = broadcast_if_few(numbers)
+    return lookup(rows, numbers, [key], how) if marked is numbers else rows.join(marked, key, how)
+
+
+def in_few_files(keep: Keep, rows: int) -> Keep:
+    """`keep` for narrow tables of about so many rows, which would otherwise be many tiny files.
+
+    This shuffles them, because a coalesced task holds the buffers of all its partitions at once.
+    """
+
+    def keep_together(table: DataFrame) -> DataFrame:
+        spark = table.sparkSession
+        files = max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_FILE)
+        is_scattered = int(spark.conf.get("spark.sql.shuffle.partitions")) > 4 * files
+        return keep(table.repartition(files) if is_scattered else table)
+
+    return keep_together
+
+
 def lottery_ticket(seed: int) -> Column:
     """A number from 0 up to 1 that looks random but depends only on `doc_id` and `text`."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / 2**53
@@ -44,7 +67,8 @@ def with_total_before(
     The rows are cut into even ranges, so no task holds a whole group. Only one subtotal per range
     is carried across them. The ranges are stored with `keep`, because their bounds are sampled.
     """
-    ranges = keep(rows.repartitionByRange(group, *order).withColumn("_range", F.spark_partition_id()))
+    spread = rows.repartitionByRange(group, *order)
+    ranges = keep(spread.withColumn("_range", F.spark_partition_id()))
 
     def before(value: Column, window) -> Column:
         return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0)) - value

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.components import star_components
-from rollbook.llm.frames import broadcast_if_few
+from rollbook.llm.frames import attach, in_few_files
 from rollbook.llm.minhash import SKETCH, MinHasher
 from rollbook.llm.tasks import map_texts
 from rollbook.operators.joins import lookup
@@ -33,52 +33,55 @@ def _is_similar(common: Column, size: Column, other_size: Column, threshold: Fra
     return common.cast("long") * threshold.denominator >= union * threshold.numerator
 
 
-def _shared_buckets(distinct: DataFrame, hasher: MinHasher) -> DataFrame:
-    """The members of all buckets with more than one. A node's `pull` is its buckets' total size."""
-    banded = distinct.select("node", F.explode(hasher.buckets(F.col("signature"))).alias("bucket"))
-    shared = banded.groupBy("bucket").count().where(F.col("count") > 1)
-    pull = F.sum("count").over(Window.partitionBy("node"))
-    return lookup(banded, shared, ["bucket"]).select("bucket", "node", pull.alias("pull"))
+def _spokes(distinct: DataFrame, hasher: MinHasher, keep: Keep) -> DataFrame:
+    """Each `node` of a `bucket` with that bucket's `centre`, unless it is the centre itself.
 
+    The centre is the member with the greatest `pull`, which is the total size of its buckets.
+    """
+    banded = distinct.select("node", F.explode(hasher.buckets(F.col("signature"))).alias("bucket"))
+    shared = keep(banded.groupBy("bucket").count().where(F.col("count") > 1))
+    pull = F.sum("count").over(Window.partitionBy("node")).alias("pull")
+    members = keep(attach(banded, shared, "bucket").distinct().select("bucket", "node", pull))
+    centre = F.max_by("node", F.struct("pull", F.bitwise_not("node"))).alias("centre")
+    centres = keep(members.groupBy("bucket").agg(centre))
+    return attach(members, centres, "bucket").where(F.col("node") != F.col("centre"))
 
-def _spokes(members: DataFrame) -> DataFrame:
-    """Pairs of a member `a` and the centre `b` of one of its buckets."""
-    centre = F.max_by("node", F.struct("pull", F.bitwise_not("node"))).alias("b")
-    pairs = lookup(members, members.groupBy("bucket").agg(centre), ["bucket"])
-    return pairs.select(F.col("node").alias("a"), "b").where(F.col("a") != F.col("b")).distinct()
 
+def _with_both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    """Add the `columns` of `a` as `one` and those of `b` as `other`. A `b` may be a hot key."""
+    of_a = sets.select(F.col("node").alias("a"), F.struct(*columns).alias("one"))
+    of_b = sets.select(F.col("node").alias("b"), F.struct(*columns).alias("other"))
+    return lookup(pairs, of_b, ["b"]).join(of_a, "a")
 
-def _confirmed(
-    pairs: DataFrame, sets: DataFrame, hasher: MinHasher, threshold: Fraction, keep: Keep
-) -> DataFrame:
-    """The pairs (a, b) that pass on their signatures and then on their full sets."""
 
-    def with_both(candidates: DataFrame, *columns: str) -> DataFrame:
-        of_a = sets.select(F.col("node").alias("a"), F.struct(*columns).alias("one"))
-        of_b = sets.select(F.col("node").alias("b"), F.struct(*columns).alias("other"))
-        return lookup(keep(candidates), of_b, ["b"]).join(of_a, "a")
-
-    agree = hasher.may_reach(float(threshold), F.col("one.signature"), F.col("other.signature"))
-    likely = with_both(pairs, "signature").where(agree).select("a", "b")
+def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs (a, b) whose full sets reach the threshold."""
     common = F.size(F.array_intersect("one.shingles", "other.shingles"))
     similar = _is_similar(common, F.col("one.n_shingles"), F.col("other.n_shingles"), threshold)
-    return with_both(likely, "n_shingles", "shingles").where(similar).select("a", "b")
+    return _with_both(pairs, sets, "n_shingles", "shingles").where(similar).select("a", "b")
+
+
+def _ends(pairs: DataFrame, name: str) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias(name)).distinct()
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    joined = lookup(rows, components, ["node"], "left")
+    joined = attach(rows, components, "node", "left")
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def _spans_components() -> Column:
-    return (F.min("component") < F.max("component")).alias("spans")
+def _spanning(rows: DataFrame, key: str) -> DataFrame:
+    """The values of `key` that occur in more than one component, with their `frequency`."""
+    spans = (F.min("component") < F.max("component")).alias("spans")
+    counted = rows.groupBy(key).agg(F.count("*").alias("frequency"), spans)
+    return counted.where("spans").drop("spans")
 
 
-def _undecided(members: DataFrame, components: DataFrame, keep: Keep) -> DataFrame:
-    """The nodes, with component and pull, that share a bucket with another component."""
-    labelled = keep(_with_component(members, components))
-    spanning = labelled.groupBy("bucket").agg(_spans_components()).where("spans")
-    return lookup(labelled, spanning, ["bucket"], "left_semi").drop("bucket").distinct()
+def _undecided(spokes: DataFrame, components: DataFrame, keep: Keep) -> DataFrame:
+    """The nodes that share a bucket with an untried node of another component."""
+    labelled = _with_component(spokes, components)
+    undecided = attach(labelled, keep(_spanning(labelled, "bucket")), "bucket", "left_semi")
+    return keep(undecided.select("node", "component", "pull").distinct())
 
 
 def _prefix_pairs(sets: DataFrame, threshold: Fraction, keep: Keep) -> DataFrame:
@@ -88,31 +91,60 @@ def _prefix_pairs(sets: DataFrame, threshold: Fraction, keep: Keep) -> DataFrame
     from rare to frequent, the first common one must leave enough others behind it on both sides.
     A passage that many otherwise different documents share therefore pairs none of them.
     """
-    postings = sets.select(
-        "node", "digest", "component", "pull", "n_shingles", F.explode("shingles").alias("shingle")
-    )
-    shared = postings.groupBy("shingle").agg(F.count("*").alias("frequency"), _spans_components())
-    from_last = Window.partitionBy("node", "digest").orderBy(F.desc("frequency"), "shingle")
+    owner = ["node", "component", "pull", "n_shingles"]
+    postings = sets.select(*owner, "digest", F.explode("shingles").alias("shingle"))
+    shared = attach(postings, keep(_spanning(postings, "shingle")), "shingle")
+    frequent_first = F.sort_array(F.collect_list(F.struct("frequency", "shingle")), asc=False)
     left, size = F.col("left"), F.col("n_shingles")
     prefixes = keep(
-        lookup(postings, shared.where("spans"), ["shingle"])
-        .withColumn("left", F.row_number().over(from_last))
+        shared.groupBy(*owner, "digest")
+        .agg(frequent_first["shingle"].alias("ordered"))
+        .select(*owner, F.posexplode("ordered").alias("behind", "shingle"))
+        .withColumn("left", F.col("behind") + 1)
         .where(_is_similar(left, size, left, threshold))
-        .select("shingle", F.struct("node", "component", "pull", "n_shingles", "left").alias("one"))
+        .select("shingle", F.struct(*owner, "left").alias("one"))
     )
     # The most central component of a shingle never asks, so its members are not tried in pairs.
-    main = prefixes.groupBy("shingle").agg(F.max(F.struct("one.pull", "one.component")).alias("main"))
-    asking = lookup(prefixes, main, ["shingle"]).where("one.component != main.component")
-    met = lookup(prefixes.toDF("shingle", "other"), asking, ["shingle"])
+    central = F.max(F.struct("one.pull", "one.component"))["component"].alias("main")
+    mains = keep(prefixes.groupBy("shingle").agg(central))
+    asking = keep(attach(prefixes, mains, "shingle").where("one.component != main"))
     common = F.least("one.left", "other.left")
-    return (
-        met.where("other.component = main.component OR other.component < one.component")
+    return keep(
+        attach(prefixes.toDF("shingle", "other"), asking, "shingle")
+        .where("other.component = main OR other.component < one.component")
         .where(_is_similar(common, F.col("one.n_shingles"), F.col("other.n_shingles"), threshold))
         .select(F.col("other.node").alias("a"), F.col("one.node").alias("b"))
         .distinct()
     )
 
 
+def _components(
+    documents: DataFrame, sketches: DataFrame, threshold: Fraction, hasher: MinHasher, store: Keep
+) -> DataFrame:
+    """Each `node` that is linked to a smaller one, with its `component`."""
+    keep = in_few_files(store, sketches.count())
+    linkable = sketches.where((F.col("n_shingles") > 0) & F.col("node").isNotNull())
+    equal_sets = linkable.groupBy("digest").agg(F.min("node").alias("b"), F.count("*").alias("n"))
+    folded = attach(linkable, keep(equal_sets.where(F.col("n") > 1)), "digest", "left")
+    copies = folded.select(F.col("node").alias("a"), "b")
+    spokes = _spokes(folded.where("b IS NULL OR b = node"), hasher, keep)
+
+    candidates = keep(spokes.select("node", "centre").distinct().toDF("a", "b"))
+    texts = attach(documents, keep(_ends(candidates, "doc_id")), "doc_id", "left_semi")
+    sets = store(_sketches(texts.distinct(), hasher, with_shingles=True))
+    agree = hasher.may_reach(float(threshold), F.col("one.signature"), F.col("other.signature"))
+    likely = keep(_with_both(candidates, sets, "signature").where(agree).select("a", "b"))
+    components = star_components(_confirmed(likely, sets, threshold).union(copies), keep)
+
+    undecided = attach(sets, _undecided(spokes, components, keep), "node")
+    possible = _prefix_pairs(undecided, threshold, keep)
+    if possible.isEmpty():
+        return components
+    needed = attach(sets, keep(_ends(possible, "node")), "node", "left_semi")
+    hidden = keep(_confirmed(possible, needed, threshold))
+    return components if hidden.isEmpty() else star_components(hidden.union(components), keep)
+
+
 def near_duplicate_groups(
     documents: DataFrame, threshold: float = 0.8, hasher: MinHasher = MinHasher()
 ) -> DataFrame:
@@ -123,29 +155,10 @@ def near_duplicate_groups(
     versions of one document, which any of them can link. A row without an id is linked with nothing
     and kept, with a null component. Other columns are ignored, and no rows give no rows.
     """
-    exact = Fraction(str(threshold))
-    with workspace() as keep:
-        sketches = keep(_sketches(documents, hasher))
-        linkable = sketches.where((F.col("n_shingles") > 0) & F.col("node").isNotNull())
-        first_of_set = F.min("node").alias("node"), F.first("signature").alias("signature")
-        distinct = keep(linkable.groupBy("digest").agg(*first_of_set))
-        copies = lookup(
-            linkable.select("digest", F.col("node").alias("a")),
-            distinct.select("digest", F.col("node").alias("b")),
-            ["digest"],
-        ).drop("digest")
-
-        members = keep(_shared_buckets(distinct, hasher))
-        candidates = broadcast_if_few(keep(members.select(F.col("node").alias("doc_id")).distinct()))
-        texts = documents.select("doc_id", "text").join(candidates, "doc_id", "left_semi")
-        sets = keep(_sketches(texts.distinct(), hasher, with_shingles=True))
-        links = _confirmed(_spokes(members), sets, hasher, exact, keep)
-        components = star_components(links.union(copies), keep)
-
-        undecided = sets.join(broadcast_if_few(keep(_undecided(members, components, keep))), "node")
-        hidden = keep(_confirmed(_prefix_pairs(undecided, exact, keep), sets, hasher, exact, keep))
-        if not hidden.isEmpty():
-            components = star_components(hidden.union(components), keep)
+    documents = documents.select("doc_id", "text")
+    with workspace() as store:
+        sketches = store(_sketches(documents, hasher))
+        components = _components(documents, sketches, Fraction(str(threshold)), hasher, store)
         return materialize(
             _with_component(sketches.select("node", "n_shingles"), components).select(
                 F.col("node").alias("doc_id"),
@@ -167,9 +180,9 @@ def drop_near_duplicates(
     ids = groups.groupBy("doc_id", "kept").count()
     affected = materialize(ids.where(~F.col("kept") | (F.col("count") > 1)))
     rows = documents.select("doc_id", F.struct("*").alias("row"))
-    single = rows.join(broadcast_if_few(affected), "doc_id", "left_anti")
+    single = attach(rows, affected, "doc_id", "left_anti")
     repeated = affected.where("kept")
     if repeated.isEmpty():
         return single.select("row.*")
-    versions = rows.join(broadcast_if_few(repeated), "doc_id", "left_semi").groupBy("doc_id")
+    versions = attach(rows, repeated, "doc_id", "left_semi").groupBy("doc_id")
     return single.union(versions.agg(F.min_by("row", F.xxhash64(F.to_json("row"))))).select("row.*")

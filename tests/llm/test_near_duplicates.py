@@ -5,7 +5,7 @@ from fractions import Fraction
 
 from pyspark.sql import functions as F
 
-from rollbook.llm import near_duplicates
+from rollbook.llm import frames, near_duplicates
 from rollbook.llm.components import star_components
 from rollbook.llm.minhash import MinHasher
 from rollbook.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -22,7 +22,8 @@ def edited(text: str, edits: int, draw: random.Random) -> str:
     return " ".join(words)
 
 
-def test_hot_groups_chains_and_shared_passages_match_brute_force(spark, as_if_large):
+def test_hot_groups_chains_and_shared_passages_match_brute_force(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
     draw, base, chain = random.Random(0), prose(1, 200), [prose(2, 200)]
     for _ in range(30):
         chain.append(edited(chain[-1], draw.randint(3, 5), draw))
@@ -30,9 +31,11 @@ def test_hot_groups_chains_and_shared_passages_match_brute_force(spark, as_if_la
     # These only resemble one of the variants, and never the centre of their buckets.
     offshoots = [edited(variant, 4, draw) for variant in variants[:60]]
     sharing = [f"{prose(3, 100)} {prose(100 + i, draw.randint(5, 40))}" for i in range(80)]
-    texts = [base] * 100 + chain + variants + offshoots + sharing + ["A b", "a  B", "a b c", "É", "é"]
+    texts = [base] * 100 + chain + variants + offshoots + sharing
+    texts += ["A b", "a  B", "a b c", "É", "é"]
     rows = list(zip(draw.sample(range(-500, 500), len(texts)), texts))
-    assert bag(near_duplicate_groups(documents(spark, rows))) == bag(brute_force_groups(rows, 5, 80))
+    groups = near_duplicate_groups(documents(spark, rows))
+    assert bag(groups) == bag(brute_force_groups(rows, 5, 80))
 
 
 def test_a_passage_that_many_documents_share_pairs_none_of_them(spark):
