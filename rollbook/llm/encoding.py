@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from rollbook.llm.tasks import utf8_of
 from rollbook.llm.vocabulary import is_plain_byte_level
 
-REMEMBERED_WORDS = 750_000
+REMEMBERED_WORDS = 600_000
 _ID_LISTS = pa.large_list(pa.uint32())
 
 

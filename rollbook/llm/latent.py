@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.tasks import padded_rows, ship_package, text_slices, tile
+from rollbook.llm.tasks import padded_rows, prepare_workers, text_slices, tile
 from rollbook.llm.words import Words, plain_words
 
 PASSAGE_WORDS = 32
@@ -55,7 +55,7 @@ def _distinct_rows(values: np.ndarray, passages: Passages, blank: int) -> np.nda
 
 def passage_frequencies(documents: DataFrame) -> tuple[np.ndarray, int]:
     """In how many passages of all texts each feature occurs, and the number of those passages."""
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(FEATURES + 1, np.int64)

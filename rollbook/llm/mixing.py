@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -129,6 +130,29 @@ def _ranked_pieces(rows: DataFrame, block_words: int, seed: int, keep: Keep) ->
     )
 
 
+def _source_table(
+    sizes: Mapping[Source, int], targets: Mapping[Source, Fraction], block_words: int
+) -> pa.Table:
+    """Per source: its number as a `stream`, its `quota` of words and its range of the points."""
+    quotas = [round(target) for target in targets.values()]
+    blocks = [-(-quota // block_words) for quota in quotas]
+    integers = {
+        "stream": range(len(sizes)),
+        "source_size": sizes.values(),
+        "quota": quotas,
+        "blocks": blocks,
+        "block_step": map(golden_step, blocks),
+        "first_point": list(accumulate(blocks, initial=0))[:-1],
+    }
+    return pa.table(
+        {
+            "name": pa.array(list(sizes), pa.string()),
+            "target": pa.array(map(float, targets.values()), pa.float64()),
+            **{name: pa.array(values, pa.int64()) for name, values in integers.items()},
+        }
+    )
+
+
 def _content() -> Column:
     return F.xxhash64("doc_id", F.col("source").isNull(), "source", text_or_empty())
 
@@ -166,20 +190,11 @@ def plan_mix(
         raise ValueError(f"there are more than {MAX_SOURCES} sources")
     weights = weights(list(sizes)) if callable(weights) else weights
     targets = source_targets(sizes, weights, Fraction(share) * sum(sizes.values()), max_epochs)
-    blocks = [-(-round(target) // block_words) for target in targets.values()]
-    first_points = list(accumulate(blocks, initial=0))
-    sources = documents.sparkSession.createDataFrame(
-        [
-            (i, name, sizes[name], float(target), round(target))
-            + (blocks[i], golden_step(blocks[i]), first_points[i])
-            for i, (name, target) in enumerate(targets.items())
-        ],
-        "stream int, name string, source_size long, target double, quota long, "
-        "blocks long, block_step long, first_point long",
-    )
+    planned = _source_table(sizes, targets, block_words)
+    sources = documents.sparkSession.createDataFrame(planned)
     rows = sized.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
     with workspace() as keep:
-        slots = _ranked_slots(sources, sum(blocks), keep)
+        slots = _ranked_slots(sources, sum(planned["blocks"].to_pylist()), keep)
         pieces = _ranked_pieces(rows, block_words, seed, keep)
         schedule = materialize(slots.join(pieces, ["stream", "rank"]).drop("stream", "rank"))
     return Mix(rows.select(*sized.columns, "source_size", "target"), schedule)

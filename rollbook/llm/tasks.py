@@ -17,12 +17,22 @@ from pyspark.sql import functions as F
 from rollbook.sources.paths import SharedPath
 from rollbook.sources.scratch import scratch_folder
 
-SLICE_BYTES = 2 * 2**20
+# Spark's own, much larger batches take memory outside the heap and again in every worker.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 * 2**20
+SLICE_BYTES = 3 * 2**20
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the executors this package and, unless the session says otherwise, small batches."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Let the executors import this package even where it is not installed on them."""
     package = Path(__file__).parents[1]
     if spark.sparkContext in _supplied or not package.is_dir():
@@ -52,13 +62,15 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.La
     for run in bounded_runs(pc.binary_length(texts).fill_null(0).to_numpy(), max_bytes):
         # The copy starts at byte 0 of its buffer, which Arrow's `ascii_lower` relies on.
         yield pa.concat_arrays([texts[run]]).cast(pa.large_string()).fill_null("")
+    # A worker outlives its task, so Arrow's freed buffers go back to the system.
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Column:
     """A column with what `compute` returns for each `text`, given one slice of texts at a time."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     @F.arrow_udf(result_type)
     def on_texts(texts: pa.Array) -> pa.Array:

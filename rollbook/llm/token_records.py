@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from rollbook.llm import files
 from rollbook.llm.encoding import Encoder, encoder_for
 from rollbook.llm.frames import broadcast_if_few
-from rollbook.llm.tasks import bounded_runs, offsets_of, ship_package, text_slices
+from rollbook.llm.tasks import bounded_runs, offsets_of, prepare_workers, text_slices
 from rollbook.llm.vocabulary import read_tokenizer
 from rollbook.sources.versions import VersionedFolder
 
@@ -38,7 +38,6 @@ FRAME_BYTES = _LENGTH.size + 2 * _CHECKSUM.size
 # The customary constant for masking a checksum.
 _MASK = 0xA282EAD8
 
-ENCODE_BYTES = 6 * 2**20
 READ_BYTES = 2 * 2**20
 
 
@@ -71,7 +70,7 @@ def _file_path(store: str, number: int) -> str:
 
 def _payloads(texts: pa.Array, encoder: Encoder, end_id: int, id_bytes: int) -> Iterator[bytes]:
     end = end_id.to_bytes(id_bytes, "little")
-    for part in text_slices(texts, ENCODE_BYTES):
+    for part in text_slices(texts):
         ids, bounds = encoder.encode(part)
         for own in np.split(ids.astype(f"<u{id_bytes}"), bounds[1:-1]):
             yield own.tobytes() + end
@@ -88,7 +87,7 @@ def write_token_records(
     again writes the same file again.
     """
     spark, definition = documents.sparkSession, read_tokenizer(tokenizer_file)
-    ship_package(spark)
+    prepare_workers(spark)
     tokenizer = spark.sparkContext.broadcast(definition)
     highest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     id_bytes = 2 if highest_id < 2**16 else 4
@@ -147,7 +146,7 @@ def read_token_records(
     to their records. With `packed`, `ids` is binary, of little-endian unsigned 32-bit integers.
     Every checksum is verified, and a damaged record fails the read.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     version = VersionedFolder(spark, folder).current()
     if version is None:
         raise FileNotFoundError(f"no token records under {folder}")

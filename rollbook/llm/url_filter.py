@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from rollbook.llm import files
-from rollbook.llm.tasks import ship_package
+from rollbook.llm.tasks import prepare_workers
 from rollbook.sources.paths import SharedPath
 from rollbook.sources.scratch import scratch_folder, workspace
 
@@ -77,7 +77,7 @@ def index_url_rules(rules: DataFrame, digest_bits: int = 64) -> RuleIndex:
     Fewer `digest_bits` make more digests collide, which changes no verdict.
     """
     spark = rules.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     folder, prefix = SharedPath(spark, scratch_folder(spark)).uri(), f"url-rules-{uuid4().hex}"
     path = F.regexp_replace(F.coalesce("path", F.lit("")), "^(?=[^/])", "/")
     usable = rules.where((F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK))
