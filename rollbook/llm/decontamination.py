@@ -8,6 +8,7 @@ of the item is quoted word for word.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +20,9 @@ from rollbook.llm.alignment import SECTION_WORDS, WordPlaces
 from rollbook.llm.frames import training_excerpts
 from rollbook.llm.tasks import map_texts, padded_rows
 from rollbook.llm.words import Words, plain_words
-from rollbook.sources.scratch import materialized
+from rollbook.sources.scratch import materialize
 
-# The items are broadcast, so their size is checked. Index a larger suite in several parts.
+# An index is broadcast, so the size of its items is checked. `suites` takes any size, in parts.
 MAX_BENCHMARK_BYTES = 64 * 2**20
 # Shorter items are everyday phrases that identify nothing.
 MIN_ITEM_WORDS = 6
@@ -30,6 +31,7 @@ CLOSING_WORDS = 4
 
 # Besides the items' words, the space has this many of the corpus's most frequent ones.
 CORPUS_TERMS = 4096
+FIT_PASSAGES = 10_000
 EXCERPT_CHARACTERS = 220
 
 # A reworded item may be this much longer than the original.
@@ -62,6 +64,14 @@ class Thresholds:
     quoted_words: int = 13
 
 
+class CorpusProfile(NamedTuple):
+    """What an index needs to know of the corpus. One profile serves any number of benchmarks."""
+
+    frequencies: np.ndarray
+    passage_count: int
+    excerpts: DataFrame
+
+
 @dataclass(frozen=True)
 class BenchmarkIndex:
     """The latent space and the items in it. A long item is cut into overlapping sections."""
@@ -135,25 +145,38 @@ def _answers(items: pa.Table, words: Words) -> list[bytes]:
     return [(answer if len(answer) else own[-CLOSING_WORDS:]).tobytes() for answer, own in pairs]
 
 
+def profile_corpus(
+    documents: DataFrame, fit_passages: int = FIT_PASSAGES, seed: int = 0
+) -> CorpusProfile:
+    """Count the terms of all `documents`, and draw at most `fit_passages` passages for the SVD."""
+    excerpts = materialize(training_excerpts(documents, fit_passages, EXCERPT_CHARACTERS, seed))
+    return CorpusProfile(*latent.passage_frequencies(documents), excerpts)
+
+
+def usable_items(benchmark: DataFrame) -> DataFrame:
+    """The items that have an id and a text: item_id, text and answer (empty if there is none)."""
+    stated = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None)
+    return benchmark.dropna(subset=["item_id", "text"]).select(
+        F.col("item_id").cast("long"), "text", F.coalesce(stated, F.lit("")).alias("answer")
+    )
+
+
+def total_bytes(items: DataFrame) -> int:
+    """The size of `usable_items`."""
+    return items.agg(F.sum(F.octet_length(F.concat("text", "answer")) + 8)).first()[0] or 0
+
+
 def index_benchmark(
-    benchmark: DataFrame,
-    documents: DataFrame,
-    rank: int = 192,
-    fit_passages: int = 10_000,
-    seed: int = 0,
+    benchmark: DataFrame, corpus: DataFrame | CorpusProfile, rank: int = 192, seed: int = 0
 ) -> BenchmarkIndex:
     """Fit the latent space for `benchmark` (item_id, text and perhaps answer) and place it there.
 
-    Term weights are counted over all of `documents`. The SVD is fitted on all items and on at most
-    `fit_passages` passages of the corpus, which together weigh as much as the items. Items without
-    an id or with fewer than six words are left out, and a repeated item counts once.
+    `corpus` is the documents or their profile. Term weights are counted over all of them. The SVD
+    is fitted on all items and on the profile's passages, which together weigh as much as the items.
+    Items without an id or with fewer than six words are left out, and a repeated item counts once.
     """
-    stated = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None)
-    usable = benchmark.dropna(subset=["item_id", "text"]).select(
-        F.col("item_id").cast("long"), "text", F.coalesce(stated, F.lit("")).alias("answer")
-    )
-    size = usable.agg(F.sum(F.octet_length(F.concat("text", "answer")) + 8)).first()[0]
-    if size and size > MAX_BENCHMARK_BYTES:
+    usable = usable_items(benchmark)
+    if total_bytes(usable) > MAX_BENCHMARK_BYTES:
         raise ValueError(f"the benchmark has more than {MAX_BENCHMARK_BYTES} bytes")
     items = usable.toArrow().sort_by([(name, "ascending") for name in usable.columns])
     words = plain_words(items["text"].combine_chunks().cast(pa.large_string()))
@@ -161,16 +184,14 @@ def index_benchmark(
     long_enough = sections.ends - sections.starts >= MIN_ITEM_WORDS
     sections = latent.Passages(*(field[long_enough] for field in sections))
 
-    frequencies, passage_count = latent.passage_frequencies(documents)
+    profile = corpus if isinstance(corpus, CorpusProfile) else profile_corpus(corpus, seed=seed)
+    frequencies, passage_count, excerpts = profile
     frequent = np.argsort(-frequencies, kind="stable")[:CORPUS_TERMS]
     features = np.union1d(latent.features_of(words), frequent[frequencies[frequent] > 0])
     vocabulary = latent.Vocabulary.of(features, frequencies, passage_count)
-    drawn = training_excerpts(documents, fit_passages, EXCERPT_CHARACTERS, seed)
-    with materialized(documents.sparkSession, drawn) as excerpts:
-        weight = min(1.0, max(len(sections.starts), 1) / max(excerpts.count(), 1)) ** 0.5
-        corpus = excerpts.withColumn("weight", F.lit(weight))
-        texts = corpus.union(usable.select("text", F.lit(1.0)))
-        values, directions = latent.randomised_svd(texts, vocabulary, SECTION_WORDS, rank, seed)
+    weight = min(1.0, max(len(sections.starts), 1) / max(excerpts.count(), 1)) ** 0.5
+    texts = excerpts.withColumn("weight", F.lit(weight)).union(usable.select("text", F.lit(1.0)))
+    values, directions = latent.randomised_svd(texts, vocabulary, SECTION_WORDS, rank, seed)
     # A direction stronger than one item is shared by many, such as a language, and is scaled down.
     term_vectors = vocabulary.idf[:, None] * directions / np.maximum(values, 1)
     answers = _answers(items, words)
@@ -185,7 +206,8 @@ def index_benchmark(
     )
 
 
-def _leaks(documents: DataFrame, index: BenchmarkIndex, limits: Thresholds) -> Column:
+def leaks_of(documents: DataFrame, index: BenchmarkIndex, limits: Thresholds) -> Column:
+    """The column that `with_leaks` adds."""
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(index)
     return map_texts(spark, lambda texts: shared.value.leaks(texts, limits), LEAKS)
@@ -200,11 +222,11 @@ def with_leaks(
     searched on its own, without a shuffle or a limit on its candidates. Other columns pass through,
     except an earlier `leaks`.
     """
-    return documents.withColumn("leaks", _leaks(documents, index, limits))
+    return documents.withColumn("leaks", leaks_of(documents, index, limits))
 
 
 def drop_contaminated(
     documents: DataFrame, index: BenchmarkIndex, limits: Thresholds = Thresholds()
 ) -> DataFrame:
     """The rows, unchanged, in which `with_leaks` finds no item."""
-    return documents.where(F.size(_leaks(documents, index, limits)) == 0)
+    return documents.where(F.size(leaks_of(documents, index, limits)) == 0)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from rollbook.llm import secret_scan
 from rollbook.llm.columns import text_or_empty
-from rollbook.llm.decontamination import index_benchmark, with_leaks
 from rollbook.llm.fingerprints import build_lexicon, with_fingerprints
 from rollbook.llm.language import train_language_model, with_language
 from rollbook.llm.markov import train_randomness_model
@@ -16,6 +15,7 @@ from rollbook.llm.minhash import MinHasher
 from rollbook.llm.mixing import Source, Weights, plan_mix
 from rollbook.llm.near_duplicates import near_duplicate_groups
 from rollbook.llm.sharding import write_shards
+from rollbook.llm.suites import with_suite_leaks
 from rollbook.llm.token_counts import with_token_counts
 from rollbook.llm.token_records import read_token_records, write_token_records
 from rollbook.llm.url_filter import ALLOW, BLOCK, index_url_rules, with_url_verdicts
@@ -55,9 +55,8 @@ def _utf8_size() -> Column:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: whether it holds benchmark items, which ones, and the strongest evidence."""
-    documents = read_table(spark, folder)
-    index = index_benchmark(read_table(spark, folder, "benchmark"), documents)
-    return with_leaks(documents, index).select(
+    documents, benchmark = read_table(spark, folder), read_table(spark, folder, "benchmark")
+    return with_suite_leaks(documents, benchmark).select(
         "doc_id",
         (F.size("leaks") > 0).alias("contaminated"),
         F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
