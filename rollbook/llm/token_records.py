@@ -32,6 +32,7 @@ from rollbook.sources.versions import VersionedFolder
 
 INDEX = "doc_id long, file int, offset long, length long, tokens_before long"
 FILES = "file int, n_records long, n_tokens long, first_token long"
+_ORDER = ("doc_id", "tie")
 
 _LENGTH, _CHECKSUM = struct.Struct("<Q"), struct.Struct("<I")
 FRAME_BYTES = _LENGTH.size + 2 * _CHECKSUM.size
@@ -92,7 +93,9 @@ def write_token_records(
     highest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     id_bytes = 2 if highest_id < 2**16 else 4
     rows = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie"))
-    ordered = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
+    # Rows that still tie are identical; the reading task's number lets them span several files.
+    ranges = rows.withColumn("task", F.spark_partition_id()).repartitionByRange(*_ORDER, "task")
+    ordered = ranges.sortWithinPartitions(*_ORDER)
 
     with VersionedFolder(spark, out_dir).next_version() as version:
         store = version.path.uri()

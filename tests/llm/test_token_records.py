@@ -65,6 +65,19 @@ def test_a_shuffled_read_is_a_permutation_that_follows_the_seed(spark, store):
     assert sorted(one, key=lambda record: record.start) == plain
 
 
+def test_a_row_that_is_repeated_very_often_is_written_by_several_tasks(spark, tmp_path):
+    copies = spark.range(0, 800, 1, 8).selectExpr("7L AS doc_id", "'again' AS text")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_token_records(copies, str(tmp_path), end_id=2)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    sizes = [file.stat().st_size for file in tmp_path.glob("v000001/records/*")]
+    assert max(sizes) <= sum(sizes) / 4
+    records = read_token_records(spark, str(tmp_path)).collect()
+    assert [record.start for record in records] == list(range(0, 1600, 2))
+
+
 def test_any_damage_to_a_record_is_noticed():
     # The damage is made up for the test.
     record = frame(b"\x01\x00\x02\x00")
