@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.columns import text_or_empty, word_count
-from rollbook.llm.frames import broadcast_if_few, with_total_before
+from rollbook.llm.frames import attach, with_total_before
 from rollbook.sources.scratch import Keep, materialize, workspace
 
 # The table of sources is collected and broadcast, so their number is checked against this.
@@ -208,7 +208,7 @@ def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
     """
     reads = F.round(F.sum("taken") / F.sum("size")).cast("int").alias("reads")
     counted = mix.taken().where(F.col("size") > 0).groupBy("content", "doc_id").agg(reads)
-    counted = broadcast_if_few(materialize(counted.where(F.col("reads") > 0)))
+    counted = materialize(counted.where(F.col("reads") > 0))
     rows = documents.select(F.struct("*").alias("row"), _content().alias("content"))
-    matched = rows.join(counted, "content").where(F.col("doc_id").eqNullSafe(F.col("row.doc_id")))
+    matched = attach(rows, counted, "content").where("doc_id <=> row.doc_id")
     return matched.withColumn("read", F.explode(F.sequence(F.lit(1), "reads"))).select("row.*")

@@ -6,10 +6,11 @@ from fractions import Fraction
 
 import pytest
 
+from rollbook.llm import frames
 from rollbook.llm.mixing import golden_step, mixed_documents, plan_mix, source_targets
 from rollbook.llm.queries import source_mix
 from tests.llm.support import ODD_ROWS, documents, prose, with_clashes, words_of
-from tests.support import bag
+from tests.support import bag, plan_of
 
 SOURCES = ["hot"] * 6 + ["news", "news", None, "tiny"]
 ROWS = [(i, prose(i, 2 if i % 10 == 9 else 5 + i % 37), "aa", SOURCES[i % 10]) for i in range(400)]
@@ -74,6 +75,15 @@ def test_documents_come_as_often_as_they_are_read(spark, mix):
     assert bag(mixed_documents(documents(spark, ROWS), mix)) == bag(expected)
 
 
+def test_a_hot_row_is_salted_where_the_reads_cannot_be_broadcast(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
+    rows = ROWS[:60] + [ROWS[0]] * 30
+    frame = documents(spark, rows)
+    mixed = mixed_documents(frame, plan_mix(frame, WEIGHTS, share=100))
+    assert "_salt" in plan_of(mixed)
+    assert bag(mixed) == bag(3 * rows)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = with_clashes(documents(spark, ODD_ROWS), "size", "target", "reads", "read", "name")
     mix = plan_mix(rows, {"web": 1, "books": 1, None: 1}, share=100)
