@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.columns import text_or_empty
-from rollbook.llm.frames import broadcast_if_few, with_total_before
+from rollbook.llm.frames import attach, broadcast_if_few, with_total_before
 from rollbook.operators.joins import union_all
 from rollbook.sources.scratch import materialize
 from rollbook.sources.versions import VersionedFolder
@@ -107,9 +107,9 @@ def with_shards(documents: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame
     global_depth = min(deepest or 0, count.bit_length() + 1)
 
     rows = documents.drop("shard").select(F.struct("*").alias("row"), _address().alias("address"))
-    at_entry = _bucket_at(global_depth) == F.col("entry")
+    rows = rows.withColumn("entry", _bucket_at(global_depth))
     in_bucket = _bucket_at(F.col("depth")) == F.col("bucket")
-    placed = rows.join(broadcast_if_few(_directory(buckets, global_depth)), at_entry & in_bucket)
+    placed = attach(rows, _directory(buckets, global_depth), "entry").where(in_bucket)
     placed = placed.withColumn("shard", F.overlay(F.bin("bucket"), F.lit("s"), 1))
     if not any_overflow:
         return placed.select("row.*", "shard")

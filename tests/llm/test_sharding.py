@@ -4,11 +4,11 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from rollbook.llm import sharding
+from rollbook.llm import frames, sharding
 from rollbook.llm.queries import document_shards
 from rollbook.llm.sharding import with_shards, write_shards
 from tests.llm.support import ODD_ROWS, assert_runs_in_the_jvm, documents, with_clashes
-from tests.support import bag
+from tests.support import bag, plan_of
 
 ROWS = [(i, "é" * (i * 37 % 200)) for i in range(500)]
 
@@ -51,6 +51,15 @@ def test_a_hot_id_and_a_group_of_copies_still_fit_the_limit(spark):
     assert [row.doc_id for row in sharded if sizes[row.shard] > 500] == [9005]
 
 
+def test_a_directory_that_cannot_be_broadcast_is_salted(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
+    rows = documents(spark, ROWS + [(None, None)] * 250)
+    sized = rows.select("doc_id", F.xxhash64("doc_id"), F.expr("nvl(octet_length(text), 0)"))
+    sharded = with_shards(rows, 3000).select("doc_id", "shard")
+    assert "_salt" in plan_of(sharded) and sharded.count() == 750
+    assert dict(sharded.collect()) == split_recursively(sized.collect(), 3000)
+
+
 def test_each_shard_is_one_file_and_all_rows_come_back(spark, tmp_path):
     documents(spark, ROWS).write.parquet(str(tmp_path / "in"))
     rows = spark.read.parquet(str(tmp_path / "in"))
