@@ -11,8 +11,9 @@ from tokenizers import Tokenizer
 from rollbook.llm.tasks import utf8_of
 from rollbook.llm.vocabulary import is_plain_byte_level
 
-REMEMBERED_WORDS = 600_000
-_ID_LISTS = pa.large_list(pa.uint32())
+# The limit is in bytes, because a text without spaces is one word however long it is.
+REMEMBERED_BYTES = 24 * 2**20
+_ID_LISTS = pa.list_(pa.uint32())
 
 
 def _byte_set(members) -> np.ndarray:
@@ -50,22 +51,29 @@ class Encoder:
         self._tokenizer.no_padding()
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _ID_LISTS)
 
-    def _ask_library(self, texts: pa.Array) -> pa.LargeListArray:
+    @property
+    def remembered_bytes(self) -> int:
+        return self._words.nbytes + self._ids.nbytes
+
+    def _ask_library(self, texts: pa.Array) -> pa.ListArray:
         encode = self._tokenizer.encode
         ids = (encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
         return pa.array(ids, _ID_LISTS, size=len(texts))
 
-    def _look_up(self, words: pa.Array) -> pa.LargeListArray:
-        """The ids of distinct words. The words that were seen most recently are remembered."""
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. A full memory drops its newest words, which are the rarest."""
         again = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[again[again >= 0]] = np.flatnonzero(again >= 0)
         new = np.flatnonzero(places < 0)
         places[new] = len(self._ids) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, self._ask_library(words.take(new))]).take(places)
-        older = np.flatnonzero(again < 0)[: max(REMEMBERED_WORDS - len(words), 0)]
-        self._words = pa.concat_arrays([words, self._words.take(older)])
-        self._ids = pa.concat_arrays([ids, self._ids.take(older)])
+        unseen = words.take(new)
+        self._ids = pa.concat_arrays([self._ids, self._ask_library(unseen)])
+        self._words = pa.concat_arrays([self._words, unseen])
+        ids = self._ids.take(places)
+        while self.remembered_bytes > REMEMBERED_BYTES:
+            kept = len(self._words) * 3 // 4
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
         return ids
 
     def encode(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
