@@ -26,7 +26,7 @@ def corpus(spark):
 
 
 def test_each_item_is_in_one_part_and_repeats_add_no_parts(benchmark):
-    parts = [part.select("item_id", "text").collect() for part in split_suite(benchmark, PART_BYTES)]
+    parts = [part.drop("answer").collect() for part in split_suite(benchmark, PART_BYTES)]
     assert len(parts) == 2 and all(parts)
     assert bag(parts[0] + parts[1]) == bag(ITEMS)
     assert len(split_suite(benchmark)) == len(split_suite(benchmark.limit(0), PART_BYTES)) == 1
