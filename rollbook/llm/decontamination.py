@@ -4,10 +4,14 @@ Every passage of every document is placed in a latent semantic space and compare
 the items. A candidate is confirmed if most of the item's words come in their order within a short
 stretch of the document, if half of them do and the item's answer is there too, or if a long part
 of the item is quoted word for word.
+
+The more items share a space, the more of them its cosines miss. So each of the three rules also has
+an exact source of candidates, and what is found does not depend on the rank or on the other items.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -17,8 +21,9 @@ from pyspark.sql import functions as F
 
 from rollbook.llm import alignment, latent
 from rollbook.llm.alignment import SECTION_WORDS, WordPlaces
+from rollbook.llm.clues import Clues, spread
 from rollbook.llm.frames import training_excerpts
-from rollbook.llm.tasks import map_texts, padded_rows
+from rollbook.llm.tasks import map_texts, offsets_of, padded_rows
 from rollbook.llm.words import Words, plain_words
 from rollbook.sources.scratch import materialize
 
@@ -38,6 +43,8 @@ EXCERPT_CHARACTERS = 220
 STRETCH = 1.5
 # The words on either side of a candidate passage that are searched for the rest of the item.
 MARGIN_WORDS = 80
+# A match starts at most this many words before its answer.
+ANSWER_LEAD = int(STRETCH * SECTION_WORDS) + latent.PASSAGE_WORDS
 
 PASSAGES_AT_ONCE = 1024
 SECTIONS_AT_ONCE = 4096
@@ -79,17 +86,70 @@ class BenchmarkIndex:
     vocabulary: latent.Vocabulary
     term_vectors: np.ndarray
     places: WordPlaces
+    item_words: Words
     # The remaining fields have one entry per section.
     vectors: np.ndarray
     item_ids: np.ndarray
+    starts: np.ndarray
     sizes: np.ndarray
     answers: list[bytes]
 
+    _clues: dict[Thresholds, list] = field(default_factory=dict, init=False, repr=False)
+
+    def _fewest(self, share: float | np.ndarray, limits: Thresholds) -> np.ndarray:
+        return np.maximum(share * self.sizes, np.minimum(limits.words, self.sizes))
+
+    def _stretches(self) -> np.ndarray:
+        return np.ceil(STRETCH * self.sizes).astype(np.int64)
+
+    def clues(self, limits: Thresholds) -> list[tuple[Clues, int]]:
+        """Clues to a quotation, an answer and a rewording, and how far before each a match lies."""
+        if limits not in self._clues:
+            sections = self.item_words.hashes, self.starts, self.starts + self.sizes
+            openings = [np.frombuffer(answer, np.uint64)[:CLOSING_WORDS] for answer in self.answers]
+            bounds = offsets_of(np.array([len(opening) for opening in openings], np.int64))
+            answers = np.frombuffer(b"".join(openings), np.uint64), bounds[:-1], bounds[1:]
+            # A shorter answer may be everywhere, so there the rare words cover the lower share too.
+            lower = min(limits.overlap, limits.overlap_with_answer)
+            shares = np.where(np.diff(bounds) < CLOSING_WORDS, lower, limits.overlap)
+            fewest = self._fewest(shares, limits).astype(np.int64)
+            rarity = self.vocabulary.idf[self.vocabulary.terms[latent.features_of(self.item_words)]]
+            self._clues[limits] = [
+                (Clues.runs(*sections, limits.quoted_words), 0),
+                (Clues.runs(*answers, CLOSING_WORDS), ANSWER_LEAD),
+                (Clues.rare_words(*sections, rarity, fewest, self._stretches()), 0),
+            ]
+        return self._clues[limits]
+
+    def _hinted(
+        self, words: Words, passages: latent.Passages, limits: Thresholds
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of (passage, section) for all passages whose margins reach a clue's match."""
+        for clues, lead in self.clues(limits):
+            for places, sections in clues.find(words.hashes):
+                texts = np.searchsorted(words.bounds, places, side="right") - 1
+                before = lead + latent.PASSAGE_WORDS + MARGIN_WORDS
+                starts = np.maximum(places - before, words.bounds[texts])
+                ends = np.minimum(places + MARGIN_WORDS + 1, words.bounds[texts + 1])
+                which, near = spread(*np.searchsorted(passages.starts, [starts, ends]))
+                yield near, sections[which]
+
+    def exact_candidates(
+        self, words: Words, passages: latent.Passages, rows: np.ndarray, limits: Thresholds
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Batches of (passage, section, cosine) that include every pair which can be confirmed."""
+        for near, sections in self._hinted(words, passages, limits):
+            pairs = np.unique(near * len(self.sizes) + sections)
+            for begin in range(0, len(pairs), CANDIDATES_AT_ONCE):
+                batch = pairs[begin : begin + CANDIDATES_AT_ONCE]
+                passage, section = np.divmod(batch, len(self.sizes))
+                vectors = latent.unit_rows(latent.embed(rows[passage], self.term_vectors))
+                yield passage, section, np.einsum("ij,ij->i", vectors, self.vectors[section])
+
     def candidates(
-        self, words: Words, passages: latent.Passages, min_cosine: float
+        self, rows: np.ndarray, min_cosine: float
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Batches of (passage, section, cosine) for all pairs that reach `min_cosine`."""
-        rows = self.vocabulary.rows(words, passages)
         for first in range(0, len(rows), PASSAGES_AT_ONCE):
             block = rows[first : first + PASSAGES_AT_ONCE]
             vectors = latent.unit_rows(latent.embed(block, self.term_vectors))
@@ -105,16 +165,17 @@ class BenchmarkIndex:
         """(text, item, overlap, answer found, cosine) for each candidate that passes the checks."""
         passages = latent.cut_passages(words.bounds, latent.PASSAGE_WORDS)
         width = latent.PASSAGE_WORDS + 2 * MARGIN_WORDS
-        share = min(limits.overlap, limits.overlap_with_answer)
-        fewest = np.maximum(share * self.sizes, np.minimum(limits.words, self.sizes))
-        for passage, sections, cosines in self.candidates(words, passages, limits.cosine):
+        fewest = self._fewest(min(limits.overlap, limits.overlap_with_answer), limits)
+        rows, longest = self.vocabulary.rows(words, passages), self._stretches()
+        exact = self.exact_candidates(words, passages, rows, limits)
+        for passage, sections, cosines in chain(self.candidates(rows, limits.cosine), exact):
             texts = passages.owners[passage]
             starts = np.maximum(passages.starts[passage] - MARGIN_WORDS, words.bounds[texts])
             ends = np.minimum(starts + width, words.bounds[texts + 1])
             masks = self.places.look_up(sections, padded_rows(words.hashes, starts, ends, width, 0))
             quoted = alignment.has_run(masks, limits.quoted_words)
             hopeful = np.flatnonzero(quoted | (alignment.common_lengths(masks) >= fewest[sections]))
-            stretches = np.ceil(STRETCH * self.sizes[sections]).astype(np.int64)
+            stretches = longest[sections]
             best = alignment.best_stretches(masks[hopeful], stretches[hopeful])
             for i, common, at in zip(hopeful, *best):
                 section, answer, first = sections[i], self.answers[sections[i]], starts[i] + at
@@ -182,7 +243,7 @@ def index_benchmark(
     words = plain_words(items["text"].combine_chunks().cast(pa.large_string()))
     sections = latent.cut_passages(words.bounds, SECTION_WORDS)
     long_enough = sections.ends - sections.starts >= MIN_ITEM_WORDS
-    sections = latent.Passages(*(field[long_enough] for field in sections))
+    sections = latent.Passages(*(column[long_enough] for column in sections))
 
     profile = corpus if isinstance(corpus, CorpusProfile) else profile_corpus(corpus, seed=seed)
     frequencies, passage_count, excerpts = profile
@@ -199,8 +260,10 @@ def index_benchmark(
         vocabulary,
         term_vectors,
         WordPlaces.of(words.hashes, sections.starts, sections.ends),
+        words,
         latent.unit_rows(latent.embed(vocabulary.rows(words, sections), term_vectors)),
         items["item_id"].to_numpy()[sections.owners],
+        sections.starts,
         sections.ends - sections.starts,
         [answers[item] for item in sections.owners],
     )

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rollbook.llm import decontamination, latent
+from rollbook.llm import clues, decontamination, latent
 from rollbook.llm.alignment import WordPlaces, common_lengths
 from rollbook.llm.decontamination import Thresholds, drop_contaminated, index_benchmark, with_leaks
 from rollbook.llm.queries import benchmark_leaks, read_table
@@ -64,6 +64,36 @@ def test_a_long_quotation_from_an_item_is_enough_and_a_short_one_is_not(spark, i
     assert [item for item, overlap, _ in long if overlap < 0.5] == [4] and short == []
 
 
+def test_quotations_and_short_items_are_all_found_among_thousands_of_items(spark):
+    items = [(i, prose(10_000 + i, 8 if i % 2 else 90, "cc"), None) for i in range(3200)]
+    index = index_benchmark(spark.createDataFrame(items, BENCHMARK), documents(spark, CORPUS))
+    quoted = [text if i % 2 else " ".join(text.split()[i : i + 13]) for i, text, _ in items[:78]]
+    found = [[item for item, *_ in leaks] for leaks in found_in(spark, index, quoted)]
+    assert found == [[i] for i in range(78)]
+
+
+def test_a_crowded_space_finds_all_that_checking_every_pair_finds(spark, monkeypatch):
+    monkeypatch.setattr(clues, "HITS_AT_ONCE", 50)
+    answers, draw = [None, "yes", "it is the third one"], random.Random(0)
+    items = [(i, prose(700 + i, 6 + 4 * i, "cc"), answers[i % 3]) for i in range(24)]
+    benchmark = spark.createDataFrame(items, BENCHMARK)
+    index = index_benchmark(benchmark, documents(spark, CORPUS), rank=2)
+    texts = []
+    for i, (_, text, answer) in enumerate(items * 8):
+        share, edits = draw.choice([0, 0.3, 0.5, 0.7]), ["", "other", "{} other"]
+        words = [draw.choice(edits).format(w) if draw.random() < share else w for w in text.split()]
+        before, gap, after = (prose(i + n, draw.choice([0, 9, n]), "cc") for n in (150, 30, 100))
+        texts.append(" ".join([before, *words, gap, answer or "", after]))
+
+    def pairs(limits: Thresholds) -> set:
+        leaks = index.leaks(pa.array(texts, pa.large_string()), limits).to_pylist()
+        return {(i, leak["item_id"]) for i, own in enumerate(leaks) for leak in own}
+
+    for rules in ({}, {"overlap": 0.9, "overlap_with_answer": 0.4, "words": 4, "quoted_words": 7}):
+        exhaustive = pairs(Thresholds(cosine=-2, **rules))
+        assert len(exhaustive) > 100 and pairs(Thresholds(cosine=2, **rules)) == exhaustive
+
+
 def test_odd_rows_and_clean_documents_stay_as_they_are(spark, index):
     rows = with_clashes(documents(spark, [*CORPUS, *ODD_ROWS, (None, ITEMS[5][1])]), "leaks")
     assert bag(drop_contaminated(rows, index)) == bag(rows.collect()[:-1])
