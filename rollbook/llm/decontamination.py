@@ -9,6 +9,7 @@ The more items share a space, the more of them its cosines miss. So each of the
 an exact source of candidates, and what is found does not depend on the rank or on the other items.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import chain
@@ -16,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ from rollbook.sources.scratch import materialize
 
 # An index is broadcast, so the size of its items is checked. `suites` takes any size, in parts.
 MAX_BENCHMARK_BYTES = 64 * 2**20
-# Shorter items are everyday phrases that identify nothing.
+# Items that are shorter even with their answer are everyday phrases that identify nothing.
 MIN_ITEM_WORDS = 6
 # An item without an answer is taken to end in one of this many words.
 CLOSING_WORDS = 4
@@ -87,6 +89,8 @@ class BenchmarkIndex:
     term_vectors: np.ndarray
     places: WordPlaces
     item_words: Words
+    # The ids of the items that are too short to be searched for.
+    left_out: list[int]
     # The remaining fields have one entry per section.
     vectors: np.ndarray
     item_ids: np.ndarray
@@ -200,6 +204,16 @@ class BenchmarkIndex:
         )
 
 
+def _item_words(items: pa.Table) -> Words:
+    """The words of each text, followed by those of its answer if they are too few by themselves."""
+    texts, answers = (
+        items[name].combine_chunks().cast(pa.large_string()) for name in ("text", "answer")
+    )
+    is_short = pa.array(np.diff(plain_words(texts).bounds) < MIN_ITEM_WORDS)
+    answered = pc.binary_join_element_wise(texts, answers, pa.scalar(" ", pa.large_string()))
+    return plain_words(pc.if_else(is_short, answered, texts))
+
+
 def _answers(items: pa.Table, words: Words) -> list[bytes]:
     stated = plain_words(items["answer"].combine_chunks().cast(pa.large_string()))
     pairs = zip(stated.per_text(), words.per_text())
@@ -234,13 +248,18 @@ def index_benchmark(
 
     `corpus` is the documents or their profile. Term weights are counted over all of them. The SVD
     is fitted on all items and on the profile's passages, which together weigh as much as the items.
-    Items without an id or with fewer than six words are left out, and a repeated item counts once.
+    Items without an id or a text are ignored, and a repeated item counts once. A text of fewer than
+    six words is followed by its answer. If it is still shorter, it is logged and in `left_out`.
     """
     usable = usable_items(benchmark)
     if total_bytes(usable) > MAX_BENCHMARK_BYTES:
         raise ValueError(f"the benchmark has more than {MAX_BENCHMARK_BYTES} bytes")
     items = usable.toArrow().sort_by([(name, "ascending") for name in usable.columns])
-    words = plain_words(items["text"].combine_chunks().cast(pa.large_string()))
+    words, item_ids = _item_words(items), items["item_id"].to_numpy()
+    left_out = np.unique(item_ids[np.diff(words.bounds) < MIN_ITEM_WORDS]).tolist()
+    if left_out:
+        message = "%d benchmark items are left out: under %d words, even with their answer"
+        logging.getLogger(__name__).warning(message, len(left_out), MIN_ITEM_WORDS)
     sections = latent.cut_passages(words.bounds, SECTION_WORDS)
     long_enough = sections.ends - sections.starts >= MIN_ITEM_WORDS
     sections = latent.Passages(*(column[long_enough] for column in sections))
@@ -261,8 +280,9 @@ def index_benchmark(
         term_vectors,
         WordPlaces.of(words.hashes, sections.starts, sections.ends),
         words,
+        left_out,
         latent.unit_rows(latent.embed(vocabulary.rows(words, sections), term_vectors)),
-        items["item_id"].to_numpy()[sections.owners],
+        item_ids[sections.owners],
         sections.starts,
         sections.ends - sections.starts,
         [answers[item] for item in sections.owners],

@@ -94,6 +94,15 @@ def test_a_crowded_space_finds_all_that_checking_every_pair_finds(spark, monkeyp
         assert len(exhaustive) > 100 and pairs(Thresholds(cosine=2, **rules)) == exhaustive
 
 
+def test_a_short_question_is_found_with_its_answer_and_shorter_items_are_reported(spark, caplog):
+    question, answer = "Who built the lighthouse?", "A mason from the northern isles"
+    items = [(1, question, answer), (2, "Why?", "Because"), (3, "too short", None), ITEMS[0]]
+    index = index_benchmark(spark.createDataFrame(items, BENCHMARK), documents(spark, CORPUS))
+    cases = [f"{question} {answer}", f"Q: {question} Answer: {answer}.", question, answer]
+    assert found_in(spark, index, cases) == [[(1, 1.0, True)], [(1, 1.0, True)], [], []]
+    assert index.left_out == [2, 3] and "2 benchmark items are left out" in caplog.text
+
+
 def test_odd_rows_and_clean_documents_stay_as_they_are(spark, index):
     rows = with_clashes(documents(spark, [*CORPUS, *ODD_ROWS, (None, ITEMS[5][1])]), "leaks")
     assert bag(drop_contaminated(rows, index)) == bag(rows.collect()[:-1])
