@@ -25,6 +25,9 @@ LEXICON_SHARES = tuple(0.75**step for step in range(24))
 # A lexicon up to this size travels with the plan as a hash set, and a larger one is joined.
 INLINE_TERMS = 100_000
 
+# A text with this share of too common terms may be one of the copies that made them so common.
+COPIED_SHARE = 0.8
+
 _DRAWS = 2**20
 
 
@@ -42,32 +45,55 @@ def term_hashes(text: Column) -> Column:
     return F.array_distinct(F.transform(terms, lambda term: F.xxhash64(term)))
 
 
+def _lexicon_of(terms: DataFrame) -> Lexicon:
+    table = materialize(terms.select("term"))
+    if table.count() > INLINE_TERMS:
+        return Lexicon(table, None)
+    return Lexicon(table, sorted(term for (term,) in table.collect()))
+
+
+def _common_through_copies(texts: DataFrame, common: Lexicon, min_idf: float) -> DataFrame:
+    """The `common` terms that are no longer so without the texts which have little else."""
+    is_varied = F.size("terms") < COPIED_SHARE * F.greatest("term_count", F.lit(1))
+    # Every varied text also gives one null, which counts those texts in the same pass.
+    terms = F.explode(F.when(is_varied, F.array_append("terms", F.lit(None).cast("long"))))
+    varied = _with_lexicon_terms(texts, common).select(terms.alias("term"))
+    counts = materialize(varied.groupBy("term").count())
+    total = counts.where(F.col("term").isNull()).agg(F.sum("count")).first()[0] or 0
+    fillers = counts.where(F.log(F.lit(total) / F.col("count")) < min_idf)
+    return common.table.join(fillers, "term", "left_anti")
+
+
 def build_lexicon(documents: DataFrame, min_idf: float = 1.5, max_idf: float = 6.0) -> Lexicon:
     """The terms for which ln(documents / documents with the term) lies in the band.
 
     All rows count, repeated ones too; a null text has no terms. The lexicon does not grow with the
     corpus: it has at most e^max_idf times the distinct terms of an average document.
+
+    A large group of exact or near copies pushes all its terms below the band. Whatever its share of
+    the rows, it keeps those that are not below the band in the rest of the corpus too.
     """
-    terms = documents.select(F.explode(term_hashes(text_or_empty())).alias("term"))
+    texts = documents.select(text_or_empty().alias("text"))
+    terms = texts.select(F.explode(term_hashes(F.col("text"))).alias("term"))
     idf = F.log(F.lit(documents.count()) / F.col("count"))
-    in_band = terms.groupBy("term").count().where(idf.between(min_idf, max_idf))
-    table = materialize(in_band.select("term"))
-    if table.count() > INLINE_TERMS:
-        return Lexicon(table, None)
-    return Lexicon(table, sorted(term for (term,) in table.collect()))
+    counts = materialize(terms.groupBy("term").count().where(idf <= max_idf))
+    copied = _common_through_copies(texts, _lexicon_of(counts.where(idf < min_idf)), min_idf)
+    return _lexicon_of(counts.where(idf >= min_idf).select("term").union(copied))
 
 
 def _with_lexicon_terms(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Add `terms`: those of `text` that are in the lexicon."""
+    """Add `terms`: those of `text` that are in the lexicon, and `term_count`: how many it has."""
     if lexicon.terms is not None:
         listed = ",".join(f"{term}L" for term in lexicon.terms) or "NULL"
         rows = rows.withColumn("terms", term_hashes(F.col("text")))
+        rows = rows.withColumn("term_count", F.size("terms"))
         return rows.withColumn("terms", F.expr(f"filter(terms, term -> term IN ({listed}))"))
     rows = rows.withColumn("content", F.unhex(F.sha2("text", 256)))
     terms = rows.select("content", F.explode(term_hashes(F.col("text"))).alias("term"))
     known = lookup(terms, lexicon.table, ["term"], "left_semi")
     per_text = known.groupBy("content").agg(F.collect_set("term").alias("terms"))
     joined = lookup(rows, per_text, ["content"], "left")
+    joined = joined.withColumn("term_count", F.size(term_hashes(F.col("text"))))
     return joined.withColumn("terms", F.coalesce("terms", F.array()))
 
 

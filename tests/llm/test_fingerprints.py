@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from rollbook.llm import fingerprints
 from rollbook.llm.fingerprints import Lexicon, build_lexicon, likeness, with_fingerprints
 from rollbook.llm.queries import document_fingerprints
 from tests.llm.support import ODD_ROWS, assert_runs_in_the_jvm, documents, prose, with_clashes
@@ -51,6 +52,25 @@ def test_likeness_falls_with_the_size_of_the_edit(spark, lexicon):
     assert 1 == same > small > large > unrelated == 0
 
 
+@pytest.mark.parametrize(("copies", "exact"), [(30, True), (30, False), (240, False)])
+def test_near_copies_in_a_hot_group_resemble_each_other(spark, copies, exact):
+    text, other = CORPUS[0][1], CORPUS[1][1]
+    group = [(100 + i, text if exact else f"{text} edit{i}") for i in range(copies)]
+    lexicon = build_lexicon(documents(spark, CORPUS + group))
+    changes = text.upper(), text.removeprefix("the "), f"{text} {other.split()[-1]} edit0", other
+    recased, without_filler, edited, unrelated = likenesses(
+        spark, lexicon, [(text, changed) for changed in changes]
+    )
+    assert recased == without_filler == 1 and edited > 0.5 and unrelated == 0
+
+
+def test_a_hot_group_keeps_the_same_terms_when_the_common_ones_are_joined(spark, monkeypatch):
+    rows = documents(spark, CORPUS + CORPUS[:1] * 30)
+    inline = build_lexicon(rows)
+    monkeypatch.setattr(fingerprints, "INLINE_TERMS", 0)
+    assert bag(build_lexicon(rows).table) == bag(inline.table)
+
+
 def test_texts_without_lexicon_terms_only_resemble_their_copies(spark, lexicon):
     pairs = [(None, ""), ("?!", "?!"), ("?!", "!?"), ("the", CORPUS[0][1]), (CORPUS[0][1], None)]
     assert likenesses(spark, lexicon, pairs) == [1, 1, 0, 0, 0]
