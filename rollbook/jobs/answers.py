@@ -7,18 +7,15 @@ resumed, and delivers nothing twice.
 """
 
 import json
-from collections import defaultdict
-from collections.abc import Mapping
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from rollbook.jobs.export import EXPORT_SCHEMA
-from rollbook.plans.cohort import request_cohorts
+from rollbook.plans.cohort import cohorts
 from rollbook.plans.directory import LABELS, RELEASED_COLUMNS, directory_rows, in_release_order
-from rollbook.plans.requests import Request, judge_requests
+from rollbook.plans.requests import judge_requests
 from rollbook.sources.delimited import read_csv, write_csv
 from rollbook.sources.paths import SharedPath
 from rollbook.sources.records import Records, Source, open_records
@@ -30,6 +27,7 @@ from rollbook.sources.versions import Publication, draft_folder
 # So many requests share one pass over the tables; a stop loses one such wave of work at most.
 WAVE_SIZE = 32
 
+_PARAMETERS = ("term", "nc_term", "as_of")
 _COUNTS = ("row_count", "people", "with_phone", "with_program")
 REGISTER_SCHEMA = schema(request_id=LONG, outcome=TEXT, reason=TEXT, **dict.fromkeys(_COUNTS, LONG))
 
@@ -63,73 +61,94 @@ class AnswerFolder:
 
         If they fill a wave, active enrolments, phones and programs are prepared once for all waves.
         """
-        judged = judge_requests(records, requests)
-        while True:
-            unanswered = judged.join(self.register(), "request_id", "left_anti")
-            taken = unanswered.orderBy("request_id").take(wave_size)
-            if len(taken) == wave_size and not records.is_reusing:
+        self._register_stranded()
+        judged = judge_requests(records, requests).select("request_id", "verdict", *_PARAMETERS)
+        unanswered = judged.join(self.register(), "request_id", "left_anti")
+        with materialized(self._spark, unanswered.dropDuplicates(["request_id"])) as pending:
+            is_ok = F.col("verdict") == "ok"
+            rejected = pending.where(~is_ok).select("request_id", F.col("verdict").alias("reason"))
+            self._register(rejected.withColumns(dict.fromkeys(_COUNTS, F.lit(0))), "rejected")
+            waiting = accepted = pending.where(is_ok).drop("verdict")
+            count = accepted.count()
+            if count >= wave_size and not records.is_reusing:
                 records = records.reusing({})
-            if taken:
-                self._finish(records, {row.request_id: row for row in taken})
-            if len(taken) < wave_size:
-                return
+            for _ in range(0, count, wave_size):
+                lowest = waiting.orderBy("request_id").limit(wave_size)
+                with materialized(self._spark, lowest) as wave:
+                    last_id = self._deliver(records, wave)
+                waiting = accepted.where(F.col("request_id") > last_id)
 
     def _answer_path(self, request_id: int) -> SharedPath:
         return self._root / f"answers/request_id={request_id}"
 
-    def _finish(self, records: Records, wave: Mapping[int, Row]) -> None:
-        undelivered = {
-            request_id: Request(row.term, row.nc_term, row.as_of)
-            for request_id, row in wave.items()
-            if row.verdict == "ok" and not self._answer_path(request_id).exists()
-        }
-        if undelivered:
-            self._deliver(records, undelivered)
-        lines = "".join(json.dumps(self._receipt(row)) + "\n" for row in wave.values())
+    def _register(self, receipts: DataFrame, outcome: str) -> None:
         with draft_folder(self._spark, str(self._root)) as draft:
-            (draft / "receipts").write_text(lines)
-            (draft / "receipts").move_to(self._root / f"register/{uuid4().hex}.json")
-
-    def _receipt(self, request: Row) -> dict:
-        answer = self._answer_path(request.request_id)
-        if answer.exists():
-            outcome = {"outcome": "answered", **Publication.at(answer).notes}
-        else:
-            outcome = {"outcome": "rejected", "reason": request.verdict}
-        return {"request_id": request.request_id, **dict.fromkeys(_COUNTS, 0), **outcome}
-
-    def _deliver(self, records: Records, requests: Mapping[int, Request]) -> None:
-        # Requests with equal parameters are computed once, under the first of their ids.
-        askers = defaultdict(list)
-        for request_id, request in requests.items():
-            askers[request].append(request_id)
-        members = request_cohorts(records, {ids[0]: request for request, ids in askers.items()})
-        sharing = [F.when(F.col("request_id") == ids[0], F.lit(ids)) for ids in askers.values()]
-        request_ids = F.explode(F.coalesce(*sharing).cast("array<long>"))
-        directory = directory_rows(records, members).withColumn("request_id", request_ids)
+            written = draft / "receipts"
+            receipts.withColumn("outcome", F.lit(outcome)).write.json(str(written))
+            for name in written.names():
+                if name.startswith("part-") and (written / name).size():
+                    (written / name).move_to(self._root / f"register/{name}")
+
+    def _register_stranded(self) -> None:
+        """Register the answers, one wave at most, that a run delivered just before it stopped."""
+        folders = (name.partition("=") for name in (self._root / "answers").names())
+        delivered = [{key: int(value)} for key, _, value in folders if key == "request_id"]
+        if not delivered:
+            return
+        stranded = self._receipts(delivered).join(self.register(), "request_id", "left_anti")
+        notes = [
+            {"request_id": request_id, **Publication.at(self._answer_path(request_id)).notes}
+            for (request_id,) in stranded.select("request_id").collect()
+        ]
+        if notes:
+            self._register(self._receipts(notes).fillna(0, _COUNTS), "answered")
+
+    def _receipts(self, notes: list[dict]) -> DataFrame:
+        listed = F.from_json(F.lit(json.dumps(notes)), ArrayType(REGISTER_SCHEMA))
+        return self._spark.range(0, 1, 1, 1).select(F.inline(listed))
+
+    def _deliver(self, records: Records, wave: DataFrame) -> int:
+        """Deliver and register the answers of one wave, and return its highest id."""
         with (
-            materialized(self._spark, directory) as rows,
+            materialized(self._spark, _answer_rows(records, wave)) as rows,
+            materialized(self._spark, _count_by_request(wave, rows)) as receipts,
             draft_folder(self._spark, str(self._root)) as draft,
         ):
             labelled = in_release_order(rows, "request_id").withColumnsRenamed(LABELS)
             write_csv(labelled, str(draft / "answers"), "request_id")
-            counts = _count_by_request(rows)
-            for request_id in requests:
+            for request_id, *counts in receipts.orderBy("request_id").collect():
                 folder = draft / f"answers/request_id={request_id}"
-                if request_id not in counts:
+                if not folder.exists():
                     (folder / "part-00000.csv").write_text(",".join(LABELS.values()) + "\n")
-                answer = Publication(folder, counts.get(request_id, {}))
+                answer = Publication(folder, dict(zip(_COUNTS, counts)))
                 answer.publish_as(self._answer_path(request_id))
+            self._register(receipts, "answered")
+        return request_id
+
+
+def _answer_rows(records: Records, wave: DataFrame) -> DataFrame:
+    """The directory rows of each request of a wave; only the terms that it asks for are read."""
+    codes = wave.select(F.explode(F.array("term", "nc_term"))).dropna().distinct()
+    asked_for = F.col("term").isin(sorted(code for (code,) in codes.collect()))
+    # Requests with equal parameters are computed once, under the first of their ids.
+    shared = wave.groupBy(*_PARAMETERS).agg(
+        F.min("request_id").alias("request_id"), F.collect_list("request_id").alias("askers")
+    )
+    members = cohorts(records, shared.drop("askers"), ["request_id"], asked_for)
+    askers = F.broadcast(shared.select("request_id", "askers"))
+    rows = directory_rows(records, members).join(askers, "request_id")
+    return rows.withColumn("request_id", F.explode("askers")).drop("askers")
 
 
-def _count_by_request(rows: DataFrame) -> dict[int, dict[str, int]]:
+def _count_by_request(wave: DataFrame, rows: DataFrame) -> DataFrame:
     counted = rows.groupBy("request_id").agg(
         F.count("*"),
         F.count_distinct("person_id"),
         F.count_if(F.col("phone") != ""),
         F.count_if(F.col("program_code") != ""),
     )
-    return {request_id: dict(zip(_COUNTS, counts)) for request_id, *counts in counted.collect()}
+    counted = counted.toDF("request_id", *_COUNTS)
+    return wave.select("request_id").join(counted, "request_id", "left").fillna(0, _COUNTS)
 
 
 def directory_request_batch(

@@ -61,6 +61,23 @@ def test_requests_are_delivered_once_despite_a_stop(spark, awkward, tmp_path):
     assert files_under(tmp_path) == finished
 
 
+def test_rejected_requests_are_registered_without_being_collected(spark, awkward, tmp_path):
+    requests = spark.range(100).selectExpr(
+        "id AS request_id", "'none' AS term", "'none' AS nc_term", "localtimestamp() AS as_of"
+    )
+    folder, collect, fetched = AnswerFolder(spark, tmp_path), type(requests).collect, []
+
+    def noting(rows):
+        fetched.extend(result := collect(rows))
+        return result
+
+    with patch.object(type(requests), "collect", noting):
+        folder.answer(Records.from_folder(spark, awkward), requests.union(requests))
+    assert not [row for row in fetched if "request_id" in row]
+    expected = [(i, "rejected", "unknown_term", 0, 0, 0, 0) for i in range(100)]
+    assert bag(folder.register()) == bag(expected)
+
+
 def test_the_backfill_resumes_and_redoes_single_terms(spark, awkward, tmp_path, monkeypatch):
     with stopping_at(PartitionedTable, "replace", call=2):
         jobs.directory_term_backfill(spark, awkward, tmp_path, wave_size=6)
