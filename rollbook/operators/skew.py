@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructField, StructType
 
 from rollbook.functions.text import or_false
 
@@ -30,9 +30,19 @@ def is_small(rows: DataFrame) -> bool:
     return int(size) <= max(limit, CODE_TABLE_BYTES)
 
 
-def _portable(key: str, kind: str) -> Column:
+def _portable(kind: DataType) -> DataType:
     """As text, times pass through Python without being tied to a zone. Bytes must stay bytes."""
-    return F.col(key) if kind == "binary" else F.col(key).cast("string")
+    if isinstance(kind, ArrayType):
+        return ArrayType(_portable(kind.elementType))
+    if isinstance(kind, StructType):
+        return StructType([StructField(field.name, _portable(field.dataType)) for field in kind])
+    return kind if isinstance(kind, BinaryType) else StringType()
+
+
+def _literal(value) -> Column:
+    if isinstance(value, Row):
+        return F.struct(*map(_literal, value))
+    return F.array(*map(_literal, value)) if isinstance(value, list) else F.lit(value)
 
 
 def find_hot_keys(
@@ -52,7 +62,7 @@ def find_hot_keys(
         .where(F.col("count") >= HOT_KEY_ROWS * PROBE_FRACTION)
         .orderBy(F.desc("count"))
         .limit(MAX_HOT_KEYS)
-        .select(*[_portable(key, kind) for key, kind in rows.dtypes])
+        .select(*[F.col(key.name).cast(_portable(key.dataType)) for key in rows.schema])
         .collect()
     )
     if miss_none and len(hot) == MAX_HOT_KEYS:
@@ -64,7 +74,8 @@ def _is_one_of(values: Sequence[Row], keys: StructType) -> Column:
     """A test that is never null, and in which a null key is a value like any other."""
 
     def typed(row: Row) -> list[Column]:
-        return [F.lit(row[key.name]).cast(key.dataType).alias(key.name) for key in keys]
+        fields = keys.toNullable()
+        return [_literal(row[key.name]).cast(key.dataType).alias(key.name) for key in fields]
 
     if len(keys) > 1:
         return F.struct(*keys.names).isin([F.struct(*typed(row)) for row in values])

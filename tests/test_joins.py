@@ -43,6 +43,17 @@ def test_a_salted_lookup_equals_the_plain_join(skewed, table, as_if_large, how):
     assert bag(joined) == bag(skewed.join(table, "key", how))
 
 
+@pytest.mark.parametrize(
+    "nested",
+    ["array(key, 1)", "if(key = 7, array(), array(key || ', [x]'))", "struct(key, array(key))"],
+)
+def test_a_hot_key_may_be_a_list_or_a_record(skewed, table, as_if_large, nested):
+    rows, details = (side.withColumn("key", F.expr(nested)) for side in (skewed, table))
+    joined = lookup(rows, details, ["key"], "left")
+    assert "_salt" in plan_of(joined)
+    assert bag(joined) == bag(rows.join(details, "key", "left"))
+
+
 def test_a_small_table_is_broadcast(skewed, table):
     assert "BroadcastHashJoin" in plan_of(lookup(skewed, table, ["key"]))
 

@@ -197,6 +197,18 @@ def test_a_filler_birth_is_found_at_any_time_of_its_day(spark, college):
     assert found == {"1900-01-01", "1900-01-01 09:00", "2023-02-28 12:01"}
 
 
+def test_everyone_in_a_crowded_hall_shares_its_address(spark, college, as_if_large):
+    residents = [f"resident {i}" for i in range(40)]
+    data = college(
+        **enrolled(*residents),
+        person=[adult(name, preferred_address="1") for name in residents]
+        + [adult("out", directory_flag="N")],
+        person_addresses_view=[(name, "1", "1 Hall Loop, [East]") for name in [*residents, "out"]],
+    )
+    expected = [(name, "address", 1) for name in residents]
+    assert bag(privacy.shared_contact_leaks(spark, data)) == bag(expected)
+
+
 def test_an_address_is_shared_by_id_or_by_what_is_printed(spark, college):
     homes = {
         "same id": ("1", "12 Elm Street", None, "Town"),
