@@ -44,3 +44,8 @@ def test_the_findings_of_all_parts_come_together_on_every_row(corpus, benchmark,
 def test_only_clean_rows_outlast_all_parts(corpus, benchmark):
     kept = drop_suite_leaks(corpus, benchmark, part_bytes=PART_BYTES)
     assert bag(kept) == bag(corpus.collect()[: len(CLEAN)])
+
+
+def test_the_same_rows_stay_when_the_space_is_fitted_on_no_passage_at_all(corpus, benchmark):
+    kept = drop_suite_leaks(corpus, benchmark, fit_passages=0)
+    assert bag(kept) == bag(corpus.collect()[: len(CLEAN)])
