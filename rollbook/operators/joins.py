@@ -34,26 +34,48 @@ def _salt(many: DataFrame, few: DataFrame, is_hot: Column) -> tuple[DataFrame, D
     return many.withColumn("_salt", one_salt), few.withColumn("_salt", F.explode(every_salt))
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    tasks: int | None = None,
+) -> DataFrame:
     """Join `rows`, however skewed, to a `table` that has few rows per key.
 
     `how` is inner, left, left_semi or left_anti. Filter `rows` first: Spark does not push
-    filters below a salted join.
+    filters below a salted join. A join that shuffles is spread over at least `tasks`, if given.
     """
     if is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how)
+    return salted_join(rows, table, keys, how, tasks)
+
+
+def _join_in_tasks(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, tasks: int | None
+) -> DataFrame:
+    if tasks is None:
+        return rows.join(table, keys, how)
+    rows, table = rows.repartition(tasks, *keys), table.repartition(tasks, *keys)
+    if how == "left_semi":
+        # Spark would move a semi join below the repartition, and size its tasks by bytes again.
+        return rows.join(table.select(*keys).distinct(), keys)
+    return rows.join(table, keys, how)
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    tasks: int | None = None,
 ) -> DataFrame:
     """A join in which the rows of a hot key are spread out, and its rows in `table` are copied."""
     is_hot = _hot_keys(rows, keys)
     if is_hot is None:
-        return rows.join(table, list(keys), how)
+        return _join_in_tasks(rows, table, list(keys), how, tasks)
     rows, table = _salt(rows, table, is_hot)
-    return rows.join(table, [*keys, "_salt"], how).drop("_salt")
+    return _join_in_tasks(rows, table, [*keys, "_salt"], how, tasks).drop("_salt")
 
 
 def attach_all(owners: DataFrame, details: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.operators.partitions import tasks_for
 from rollbook.sources.paths import SharedPath
 from rollbook.sources.records import Records, table_path
 from rollbook.sources.schemas import SCHEMAS, check_schema
@@ -19,9 +20,9 @@ from rollbook.sources.scratch import materialized, output_folder
 from rollbook.sources.tables import MergeTable
 from rollbook.sources.versions import fixed_parameters
 
-# State gets one partition per core, and more for a large backlog.
-BACKLOG_BYTES_PER_PARTITION = 64 * 1024**2
+# State gets one partition per core, and more for a backlog of many rows. Each is an open store.
 MAX_PARTITIONS_PER_CORE = 8
+MIN_SCAN_BYTES = 1024**2
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_SETTINGS = {
@@ -30,6 +31,8 @@ _STATE_SETTINGS = {
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    # Every open store keeps its write buffer, outside the heap.
+    f"{_STATE_STORE}.rocksdb.writeBufferSizeMB": "16",
 }
 
 
@@ -71,6 +74,7 @@ class StreamJob:
         self._data_dir = str(data_dir)
         self._intake = intake
         self._backlog_bytes = 0
+        self._backlog_tasks = 0
         self._shelf: dict = {}
 
     def fix(self, **parameters) -> None:
@@ -88,8 +92,10 @@ class StreamJob:
     def read(self, table: str) -> DataFrame:
         """A source table as a stream with its declared schema."""
         path = table_path(self._data_dir, table)
-        if self._spark.read.schema(SCHEMAS[table]).parquet(path).inputFiles():
+        backlog = self._spark.read.schema(SCHEMAS[table]).parquet(path)
+        if backlog.inputFiles():
             check_schema(table, self._spark.read.parquet(path).schema)
+            self._backlog_tasks += tasks_for(backlog) or 0
         self._backlog_bytes += SharedPath(self._spark, path).size()
         return (
             self._spark.readStream.schema(SCHEMAS[table])
@@ -105,7 +111,7 @@ class StreamJob:
         interval = self._intake.poll_interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         cores = self._spark.sparkContext.defaultParallelism
-        needed = max(self._backlog_bytes // BACKLOG_BYTES_PER_PARTITION, cores)
+        needed = max(self._backlog_tasks, cores)
         partitions = self._intake.state_partitions or min(needed, MAX_PARTITIONS_PER_CORE * cores)
         writer = (
             stream.writeStream.outputMode("update")
@@ -115,12 +121,23 @@ class StreamJob:
         )
         # A query copies the session's settings when it starts.
         settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
-        with _session_settings(self._spark, settings):
-            query = writer.start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        with _session_settings(self._spark, self._scan_settings()):
+            with _session_settings(self._spark, settings):
+                query = writer.start()
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
+
+    def _scan_settings(self) -> dict[str, str]:
+        """Smaller file splits for a large backlog, as a task holds its rows to combine copies.
+
+        A file source takes these from the session itself, so they must last as long as the query.
+        """
+        if not self._backlog_tasks:
+            return {}
+        split = max(self._backlog_bytes // self._backlog_tasks, MIN_SCAN_BYTES)
+        return {"spark.sql.files.maxPartitionBytes": str(split)}
 
     def run_on_copies(self, stream: DataFrame, land: Callable[[DataFrame, int], None]) -> None:
         """Like `run`, but `land` gets a stored copy that it may read many times or not at all.

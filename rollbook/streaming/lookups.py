@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import lookup, narrow_to
+from rollbook.operators.partitions import per_key, tasks_for
 from rollbook.plans.cohort import ENROLMENT_ID, enrolments
 from rollbook.sources.records import Records
 from rollbook.sources.scratch import scratch_folder
@@ -20,7 +21,8 @@ def _id_range() -> Column:
 
 
 def _owners_by_range(records: Records) -> DataFrame:
-    owners = enrolments(records).select(ENROLMENT_ID, "person_id", "term").distinct()
+    owners = enrolments(records).select(ENROLMENT_ID, "person_id", "term")
+    owners = per_key(owners, [ENROLMENT_ID], lambda rows: rows.distinct())
     owners, spark = owners.withColumn("id_range", _id_range()), owners.sparkSession
     path = f"{scratch_folder(spark)}/owners"
     write_partitioned(owners, path, "id_range")
@@ -32,4 +34,5 @@ def with_enrolment_column(records: Records, entries: DataFrame, column: str) ->
     owners = records.prepared(_owners_by_range, "student_acad_cred")
     ranges = [number for (number,) in entries.select(_id_range()).distinct().collect()]
     nearby = owners.where(F.col("id_range").isin(ranges)).select(ENROLMENT_ID, column).dropna()
-    return lookup(entries, narrow_to(nearby, entries, [ENROLMENT_ID]), [ENROLMENT_ID])
+    keys = [ENROLMENT_ID]
+    return lookup(entries, narrow_to(nearby, entries, keys), keys, tasks=tasks_for(entries))
