@@ -9,6 +9,7 @@ from rollbook.functions.programs import key_person, key_program
 from rollbook.functions.text import or_false, or_zero
 from rollbook.operators.grouping import labels
 from rollbook.operators.joins import union_all
+from rollbook.operators.partitions import per_key
 from rollbook.sources.records import Records, Source, open_records
 from rollbook.sources.schemas import DIRECTORY_TABLES
 
@@ -30,14 +31,18 @@ HISTORY_TABLES = {
 
 
 def _rows_per_key(records: Records, table: str) -> DataFrame:
-    rows = records[table]
-    return (
-        rows.groupBy(*rows.columns)
-        .count()
-        .groupBy(*DIRECTORY_TABLES[table])
-        .agg(F.sum("count").alias("rows"), F.count("*").alias("variants"))
-        .select(F.lit(table).alias("table_name"), "rows", "variants")
-    )
+    key = DIRECTORY_TABLES[table]
+
+    def count(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(*rows.columns)
+            .count()
+            .groupBy(*key)
+            .agg(F.sum("count").alias("rows"), F.count("*").alias("variants"))
+            .select(F.lit(table).alias("table_name"), "rows", "variants")
+        )
+
+    return per_key(records[table], key, count)
 
 
 def source_key_check(spark: SparkSession, source: Source) -> DataFrame:

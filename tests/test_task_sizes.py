@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook import Records, streaming
+from rollbook import Records, quality, streaming
 from rollbook.operators import partitions
 from rollbook.operators.joins import lookup
+from rollbook.quality import sql as quality_sql
 from rollbook.streaming import sql as streaming_sql
-from tests.support import assert_matches_sql, bag
+from tests.support import assert_matches_sql, bag, plan_of
 
 TASKS = 24
 
@@ -20,6 +21,22 @@ def long_tables(spark, awkward, as_if_large, monkeypatch):
     return awkward
 
 
+@pytest.fixture
+def widest_stage(spark, request):
+    """A function that gives the most tasks that any stage of this test has run."""
+    context, group = spark.sparkContext, request.node.nodeid
+    tracker = context.statusTracker()
+
+    def widest() -> int:
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+        return max(stage.numTasks for stage in stages if stage)
+
+    context.setLocalProperty("spark.jobGroup.id", group)
+    yield widest
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def rows_by_task(rows) -> list[int]:
     return list(bag(rows.select(F.spark_partition_id())).values())
 
@@ -41,3 +58,9 @@ def test_the_state_of_a_stream_is_split_by_the_rows_of_its_backlog(spark, long_t
     stores = list((tmp_path / "checkpoint/state/0").glob("[0-9]*"))
     assert len(stores) >= min(TASKS, 8 * spark.sparkContext.defaultParallelism)
     assert spark.conf.getAll == settings
+
+
+def test_keys_are_checked_in_many_tasks(spark, long_tables, widest_stage):
+    checked = quality.source_key_check(spark, long_tables)
+    assert_matches_sql(checked, long_tables, quality_sql.SOURCE_KEY_CHECK)
+    assert "REPARTITION_BY_NUM" in plan_of(checked) and widest_stage() >= TASKS
