@@ -17,7 +17,8 @@ from rollbook.functions.enrolments import (
     is_counted_level,
     is_current,
 )
-from rollbook.operators.joins import keep_matching, lookup
+from rollbook.operators.joins import keep_matching, lookup, thin_copies
+from rollbook.operators.partitions import per_key, tasks_for
 from rollbook.plans.requests import (
     DEFAULT_REQUEST,
     Request,
@@ -42,6 +43,11 @@ def enrolments(records: Records) -> DataFrame:
     )
 
 
+def _join_tasks(records: Records) -> int | None:
+    """The tasks that it takes to join all enrolments to their statuses."""
+    return tasks_for(records["student_acad_cred"], records["stc_statuses"])
+
+
 def is_countable(policy: Policy = STANDARD) -> Column:
     """Whether an enrolment names a person and is at a level that counts."""
     return F.col("person_id").isNotNull() & is_counted_level(policy.levels)
@@ -177,6 +183,8 @@ def current_entry(spark: SparkSession, source: Source) -> DataFrame:
     One row per enrolment, with its person, term, level and status as they are stored.
     """
     records = open_records(spark, source)
+    key, status = [ENROLMENT_ID], F.min("stc_status").alias("status")
     current = records["stc_statuses"].where(is_current())
-    statuses = current.groupBy(ENROLMENT_ID).agg(F.min("stc_status").alias("status"))
-    return lookup(enrolments(records).drop("course_start"), statuses, [ENROLMENT_ID]).distinct()
+    statuses = per_key(current, key, lambda rows: rows.groupBy(*key).agg(status))
+    entries = thin_copies(enrolments(records).drop("course_start"))
+    return lookup(entries, statuses, key, tasks=_join_tasks(records)).distinct()

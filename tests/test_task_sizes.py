@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook import Records, quality, streaming
+from rollbook import Records, plans, quality, streaming
 from rollbook.operators import partitions
 from rollbook.operators.joins import lookup
+from rollbook.plans import sql as plans_sql
 from rollbook.quality import sql as quality_sql
 from rollbook.streaming import sql as streaming_sql
 from tests.support import assert_matches_sql, bag, plan_of
@@ -64,3 +65,9 @@ def test_keys_are_checked_in_many_tasks(spark, long_tables, widest_stage):
     checked = quality.source_key_check(spark, long_tables)
     assert_matches_sql(checked, long_tables, quality_sql.SOURCE_KEY_CHECK)
     assert "REPARTITION_BY_NUM" in plan_of(checked) and widest_stage() >= TASKS
+
+
+def test_current_entries_are_found_in_many_tasks(spark, long_tables):
+    entries = plans.current_entry(spark, long_tables)
+    assert_matches_sql(entries, long_tables, plans_sql.CURRENT_ENTRY)
+    assert max(rows_by_task(entries)) <= 2 * partitions.ROWS_PER_TASK
