@@ -155,18 +155,21 @@ def _list_flaws(records: Records, table: str) -> DataFrame:
     owner, dated_by = HISTORY_TABLES[table]
     entries = F.count("*")
     current_date = F.max(F.when(is_current(), F.col(dated_by)))
-    return (
-        records[table]
-        .select(F.col(owner).alias("owner_id"), "pos", dated_by)
-        .distinct()
-        .groupBy(F.lit(table).alias("table_name"), "owner_id")
-        .agg(
-            entries.alias("entries"),
-            (~F.bool_or(is_current())).alias("no_current"),
-            (F.max("pos").cast("long") - F.min("pos") + 1 > entries).alias("has_gap"),
-            or_false(F.max(dated_by) > current_date).alias("stale_current"),
+
+    def judge(rows: DataFrame) -> DataFrame:
+        return (
+            rows.distinct()
+            .groupBy(F.lit(table).alias("table_name"), "owner_id")
+            .agg(
+                entries.alias("entries"),
+                (~F.bool_or(is_current())).alias("no_current"),
+                (F.max("pos").cast("long") - F.min("pos") + 1 > entries).alias("has_gap"),
+                or_false(F.max(dated_by) > current_date).alias("stale_current"),
+            )
         )
-    )
+
+    lists = records[table].select(F.col(owner).alias("owner_id"), "pos", dated_by)
+    return per_key(lists, ["owner_id"], judge)
 
 
 def history_list_check(spark: SparkSession, source: Source) -> DataFrame:

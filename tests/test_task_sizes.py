@@ -71,3 +71,9 @@ def test_current_entries_are_found_in_many_tasks(spark, long_tables):
     entries = plans.current_entry(spark, long_tables)
     assert_matches_sql(entries, long_tables, plans_sql.CURRENT_ENTRY)
     assert max(rows_by_task(entries)) <= 2 * partitions.ROWS_PER_TASK
+
+
+def test_history_lists_are_checked_in_many_tasks(spark, long_tables, widest_stage):
+    flawed = quality.history_list_check(spark, long_tables)
+    assert_matches_sql(flawed, long_tables, quality_sql.HISTORY_LIST_CHECK)
+    assert widest_stage() >= TASKS
