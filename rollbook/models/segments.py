@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook import policy
-from rollbook.plans.cohort import ENROLMENT_ID, active_enrolments
+from rollbook.plans.cohort import ENROLMENT_ID, per_student
 from rollbook.sources.records import Source, open_records
 from rollbook.sources.scratch import materialize, materialized
 
@@ -18,6 +18,19 @@ GOOD_FIT = 0.18
 MAX_STARTS = 4
 
 
+def _attendance_traits(active: DataFrame) -> DataFrame:
+    return (
+        active.select(ENROLMENT_ID, "person_id", "term", "level")
+        .distinct()
+        .groupBy("person_id")
+        .agg(
+            F.count("*").alias("enrolments"),
+            F.count_distinct("term").alias("term_count"),
+            F.avg((F.col("level") == policy.NONCREDIT_LEVEL).cast("int")).alias("noncredit_share"),
+        )
+    )
+
+
 def _standardised(rows: DataFrame, traits: Sequence[Column]) -> list[Column]:
     """The traits that vary, each scaled to mean 0 and variance 1 over `rows`."""
     moments = rows.agg(
@@ -49,17 +62,7 @@ def attendance_segments(spark: SparkSession, source: Source, segments: int = 5)
 
     Segments are numbered from those with the fewest enrolments to those with the most.
     """
-    students = materialize(
-        active_enrolments(open_records(spark, source))
-        .select(ENROLMENT_ID, "person_id", "term", "level")
-        .distinct()
-        .groupBy("person_id")
-        .agg(
-            F.count("*").alias("enrolments"),
-            F.count_distinct("term").alias("term_count"),
-            F.avg((F.col("level") == policy.NONCREDIT_LEVEL).cast("int")).alias("noncredit_share"),
-        )
-    )
+    students = materialize(per_student(open_records(spark, source), _attendance_traits))
     traits = [F.log("enrolments"), F.log("term_count"), F.col("noncredit_share")]
     point = _standardised(students, traits)
     if not point:

@@ -119,9 +119,11 @@ def thin_copies(rows: DataFrame) -> DataFrame:
     return rows.where(~is_hot).unionByName(rows.where(is_hot).distinct())
 
 
-def keep_matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+def keep_matching(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], tasks: int | None = None
+) -> DataFrame:
     """The rows whose key occurs in `other`. Either side may be skewed."""
-    return lookup(rows, thin_copies(other.select(*keys)), keys, "left_semi")
+    return lookup(rows, thin_copies(other.select(*keys)), keys, "left_semi", tasks)
 
 
 def drop_matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,7 +4,7 @@ A *members* table has one row per person and request: `person_id`, `term_start`,
 `as_of`, and any columns that tell the requests apart. The rest of the directory is built on it.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,10 +72,12 @@ def active_enrolment_ids(statuses: DataFrame, policy: Policy = STANDARD) -> Data
     return statuses.where(is_current() & is_active).select(ENROLMENT_ID)
 
 
-def keep_active(records: Records, rows: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+def keep_active(
+    records: Records, rows: DataFrame, policy: Policy = STANDARD, tasks: int | None = None
+) -> DataFrame:
     """The enrolments among `rows` whose current status is active."""
     active = active_enrolment_ids(records["stc_statuses"], policy)
-    return keep_matching(rows, active, [ENROLMENT_ID])
+    return keep_matching(rows, active, [ENROLMENT_ID], tasks)
 
 
 def with_active_flag(records: Records, rows: DataFrame) -> DataFrame:
@@ -89,7 +91,14 @@ def active_enrolments(
     records: Records, where: Column | None = None, policy: Policy = STANDARD
 ) -> DataFrame:
     """The countable enrolments that are active now. Repeated rows are still there."""
-    return keep_active(records, countable_enrolments(records, where, policy), policy)
+    countable = countable_enrolments(records, where, policy)
+    return keep_active(records, countable, policy, _join_tasks(records))
+
+
+def per_student(records: Records, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`summarise` of all active enrolments, for a summary that never mixes two people."""
+    countable = enrolments(records).where(is_countable())
+    return per_key(active_enrolments(records), ["person_id"], summarise, probe=countable)
 
 
 @reusable("student_acad_cred", "stc_statuses", "terms")
@@ -112,7 +121,9 @@ def is_requested(request: Request, times: dict[str, Column]) -> Column:
 def cohort(records: Records, request: Request, policy: Policy = STANDARD) -> DataFrame:
     """The members table of one request."""
     times = request_times(records, request)
-    people = active_enrolments(records, is_requested(request, times), policy).select("person_id")
+    requested = countable_enrolments(records, is_requested(request, times), policy)
+    # Without a set number of tasks, this join can use the buckets of a stored snapshot.
+    people = keep_active(records, requested, policy).select("person_id")
     return people.distinct().withColumns(times)
 
 

@@ -3,13 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook import Records, plans, quality, streaming
+from rollbook import Records, models, plans, quality, streaming
+from rollbook.models.sql import ATTENDANCE_TRAITS
 from rollbook.operators import partitions
 from rollbook.operators.joins import lookup
 from rollbook.plans import sql as plans_sql
+from rollbook.plans.cohort import active_enrolments
 from rollbook.quality import sql as quality_sql
 from rollbook.streaming import sql as streaming_sql
-from tests.support import assert_matches_sql, bag, plan_of
+from tests.support import assert_matches_sql, bag, plan_of, sql_rows
 
 TASKS = 24
 
@@ -77,3 +79,14 @@ def test_history_lists_are_checked_in_many_tasks(spark, long_tables, widest_stag
     flawed = quality.history_list_check(spark, long_tables)
     assert_matches_sql(flawed, long_tables, quality_sql.HISTORY_LIST_CHECK)
     assert widest_stage() >= TASKS
+
+
+def test_active_enrolments_are_found_in_many_tasks(spark, long_tables):
+    active = active_enrolments(Records.from_folder(spark, long_tables))
+    assert active.rdd.getNumPartitions() >= TASKS
+
+
+def test_attendance_is_summed_up_in_many_tasks(spark, long_tables, widest_stage):
+    traits = models.attendance_segments(spark, long_tables).drop("segment")
+    assert bag(traits) == bag(sql_rows(long_tables, ATTENDANCE_TRAITS))
+    assert widest_stage() >= TASKS
