@@ -1,6 +1,6 @@
 """Headcounts, ages and persistence, from the enrolments that are active now."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook import policy
@@ -8,27 +8,47 @@ from rollbook.functions.enrolments import same_year_term, season
 from rollbook.functions.people import age_years
 from rollbook.operators.grouping import subtotals
 from rollbook.operators.joins import lookup
-from rollbook.plans.cohort import ENROLMENT_ID, active_enrolments, attendance, requested_enrolments
+from rollbook.plans.cohort import ENROLMENT_ID, attendance, per_student, requested_enrolments
 from rollbook.plans.people import people
 from rollbook.plans.requests import term_calendar
 from rollbook.sources.records import Records, Source, open_records
 
 
+def _course_loads(active: DataFrame) -> DataFrame:
+    """Each person's `enrolments` by term and level.
+
+    One of their rows is marked in each subtotal, so people are counted without keeping their ids.
+    """
+
+    def is_first(*columns: str) -> Column:
+        others = [name for name in ("term", "level") if name not in columns]
+        return F.row_number().over(Window.partitionBy("person_id", *columns).orderBy(*others)) == 1
+
+    return (
+        active.groupBy("term", "level", "person_id")
+        .agg(F.count_distinct(ENROLMENT_ID).alias("enrolments"))
+        .withColumn("first_of_term", is_first("term"))
+        .withColumn("first_of_all", is_first())
+        .withColumn("first_of_level", is_first("level"))
+    )
+
+
 def term_headcount(spark: SparkSession, source: Source) -> DataFrame:
     """Count active enrolments and unduplicated people by term and level, with all subtotals.
 
     `grain` is term_level, term, level or total, and a column that is summed over is ''. Enrolments
     add up across rows; people do not, as each counts once per row.
     """
-    per_person = (
-        active_enrolments(open_records(spark, source))
-        .groupBy("term", "level", "person_id")
-        .agg(F.count_distinct(ENROLMENT_ID).alias("enrolments"))
-    )
+    per_person = per_student(open_records(spark, source), _course_loads)
     grains = {"term_level": ["term", "level"], "term": ["term"], "level": ["level"], "total": []}
-    counts = subtotals(
-        per_person, grains, enrolments=F.sum("enrolments"), people=F.count_distinct("person_id")
+    by_term, by_level = F.grouping("term") == 0, F.grouping("level") == 0
+    heads = (
+        F.when(by_term & by_level, F.count("*"))
+        .when(by_term, F.count_if("first_of_term"))
+        .when(by_level, F.count_if("first_of_level"))
+        .otherwise(F.count_if("first_of_all"))
     )
+    counts = subtotals(per_person, grains, enrolments=F.sum("enrolments"), people=heads)
     return counts.fillna("", ["term", "level"])
 
 

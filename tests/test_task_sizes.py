@@ -1,9 +1,12 @@
 """Long tables are worked on in as many tasks as their rows call for, with the same results."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook import Records, models, plans, quality, streaming
+from rollbook import Records, analytics, models, plans, quality, streaming
+from rollbook.analytics import sql as analytics_sql
 from rollbook.models.sql import ATTENDANCE_TRAITS
 from rollbook.operators import partitions
 from rollbook.operators.joins import lookup
@@ -90,3 +93,12 @@ def test_attendance_is_summed_up_in_many_tasks(spark, long_tables, widest_stage)
     traits = models.attendance_segments(spark, long_tables).drop("segment")
     assert bag(traits) == bag(sql_rows(long_tables, ATTENDANCE_TRAITS))
     assert widest_stage() >= TASKS
+
+
+def test_heads_are_counted_in_many_tasks(spark, long_tables, monkeypatch):
+    active = active_enrolments(Records.from_folder(spark, long_tables)).count()
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", active // TASKS)
+    counts = analytics.term_headcount(spark, long_tables)
+    tasks = re.findall(r"hashpartitioning\(person_id#\d+, (\d+)\)", plan_of(counts))
+    assert max(map(int, tasks), default=0) >= TASKS
+    assert_matches_sql(counts, long_tables, analytics_sql.TERM_HEADCOUNT)
