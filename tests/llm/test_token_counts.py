@@ -34,7 +34,8 @@ def test_counts_equal_the_library_on_tricky_texts(library_ids):
 
 
 def test_ids_by_word_equal_the_library_also_when_words_are_forgotten(library_ids, monkeypatch):
-    monkeypatch.setattr(encoding, "REMEMBERED_WORDS", 6000)
+    # A word takes at least 12 bytes, so no more than 6,000 are remembered.
+    monkeypatch.setattr(encoding, "REMEMBERED_BYTES", 6000 * 12)
     encoder, texts = encoding.Encoder(read_tokenizer()), tricky_texts(3000)
     for first in range(0, len(texts), 500):
         ids, bounds = encoder.encode(pa.array(texts, pa.large_string())[first : first + 500])
